@@ -1,0 +1,130 @@
+"""Reports that emit each window once, when the watermark closes it.
+
+These keep their state in Spark's state store and cost only as much as the new rows, so they suit short
+triggers and consumers that cannot take corrections. The price is that a row more than ``lateness`` behind
+the newest is left out; the history and the live tables still get it.
+"""
+
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetvitals.functions.clock import DAY_ZERO, MICROSECOND, MINUTE, elapsed, moment, width_of
+from fleetvitals.operators import counters, memory, waits
+from fleetvitals.operators.counter_rules import NAMES
+from fleetvitals.operators.intervals import ROLLUP_MINUTES, WIDTH, time_intervals
+from fleetvitals.operators.joins import union_all
+from fleetvitals.sources.folders import Folder
+from fleetvitals.sources.period import Period
+from fleetvitals.sources.schemas import SNAPSHOT
+from fleetvitals.store.table import Table
+from fleetvitals.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from fleetvitals.workspace import persisted
+
+# Collectors that lose their connection catch up within about a day.
+LATENESS = timedelta(hours=36)
+
+_UNIX_EPOCH = datetime(1970, 1, 1)
+
+
+def stream_memory_report(
+    readings: DataFrame, output: Folder, minutes: int = 5, lateness: timedelta = LATENESS, pace: Pace = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Append the memory report's intervals to the table at ``output`` as they close."""
+    report = (
+        _watermarked(readings.where(F.col(memory.IN_USE).isNotNull()), lateness)
+        .select(*SNAPSHOT, "event_time", *memory.REQUIRED_READINGS)
+        .dropDuplicates(["server_id", "event_time"])
+        .groupBy("server_id", _window(minutes))
+        .agg(*memory.interval_means())
+        .select(
+            "server_id",
+            _report_time("window.end"),
+            F.lit(memory.REPORT_NAME).alias("report_name"),
+            *memory.MEASURES,
+            F.lit(minutes).alias(WIDTH),
+        )
+    )
+    return _publish(report, lambda closed: closed, report_table(output), pace)
+
+
+def stream_wait_rollup(
+    samples: DataFrame,
+    rules: DataFrame,
+    output: Folder,
+    minutes: int = ROLLUP_MINUTES,
+    lateness: timedelta = LATENESS,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Append the wait rollup's buckets to the table at ``output`` as they close."""
+    means = (
+        _watermarked(samples, lateness)
+        .dropDuplicates([*waits.WAIT_SERIES, "event_time"])
+        .groupBy(*waits.WAIT_SERIES, _window(minutes))
+        .agg(*waits.wait_means())
+        .select(*waits.WAIT_SERIES, _report_time("window.start"), *waits.MEASURES)
+    )
+    table = report_table(output, "wait_type", "category_name", "is_ignored")
+    return _publish(means, lambda closed: waits.under_categories(closed, rules), table, pace)
+
+
+def stream_counter_report(
+    stored_counters: DataFrame,
+    headers: DataFrame,
+    rules: DataFrame,
+    output: Folder,
+    minutes: int = 5,
+    lateness: timedelta = LATENESS,
+    pace: Pace = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Append the counter report's intervals to the table at ``output`` as they close.
+
+    The state is the first and last row of each series in each open window. The headers ride along as one
+    more series, whose two rows then say which snapshots are the interval's ends.
+    """
+    time, values = F.col("snapshot_time"), ["snapshot_time", "cntr_value", "base_cntr_value", "cntr_type"]
+    first, last = (F.struct(*(pick(name, time).alias(name) for name in values)) for pick in (F.min_by, F.max_by))
+    ends = (
+        _watermarked(union_all([stored_counters, headers]), lateness)
+        .groupBy("server_id", *NAMES, _window(minutes))
+        .agg(F.array(first, last).alias("ends"))
+        .select("server_id", *NAMES, F.inline("ends"))
+    )
+
+    def report(closed: DataFrame) -> DataFrame:
+        intervals = time_intervals(closed.where(F.col("counter_name").isNull()), [minutes], keep_lone_starts=True)
+        return counters.counter_report(counters.counter_endpoints(closed, intervals, rules))
+
+    return _publish(ends, report, report_table(output, *NAMES), pace)
+
+
+def report_table(output: Folder, *series: str) -> Table:
+    """The table that one of these streams writes at ``output``."""
+    return Table(output, ["server_id", "report_time", *series], dated_by="report_time")
+
+
+def _publish(closed: DataFrame, finish: Callable[[DataFrame], DataFrame], table: Table, pace: Pace) -> StreamingQuery:
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        with persisted(batch), persisted(finish(batch)) as rows:
+            table.create(rows.schema).append_new(rows, Period.of(rows, "report_time"))
+
+    return pace.start(closed, table.folder / "checkpoint", append)
+
+
+def _watermarked(rows: DataFrame, lateness: timedelta) -> DataFrame:
+    """Watermarks need a zoned timestamp, so the server's clock is read as UTC."""
+    event_time = F.timestamp_micros(elapsed(MICROSECOND, moment(_UNIX_EPOCH), "snapshot_time"))
+    return rows.withColumn("event_time", event_time).withWatermark("event_time", f"{lateness.total_seconds()} seconds")
+
+
+def _window(minutes: int) -> Column:
+    """Spark counts windows from 1970; the offset moves them onto the reports' grid."""
+    offset = (DAY_ZERO - _UNIX_EPOCH) % width_of(minutes) // MINUTE
+    return F.window("event_time", f"{minutes} minutes", startTime=f"{offset} minutes")
+
+
+def _report_time(event_time: str) -> Column:
+    return (moment(_UNIX_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(event_time)).alias("report_time")
