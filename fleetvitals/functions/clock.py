@@ -1,7 +1,7 @@
 """Arithmetic on server clock times.
 
-Snapshot times carry no zone. Everything here stays in ``timestamp_ntz`` and interval arithmetic, so results
-never depend on the session's time zone or on daylight saving.
+Snapshot times carry no zone. Nothing here converts them to a zoned timestamp, so results never
+depend on the session's time zone or on daylight saving.
 """
 
 from datetime import datetime, timedelta
@@ -20,6 +20,7 @@ DAY = timedelta(days=1)
 
 # Day zero of the monitored servers' calendar. It matters for widths that do not divide a day.
 DAY_ZERO = datetime(1900, 1, 1)
+UNIX_EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
@@ -32,9 +33,17 @@ def elapsed(unit: timedelta, start: Column | str, end: Column | str) -> Column:
     return int_div(as_column(end) - as_column(start), F.lit(unit))
 
 
-def ticks(unit: timedelta, time: Column | str) -> Column:
-    """Whole units since day zero."""
-    return elapsed(unit, moment(DAY_ZERO), time)
+def ticks(unit: timedelta | Column, time: Column | str) -> Column:
+    """Whole units since day zero. A unit is a whole number of seconds; a column gives it as that number.
+
+    This is plain integer arithmetic, and the cheapest key to group or join buckets on.
+    """
+    return int_div(F.unix_timestamp(time) + (UNIX_EPOCH - DAY_ZERO) // SECOND, _seconds(unit))
+
+
+def start_of_tick(unit: timedelta | Column, tick: Column | str) -> Column:
+    """The time at which a bucket counted by ``ticks`` begins."""
+    return moment(DAY_ZERO) + F.expr("INTERVAL '1' SECOND") * (as_column(tick) * _seconds(unit))
 
 
 def boundaries_crossed(unit: timedelta, start: Column | str, end: Column | str) -> Column:
@@ -42,15 +51,14 @@ def boundaries_crossed(unit: timedelta, start: Column | str, end: Column | str)
     return ticks(unit, end) - ticks(unit, start)
 
 
-def floor_time(time: Column | str, width: timedelta | Column) -> Column:
+def floor_time(time: Column | str, width: timedelta) -> Column:
     """Start of the bucket of ``width`` that holds ``time``."""
-    zero, step = moment(DAY_ZERO), F.lit(width)
-    return zero + step * int_div(as_column(time) - zero, step)
+    return start_of_tick(width, ticks(width, time))
 
 
 def end_of_bucket(time: Column | str, width: timedelta) -> Column:
     """End of the bucket of ``width`` that holds ``time``. Interval reports name their rows by it."""
-    return floor_time(time, width) + F.lit(width)
+    return start_of_tick(width, ticks(width, time) + 1)
 
 
 def date_of(time: Column | str) -> Column:
@@ -62,3 +70,11 @@ def width_of(minutes: int) -> timedelta:
     if not isinstance(minutes, int) or minutes <= 0:
         raise ValueError(f"a width must be a positive number of minutes, not {minutes!r}")
     return minutes * MINUTE
+
+
+def _seconds(unit: timedelta | Column) -> Column | int:
+    if isinstance(unit, Column):
+        return unit
+    if unit % SECOND:
+        raise ValueError(f"a bucket must be a whole number of seconds, not {unit}")
+    return unit // SECOND

@@ -1,30 +1,30 @@
 """The snapshot history that reports are built on, either stored or derived straight from the feeds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fleetvitals.operators import clerks, counters, cpu, files, memory, waits
 from fleetvitals.operators.counter_rules import rules_for
 from fleetvitals.operators.intervals import DEFAULT_WIDTHS, MAX_WIDTHS, WIDTH, report_widths
 from fleetvitals.operators.joins import at_snapshots
-from fleetvitals.operators.snapshots import headers_of
 from fleetvitals.sources.period import Period
-from fleetvitals.sources.schemas import HEADER_FEED
+from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
 from fleetvitals.store.layout import HEADER, Store
 
 
 class History(Protocol):
     """Headers, the facts of given snapshots, and the settings that say how to read them."""
 
-    def headers(self) -> DataFrame: ...
+    def announcements(self) -> DataFrame:
+        """The snapshots that have a header. A snapshot may be listed more than once."""
 
     def facts(self, table: str, snapshots: DataFrame) -> DataFrame:
         """The rows of a fact table at ``snapshots``, which must be among the headers."""
 
-    def counter_rules(self) -> DataFrame: ...
+    def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame: ...
 
     def wait_rules(self) -> DataFrame: ...
 
@@ -35,15 +35,15 @@ class History(Protocol):
 class FeedHistory:
     """What the logger stores for the feeds, computed on demand.
 
-    ``counter_names`` limits the counters to those and their bases.
+    ``wanted_rules`` is a condition on the counter rules that limits the history to their counters.
     """
 
     feeds: Mapping[str, DataFrame]
     rules: DataFrame | None = None
-    counter_names: list[str] | None = None
+    wanted_rules: Column | None = None
 
-    def headers(self) -> DataFrame:
-        return headers_of(self.feeds[HEADER_FEED])
+    def announcements(self) -> DataFrame:
+        return self.feeds[HEADER_FEED].select(SNAPSHOT)
 
     def facts(self, table: str, snapshots: DataFrame) -> DataFrame:
         def feed(name: str) -> DataFrame:
@@ -51,8 +51,7 @@ class FeedHistory:
 
         match table:
             case "perf_counters":
-                samples = counters.with_cpu_counters(feed("counter_samples"), cpu.latest_cpu(feed("ring_buffers")))
-                return counters.collect_counters(samples, self.counter_rules())
+                return counters.collect_counters(self._counter_samples(), snapshots, self._counter_rules())
             case "process_memory":
                 return memory.process_memory(feed(HEADER_FEED))
             case "memory_clerks":
@@ -64,9 +63,8 @@ class FeedHistory:
                 return waits.wait_snapshots(feed("wait_stats"))
         raise KeyError(table)
 
-    def counter_rules(self) -> DataFrame:
-        rules = self.feeds["counter_rules"] if self.rules is None else self.rules
-        return rules if self.counter_names is None else rules_for(rules, self.counter_names)
+    def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
+        return counters.sampled_endpoints(self._counter_samples(), intervals, self._counter_rules(), widths)
 
     def wait_rules(self) -> DataFrame:
         return self.feeds["wait_rules"]
@@ -74,6 +72,13 @@ class FeedHistory:
     def widths(self) -> list[int]:
         return list(DEFAULT_WIDTHS)
 
+    def _counter_samples(self) -> DataFrame:
+        return counters.with_cpu_counters(self.feeds["counter_samples"], cpu.latest_cpu(self.feeds["ring_buffers"]))
+
+    def _counter_rules(self) -> DataFrame:
+        rules = self.feeds["counter_rules"] if self.rules is None else self.rules
+        return rules if self.wanted_rules is None else rules_for(rules, self.wanted_rules)
+
 
 @dataclass(frozen=True)
 class StoredHistory:
@@ -86,14 +91,15 @@ class StoredHistory:
         """Only the snapshots in ``period``; other dates are not even listed."""
         return replace(self, period=period)
 
-    def headers(self) -> DataFrame:
+    def announcements(self) -> DataFrame:
         return self.store[HEADER].read(self.period)
 
     def facts(self, table: str, snapshots: DataFrame) -> DataFrame:
         return at_snapshots(self.store[table].read(self.period), snapshots)
 
-    def counter_rules(self) -> DataFrame:
-        return self.store["counter_catalog"].read()
+    def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
+        stored, rules = self.store["perf_counters"].read(self.period), self.store["counter_catalog"].read()
+        return counters.counter_endpoints(stored, intervals, rules, widths)
 
     def wait_rules(self) -> DataFrame:
         return self.store["wait_catalog"].read()

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.history import FeedHistory, StoredHistory
+from fleetvitals.history import FeedHistory
 from fleetvitals.concurrency import run_together
 from fleetvitals.operators.constraints import NO_HEADER, rejected
 from fleetvitals.operators.joins import at_snapshots, outside_snapshots, union_all
@@ -72,7 +72,7 @@ def quarantine(store: Store, rejects: DataFrame) -> None:
 
 def snapshot_contents(store: Store) -> DataFrame:
     """One row per stored snapshot: its rows in each fact table, and its total wait time."""
-    headers = StoredHistory(store).headers()
+    headers = store[HEADER].read()
 
     def tagged(name: str) -> DataFrame:
         rows = store[name].read()

@@ -1,6 +1,6 @@
 """Questions answered from the counter report and the raw samples: response times, correlations, last values."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import captured, name_key
@@ -12,6 +12,12 @@ WALL_CLOCK_CALLS = "Wall clock:Calls"
 PERCENTILES = (50, 95, 99)
 
 
+def may_select_histogram() -> Column:
+    """Whether a rule can match the response-time histogram, given that it names only an object's end."""
+    ending = name_key("object_name")
+    return ending.endswith(HISTOGRAM_OBJECT) | F.lit(HISTOGRAM_OBJECT).endswith(ending)
+
+
 def response_time_percentiles(report: DataFrame, instance: str = WALL_CLOCK_CALLS) -> DataFrame:
     """Each server's hourly response-time percentiles, as the lower bounds of its histogram's buckets."""
     hour = ["server_id", "report_time"]

@@ -2,13 +2,18 @@
 
 A rule matches a sample if, ignoring case and trailing spaces, the sample's object ends with the rule's, the
 counters are equal, and the instances are equal or the rule has the wildcard and the sample is not the total.
+
+All matching is an equality join on the counter name. No broadcast is forced: Spark broadcasts the catalogue
+while its files are under the session's size threshold, and shuffles beyond that.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import name_key, without_service
-from fleetvitals.operators.joins import broadcast_if_small
+from fleetvitals.operators.joins import union_all
 from fleetvitals.sources.schemas import SNAPSHOT
 
 NAMES = ["object_name", "instance_name", "counter_name"]
@@ -28,21 +33,23 @@ RUNNING_MEAN = 1073874176
 BASE = 1073939712
 
 
-def with_name_keys(samples: DataFrame) -> DataFrame:
-    return samples.withColumns({key: name_key(name) for key, name in zip(NAME_KEYS, NAMES)})
+def enabled(rules: DataFrame) -> DataFrame:
+    return rules.where("is_collected")
+
 
+def names_any_of(counter_names: Sequence[str | None]) -> Column:
+    """Whether a rule is for one of the counters, named as the reports spell them."""
+    return F.lower(F.trim("counter_name")).isin([F.lower(F.trim(F.lit(name))) for name in counter_names])
 
-def enabled(rules: DataFrame) -> DataFrame:
-    return rules.where(F.col("is_collected"))
 
+def rules_for(rules: DataFrame, is_wanted: Column) -> DataFrame:
+    """The rules for the wanted rules' counters and their bases, so that other samples drop out at the scan."""
+    return rules.join(_needed_names(rules.where(is_wanted)), name_key("counter_name") == F.col("needs"), "left_semi")
 
-def rules_for(rules: DataFrame, counter_names: list[str]) -> DataFrame:
-    """Only the rules needed to report the named counters, so that all other samples drop out at the scan."""
-    is_wanted = F.lower(F.trim("counter_name")).isin([F.lower(F.trim(F.lit(name))) for name in counter_names])
-    needed = rules.where(is_wanted).select(
-        F.explode(F.array(name_key("counter_name"), name_key("base_counter_name"))).alias("needed")
-    )
-    return rules.join(needed, name_key("counter_name") == F.col("needed"), "left_semi")
+
+def needed_samples(samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """The samples whose counter some rule names: a cheap cut to make before anything is shuffled."""
+    return samples.join(_needed_names(rules), _filled_key("counter_name") == F.col("needs"), "left_semi")
 
 
 def route_to_counters(samples: DataFrame, rules: DataFrame) -> DataFrame:
@@ -51,38 +58,33 @@ def route_to_counters(samples: DataFrame, rules: DataFrame) -> DataFrame:
     A sample serves as the value of its own counter and, with ``is_base``, as the base of others.
     ``counter_key`` names the counter served, so one grouping on ``NAME_KEYS`` brings a value and its base
     together without a self-join. Where rules overlap, the one with the lowest ``precedence`` decides.
+    ``has_own_rule`` is true on some copy of a base that a rule also matches in its own right.
     """
-    routes = _keyed(rules).select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(F.col("rule_counter").alias("needs"), F.lit(False).alias("is_base")),
-                F.struct(F.col("rule_base").alias("needs"), F.lit(True).alias("is_base")),
-            )
-        ),
-    )
-    is_needed = (F.col("counter_key") == F.col("needs")) & (~F.col("is_base") | (F.col("cntr_type") == BASE))
+    keyed = _keyed(rules)
+    own_rules = keyed.selectExpr("rule_counter AS needs", "rule_object AS own_object", "rule_instance AS own_instance")
+    values = keyed.selectExpr("*", "rule_counter AS needs", "false AS is_base")
+    bases = keyed.selectExpr("*", "rule_base AS needs", "true AS is_base").join(own_rules, "needs", "left")
     return (
-        with_name_keys(samples)
-        .join(broadcast_if_small(routes), is_needed & _covers_object_and_instance())
-        .select(
+        _with_name_keys(samples.where("instance_name IS NOT NULL"))
+        .join(union_all([values, bases]), F.expr(f"counter_key = needs AND {_covered_by('rule')}"))
+        .selectExpr(
             *samples.columns,
             "object_key",
             "instance_key",
-            F.col("rule_counter").alias("counter_key"),
+            "rule_counter AS counter_key",
             "is_base",
             "precedence",
-            (F.col("rule_object") == HISTOGRAM_OBJECT).alias("is_histogram"),
+            "is_histogram",
+            f"{_covered_by('own')} AS has_own_rule",
         )
     )
 
 
 def rule_coverage(rules: DataFrame, samples: DataFrame) -> DataFrame:
     """The rules with ``sample_rows``: how many distinct samples each matches, enabled or not."""
-    matches = (F.col("counter_key") == F.col("rule_counter")) & _covers_object_and_instance()
     covered = (
         _samples_per_series(samples)
-        .join(broadcast_if_small(_keyed(rules, *NAMES)), matches)
+        .join(_keyed(rules, *NAMES), _matches_series())
         .groupBy(NAMES)
         .agg(F.sum("sample_rows").alias("sample_rows"))
     )
@@ -91,47 +93,64 @@ def rule_coverage(rules: DataFrame, samples: DataFrame) -> DataFrame:
 
 def uncollected_counters(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Counters that servers deliver but no enabled rule stores: ``switched_off``, or with ``no_rule``."""
-    matches = (F.col("counter_key") == F.col("rule_counter")) & _covers_object_and_instance()
+    series = _samples_per_series(samples)
     uncollected = (
-        _samples_per_series(samples)
-        .join(broadcast_if_small(_keyed(rules)), matches, "left")
-        .groupBy("server_id", *NAME_KEYS, "sample_rows")
+        series.join(_keyed(rules), _matches_series(), "left")
+        .groupBy(series.columns)
         .agg(F.max("is_enabled").alias("is_enabled"))
-        .where(~F.col("is_enabled").eqNullSafe(True))
+        .where("is_enabled IS NOT TRUE")
     )
     object_key = without_service("object_key").alias("object_key")
-    reason = F.when(F.col("is_enabled").isNull(), "no_rule").otherwise("switched_off")
-    return uncollected.groupBy(object_key, "counter_key", reason.alias("reason")).agg(
+    reason = F.when(F.col("is_enabled").isNull(), "no_rule").otherwise("switched_off").alias("reason")
+    return uncollected.groupBy(object_key, "counter_key", reason).agg(
         F.sum("sample_rows").alias("sample_rows"), F.count_distinct("server_id").alias("servers")
     )
 
 
 def _keyed(rules: DataFrame, *kept: str) -> DataFrame:
     """Rules in comparable form. Enabled ones go first, then exact instances, then longer objects."""
-    is_enabled = F.col("is_collected").eqNullSafe(True)
-    order = Window.partitionBy(name_key("counter_name")).orderBy(
-        is_enabled.desc(),
-        name_key("instance_name") == EVERY_INSTANCE,
-        F.length(name_key("object_name")).desc(),
-        F.asc_nulls_last(name_key("base_counter_name")),
-    )
-    return rules.select(
-        *kept,
-        name_key("object_name").alias("rule_object"),
-        name_key("instance_name").alias("rule_instance"),
-        name_key("counter_name").alias("rule_counter"),
-        name_key("base_counter_name").alias("rule_base"),
-        is_enabled.alias("is_enabled"),
-        F.rank().over(order).alias("precedence"),
+    keys = (name_key(name) for name in [*NAMES, "base_counter_name"])
+    return (
+        rules.select(*kept, *keys, F.expr("is_collected IS TRUE"))
+        .toDF(*kept, "rule_object", "rule_instance", "rule_counter", "rule_base", "is_enabled")
+        .selectExpr(
+            "*",
+            f"rule_object = '{HISTOGRAM_OBJECT}' AS is_histogram",
+            f"""rank() OVER (
+                PARTITION BY rule_counter
+                ORDER BY is_enabled DESC, rule_instance = '{EVERY_INSTANCE}', length(rule_object) DESC,
+                    rule_base NULLS LAST) AS precedence""",
+        )
     )
 
 
-def _covers_object_and_instance() -> Column:
-    instance, wanted = F.col("instance_key"), F.col("rule_instance")
-    covers_instance = (instance == wanted) | ((wanted == EVERY_INSTANCE) & (instance != TOTAL_INSTANCE))
-    return F.col("object_key").endswith(F.col("rule_object")) & covers_instance
+def _covered_by(rule: str) -> str:
+    """SQL for whether the columns ``<rule>_object`` and ``<rule>_instance`` cover a sample."""
+    wildcard = f"{rule}_instance = '{EVERY_INSTANCE}' AND instance_key <> '{TOTAL_INSTANCE}'"
+    return f"endswith(object_key, {rule}_object) AND (instance_key = {rule}_instance OR ({wildcard}))"
+
+
+def _matches_series() -> Column:
+    return F.expr(f"has_instance AND counter_key = rule_counter AND {_covered_by('rule')}")
+
+
+def _needed_names(rules: DataFrame) -> DataFrame:
+    return rules.select(F.explode(F.array(name_key("counter_name"), name_key("base_counter_name"))).alias("needs"))
+
+
+def _with_name_keys(samples: DataFrame) -> DataFrame:
+    return samples.withColumns({key: _filled_key(name) for key, name in zip(NAME_KEYS, NAMES)})
+
+
+def _filled_key(name: str) -> Column:
+    """A key that is never null, which spares joins a null check that would compute it a second time."""
+    return F.coalesce(name_key(name), F.lit(""))
 
 
 def _samples_per_series(samples: DataFrame) -> DataFrame:
-    distinct = samples.select(*SNAPSHOT, *NAMES).distinct()
-    return with_name_keys(distinct).groupBy("server_id", *NAME_KEYS).agg(F.count("*").alias("sample_rows"))
+    per_spelling = samples.select(*SNAPSHOT, *NAMES).distinct().groupBy("server_id", *NAMES).count()
+    return (
+        _with_name_keys(per_spelling)
+        .groupBy("server_id", *NAME_KEYS, F.col("instance_name").isNotNull().alias("has_instance"))
+        .agg(F.sum("count").alias("sample_rows"))
+    )

@@ -1,11 +1,14 @@
 """Performance counters: from raw samples to stored history, interval values and rollups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import SECOND, boundaries_crossed
-from fleetvitals.functions.numbers import descending, int_div, widened
+from fleetvitals.functions.numbers import int_div, widened
 from fleetvitals.operators.counter_rules import (
+    BASE,
     GAUGE,
     NAME_KEYS,
     NAMES,
@@ -13,9 +16,19 @@ from fleetvitals.operators.counter_rules import (
     RUNNING_MEAN,
     RUNNING_TOTAL,
     enabled,
+    needed_samples,
     route_to_counters,
 )
-from fleetvitals.operators.intervals import ROLLUP_MINUTES, WIDTH, endpoint_snapshots, rollup_time
+from fleetvitals.operators.intervals import (
+    DEFAULT_WIDTHS,
+    INTERVAL,
+    ROLLUP_MINUTES,
+    WIDTH,
+    assign_intervals,
+    interval_report_time,
+    rollup_time,
+)
+from fleetvitals.operators.joins import at_snapshots
 from fleetvitals.sources.schemas import SNAPSHOT
 
 REPORT_NAME = "Performance Counters"
@@ -32,47 +45,41 @@ CPU_GAUGES = {
 
 def with_cpu_counters(samples: DataFrame, cpu: DataFrame) -> DataFrame:
     """The samples plus three gauges for each CPU reading."""
-    gauges = (
-        F.struct(
-            F.lit(CPU_OBJECT).alias("object_name"),
-            F.lit(counter).alias("counter_name"),
-            F.lit(instance).alias("instance_name"),
-            F.col(reading).cast("bigint").alias("cntr_value"),
-            F.lit(GAUGE).cast("bigint").alias("cntr_type"),
-        )
-        for reading, (counter, instance) in CPU_GAUGES.items()
+    gauges = (f"'{counter}', '{instance}', bigint({reading})" for reading, (counter, instance) in CPU_GAUGES.items())
+    cpu_samples = cpu.selectExpr(
+        *SNAPSHOT,
+        f"'{CPU_OBJECT}' AS object_name",
+        f"bigint({GAUGE}) AS cntr_type",
+        f"stack({len(CPU_GAUGES)}, {', '.join(gauges)}) AS (counter_name, instance_name, cntr_value)",
     )
-    cpu_samples = cpu.select(*SNAPSHOT, F.inline(F.array(*gauges)))
     return samples.select(cpu_samples.columns).unionByName(cpu_samples)
 
 
-def collect_counters(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """The samples that an enabled rule selects, one per snapshot and counter, each with its base's value.
+def collect_counters(samples: DataFrame, snapshots: DataFrame, rules: DataFrame) -> DataFrame:
+    """The samples of ``snapshots`` that an enabled rule selects, once each and with their base's value.
 
     The base is read from the samples, so it need not be collected itself. If a snapshot spells one counter
     in several ways, the greatest value is kept.
     """
-    value, is_base = descending("cntr_value").alias("value"), F.col("is_base")
-    own = F.struct(value, "object_name", "counter_name", "instance_name", "precedence", "cntr_type")
+    rules = enabled(rules)
     return (
-        route_to_counters(samples, enabled(rules))
+        route_to_counters(at_snapshots(needed_samples(samples, rules), snapshots), rules)
         .groupBy("snapshot_time", "server_id", *NAME_KEYS)
-        .agg(
-            F.min(F.when(~is_base, own)).alias("own"),
-            F.min(F.when(is_base, F.struct("precedence", value))).alias("base"),
-        )
-        .where(F.col("own").isNotNull())
-        .select(
+        .agg(F.expr(f"{_kept_sample('NOT is_base')} AS own"), F.expr(f"{_greatest_base('is_base')} AS base"))
+        .where("own IS NOT NULL")
+        .selectExpr(
             *SNAPSHOT,
             *(f"own.{name}" for name in NAMES),
-            descending("own.value").alias("cntr_value"),
-            F.when(_base_of_deciding_rule(), descending("base.value")).alias("base_cntr_value"),
+            "~own.inverse AS cntr_value",
+            "IF(base.precedence = own.precedence, ~base.inverse, NULL) AS base_cntr_value",
             "own.cntr_type",
         )
     )
 
 
-def counter_endpoints(counters: DataFrame, intervals: DataFrame, rules: DataFrame) -> DataFrame:
+def counter_endpoints(
+    counters: DataFrame, intervals: DataFrame, rules: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS
+) -> DataFrame:
     """Each stored counter's value and base at the first and last snapshot of every interval.
 
     The endpoints are the server's, not the counter's own: a counter missing from the last snapshot gives no
@@ -80,41 +87,17 @@ def counter_endpoints(counters: DataFrame, intervals: DataFrame, rules: DataFram
     so it is null when the base is not collected. Rules count even when switched off, which keeps their
     history visible.
     """
-    time, is_base = F.col("snapshot_time"), F.col("is_base")
-    endpoints = endpoint_snapshots(intervals).select(
-        *SNAPSHOT,
-        WIDTH,
-        F.col("interval_end").alias("report_time"),
-        boundaries_crossed(SECOND, "first_snapshot_time", "last_snapshot_time").alias("elapsed_seconds"),
-        (time == F.col("first_snapshot_time")).alias("is_first"),
-        (time == F.col("last_snapshot_time")).alias("is_last"),
-    )
-    at_first, at_last = F.col("is_first") & ~is_base, F.col("is_last")
-    own = F.struct("precedence", *NAMES, "cntr_type", "cntr_value", "is_histogram")
-    return (
-        route_to_counters(counters.join(endpoints, SNAPSHOT), rules)
-        .groupBy("report_time", "server_id", WIDTH, "elapsed_seconds", *NAME_KEYS)
-        .agg(
-            F.max(F.when(at_first, F.col("cntr_value"))).alias("value_at_first"),
-            F.max(F.when(at_first, F.col("base_cntr_value"))).alias("base_at_first"),
-            F.min(F.when(at_last & ~is_base, own)).alias("own"),
-            F.min(F.when(at_last & is_base, F.struct("precedence", "cntr_value"))).alias("base"),
-        )
-        .where(F.col("own").isNotNull())
-        .select(
-            "server_id",
-            "report_time",
-            *(f"own.{name}" for name in NAMES),
-            "own.cntr_type",
-            "value_at_first",
-            F.col("own.cntr_value").alias("value_at_last"),
-            "base_at_first",
-            F.when(_base_of_deciding_rule(), F.col("base.cntr_value")).alias("base_at_last"),
-            "elapsed_seconds",
-            "own.is_histogram",
-            WIDTH,
-        )
-    )
+    first_base = "min(IF(is_first AND NOT is_base, struct(precedence, ~base_cntr_value AS inverse), NULL))"
+    return _endpoints(counters, intervals, rules, widths, first_base, is_stored_base="is_base")
+
+
+def sampled_endpoints(
+    samples: DataFrame, intervals: DataFrame, rules: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS
+) -> DataFrame:
+    """``counter_endpoints`` of what ``collect_counters`` would store, in one aggregation over raw samples."""
+    rules = enabled(rules)
+    first_base = _greatest_base("is_first AND is_base")
+    return _endpoints(needed_samples(samples, rules), intervals, rules, widths, first_base, "has_own_rule")
 
 
 def counter_rise() -> Column:
@@ -155,9 +138,10 @@ def counter_report(endpoints: DataFrame) -> DataFrame:
     )
     return (
         endpoints.where(kind.isin(*REPORTED_TYPES))
-        .groupBy("server_id", "report_time", *(F.trim(name).alias(name) for name in NAMES), WIDTH)
+        .groupBy(*INTERVAL, *(F.trim(name).alias(name) for name in NAMES))
         .agg(F.max(value).alias("cntr_value"))
-        .select("server_id", "report_time", *NAMES, F.lit(REPORT_NAME).alias("report_name"), "cntr_value", WIDTH)
+        .withColumn("report_name", F.lit(REPORT_NAME))
+        .select("server_id", interval_report_time(), *NAMES, "report_name", "cntr_value", WIDTH)
     )
 
 
@@ -168,8 +152,55 @@ def counter_rollup(report: DataFrame, minutes: int = ROLLUP_MINUTES) -> DataFram
     )
 
 
-def _base_of_deciding_rule() -> Column:
-    return F.col("base.precedence") == F.col("own.precedence")
+def _endpoints(
+    rows: DataFrame, intervals: DataFrame, rules: DataFrame, widths: Sequence[int], first_base: str, is_stored_base: str
+) -> DataFrame:
+    """Joining and grouping on the interval lets one shuffle serve everything up to the finished report."""
+    at_ends = (
+        assign_intervals(rows, widths)
+        .join(intervals, INTERVAL)
+        .selectExpr("*", "snapshot_time = first_snapshot_time AS is_first", "snapshot_time = last_snapshot_time AS is_last")
+        .where("is_first OR is_last")
+    )
+    return (
+        route_to_counters(at_ends, rules)
+        .groupBy("last_snapshot_time", "first_snapshot_time", *INTERVAL, *NAME_KEYS)
+        .agg(
+            F.expr("max(IF(is_first AND NOT is_base, cntr_value, NULL)) AS value_at_first"),
+            F.expr(f"{first_base} AS first_base"),
+            F.expr(f"{_kept_sample('is_last AND NOT is_base')} AS own"),
+            F.expr(f"{_kept_sample(f'is_last AND {is_stored_base}')} AS last_base"),
+        )
+        .where("own IS NOT NULL")
+        .withColumn("elapsed_seconds", boundaries_crossed(SECOND, "first_snapshot_time", "last_snapshot_time"))
+        .selectExpr(
+            *INTERVAL,
+            *(f"own.{name}" for name in NAMES),
+            "own.cntr_type",
+            "value_at_first",
+            "~own.inverse AS value_at_last",
+            """IF(first_base.precedence = own.precedence AND value_at_first IS NOT NULL, ~first_base.inverse, NULL)
+                AS base_at_first""",
+            f"""IF(last_base.precedence = own.precedence AND last_base.cntr_type = {BASE}, ~last_base.inverse, NULL)
+                AS base_at_last""",
+            "elapsed_seconds",
+            "own.is_histogram",
+        )
+    )
+
+
+def _kept_sample(among: str) -> str:
+    """SQL aggregate: the sample with the greatest value, then the least spelling, under the deciding rule.
+
+    The value is carried as its bitwise ``inverse``, which sorts the other way and cannot overflow.
+    """
+    fields = "precedence, ~cntr_value AS inverse, object_name, counter_name, instance_name, cntr_type, is_histogram"
+    return f"min(IF({among}, struct({fields}), NULL))"
+
+
+def _greatest_base(among: str) -> str:
+    """SQL aggregate: the greatest value of a base-typed sample under the deciding rule."""
+    return f"min(IF({among} AND cntr_type = {BASE}, struct(precedence, ~cntr_value AS inverse), NULL))"
 
 
 def _or_zero(dividend: Column, divisor: Column) -> Column:

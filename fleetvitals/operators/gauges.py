@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.clock import HOUR, MICROSECOND, elapsed, floor_time
+from fleetvitals.functions.clock import HOUR, MICROSECOND, elapsed, floor_time, ticks
 from fleetvitals.functions.numbers import descending, widened
 from fleetvitals.functions.text import name_key
 from fleetvitals.operators.counter_rules import GAUGE, HISTOGRAM_OBJECT, NAMES
@@ -75,7 +75,7 @@ def gauge_chart_points(samples: DataFrame) -> DataFrame:
     }
     return (
         _named(samples.where(is_gauge()))
-        .groupBy(floor_time(time, HOUR), *SERIES)
+        .groupBy(ticks(HOUR, time), *SERIES)
         .agg(*(choice.alias(reason) for reason, choice in choices.items()))
         .select(*SERIES, *choices, F.inline(F.array_distinct(F.array(*choices))))
         .select(*READING, *((F.col(reason)["snapshot_time"] == time).alias(reason) for reason in choices))
@@ -94,7 +94,7 @@ def gauge_change_points(samples: DataFrame, min_side: int = 5) -> DataFrame:
         SERIES,
         {"count": F.lit(1), "sum": value},
         order=["snapshot_time"],
-        chunk=floor_time("snapshot_time", HOUR),
+        chunk=ticks(HOUR, "snapshot_time"),
     )
     readings, before = F.col("count_overall"), F.col("count_so_far") - 1
     after, sum_before = readings - before, F.col("sum_so_far") - value

@@ -6,14 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.clock import HOUR, MINUTE, boundaries_crossed, floor_time, moment, width_of
+from fleetvitals.functions.clock import HOUR, boundaries_crossed, floor_time, moment, start_of_tick, ticks, width_of
 
 DEFAULT_WIDTHS = (5,)
 MAX_WIDTHS = 5
 ROLLUP_MINUTES = 60
 
 WIDTH = "report_time_interval_minutes"
-INTERVAL = ["server_id", WIDTH, "interval_start"]
+INTERVAL = ["server_id", WIDTH, "interval_number"]
 
 
 def report_widths(configured: Iterable[int]) -> list[int]:
@@ -28,7 +28,7 @@ def assign_intervals(rows: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS) ->
     """Put each row into one interval per width; an interval includes its start and excludes its end."""
     in_force = report_widths(widths)
     width = F.lit(in_force[0]) if len(in_force) == 1 else F.explode(F.lit(in_force))
-    return rows.withColumn(WIDTH, width).withColumn("interval_start", floor_time("snapshot_time", _length()))
+    return rows.withColumn(WIDTH, width).withColumn("interval_number", ticks(_seconds(), "snapshot_time"))
 
 
 def time_intervals(
@@ -40,42 +40,38 @@ def time_intervals(
     snapshot is exactly on its start is left out, unless another is exactly on its end or
     ``keep_lone_starts`` is set.
     """
-    start, time = F.col("interval_start"), F.col("snapshot_time")
+    number, time = F.col("interval_number"), F.col("snapshot_time")
+    start = start_of_tick(_seconds(), number)
     # A snapshot on a boundary also vouches for the interval that ends there, without being a member of it.
-    concerned = F.when(time == start, F.array(start, start - _length())).otherwise(F.array(start))
-    member_time = F.when(time < start + _length(), time)
+    memberships = F.when(time == start, F.lit([True, False])).otherwise(F.lit([True]))
+    member_time = F.when(F.col("is_member"), time)
     return (
         assign_intervals(headers, widths)
-        .withColumn("interval_start", F.explode(concerned))
+        .withColumn("is_member", F.explode(memberships))
+        .withColumn("interval_number", F.when(F.col("is_member"), number).otherwise(number - 1))
         .groupBy(INTERVAL)
         .agg(
+            start.alias("interval_start"),
+            start_of_tick(_seconds(), number + 1).alias("interval_end"),
             F.min(member_time).alias("first_snapshot_time"),
             F.max(member_time).alias("last_snapshot_time"),
             (F.max(time) > start).alias("is_vouched_for"),
         )
         .where(F.col("first_snapshot_time").isNotNull() & (F.col("is_vouched_for") | keep_lone_starts))
-        .select(
-            "server_id",
-            "interval_start",
-            (start + _length()).alias("interval_end"),
-            "first_snapshot_time",
-            "last_snapshot_time",
-            WIDTH,
-        )
+        .drop("is_vouched_for")
     )
 
 
-def with_age(intervals: DataFrame, as_of: datetime) -> DataFrame:
-    """Add the hour boundaries between each interval's end and ``as_of``; negative if it ends later."""
+def list_intervals(intervals: DataFrame, as_of: datetime) -> DataFrame:
+    """The intervals with their age: hour boundaries from their end to ``as_of``, negative if they end later."""
     age = boundaries_crossed(HOUR, "interval_end", moment(as_of)).alias("snapshot_age_hours")
-    return intervals.select(*(column for column in intervals.columns if column != WIDTH), age, WIDTH)
+    times = ["interval_start", "interval_end", "first_snapshot_time", "last_snapshot_time"]
+    return intervals.select("server_id", *times, age, WIDTH)
 
 
-def endpoint_snapshots(intervals: DataFrame) -> DataFrame:
-    """Each interval once per endpoint, given as ``snapshot_time``; once in all if it has one snapshot."""
-    first, last = F.col("first_snapshot_time"), F.col("last_snapshot_time")
-    endpoints = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
-    return intervals.withColumn("snapshot_time", F.explode(endpoints))
+def interval_report_time() -> Column:
+    """An interval's ``report_time``, which is its end."""
+    return start_of_tick(_seconds(), F.col("interval_number") + 1).alias("report_time")
 
 
 def rollup_time(time: str, minutes: int = ROLLUP_MINUTES) -> Column:
@@ -88,5 +84,5 @@ def covered_buckets(intervals: DataFrame, minutes: int = ROLLUP_MINUTES) -> Data
     return intervals.select("server_id", rollup_time("interval_start", minutes)).distinct()
 
 
-def _length() -> Column:
-    return F.lit(MINUTE) * F.col(WIDTH)
+def _seconds() -> Column:
+    return F.expr(f"{WIDTH} * 60")

@@ -5,13 +5,15 @@ rows. These functions cut every series into chunks of time, work inside the chun
 only a summary row or two per chunk along the series. Times must be distinct within a series.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.clock import HOUR, MICROSECOND, elapsed, floor_time
+from fleetvitals.functions.clock import HOUR, MICROSECOND, SECOND, elapsed, start_of_tick, ticks
+from fleetvitals.functions.numbers import int_div
 
 Merge = Callable[[str], Column]
 
@@ -23,16 +25,11 @@ def with_margins(
 
     A window over one ``hour`` then sees everything from ``behind`` before its own rows to ``ahead`` after.
     """
-    if max(behind, ahead) > HOUR:
-        raise ValueError("a margin reaches at most one hour")
-    into_hour = F.col(time) - F.col("hour")
-    earliest = F.when(into_hour < F.lit(ahead), -1).otherwise(0)
-    latest = F.when(into_hour >= F.lit(HOUR - behind), 1).otherwise(0)
-    return (
-        rows.withColumn("hour", floor_time(time, HOUR))
-        .withColumn("shift", F.explode(F.sequence(earliest, latest)))
-        .withColumns({"hour": F.col("hour") + F.lit(HOUR) * F.col("shift"), "is_own": F.col("shift") == 0})
-        .drop("shift")
+    second = ticks(SECOND, time)
+    earliest = int_div(second - math.ceil(ahead / SECOND), HOUR // SECOND)
+    latest = int_div(second + math.ceil(behind / SECOND), HOUR // SECOND)
+    return rows.withColumn("hour", F.explode(F.sequence(earliest, latest))).withColumns(
+        {"is_own": F.col("hour") == ticks(HOUR, time), "hour": start_of_tick(HOUR, "hour")}
     )
 
 
@@ -95,7 +92,7 @@ def _with_neighbour(
 ) -> DataFrame:
     chunk = [*keys, "hour"]
     carried = F.struct(time, *columns)
-    chunked = rows.withColumn("hour", floor_time(time, HOUR))
+    chunked = rows.withColumn("hour", ticks(HOUR, time))
     handovers = (
         chunked.groupBy(chunk)
         .agg(outermost(carried, time).alias("handover"))
@@ -160,7 +157,7 @@ def runs(
 
     time = F.col("snapshot_time")
     in_hour = Window.partitionBy(*keys, "hour").orderBy("started_at")
-    points = rows.withColumns({"started_at": time, "ended_at": time, "hour": floor_time(time, HOUR)})
+    points = rows.withColumns({"started_at": time, "ended_at": time, "hour": ticks(HOUR, time)})
     points = points.withColumns(
         {"opens_hour": F.lag(time).over(in_hour).isNull(), "closes_hour": F.lead(time).over(in_hour).isNull()}
     )

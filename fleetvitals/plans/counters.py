@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.operators import charts, counter_insights, counter_rules
-from fleetvitals.operators.intervals import WIDTH
+from fleetvitals.operators.intervals import INTERVAL, interval_report_time
 from fleetvitals.plans.cpu import LATEST_CPU_SQL
 from fleetvitals.plans.inputs import landed_reports
 from fleetvitals.plans.snapshots import TIME_INTERVALS_SQL
@@ -53,7 +53,8 @@ FROM ({_SELECTED_COUNTERS_SQL})
 
 def counter_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter's raw value and base at the first and last snapshot of every 5-minute interval."""
-    return landed_reports(spark, data_dir).counter_endpoints().drop("is_histogram", WIDTH)
+    endpoints = landed_reports(spark, data_dir).counter_endpoints()
+    return endpoints.select("server_id", interval_report_time(), *endpoints.drop(*INTERVAL, "is_histogram").columns)
 
 
 def _endpoints_sql(intervals: str) -> str:
@@ -115,7 +116,7 @@ FROM ({COUNTER_REPORT_SQL}) GROUP BY 1, 2, 3, 4, 5, 6
 
 def counter_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter names that the dashboard offers, in sorted order."""
-    return charts.counter_names(counter_rollup(spark, data_dir))
+    return charts.counter_names(counter_report(spark, data_dir))
 
 
 COUNTER_NAMES_SQL = f"""
@@ -132,7 +133,8 @@ def compare_counters(
     secondary: str | None = "Processor Time %",
 ) -> DataFrame:
     """Two counters' hourly series for one chart, each tagged with its axis."""
-    rollup = landed_reports(spark, data_dir, counters=[primary, secondary]).counter_rollup()
+    wanted = counter_rules.names_any_of([primary, secondary])
+    rollup = landed_reports(spark, data_dir, wanted_rules=wanted).counter_rollup()
     return charts.compare_counters(rollup, primary, secondary)
 
 
@@ -163,7 +165,8 @@ GROUP BY 1, 2, 3
 
 def response_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's hourly median, 95th and 99th percentile response time, from its histogram counters."""
-    return counter_insights.response_time_percentiles(counter_report(spark, data_dir))
+    reports = landed_reports(spark, data_dir, wanted_rules=counter_insights.may_select_histogram())
+    return counter_insights.response_time_percentiles(reports.counter_report())
 
 
 RESPONSE_TIME_PERCENTILES_SQL = f"""

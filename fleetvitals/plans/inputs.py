@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from fleetvitals.history import FeedHistory
 from fleetvitals.reports import Reports
@@ -13,10 +13,10 @@ from fleetvitals.workspace import scratch_path
 
 
 def landed_reports(
-    spark: SparkSession, data_dir: str, widths: Sequence[int] | None = None, counters: list[str] | None = None
+    spark: SparkSession, data_dir: str, widths: Sequence[int] | None = None, wanted_rules: Column | None = None
 ) -> Reports:
     """The reports straight from the feeds, without a store in between; optionally for some counters only."""
-    return Reports(FeedHistory(Feeds(spark, data_dir), counter_names=counters), widths)
+    return Reports(FeedHistory(Feeds(spark, data_dir), wanted_rules=wanted_rules), widths)
 
 
 def new_folder(spark: SparkSession, label: str) -> Folder:

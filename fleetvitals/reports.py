@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from fleetvitals.history import History
 from fleetvitals.operators import counters, intervals, memory, waits
 from fleetvitals.operators.intervals import ROLLUP_MINUTES
-from fleetvitals.workspace import checkpointed
+from fleetvitals.operators.snapshots import headers_of
 
 
 class Reports:
@@ -17,27 +18,26 @@ class Reports:
     def __init__(self, history: History, widths: Sequence[int] | None = None, keep_lone_starts: bool = False):
         self.history = history
         self.widths = history.widths() if widths is None else intervals.report_widths(widths)
-        self.headers = history.headers()
-        self.intervals = intervals.time_intervals(self.headers, self.widths, keep_lone_starts)
+        self._announced = history.announcements()
+        self._keep_lone_starts = keep_lone_starts
+        self.headers = headers_of(self._announced)
 
-    def share_intervals(self) -> None:
-        """Compute the intervals once, ahead of running several reports."""
-        self.intervals = checkpointed(self.intervals)
+    @cached_property
+    def intervals(self) -> DataFrame:
+        return intervals.time_intervals(self._announced, self.widths, self._keep_lone_starts)
 
     def facts(self, table: str) -> DataFrame:
         return self.history.facts(table, self.headers)
 
     def time_intervals(self, as_of: datetime) -> DataFrame:
-        return intervals.with_age(self.intervals, as_of)
+        return intervals.list_intervals(self.intervals, as_of)
 
     def memory_report(self, with_endpoints: bool = False) -> DataFrame:
         report = memory.memory_report(self.facts("process_memory"), self.intervals, self.widths)
         return report if with_endpoints else report.drop("first_snapshot_time", "last_snapshot_time")
 
     def counter_endpoints(self) -> DataFrame:
-        """Only the two snapshots at the ends of each interval are read, however many lie between."""
-        at_ends = self.history.facts("perf_counters", intervals.endpoint_snapshots(self.intervals))
-        return counters.counter_endpoints(at_ends, self.intervals, self.history.counter_rules())
+        return self.history.counter_endpoints(self.intervals, self.widths)
 
     def counter_report(self) -> DataFrame:
         return counters.counter_report(self.counter_endpoints())

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of persisted frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same few hundred generated classes in every batch; the default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

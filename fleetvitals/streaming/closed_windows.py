@@ -6,13 +6,13 @@ the newest is left out; the history and the live tables still get it.
 """
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetvitals.functions.clock import DAY_ZERO, MICROSECOND, MINUTE, elapsed, moment, width_of
+from fleetvitals.functions.clock import DAY_ZERO, MICROSECOND, MINUTE, UNIX_EPOCH, elapsed, moment, width_of
 from fleetvitals.operators import counters, memory, waits
 from fleetvitals.operators.counter_rules import NAMES
 from fleetvitals.operators.intervals import ROLLUP_MINUTES, WIDTH, time_intervals
@@ -27,8 +27,6 @@ from fleetvitals.workspace import persisted
 # Collectors that lose their connection catch up within about a day.
 LATENESS = timedelta(hours=36)
 
-_UNIX_EPOCH = datetime(1970, 1, 1)
-
 
 def stream_memory_report(
     readings: DataFrame, output: Folder, minutes: int = 5, lateness: timedelta = LATENESS, pace: Pace = UNTIL_CAUGHT_UP
@@ -96,7 +94,7 @@ def stream_counter_report(
 
     def report(closed: DataFrame) -> DataFrame:
         intervals = time_intervals(closed.where(F.col("counter_name").isNull()), [minutes], keep_lone_starts=True)
-        return counters.counter_report(counters.counter_endpoints(closed, intervals, rules))
+        return counters.counter_report(counters.counter_endpoints(closed, intervals, rules, [minutes]))
 
     return _publish(ends, report, report_table(output, *NAMES), pace)
 
@@ -116,15 +114,15 @@ def _publish(closed: DataFrame, finish: Callable[[DataFrame], DataFrame], table:
 
 def _watermarked(rows: DataFrame, lateness: timedelta) -> DataFrame:
     """Watermarks need a zoned timestamp, so the server's clock is read as UTC."""
-    event_time = F.timestamp_micros(elapsed(MICROSECOND, moment(_UNIX_EPOCH), "snapshot_time"))
+    event_time = F.timestamp_micros(elapsed(MICROSECOND, moment(UNIX_EPOCH), "snapshot_time"))
     return rows.withColumn("event_time", event_time).withWatermark("event_time", f"{lateness.total_seconds()} seconds")
 
 
 def _window(minutes: int) -> Column:
     """Spark counts windows from 1970; the offset moves them onto the reports' grid."""
-    offset = (DAY_ZERO - _UNIX_EPOCH) % width_of(minutes) // MINUTE
+    offset = (DAY_ZERO - UNIX_EPOCH) % width_of(minutes) // MINUTE
     return F.window("event_time", f"{minutes} minutes", startTime=f"{offset} minutes")
 
 
 def _report_time(event_time: str) -> Column:
-    return (moment(_UNIX_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(event_time)).alias("report_time")
+    return (moment(UNIX_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(event_time)).alias("report_time")
