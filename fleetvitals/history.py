@@ -10,6 +10,7 @@ from fleetvitals.operators import clerks, counters, cpu, files, memory, waits
 from fleetvitals.operators.counter_rules import rules_for
 from fleetvitals.operators.intervals import DEFAULT_WIDTHS, MAX_WIDTHS, WIDTH, report_widths
 from fleetvitals.operators.joins import at_snapshots
+from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
 from fleetvitals.store.layout import HEADER, Store
@@ -26,7 +27,7 @@ class History(Protocol):
 
     def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame: ...
 
-    def wait_rules(self) -> DataFrame: ...
+    def wait_categories(self) -> DataFrame: ...
 
     def widths(self) -> list[int]: ...
 
@@ -66,8 +67,8 @@ class FeedHistory:
     def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
         return counters.sampled_endpoints(self._counter_samples(), intervals, self._counter_rules(), widths)
 
-    def wait_rules(self) -> DataFrame:
-        return self.feeds["wait_rules"]
+    def wait_categories(self) -> DataFrame:
+        return all_categories(self.feeds["wait_stats"], self.feeds["wait_rules"])
 
     def widths(self) -> list[int]:
         return list(DEFAULT_WIDTHS)
@@ -101,8 +102,8 @@ class StoredHistory:
         stored, rules = self.store["perf_counters"].read(self.period), self.store["counter_catalog"].read()
         return counters.counter_endpoints(stored, intervals, rules, widths)
 
-    def wait_rules(self) -> DataFrame:
-        return self.store["wait_catalog"].read()
+    def wait_categories(self) -> DataFrame:
+        return all_categories(self.store["wait_stats"].read(self.period), self.store["wait_catalog"].read())
 
     def widths(self) -> list[int]:
         smallest = self.store["report_widths"].read().orderBy(WIDTH).take(MAX_WIDTHS)

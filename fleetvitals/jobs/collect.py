@@ -1,5 +1,6 @@
 """The logger: raw feeds in, a snapshot header and five fact tables out."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,43 +32,34 @@ _ROW_COUNTS = {
 def collect_snapshots(feeds: Feeds, store: Store) -> None:
     """Store every landed snapshot that the store lacks, and quarantine facts that have no header."""
     announced = headers_of(feeds[HEADER_FEED])
-    orphans = [rejected(outside_snapshots(feeds[name], announced), name, NO_HEADER) for name in FACT_FEEDS]
-    store_snapshots(announced, feeds, store)
-    quarantine(store, union_all(orphans))
+    orphans = (rejected(outside_snapshots(feeds[name], announced), name, NO_HEADER) for name in FACT_FEEDS)
+    store_snapshots(announced, feeds, store, list(orphans))
 
 
-def store_snapshots(announced: DataFrame, feeds: Feeds, store: Store) -> None:
-    """Store the ``announced`` snapshots that the store lacks.
+def store_snapshots(announced: DataFrame, feeds: Feeds, store: Store, rejects: Sequence[DataFrame] = ()) -> None:
+    """Store the ``announced`` snapshots that the store lacks; quarantine their unnamed files and ``rejects``.
 
     The header is written last and is what makes a snapshot visible. Facts left behind by a stopped run are
     recognised by their keys and not written again. Counters are selected by the store's catalogue, or by
     the landed rules if the store has none.
     """
-    header = store.ensure(HEADER)
+    header, catalog = store.ensure(HEADER), store["counter_catalog"]
     tables = {name: store.ensure(name) for name in FACT_TABLES}
-    rejects = store.ensure("quarantine")
     new = checkpointed(outside_snapshots(headers_of(announced), header.read(feeds.period)))
     period = Period.of(new)
-    if not period:
-        return
-
-    catalog = store["counter_catalog"]
     feeds = feeds.during(period)
     history = FeedHistory(feeds, catalog.read() if catalog.exists() else None)
-    unnamed = at_snapshots(feeds["master_files"].where(F.col("database_name").isNull()), new).distinct()
 
     def store_facts(name: str) -> None:
-        tables[name].append_new(history.facts(name, new), period)
-
-    reject_unnamed = partial(rejects.append_new, rejected(unnamed, "master_files", NO_DATABASE_NAME), period)
-    run_together(store.spark, [*(partial(store_facts, name) for name in tables), reject_unnamed])
-    header.append(new)
+        tables[name].append_new(history.facts(name, new), period, rebalance=False)
 
+    def quarantine() -> None:
+        unnamed = at_snapshots(feeds["master_files"].where("database_name IS NULL"), new)
+        rows = checkpointed(union_all([rejected(unnamed, "master_files", NO_DATABASE_NAME), *rejects]).distinct())
+        store.ensure("snapshot_quarantine").append_new(rows, Period.of(rows))
 
-def quarantine(store: Store, rejects: DataFrame) -> None:
-    """Keep rejected rows with their reason, each once however often it is rejected."""
-    distinct = checkpointed(rejects.distinct())
-    store.ensure("quarantine").append_new(distinct, Period.of(distinct))
+    run_together(store.spark, [*(partial(store_facts, name) for name in tables), quarantine])
+    header.append(new)
 
 
 def snapshot_contents(store: Store) -> DataFrame:

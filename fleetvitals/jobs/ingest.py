@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,12 +12,11 @@ from fleetvitals.operators.constraints import offending_rows
 from fleetvitals.operators.joins import union_all
 from fleetvitals.operators.memory import IN_USE, REQUIRED_READINGS
 from fleetvitals.sources.feeds import Feeds
-from fleetvitals.sources.landed_text import RAW_TEXT, read_landed_text
+from fleetvitals.sources.landed_text import RAW_TEXT, SOURCE_FILE, read_landed_text
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import SNAPSHOT, SNAPSHOT_FEEDS
 from fleetvitals.store.layout import Store
 from fleetvitals.store.table import Table
-from fleetvitals.workspace import persisted
 
 
 def ingest_text_feeds(
@@ -25,23 +24,26 @@ def ingest_text_feeds(
 ) -> None:
     """Append the text files in ``<landing>/<feed>`` to the typed feeds, and quarantine broken lines.
 
-    Loading a delivery again repeats its rows, which every job counts once.
+    Only files in which the first pass met a broken line are read a second time. Loading a delivery again
+    repeats its rows, which every job counts once.
     """
 
     def ingest(name: str) -> None:
-        with persisted(read_landed_text(typed.spark, name, f"{landing}/{name}", multi_line)) as lines:
-            good = lines.where(F.col(RAW_TEXT).isNull()).drop(RAW_TEXT)
-            good.write.save(typed.path(name), typed.format, mode="append")
-            broken = lines.select(F.lit(name).alias("feed"), RAW_TEXT).dropna().hint("rebalance")
-            broken.write.parquet(_quarantine(typed, name), mode="append")
+        lines, is_broken = read_landed_text(typed.spark, name, f"{landing}/{name}", multi_line), F.isnotnull(RAW_TEXT)
+        seen = Observation()
+        damaged_files = F.collect_set(F.when(is_broken, F.col(SOURCE_FILE))).alias("damaged_files")
+        good = lines.observe(seen, damaged_files).where(~is_broken).drop(RAW_TEXT, SOURCE_FILE)
+        good.write.save(typed.path(name), typed.format, mode="append")
+        broken = lines.where(F.col(SOURCE_FILE).isin(list(seen.get["damaged_files"])) & is_broken)
+        broken.select(F.lit(name).alias("feed"), SOURCE_FILE, RAW_TEXT).write.parquet(_quarantine(typed, name), "append")
 
     run_together(typed.spark, (partial(ingest, name) for name in names))
 
 
 def broken_lines(typed: Feeds, names: Iterable[str] = SNAPSHOT_FEEDS) -> DataFrame:
-    """The quarantined lines, with their feed and raw text."""
+    """The quarantined lines, with their feed, file and raw text."""
     paths = (_quarantine(typed, name) for name in names)
-    return typed.spark.read.schema(f"feed string, {RAW_TEXT} string").parquet(*paths)
+    return typed.spark.read.schema(f"feed string, {SOURCE_FILE} string, {RAW_TEXT} string").parquet(*paths)
 
 
 def ingest_summary(typed: Feeds, names: Iterable[str] = SNAPSHOT_FEEDS) -> DataFrame:

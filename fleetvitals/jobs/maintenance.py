@@ -5,9 +5,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.clock import HOUR, MICROSECOND, date_of, moment
+from fleetvitals.functions.clock import HOUR, MICROSECOND, moment
 from fleetvitals.operators.intervals import rollup_time
 from fleetvitals.operators.joins import at_snapshots
+from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.operators.waits import WAIT_SERIES, under_categories, wait_means, wait_snapshots
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.period import Period
@@ -42,13 +43,14 @@ def refresh_wait_rollup(
 
     period = Period.of(new, "report_time", F.col("report_time") + F.lit(HOUR - MICROSECOND))
     touched = shipped.join(new.select(server_hour).distinct(), server_hour, "left_semi").dropDuplicates(SNAPSHOT)
+    samples = feeds.during(period)["wait_stats"]
     means = (
-        wait_snapshots(feeds.during(period)["wait_stats"])
+        wait_snapshots(at_snapshots(samples, touched))
         .join(touched, SNAPSHOT)
         .groupBy(*WAIT_SERIES, "report_time")
         .agg(*wait_means(), F.min(shipped_at).alias("first_shipped_at"), F.max(shipped_at).alias("last_shipped_at"))
     )
-    rows = under_categories(means, feeds["wait_rules"])
+    rows = under_categories(means, all_categories(samples, feeds["wait_rules"]))
     rollup.create(rows.schema)
     if period:
         rollup.upsert(rows, period, server_hour)
@@ -68,7 +70,7 @@ def compact_table(table: Table) -> list[date]:
     old = table.read_dates(due)
 
     def confirm(new: DataFrame) -> None:
-        if _differ(old, new, table.dated_by):
+        if not _holds_each_row_once(new, old):
             raise RuntimeError(f"compacted rows differ from those in {table.folder.path}; nothing was replaced")
         if list(map(table.usage, due)) != files_before:
             raise RuntimeError(f"{table.folder.path} changed during compaction; nothing was replaced")
@@ -78,11 +80,16 @@ def compact_table(table: Table) -> list[date]:
     return due
 
 
-def _differ(old: DataFrame, new: DataFrame, time: str) -> bool:
-    """Whether some row, known by its date and hash, is in only one of the two."""
+def _holds_each_row_once(new: DataFrame, old: DataFrame) -> bool:
+    """Compare the number and the combined hashes of the new rows with those of the distinct old rows."""
 
-    def hashes(rows: DataFrame, side: int) -> DataFrame:
-        return rows.select(date_of(time).alias("day"), F.xxhash64(*old.columns).alias("row"), F.lit(side).alias("side"))
+    def hashes(rows: DataFrame) -> DataFrame:
+        # Spark's hashes skip nulls, so where the nulls are is hashed as well.
+        cells = [*old.columns, *map(F.isnull, old.columns)]
+        return rows.select(F.xxhash64(*cells).alias("forward"), F.xxhash64(*reversed(cells)).alias("backward"))
 
-    sides = hashes(old, 1).union(hashes(new, 2)).groupBy("day", "row").agg(F.bit_or("side").alias("sides"))
-    return not sides.where(F.col("sides") != 3).isEmpty()
+    def digest(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count("*"), F.bit_xor("forward"), F.bit_xor("backward"))
+
+    expected, written = digest(hashes(old).distinct()).union(digest(hashes(new))).collect()
+    return expected == written

@@ -34,7 +34,7 @@ def sample_requests(feeds: Feeds, store: Store, snapshots: DataFrame | None = No
 
     The history holds one request per session and snapshot. A session's further requests are quarantined.
     """
-    history, rejects = store.ensure("request_history"), store.ensure("quarantine")
+    history, rejects = store.ensure("request_history"), store.ensure("request_quarantine")
     with persisted(landed_requests(feeds, snapshots)) as active:
         period = Period.of(active, "runtime")
         further = active.where(~F.col("is_sampled")).drop("is_sampled").withColumnRenamed("runtime", "snapshot_time")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.clock import DAY, SECOND, date_of, floor_time, ticks
+from fleetvitals.functions.clock import SECOND, date_of, floor_time, ticks
 from fleetvitals.operators.chains import MAX_WALKED_SESSIONS, follow_chains
 from fleetvitals.operators.components import connected_components
 from fleetvitals.operators.requests import SESSION, distinct_requests
@@ -111,7 +111,7 @@ def blocking_incidents(requests: DataFrame, max_pause: timedelta = MAX_PAUSE) ->
     edges = (
         pairs.select(*slot, node("session_id").alias("src"), node("blocking_session_id").alias("dst"))
         .unionByName(recurrences)
-        .repartition("server_id", floor_time("slot", DAY))
+        .repartitionByRange(*slot, "src")
         .sortWithinPartitions(slot)
     )
     return (

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from fleetvitals.functions.text import name_key
 from fleetvitals.operators.counter_rules import NAMES
@@ -49,23 +48,9 @@ def rejected(rows: DataFrame, feed: str, reason: str) -> DataFrame:
 
 
 def offending_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Each distinct offending row once per ``violation``, with how many of its copies offend.
-
-    Most snapshots are clean. A first pass over key hashes finds the ones that may not be, and only their
-    rows are compared in full.
-    """
+    """Each distinct offending row once per ``violation``, with how many of its copies offend."""
     delivery = ["feed", *SNAPSHOT]
-    rows = union_all(_described(name, feeds[name]) for name in FEED_CONSTRAINTS)
     headers = feeds[HEADER_FEED].select(*SNAPSHOT, F.lit(True).alias("has_header")).distinct()
-    dependent = [name for name, constraints in FEED_CONSTRAINTS.items() if constraints.needs_header]
-    suspects = (
-        rows.groupBy(delivery)
-        .agg((F.max("lacks_value") | (F.count("*") > F.count_distinct("key_hash"))).alias("is_suspect"))
-        .join(headers, SNAPSHOT, "left")
-        .withColumn("lacks_header", F.col("has_header").isNull() & F.col("feed").isin(dependent))
-        .where(F.col("is_suspect") | F.col("lacks_header"))
-        .select(*delivery, "lacks_header")
-    )
     copies = F.col("count")
     is_first = F.row_number().over(Window.partitionBy(*delivery, "key").orderBy("record")) == 1
     offences = F.create_map(
@@ -77,7 +62,7 @@ def offending_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
         F.when(F.col("lacks_header"), copies),
     )
     return (
-        rows.join(suspects, delivery)
+        union_all(_suspects(name, feeds[name], headers) for name in FEED_CONSTRAINTS)
         .groupBy(*delivery, "key", "record", "lacks_value", "lacks_header")
         .count()
         .withColumn("offences", offences)
@@ -90,18 +75,24 @@ def violation_counts(offenders: DataFrame) -> DataFrame:
     return offenders.groupBy("feed", "server_id", "violation").agg(F.sum("row_count").alias("row_count"))
 
 
-def _described(name: str, rows: DataFrame) -> DataFrame:
-    constraints = FEED_CONSTRAINTS[name]
-    key = [
-        (name_key(column) if isinstance(rows.schema[column].dataType, StringType) else F.col(column)).alias(column)
-        for column in ("server_id", *constraints.key)
-    ]
-    nulls = [F.col(column).isNull() for column in constraints.required]
-    return rows.select(
-        F.lit(name).alias("feed"),
-        *SNAPSHOT,
-        F.xxhash64(*key).alias("key_hash"),
-        F.to_json(F.struct(*key)).alias("key"),
-        F.array_contains(F.array(F.lit(False), *nulls), True).alias("lacks_value"),
-        as_record(rows),
+def _suspects(name: str, rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows of a feed that may offend.
+
+    Most rows are clean, so repeats are first looked for among hashes of the keys. Only snapshots in which a
+    hash repeats go on to be compared in full.
+    """
+    constraints, types = FEED_CONSTRAINTS[name], dict(rows.dtypes)
+    parts = (name_key(part).alias(part) if types[part] == "string" else part for part in constraints.key)
+    key = F.struct("server_id", *parts)
+    key_counts = rows.groupBy(*SNAPSHOT, F.xxhash64(key)).count()
+    with_repeats = key_counts.where("count > 1").selectExpr(*SNAPSHOT, "true AS has_repeats").distinct()
+    lacks_value = " OR ".join(f"{column} IS NULL" for column in constraints.required) or "false"
+    return (
+        rows.join(with_repeats, SNAPSHOT, "left")
+        .join(headers, SNAPSHOT, "left")
+        .selectExpr("*", f"{lacks_value} AS lacks_value", f"{constraints.needs_header} AND has_header IS NULL AS lacks_header")
+        .where("has_repeats OR lacks_value OR lacks_header")
+        .select(
+            F.lit(name).alias("feed"), *SNAPSHOT, F.to_json(key).alias("key"), as_record(rows), "lacks_value", "lacks_header"
+        )
     )

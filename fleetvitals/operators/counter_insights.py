@@ -7,6 +7,7 @@ from fleetvitals.functions.text import captured, name_key
 from fleetvitals.operators.counter_rules import HISTOGRAM_OBJECT, NAMES
 from fleetvitals.operators.counters import CPU_GAUGES, CPU_OBJECT
 from fleetvitals.operators.intervals import rollup_time
+from fleetvitals.operators.joins import union_all
 
 WALL_CLOCK_CALLS = "Wall clock:Calls"
 PERCENTILES = (50, 95, 99)
@@ -68,11 +69,17 @@ def counter_correlations(report: DataFrame, min_intervals: int = 3) -> DataFrame
     )
 
 
-def latest_counters(samples: DataFrame) -> DataFrame:
+def latest_counters(samples: DataFrame, *earlier: DataFrame) -> DataFrame:
     """The newest raw value of every counter on every server, under its names in comparable form.
 
-    The result has the columns of the samples, so it can be combined with newer samples and reduced again.
+    ``earlier`` results of this function take part too, so that a table of them can be kept up to date.
     """
     names = (F.coalesce(name_key(name), F.lit("")).alias(name) for name in NAMES)
-    newest = F.max(F.struct("snapshot_time", "cntr_value", "cntr_type")).alias("newest")
-    return samples.groupBy("server_id", *names).agg(newest).select("server_id", *NAMES, "newest.*")
+    reading = ["snapshot_time", "cntr_value", "cntr_type"]
+    newest = F.max(F.struct(*reading)).alias("newest")
+    # One spelling has one sample at a time, so the bulk of the rows can go through a plain hash aggregate.
+    per_spelling = samples.groupBy("server_id", *NAMES).agg(
+        *(F.max_by(column, "snapshot_time").alias(column) for column in reading)
+    )
+    candidates = union_all([per_spelling, *earlier])
+    return candidates.groupBy("server_id", *names).agg(newest).select("server_id", *NAMES, "newest.*")

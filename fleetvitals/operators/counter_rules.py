@@ -65,7 +65,7 @@ def route_to_counters(samples: DataFrame, rules: DataFrame) -> DataFrame:
     values = keyed.selectExpr("*", "rule_counter AS needs", "false AS is_base")
     bases = keyed.selectExpr("*", "rule_base AS needs", "true AS is_base").join(own_rules, "needs", "left")
     return (
-        _with_name_keys(samples.where("instance_name IS NOT NULL"))
+        _with_name_keys(samples)
         .join(union_all([values, bases]), F.expr(f"counter_key = needs AND {_covered_by('rule')}"))
         .selectExpr(
             *samples.columns,
@@ -84,6 +84,7 @@ def rule_coverage(rules: DataFrame, samples: DataFrame) -> DataFrame:
     """The rules with ``sample_rows``: how many distinct samples each matches, enabled or not."""
     covered = (
         _samples_per_series(samples)
+        .drop(*NAMES)
         .join(_keyed(rules, *NAMES), _matches_series())
         .groupBy(NAMES)
         .agg(F.sum("sample_rows").alias("sample_rows"))
@@ -93,17 +94,16 @@ def rule_coverage(rules: DataFrame, samples: DataFrame) -> DataFrame:
 
 def uncollected_counters(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Counters that servers deliver but no enabled rule stores: ``switched_off``, or with ``no_rule``."""
-    series = _samples_per_series(samples)
-    uncollected = (
-        series.join(_keyed(rules), _matches_series(), "left")
+    keyed = _keyed(rules)
+    unselected = _with_name_keys(samples).join(keyed.where("is_enabled"), _matches_series(), "left_anti")
+    series = _samples_per_series(unselected)
+    reason = F.when(F.count("rule_counter") > 0, "switched_off").otherwise("no_rule")
+    return (
+        series.join(keyed, _matches_series(), "left")
         .groupBy(series.columns)
-        .agg(F.max("is_enabled").alias("is_enabled"))
-        .where("is_enabled IS NOT TRUE")
-    )
-    object_key = without_service("object_key").alias("object_key")
-    reason = F.when(F.col("is_enabled").isNull(), "no_rule").otherwise("switched_off").alias("reason")
-    return uncollected.groupBy(object_key, "counter_key", reason).agg(
-        F.sum("sample_rows").alias("sample_rows"), F.count_distinct("server_id").alias("servers")
+        .agg(reason.alias("reason"))
+        .groupBy(without_service("object_key").alias("object_key"), "counter_key", "reason")
+        .agg(F.sum("sample_rows").alias("sample_rows"), F.count_distinct("server_id").alias("servers"))
     )
 
 
@@ -127,11 +127,12 @@ def _keyed(rules: DataFrame, *kept: str) -> DataFrame:
 def _covered_by(rule: str) -> str:
     """SQL for whether the columns ``<rule>_object`` and ``<rule>_instance`` cover a sample."""
     wildcard = f"{rule}_instance = '{EVERY_INSTANCE}' AND instance_key <> '{TOTAL_INSTANCE}'"
-    return f"endswith(object_key, {rule}_object) AND (instance_key = {rule}_instance OR ({wildcard}))"
+    instance = f"has_instance AND (instance_key = {rule}_instance OR ({wildcard}))"
+    return f"endswith(object_key, {rule}_object) AND {instance}"
 
 
 def _matches_series() -> Column:
-    return F.expr(f"has_instance AND counter_key = rule_counter AND {_covered_by('rule')}")
+    return F.expr(f"counter_key = rule_counter AND {_covered_by('rule')}")
 
 
 def _needed_names(rules: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def _needed_names(rules: DataFrame) -> DataFrame:
 
 
 def _with_name_keys(samples: DataFrame) -> DataFrame:
-    return samples.withColumns({key: _filled_key(name) for key, name in zip(NAME_KEYS, NAMES)})
+    keys = {key: _filled_key(name) for key, name in zip(NAME_KEYS, NAMES)}
+    return samples.withColumns({**keys, "has_instance": F.isnotnull("instance_name")})
 
 
 def _filled_key(name: str) -> Column:
@@ -148,9 +150,5 @@ def _filled_key(name: str) -> Column:
 
 
 def _samples_per_series(samples: DataFrame) -> DataFrame:
-    per_spelling = samples.select(*SNAPSHOT, *NAMES).distinct().groupBy("server_id", *NAMES).count()
-    return (
-        _with_name_keys(per_spelling)
-        .groupBy("server_id", *NAME_KEYS, F.col("instance_name").isNotNull().alias("has_instance"))
-        .agg(F.sum("count").alias("sample_rows"))
-    )
+    distinct_samples = F.count_distinct("snapshot_time").alias("sample_rows")
+    return _with_name_keys(samples.groupBy("server_id", *NAMES).agg(distinct_samples))

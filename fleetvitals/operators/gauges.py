@@ -31,13 +31,15 @@ def gauge_anomalies(samples: DataFrame, z_limit: float = 4.0, min_baseline: int
     before a reading is instead taken as the head of its own clock hour plus the tail of the one before. Both
     are growing frames, linear to compute, and their moments combine without loss of precision.
     """
-    chunk = Window.partitionBy("hour", *SERIES)
+    # Leading with a hash lets the sorts tell chunks apart without comparing their long names.
+    chunk = Window.partitionBy("chunk_hash", "hour", *SERIES)
     forward = chunk.orderBy("offset", "is_own").rowsBetween(Window.unboundedPreceding, -1)
     backward = chunk.orderBy(F.desc("offset"), "is_own").rowsBetween(Window.unboundedPreceding, -1)
     # Distances from one of the chunk's own values stay exact as doubles, however large the values are.
     origin = F.first("cntr_value").over(chunk.orderBy("offset", "is_own"))
     halves = (
         with_margins(_named(gauge_readings(samples)), HOUR)
+        .withColumn("chunk_hash", F.xxhash64("hour", *SERIES))
         .withColumn("offset", elapsed(MICROSECOND, floor_time("snapshot_time", HOUR), "snapshot_time"))
         .withColumn("origin", origin)
         .withColumn("level", (widened("cntr_value") - F.col("origin")).cast("double"))
@@ -49,9 +51,8 @@ def gauge_anomalies(samples: DataFrame, z_limit: float = 4.0, min_baseline: int
     mean = head["mean"] + F.try_divide(shift * tail["n"], count)
     squares = head["squares"] + tail["squares"] + F.try_divide(shift * shift * head["n"] * tail["n"], count)
     stddev = F.sqrt(F.try_divide(squares, count - 1))
-    varies = F.least(head["low"], tail["low"]) < F.greatest(head["high"], tail["high"])
     return (
-        halves.where(F.col("is_own") & (count >= min_baseline) & varies)
+        halves.where(F.col("is_own") & (count >= min_baseline) & (squares > 0))
         .select(
             *READING,
             count.alias("baseline_count"),
@@ -129,6 +130,4 @@ def _moments(value: Column, frame: WindowSpec) -> Column:
         count.alias("n"),
         F.coalesce(F.avg(value).over(frame), F.lit(0.0)).alias("mean"),
         F.coalesce(F.var_pop(value).over(frame) * count, F.lit(0.0)).alias("squares"),
-        F.min(value).over(frame).alias("low"),
-        F.max(value).over(frame).alias("high"),
     )

@@ -17,6 +17,8 @@ from fleetvitals.functions.numbers import int_div
 
 Merge = Callable[[str], Column]
 
+RANKING_LANES = 256
+
 
 def with_margins(
     rows: DataFrame, behind: timedelta, ahead: timedelta = timedelta(), time: str = "snapshot_time"
@@ -183,9 +185,17 @@ def top_shares(
 ) -> DataFrame:
     """The ``limit`` heaviest rows of each group, with their rank and their share of the whole group's weight.
 
-    The totals are a separate aggregate so that Spark can cut each group to its top rows before the shuffle.
+    A group is spread over lanes, each of which passes on only its own top rows and its total.
     """
-    order = Window.partitionBy(*keys).orderBy(F.desc(weight), tie_break)
-    top = rows.withColumn(rank, F.row_number().over(order)).where(F.col(rank) <= limit)
-    totals = rows.groupBy(*keys).agg(F.sum(weight).alias(share))
-    return top.join(totals, list(keys)).withColumn(share, F.col(weight) / F.col(share))
+    heaviest_first = F.desc(weight), tie_break
+    lane, group = Window.partitionBy(*keys, "lane"), Window.partitionBy(*keys)
+    total = F.sum(F.when(F.col(rank) == 1, F.col("lane_total"))).over(group)
+    return (
+        rows.withColumn("lane", F.pmod(F.xxhash64(tie_break), F.lit(RANKING_LANES)))
+        .withColumns({rank: F.row_number().over(lane.orderBy(*heaviest_first)), "lane_total": F.sum(weight).over(lane)})
+        .where(F.col(rank) <= limit)
+        .withColumn(share, F.col(weight) / total)
+        .withColumn(rank, F.row_number().over(group.orderBy(*heaviest_first)))
+        .where(F.col(rank) <= limit)
+        .drop("lane", "lane_total")
+    )

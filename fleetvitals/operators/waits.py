@@ -10,7 +10,7 @@ from fleetvitals.functions.numbers import truncated_mean
 from fleetvitals.operators.intervals import ROLLUP_MINUTES, rollup_time
 from fleetvitals.operators.joins import broadcast_if_small
 from fleetvitals.operators.sequences import steps, top_shares
-from fleetvitals.operators.wait_rules import all_categories, best_category
+from fleetvitals.operators.wait_rules import best_category
 from fleetvitals.sources.schemas import SNAPSHOT
 
 WAIT_SERIES = ["server_id", "wait_type"]
@@ -24,10 +24,9 @@ def wait_snapshots(wait_stats: DataFrame) -> DataFrame:
     return wait_stats.select(*WAIT_SAMPLE, *MEASURES).dropDuplicates(WAIT_SAMPLE)
 
 
-def categorise_waits(waits: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each sample once per matching rule, or once with a null rule. Harmless waits stay in."""
-    categories = broadcast_if_small(all_categories(waits, rules))
-    return waits.join(categories, "wait_type").select(
+def categorise_waits(waits: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each sample once per row of ``all_categories`` for its type. Harmless waits stay in."""
+    return waits.join(broadcast_if_small(categories), "wait_type").select(
         *WAIT_SAMPLE, "wait_pattern", "category_name", "is_ignored", *MEASURES
     )
 
@@ -37,20 +36,19 @@ def wait_means() -> list[Column]:
     return [truncated_mean(measure).alias(measure) for measure in MEASURES]
 
 
-def under_categories(means: DataFrame, rules: DataFrame) -> DataFrame:
-    """List per-type means under each distinct category and flag of their type."""
-    categories = all_categories(means, rules).drop("wait_pattern").distinct()
+def under_categories(means: DataFrame, categories: DataFrame) -> DataFrame:
+    """List per-type means under each distinct category and flag that ``all_categories`` gives their type."""
     measures = [column for column in means.columns if column not in ROLLUP_KEY]
-    return means.join(categories, "wait_type").select(*ROLLUP_KEY, *measures)
+    return means.join(categories.drop("wait_pattern").distinct(), "wait_type").select(*ROLLUP_KEY, *measures)
 
 
-def wait_rollup(waits: DataFrame, rules: DataFrame, minutes: int = ROLLUP_MINUTES) -> DataFrame:
+def wait_rollup(waits: DataFrame, categories: DataFrame, minutes: int = ROLLUP_MINUTES) -> DataFrame:
     """Means of distinct wait samples per server, bucket, type and category.
 
     The category depends on the type alone, so it is joined after the samples have been reduced.
     """
     means = waits.groupBy(*WAIT_SERIES, rollup_time("snapshot_time", minutes)).agg(*wait_means())
-    return under_categories(means, rules)
+    return under_categories(means, categories)
 
 
 def wait_steps(wait_stats: DataFrame, max_gap: timedelta = 10 * MINUTE) -> DataFrame:

@@ -43,7 +43,7 @@ class Reports:
         return counters.counter_report(self.counter_endpoints())
 
     def categorised_waits(self) -> DataFrame:
-        return waits.categorise_waits(self.facts("wait_stats"), self.history.wait_rules())
+        return waits.categorise_waits(self.facts("wait_stats"), self.history.wait_categories())
 
     def memory_rollup(self, minutes: int = ROLLUP_MINUTES) -> DataFrame:
         return memory.memory_rollup(self.memory_report(), minutes)
@@ -52,7 +52,7 @@ class Reports:
         return counters.counter_rollup(self.counter_report(), minutes)
 
     def wait_rollup(self, minutes: int = ROLLUP_MINUTES) -> DataFrame:
-        return waits.wait_rollup(self.facts("wait_stats"), self.history.wait_rules(), minutes)
+        return waits.wait_rollup(self.facts("wait_stats"), self.history.wait_categories(), minutes)
 
     def covered_buckets(self, minutes: int = ROLLUP_MINUTES) -> DataFrame:
         return intervals.covered_buckets(self.intervals, minutes)

@@ -24,6 +24,9 @@ class Folder:
         """The absolute path, with its file system's scheme."""
         return self._file_system.makeQualified(self._location()).toString()
 
+    def make(self) -> None:
+        self._file_system.mkdirs(self._location())
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it is missing."""
         if not self._file_system.exists(self._location()):
@@ -65,7 +68,7 @@ class Folder:
     def temporary(self, label: str) -> Iterator["Folder"]:
         """A new subfolder that is removed when the block succeeds, and kept for recovery when it fails."""
         own = self / f"{label}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(own._location())
+        own.make()
         yield own
         self._file_system.delete(own._location(), True)
 

@@ -7,11 +7,12 @@ from fleetvitals.sources.report_files import QUOTED_CSV
 from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT_FEEDS
 
 RAW_TEXT = "raw_text"
+SOURCE_FILE = "source_file"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
 def read_landed_text(spark: SparkSession, feed: str, path: str, multi_line: bool = True) -> DataFrame:
-    """A feed's rows with its declared schema, plus ``raw_text``, which is null except for broken lines.
+    """A feed's rows with its declared schema, their ``source_file``, and the ``raw_text`` of broken lines.
 
     A line is broken if it does not parse or names no snapshot. Where no value holds a line break, turn
     ``multi_line`` off: large CSV files are then split over tasks, and a line torn inside quotes cannot take
@@ -23,4 +24,6 @@ def read_landed_text(spark: SparkSession, feed: str, path: str, multi_line: bool
     rows = reader.json(path) if feed == HEADER_FEED else reader.options(**QUOTED_CSV).csv(path, multiLine=multi_line)
     values = F.to_json(F.struct(*rows.drop(RAW_TEXT).columns))
     is_anonymous = F.col("server_id").isNull() | F.col("snapshot_time").isNull()
-    return rows.withColumn(RAW_TEXT, F.coalesce(RAW_TEXT, F.when(is_anonymous, values)))
+    return rows.withColumns(
+        {RAW_TEXT: F.coalesce(RAW_TEXT, F.when(is_anonymous, values)), SOURCE_FILE: F.col("_metadata.file_path")}
+    )

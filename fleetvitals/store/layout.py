@@ -74,9 +74,12 @@ SETUP_TABLES = {
     ),
 }
 
+_REJECTS = _history("feed string, reason string, record string", "feed", "reason", "record")
+
 QUARANTINE_TABLES = {
-    # Rows that the logger or the sampler could not store.
-    "quarantine": _history("feed string, reason string, record string", "feed", "reason", "record"),
+    # Rows that the logger and the sampler could not store. Each has its own table, as they run side by side.
+    "snapshot_quarantine": _REJECTS,
+    "request_quarantine": _REJECTS,
     # Findings of the constraint check.
     "violations": _history(
         "feed string, violation string, record string, row_count bigint", "feed", "violation", "record"

@@ -1,5 +1,6 @@
 """A Parquet table with a declared schema, whose writes can be repeated after a stop."""
 
+import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from fleetvitals.functions.clock import date_of
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.period import Period
+from fleetvitals.workspace import persisted
 
 PARTITION = "snapshot_date"
 
@@ -94,24 +96,34 @@ class Table:
         """The rows as they are appended. Rewritten dates are delivered again."""
         return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self._data.path)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add ``rows``. Bulk rows that are already spread evenly over tasks can skip the ``rebalance`` shuffle."""
         self._finish_replacing()
-        self._write(self._laid_out(rows.to(self.schema)), self._data, "append")
+        rows = rows.to(self.schema)
+        self._write(self._laid_out(rows) if rebalance else self._dated(rows), self._data, "append")
 
-    def append_new(self, rows: DataFrame, period: Period) -> None:
+    def append_new(self, rows: DataFrame, period: Period, rebalance: bool = True) -> None:
         """Append those of ``rows`` whose key is not stored yet. They must be distinct and lie in ``period``."""
+        if not period:
+            return
         if any(map(period.touches, self.dates())):
             stored = self.read(period)
             rows = rows.join(stored, [rows[column].eqNullSafe(stored[column]) for column in self.key], "left_anti")
-        self.append(rows)
+        self.append(rows, rebalance)
 
     def upsert(self, rows: DataFrame, period: Period, unit: Sequence[str]) -> None:
         """Replace the stored rows that share their ``unit`` columns with any of ``rows``, and add the others.
 
         The rows must lie in ``period``; only its dates are rewritten.
         """
-        kept = self.read_dates(filter(period.touches, self.dates())).join(rows, list(unit), "left_anti")
-        self.replace(kept.unionByName(rows))
+        self._finish_replacing()
+        touched = list(filter(period.touches, self.dates()))
+        if not touched:
+            self.append(rows)
+            return
+        with persisted(rows):
+            kept = self.read_dates(touched).join(rows.select(*unit).distinct(), list(unit), "left_anti")
+            self.replace(kept.unionByName(rows))
 
     def replace(self, rows: DataFrame, confirm: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the content of every date they have rows for, or of the whole undated table.
@@ -137,6 +149,7 @@ class Table:
         schema, name = self.schema, f"fleetvitals_{uuid.uuid4().hex}"
         session = self.spark.newSession()
         session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
         session.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}, {PARTITION} date) USING parquet "
             f"PARTITIONED BY ({PARTITION}) LOCATION :location",
@@ -150,6 +163,7 @@ class Table:
             session.sql(f"DROP TABLE {name}")
 
     def _declare(self, schema: StructType) -> None:
+        self._data.make()
         self.folder.write_note("schema", schema.toNullable().jsonValue())
 
     def _staged(self) -> Folder | None:
@@ -184,5 +198,7 @@ class Table:
         return self._dated(rows).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self.dated_by)
 
     def _write(self, rows: DataFrame, folder: Folder, mode: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Under Hadoop's default attempt id, a write would also commit the task files that a killed one left.
+        options = {"mapreduce.job.application.attempt.id": secrets.randbits(31), "partitionOverwriteMode": "dynamic"}
+        writer = rows.write.mode(mode).options(**options)
         (writer.partitionBy(PARTITION) if self.dated_by else writer).parquet(folder.path)

@@ -17,6 +17,7 @@ from fleetvitals.operators import counters, memory, waits
 from fleetvitals.operators.counter_rules import NAMES
 from fleetvitals.operators.intervals import ROLLUP_MINUTES, WIDTH, time_intervals
 from fleetvitals.operators.joins import union_all
+from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import SNAPSHOT
@@ -66,7 +67,7 @@ def stream_wait_rollup(
         .select(*waits.WAIT_SERIES, _report_time("window.start"), *waits.MEASURES)
     )
     table = report_table(output, "wait_type", "category_name", "is_ignored")
-    return _publish(means, lambda closed: waits.under_categories(closed, rules), table, pace)
+    return _publish(means, lambda closed: waits.under_categories(closed, all_categories(closed, rules)), table, pace)
 
 
 def stream_counter_report(

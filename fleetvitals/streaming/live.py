@@ -12,6 +12,7 @@ from fleetvitals.history import FeedHistory
 from fleetvitals.operators import blocking, files, intervals, memory, requests, waits
 from fleetvitals.operators.counter_insights import latest_counters
 from fleetvitals.operators.cpu import health_records
+from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.reports import Reports
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.period import Period
@@ -51,7 +52,8 @@ def wait_rollup(feeds: Feeds, location: str, minutes: int = intervals.ROLLUP_MIN
     """Means of the wait measures per bucket, type and category. Samples need no header."""
 
     def compute(known: Mapping[str, DataFrame]) -> DataFrame:
-        return waits.wait_rollup(waits.wait_snapshots(known["wait_stats"]), feeds["wait_rules"], minutes)
+        samples = known["wait_stats"]
+        return waits.wait_rollup(waits.wait_snapshots(samples), all_categories(samples, feeds["wait_rules"]), minutes)
 
     return LiveReport(feeds, location, {"wait_stats": _whole}, compute, width_of(minutes), named_by_start=True)
 
@@ -115,7 +117,7 @@ def stream_latest_counters(feeds: Feeds, current: Table, pace: Pace = UNTIL_CAUG
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        current.replace(latest_counters(current.read().unionByName(batch)))
+        current.replace(latest_counters(batch, current.read()))
 
     samples = feeds.stream("counter_samples", pace.files_per_batch)
     current.create(latest_counters(samples).schema)

@@ -1,19 +1,24 @@
 """Helpers shared by the tests."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetvitals.session import build_session
 from fleetvitals.sources.schemas import FEED_SCHEMAS
+from fleetvitals.store.table import Table
 
 
 def start_session(folder: Path) -> SparkSession:
@@ -24,6 +29,8 @@ def start_session(folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
+        # Tests run many tiny jobs, which never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[*]", settings)
@@ -87,3 +94,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-8, atol=1e-8, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), f"{name} differs"
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(method: str, table: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped when it calls ``method`` of the named table, before or after the call."""
+    original = getattr(Table, method)
+
+    def interrupted(self, *args, **kwargs):
+        if not self.folder.path.endswith(f"/{table}"):
+            return original(self, *args, **kwargs)
+        if after:
+            original(self, *args, **kwargs)
+        raise Stopped("stopped on purpose")
+
+    with mock.patch.object(Table, method, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
