@@ -25,7 +25,11 @@ UNIX_EPOCH = datetime(1970, 1, 1)
 
 def moment(value: datetime) -> Column:
     """A zone-less timestamp literal."""
-    return F.expr(f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat()}'")
+    return F.expr(moment_sql(value))
+
+
+def moment_sql(value: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat()}'"
 
 
 def elapsed(unit: timedelta, start: Column | str, end: Column | str) -> Column:

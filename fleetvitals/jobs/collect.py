@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.history import FeedHistory
 from fleetvitals.concurrency import run_together
+from fleetvitals.history import FeedHistory
 from fleetvitals.operators.constraints import NO_HEADER, rejected
 from fleetvitals.operators.joins import at_snapshots, outside_snapshots, union_all
 from fleetvitals.operators.snapshots import headers_of
@@ -44,21 +44,20 @@ def store_snapshots(announced: DataFrame, feeds: Feeds, store: Store, rejects: S
     the landed rules if the store has none.
     """
     header, catalog = store.ensure(HEADER), store["counter_catalog"]
-    tables = {name: store.ensure(name) for name in FACT_TABLES}
     new = checkpointed(outside_snapshots(headers_of(announced), header.read(feeds.period)))
     period = Period.of(new)
     feeds = feeds.during(period)
     history = FeedHistory(feeds, catalog.read() if catalog.exists() else None)
 
     def store_facts(name: str) -> None:
-        tables[name].append_new(history.facts(name, new), period, rebalance=False)
+        store.ensure(name).append_new(history.facts(name, new), period)
 
     def quarantine() -> None:
         unnamed = at_snapshots(feeds["master_files"].where("database_name IS NULL"), new)
         rows = checkpointed(union_all([rejected(unnamed, "master_files", NO_DATABASE_NAME), *rejects]).distinct())
         store.ensure("snapshot_quarantine").append_new(rows, Period.of(rows))
 
-    run_together(store.spark, [*(partial(store_facts, name) for name in tables), quarantine])
+    run_together(store.spark, [*(partial(store_facts, name) for name in FACT_TABLES), quarantine])
     header.append(new)
 
 

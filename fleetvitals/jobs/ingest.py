@@ -35,7 +35,8 @@ def ingest_text_feeds(
         good = lines.observe(seen, damaged_files).where(~is_broken).drop(RAW_TEXT, SOURCE_FILE)
         good.write.save(typed.path(name), typed.format, mode="append")
         broken = lines.where(F.col(SOURCE_FILE).isin(list(seen.get["damaged_files"])) & is_broken)
-        broken.select(F.lit(name).alias("feed"), SOURCE_FILE, RAW_TEXT).write.parquet(_quarantine(typed, name), "append")
+        broken = broken.select(F.lit(name).alias("feed"), SOURCE_FILE, RAW_TEXT)
+        broken.write.parquet(_quarantine(typed, name), "append")
 
     run_together(typed.spark, (partial(ingest, name) for name in names))
 

@@ -83,4 +83,4 @@ def _requests(requests: DataFrame) -> DataFrame:
 
 def _locks(wait_stats: DataFrame) -> DataFrame:
     lock_steps = wait_steps(wait_stats.where(F.col("wait_type").rlike(LOCK_WAIT)))
-    return lock_steps.select(*SNAPSHOT, (F.col("wait_time_ms") * 1e6 / F.col("step_micros")).alias("lock_ms_per_second"))
+    return lock_steps.selectExpr(*SNAPSHOT, "wait_time_ms * 1e6 / step_micros AS lock_ms_per_second")

@@ -87,12 +87,11 @@ def _suspects(name: str, rows: DataFrame, headers: DataFrame) -> DataFrame:
     key_counts = rows.groupBy(*SNAPSHOT, F.xxhash64(key)).count()
     with_repeats = key_counts.where("count > 1").selectExpr(*SNAPSHOT, "true AS has_repeats").distinct()
     lacks_value = " OR ".join(f"{column} IS NULL" for column in constraints.required) or "false"
+    lacks_header = "has_header IS NULL" if constraints.needs_header else "false"
     return (
         rows.join(with_repeats, SNAPSHOT, "left")
         .join(headers, SNAPSHOT, "left")
-        .selectExpr("*", f"{lacks_value} AS lacks_value", f"{constraints.needs_header} AND has_header IS NULL AS lacks_header")
+        .selectExpr("*", f"'{name}' AS feed", f"{lacks_value} AS lacks_value", f"{lacks_header} AS lacks_header")
         .where("has_repeats OR lacks_value OR lacks_header")
-        .select(
-            F.lit(name).alias("feed"), *SNAPSHOT, F.to_json(key).alias("key"), as_record(rows), "lacks_value", "lacks_header"
-        )
+        .select("feed", *SNAPSHOT, F.to_json(key).alias("key"), as_record(rows), "lacks_value", "lacks_header")
     )

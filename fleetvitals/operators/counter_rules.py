@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import name_key, without_service
 from fleetvitals.operators.joins import union_all
-from fleetvitals.sources.schemas import SNAPSHOT
 
 NAMES = ["object_name", "instance_name", "counter_name"]
 NAME_KEYS = ["object_key", "instance_key", "counter_key"]

@@ -159,7 +159,8 @@ def _endpoints(
     at_ends = (
         assign_intervals(rows, widths)
         .join(intervals, INTERVAL)
-        .selectExpr("*", "snapshot_time = first_snapshot_time AS is_first", "snapshot_time = last_snapshot_time AS is_last")
+        .withColumn("is_first", F.expr("snapshot_time = first_snapshot_time"))
+        .withColumn("is_last", F.expr("snapshot_time = last_snapshot_time"))
         .where("is_first OR is_last")
     )
     return (

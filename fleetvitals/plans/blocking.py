@@ -47,7 +47,8 @@ SELECT server_id, snapshot_time::DATE AS sample_date, coalesce(login, '(unknown)
     count(*) AS head_samples, count(*) FILTER (running IS NULL) AS sleeping_samples,
     sum(victims)::BIGINT AS victim_samples, max(victims) AS most_victims, max(depth) AS max_depth
 FROM heads
-NATURAL LEFT JOIN (SELECT server_id, snapshot_time, session_id, min(login_name) AS login FROM session_samples GROUP BY ALL)
+NATURAL LEFT JOIN (
+    SELECT server_id, snapshot_time, session_id, min(login_name) AS login FROM session_samples GROUP BY ALL)
 NATURAL LEFT JOIN (SELECT DISTINCT server_id, snapshot_time, session_id, true AS running FROM request_samples)
 GROUP BY 1, 2, 3
 """

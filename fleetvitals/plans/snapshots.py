@@ -17,7 +17,9 @@ def snapshot_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.feed_coverage({name: feeds[name] for name in SNAPSHOT_FEEDS})
 
 
-_SIGHTINGS_SQL = " UNION ".join(f"SELECT '{name}' AS feed, server_id, snapshot_time FROM {name}" for name in SNAPSHOT_FEEDS)
+_SIGHTINGS_SQL = " UNION ".join(
+    f"SELECT '{name}' AS feed, server_id, snapshot_time FROM {name}" for name in SNAPSHOT_FEEDS
+)
 SNAPSHOT_HEADERS_SQL = f"""
 SELECT server_id, snapshot_time, list_contains(feeds, 'server_snapshots') AS has_header,
     len(feeds)::INT AS feeds_present,

@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of persisted frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Telemetry compresses to a few bytes a row, so default splits would hold tens of millions of rows.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    # The streaming logger checkpoints in every batch; let Spark release what is no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream runs the same few hundred generated classes in every batch; the default keeps only 100.

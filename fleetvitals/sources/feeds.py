@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.sources.period import Period
+from fleetvitals.sources.period import DATE_PARTITION, Period
 from fleetvitals.sources.schemas import FEED_SCHEMAS, SNAPSHOT_FEEDS
 
 
@@ -14,7 +14,8 @@ class Feeds(Mapping[str, DataFrame]):
     """A folder that holds each feed as a file or subfolder ``<feed>.<format>``.
 
     ``feeds["wait_stats"]`` reads what has landed so far, with the declared schema. The format is one that
-    carries types, such as Parquet or ORC; text files go through ``fleetvitals.jobs.ingest`` first.
+    carries types, such as Parquet or ORC; text files go through ``fleetvitals.jobs.ingest`` first. A large feed
+    should be landed in ``snapshot_date=...`` subfolders, which a ``period`` then skips unread.
     """
 
     spark: SparkSession
@@ -25,8 +26,10 @@ class Feeds(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(FEED_SCHEMAS[name]).format(self.format).load(self.path(name))
         if self.period is not None and name in SNAPSHOT_FEEDS:
-            return rows.where(self.period.holds("snapshot_time"))
-        return rows
+            rows = rows.where(self.period.holds("snapshot_time"))
+            if DATE_PARTITION in rows.columns:
+                rows = rows.where(self.period.holds_partition())
+        return rows.drop(DATE_PARTITION)
 
     def __iter__(self) -> Iterator[str]:
         return iter(FEED_SCHEMAS)
@@ -44,6 +47,7 @@ class Feeds(Mapping[str, DataFrame]):
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream that picks up files as they land."""
         reader = self.spark.readStream.schema(FEED_SCHEMAS[name]).format(self.format)
+        reader = reader.option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a plain path only if it is a folder; as a glob it may also be one file.

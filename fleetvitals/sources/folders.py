@@ -53,16 +53,18 @@ class Folder:
 
     def write_note(self, name: str, content: dict) -> None:
         """Write a small JSON file so that a reader sees either the old or the new content."""
-        draft = self._location(f"/.{name}-{uuid.uuid4().hex}.json")
+        note, draft = self._location(f"/{name}.json"), self._location(f"/.{name}-{uuid.uuid4().hex}.json")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
+        if not self._file_system.exists(note) and self._file_system.rename(draft, note):
+            return
         overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 1)
         overwrite[0] = self._hadoop("Options$Rename").OVERWRITE
         context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._configuration)
-        context.rename(draft, self._location(f"/{name}.json"), overwrite)
+        context.rename(draft, note, overwrite)
 
     @contextmanager
     def temporary(self, label: str) -> Iterator["Folder"]:

@@ -1,43 +1,58 @@
 """The stretches of time that a load touches, used to skip partitions and row groups."""
 
-import operator
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.clock import date_of, moment
+from fleetvitals.functions.clock import HOUR, moment_sql, ticks
 
-# Longer chains of alternatives cost more to plan than they save.
-MAX_PUSHED_SPANS = 32
+# The column by which dated tables, and feeds that choose to, are partitioned.
+DATE_PARTITION = "snapshot_date"
+# Longer chains of alternatives cost more to evaluate than they save.
+MAX_SPANS = 16
 
 
 @dataclass(frozen=True)
 class Period:
-    """Inclusive spans of time, in order. It narrows scans; joins still decide which rows count."""
+    """Inclusive spans of time, in order. A period narrows scans; joins still decide which rows count."""
 
     spans: tuple[tuple[datetime, datetime], ...]
 
     @classmethod
-    def between(cls, first: datetime, last: datetime) -> "Period":
+    def between(cls, first: datetime, last: datetime) -> Self:
         return cls(((first, last),))
 
     @classmethod
-    def since(cls, day: date) -> "Period":
+    def since(cls, day: date) -> Self:
         return cls.between(datetime.combine(day, datetime.min.time()), datetime.max)
 
     @classmethod
-    def of(cls, rows: DataFrame, first: Column | str = "snapshot_time", last: Column | str | None = None):
+    def covering(cls, spans: list[tuple[datetime, datetime]]) -> Self:
+        """At most ``MAX_SPANS`` spans that hold all the given ones. The shortest gaps are closed first."""
+        shortest_gap = HOUR
+        while True:
+            merged = []
+            for first, last in sorted(spans):
+                if merged and first - merged[-1][1] < shortest_gap:
+                    merged[-1] = merged[-1][0], max(last, merged[-1][1])
+                else:
+                    merged.append((first, last))
+            if len(merged) <= MAX_SPANS:
+                return cls(tuple(merged))
+            shortest_gap *= 2
+
+    @classmethod
+    def of(cls, rows: DataFrame, first: Column | str = "snapshot_time", last: Column | str | None = None) -> Self:
         """The period covered by rows that each stand for a moment, or for ``first`` to ``last``.
 
-        One pair of times per calendar date is fetched, however many rows there are.
+        One pair of times per clock hour is fetched, however many rows there are.
         """
         extremes = F.min(first).cast("string"), F.max(first if last is None else last).cast("string")
-        days = rows.groupBy(date_of(first)).agg(*extremes).collect()
-        spans = ((datetime.fromisoformat(start), datetime.fromisoformat(end)) for day, start, end in days if day)
-        return cls(tuple(sorted(spans)))
+        hours = rows.groupBy(ticks(HOUR, first)).agg(*extremes).collect()
+        return cls.covering([(datetime.fromisoformat(start), datetime.fromisoformat(end)) for _, start, end in hours])
 
     def __bool__(self) -> bool:
         return bool(self.spans)
@@ -46,9 +61,11 @@ class Period:
         return any(first.date() <= day <= last.date() for first, last in self.spans)
 
     def holds(self, time: str) -> Column:
-        """A predicate that Parquet can check against its statistics."""
-        spans = self.spans
-        if len(spans) > MAX_PUSHED_SPANS:
-            spans = ((spans[0][0], max(last for _, last in spans)),)
-        tests = (F.col(time).between(moment(first), moment(last)) for first, last in spans)
-        return reduce(operator.or_, tests, F.lit(False))
+        """A predicate on a time column that Parquet can check against its statistics."""
+        tests = (f"{time} BETWEEN {moment_sql(first)} AND {moment_sql(last)}" for first, last in self.spans)
+        return F.expr(" OR ".join(tests) or "false")
+
+    def holds_partition(self) -> Column:
+        """A predicate that prunes date partitions."""
+        tests = (f"{DATE_PARTITION} BETWEEN '{first.date()}' AND '{last.date()}'" for first, last in self.spans)
+        return F.expr(" OR ".join(tests) or "false")

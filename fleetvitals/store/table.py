@@ -6,16 +6,13 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.functions.clock import date_of
 from fleetvitals.sources.folders import Folder
-from fleetvitals.sources.period import Period
+from fleetvitals.sources.period import DATE_PARTITION, Period
 from fleetvitals.workspace import persisted
 
-PARTITION = "snapshot_date"
-
 
 class Table:
     """Plain Parquet under ``data/``, partitioned by the date of ``dated_by`` if that is given.
@@ -44,6 +41,8 @@ class Table:
     def create(self, schema: StructType | str) -> "Table":
         """Create the table empty, unless it exists."""
         if not self.exists():
+            if self._data.names():
+                raise FileExistsError(f"{self._data.path} holds files that belong to no table")
             self._declare(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return self
 
@@ -68,7 +67,7 @@ class Table:
 
     def usage(self, day: date) -> tuple[int, int]:
         """The number of files and bytes stored for a date."""
-        return (self._data / f"{PARTITION}={day}").usage()
+        return (self._data / f"{DATE_PARTITION}={day}").usage()
 
     def changed_since(self, mark: str) -> list[date]:
         """The dates whose files are not the ones they had when they were last given ``mark``."""
@@ -102,14 +101,14 @@ class Table:
         rows = rows.to(self.schema)
         self._write(self._laid_out(rows) if rebalance else self._dated(rows), self._data, "append")
 
-    def append_new(self, rows: DataFrame, period: Period, rebalance: bool = True) -> None:
+    def append_new(self, rows: DataFrame, period: Period) -> None:
         """Append those of ``rows`` whose key is not stored yet. They must be distinct and lie in ``period``."""
         if not period:
             return
         if any(map(period.touches, self.dates())):
             stored = self.read(period)
             rows = rows.join(stored, [rows[column].eqNullSafe(stored[column]) for column in self.key], "left_anti")
-        self.append(rows, rebalance)
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, period: Period, unit: Sequence[str]) -> None:
         """Replace the stored rows that share their ``unit`` columns with any of ``rows``, and add the others.
@@ -133,6 +132,9 @@ class Table:
         write finishes the work.
         """
         self._finish_replacing()
+        if not confirm and not self._data.names():
+            self.append(rows)
+            return
         with self.folder.temporary("staged") as staged:
             self._write(self._laid_out(rows.to(self.schema)), staged, "append")
             if confirm:
@@ -151,14 +153,14 @@ class Table:
         session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
         session.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}, {PARTITION} date) USING parquet "
-            f"PARTITIONED BY ({PARTITION}) LOCATION :location",
+            f"CREATE TABLE {name} ({schema.toDDL()}, {DATE_PARTITION} date) USING parquet "
+            f"PARTITIONED BY ({DATE_PARTITION}) LOCATION :location",
             {"location": self._data.qualified},
         )
         try:
             no_rows = f"SELECT {', '.join(['NULL'] * len(schema))} WHERE false"
             for day in expired:
-                session.sql(f"INSERT OVERWRITE {name} PARTITION ({PARTITION} = '{day}') {no_rows}")
+                session.sql(f"INSERT OVERWRITE {name} PARTITION ({DATE_PARTITION} = '{day}') {no_rows}")
         finally:
             session.sql(f"DROP TABLE {name}")
 
@@ -176,7 +178,7 @@ class Table:
             self.folder.write_note("replacing", {})
 
     def _partitions(self) -> dict[date, Folder]:
-        prefix = f"{PARTITION}="
+        prefix = f"{DATE_PARTITION}="
         return {
             date.fromisoformat(name.removeprefix(prefix)): root / name
             for root in filter(None, [self._data, self._staged()])
@@ -186,19 +188,24 @@ class Table:
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
         schema = self.schema
-        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders)).drop(PARTITION)
+        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders)).drop(DATE_PARTITION)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, date_of(self.dated_by)) if self.dated_by else rows
+        return rows.withColumn(DATE_PARTITION, date_of(self.dated_by)) if self.dated_by else rows
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives evenly sized files: a large date is split over tasks, small ones share a task."""
         if not self.dated_by:
             return rows.hint("rebalance")
-        return self._dated(rows).hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self.dated_by)
+        rebalanced = self._dated(rows).hint("rebalance", DATE_PARTITION)
+        return rebalanced.sortWithinPartitions(DATE_PARTITION, self.dated_by)
 
     def _write(self, rows: DataFrame, folder: Folder, mode: str) -> None:
-        # Under Hadoop's default attempt id, a write would also commit the task files that a killed one left.
-        options = {"mapreduce.job.application.attempt.id": secrets.randbits(31), "partitionOverwriteMode": "dynamic"}
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+            # Under Hadoop's default attempt id, a write would also commit the task files that a killed one left.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
         writer = rows.write.mode(mode).options(**options)
-        (writer.partitionBy(PARTITION) if self.dated_by else writer).parquet(folder.path)
+        (writer.partitionBy(DATE_PARTITION) if self.dated_by else writer).parquet(folder.path)

@@ -99,11 +99,12 @@ class BlockingEpisodes(LiveReport):
         """Redo, per server, the span of the new blocks together with the stored episodes that it comes near."""
         first, last, pause = F.col("first"), F.col("last"), F.lit(self.window)
         stored = self.result.create(self._report_on(batch).schema).read(before_batch=batch_id)
-        new = batch.groupBy("server_id").agg(F.min("snapshot_time").alias("first"), F.max("snapshot_time").alias("last"))
+        extremes = F.min(first).alias("first"), F.max(last).alias("last")
+        moments = batch.selectExpr("server_id", "snapshot_time AS first", "snapshot_time AS last")
+        new = moments.groupBy("server_id").agg(*extremes)
         is_near = (F.col("ended_at") >= first - pause) & (F.col("started_at") <= last + pause)
         reopened = stored.join(new, "server_id").where(is_near).select("server_id", "started_at", "ended_at")
-        widened = new.union(reopened).groupBy("server_id").agg(F.min(first).alias("first"), F.max(last).alias("last"))
-        with persisted(widened) as spans:
+        with persisted(new.union(reopened).groupBy("server_id").agg(*extremes)) as spans:
             known = self.ledger.read(Period.of(spans, first, last)).join(spans, "server_id")
             episodes = self._report_on(known.where(F.col("snapshot_time").between(first, last)))
             self.result.revise(reopened, episodes, batch_id)

@@ -1,7 +1,5 @@
 """A result table that a stream corrects by appending, so that a batch writes only what it changed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,7 +37,7 @@ class RevisedTable:
         return self._newest(revisions).where("is_row").drop("batch_id", "written_at", "is_row")
 
     def fold(self, before_batch: int) -> None:
-        """Drop the revisions that batches before ``before_batch`` superseded, in the dates revised since the last fold."""
+        """Drop what batches before ``before_batch`` superseded, in the dates revised since the last fold."""
         due = self.table.changed_since("folded")
         if due:
             revisions, is_settled = self.table.read_dates(due), F.col("batch_id") < before_batch

@@ -29,4 +29,3 @@ class Pace:
 
 
 UNTIL_CAUGHT_UP = Pace()
-EVERY_MINUTE = Pace(every=timedelta(minutes=1))

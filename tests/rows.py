@@ -54,7 +54,8 @@ def request(time, session_id, blocker=None, **columns) -> dict:
 
 
 def session(time, session_id, **columns) -> dict:
-    return {**_snapshot(time), "session_id": session_id, "connection_id": f"c{session_id}", "login_name": "app", **columns}
+    connection = {"session_id": session_id, "connection_id": f"c{session_id}"}
+    return {**_snapshot(time), **connection, "login_name": "app", **columns}
 
 
 def file_io(time, reads=0, stall=0, size=0, **columns) -> dict:

@@ -24,14 +24,16 @@ from fleetvitals.store.table import Table
 def start_session(folder: Path) -> SparkSession:
     """A session in a zone with daylight saving, which no result may depend on."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.driver.memory": "4g",
-        # Tests run many tiny jobs, which never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # The rest only cuts the fixed cost of the many tiny jobs and files that tests make.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")

@@ -57,7 +57,8 @@ def test_each_counter_type_has_its_formula(reports_of):
 
 def test_a_base_that_is_not_collected_is_attached_but_not_reported_against(reports_of):
     samples = [rows.counter(LAST, "share", 45, RATIO), rows.counter(LAST, "share base", 60, BASE)]
-    reports = reports_of(samples, [rows.counter_rule("share", "share base "), rows.counter_rule("share base", collected=False)])
+    rules = [rows.counter_rule("share", "share base "), rows.counter_rule("share base", collected=False)]
+    reports = reports_of(samples, rules)
     assert values(reports.facts("perf_counters"), "counter_name", "base_cntr_value") == [("share", 60)]
     assert values(reports.counter_report(), "cntr_value") == [(0,)]
 
@@ -104,13 +105,15 @@ def test_overlapping_rules_and_clashing_spellings(spark, landing, feeds):
         rows.counter(time, name, chance.randrange(6), chance.choice(kinds), instance, obj, server_id=server)
         for server, time, obj, instance, name in sorted(samples, key=str)
     ]
+    bases, switches = ["a ", "b ", "c ", None], [True, False, None]
     rules = [
-        rows.counter_rule(name, chance.choice(["a ", "b ", "c ", None]), chance.choice([True, False, None]), instance, obj)
+        rows.counter_rule(name, chance.choice(bases), chance.choice(switches), instance, obj)
         for name in "aAbc"
         for instance in ("<* !_Total>", "db", "_total")
         for obj in ("Cache", "Page Cache", "Statistics", "Batch Resp Statistics")
     ]
-    land(landing, "server_snapshots", [rows.header(t, server_id=s) for s in (1, 2, 3) for t in chance.sample(times, 12)])
+    headers = [rows.header(time, server_id=server) for server in (1, 2, 3) for time in chance.sample(times, 12)]
+    land(landing, "server_snapshots", headers)
     land(landing, "counter_samples", landed + landed[::9])
     land(landing, "counter_rules", rules)
 
@@ -135,7 +138,8 @@ def test_chart_series_match_names_exactly_and_need_a_name(reports_of):
 
 
 def test_an_upsert_keeps_the_existing_spelling(frame):
-    rules = frame("counter_rules", [rows.counter_rule("Hits", "base "), rows.counter_rule("HITS "), rows.counter_rule("Misses")])
+    existing = [rows.counter_rule("Hits", "base "), rows.counter_rule("HITS "), rows.counter_rule("Misses")]
+    rules = frame("counter_rules", existing)
     changes = frame("counter_rules", [rows.counter_rule("hits", collected=None), rows.counter_rule("New")])
     assert values(upsert_rules(rules, changes, NAMES).drop("object_name", "instance_name")) == [
         ("HITS ", None, None, "updated"),

@@ -97,7 +97,8 @@ def test_cpu_estimate_halves_the_error_of_the_mean(spark, data_dir):
     found = predictions.cpu_from_counters(spark, data_dir)
     labelled = f"""SELECT server_id, snapshot_time, process_pct AS actual_pct
         FROM (SELECT DISTINCT server_id, snapshot_time FROM counter_samples) NATURAL LEFT JOIN ({LATEST_CPU_SQL})"""
-    assert_same_rows(found.drop("predicted_pct"), run_sql(f"{labelled} WHERE snapshot_time >= '{TRAIN_BEFORE}'", data_dir))
+    held_out = run_sql(f"{labelled} WHERE snapshot_time >= '{TRAIN_BEFORE}'", data_dir)
+    assert_same_rows(found.drop("predicted_pct"), held_out)
     mean = run_sql(f"{labelled} WHERE snapshot_time < '{TRAIN_BEFORE}'", data_dir).to_pandas().actual_pct.mean()
     later = found.toPandas()
     assert later.predicted_pct.between(0, 100).all()
@@ -110,7 +111,7 @@ def test_cpu_estimate_ignores_later_labels_and_copes_without_any(frame):
 
     def predictions_given(labels):
         cpu = frame(CPU, [{"snapshot_time": time, "process_pct": label} for time, label in zip(times, labels)])
-        return [row[1] for row in values(cpu_estimate.estimate_cpu(samples, cpu, times[30]), "snapshot_time", "predicted_pct")]
+        return [row[-1] for row in values(cpu_estimate.estimate_cpu(samples, cpu, times[30]))]
 
     true_labels = [i % 9 * 10 for i in range(40)]
     assert predictions_given(true_labels[:30] + [100] * 10) == pytest.approx(true_labels[30:], abs=1)
@@ -136,15 +137,17 @@ def test_blocking_inputs_do_not_look_ahead(frame):
     examples = blocking_risk.blocking_examples(
         headers, frame("request_samples", [rows.request("13:01:00", 60, 61)]), frame("wait_stats", [])
     )
-    found = [(blocked_soon, any(inputs)) for _, blocked_soon, inputs in values(examples, "snapshot_time", "blocked_soon", "inputs")]
+    found = [(blocked_soon, any(inputs)) for *_, inputs, blocked_soon in values(examples)]
     assert found == [(False, False), (True, False), (False, True)]
 
 
 def test_clusters_are_tighter_than_grouping_by_top_category(spark, data_dir):
-    deltas = run_sql(f"SELECT *, report_time::DATE AS report_date FROM ({WAIT_DELTAS_SQL}) WHERE NOT is_ignored", data_dir)
+    costly = f"SELECT *, report_time::DATE AS report_date FROM ({WAIT_DELTAS_SQL}) WHERE NOT is_ignored"
+    deltas = run_sql(costly, data_dir)
     waited = deltas.to_pandas().pivot_table("wait_ms", ["server_id", "report_date"], "category_name", "sum", 0)
     profiles = waited.div(waited.sum(axis=1), axis=0).dropna()
-    found = predictions.server_workload_clusters(spark, data_dir).toPandas().set_index(profiles.index.names).sort_index()
+    found = predictions.server_workload_clusters(spark, data_dir).toPandas()
+    found = found.set_index(profiles.index.names).sort_index()
 
     def squared_distances(groups: pd.Series) -> pd.Series:
         return ((profiles - profiles.groupby(groups).transform("mean")) ** 2).sum(axis=1)
@@ -170,7 +173,9 @@ def test_signals_that_part_ways_score_high_though_each_is_in_its_usual_range(fra
     for step, time in enumerate(times):
         load = 1.5 if step == 300 else chance.gauss(0, 1)
         signals = {"calls": load, "reads": load, "commits": load, "cpu": -load if step == 300 else load}
-        signals = {name: level + chance.gauss(0, 0.1) for name, level in signals.items() if step % 50 != 1 or name != "cpu"}
+        signals = {name: level + chance.gauss(0, 0.1) for name, level in signals.items()}
+        if step % 50 == 1:
+            del signals["cpu"]
         signals |= {"queue": 9 if step == 100 else chance.gauss(0, 1), "constant": 0}
         landed += [{"report_time": time, "signal": name, "value": 1000 * 1.5**level} for name, level in signals.items()]
     landed.append({"server_id": 2, "report_time": times[0], "signal": "calls", "value": 5.0})
@@ -187,4 +192,5 @@ def test_every_interval_with_a_signal_gets_a_score(spark):
     scores = predictions.interval_anomaly_scores(spark, sample_data("sf0.001")).toPandas()
     assert not scores.duplicated(["server_id", "report_time"]).any()
     assert np.isfinite(scores.anomaly_score).all()
-    assert {"counter", "wait", "io"} <= {name.split(" ")[0] for names in scores.leading_signals for name in names.split("; ")}
+    kinds = {name.split(" ")[0] for names in scores.leading_signals for name in names.split("; ")}
+    assert {"counter", "wait", "io"} <= kinds

@@ -2,18 +2,23 @@
 
 import re
 from contextlib import contextmanager
+from datetime import date
 from unittest import mock
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
 from fleetvitals import workspace
 from fleetvitals.operators.joins import broadcast_if_small
 from fleetvitals.plans import counters, files, gauges, memory, overview, requests, snapshots, waits
 from fleetvitals.sources.feeds import Feeds
-from fleetvitals.sources.period import Period
+from fleetvitals.sources.folders import Folder
+from fleetvitals.sources.period import MAX_SPANS, Period
+from fleetvitals.streaming.runner import Pace
 from tests import rows
-from tests.support import at, land, sample_data
+from tests.support import at, land, sample_data, values
 
 # What a cluster sees when no table fits the broadcast threshold.
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -73,6 +78,31 @@ def test_a_period_reaches_the_parquet_scan(spark):
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(snapshot_time", physical_plan(feeds["wait_stats"]))
 
 
+def test_a_feed_landed_by_date_is_pruned_and_streamed_with_its_declared_columns(spark, frame, tmp_path):
+    landed = frame("wait_stats", [rows.wait(at("12:00:12", day), "W", 1) for day in ("2024-03-01", "2024-03-02")])
+    feeds = Feeds(spark, str(tmp_path))
+    dated = landed.selectExpr("*", "date(snapshot_time) AS snapshot_date")
+    dated.write.partitionBy("snapshot_date").parquet(feeds.path("wait_stats"))
+
+    recent = feeds.during(Period.since(date(2024, 3, 2)))["wait_stats"]
+    assert values(recent) == values(landed)[1:]
+    assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date", physical_plan(recent))
+    batches = []
+    Pace().start(
+        feeds.stream("wait_stats"), Folder(spark, str(tmp_path / "checkpoint")), lambda b, _: batches.append(values(b))
+    ).awaitTermination()
+    assert batches == [values(landed)]
+
+
+@given(st.lists(st.tuples(st.datetimes(), st.datetimes()).map(sorted).map(tuple), max_size=60))
+def test_a_period_stays_short_and_still_covers_every_span(spans):
+    points = [(first, first) for first, _ in spans]
+    for given_spans in (spans, points):
+        period = Period.covering(given_spans)
+        assert len(period.spans) <= MAX_SPANS
+        assert all(any(low <= first and last <= high for low, high in period.spans) for first, last in given_spans)
+
+
 def test_a_hot_batch_is_split_over_tasks(spark, landing):
     land(landing, "sql_texts", [{"sql_handle": f"h{i}", "batch_text": "select 1"} for i in range(50)])
     handles = [f"h{i % 50 if i % 3 == 0 else 0}" for i in range(30000)]

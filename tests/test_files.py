@@ -126,5 +126,6 @@ def test_a_database_query_is_read_in_slices_and_exported(spark, frame, tmp_path)
     source = frame("server_id bigint, n bigint", [{"server_id": i or None, "n": i} for i in range(40)])
     source.coalesce(1).write.jdbc(url, "waits")
     assert read_query(spark, url, query, '"server_id"', partitions=4).rdd.getNumPartitions() == 4
-    assert values(export.export_database_query(spark, url, query, '"server_id"', str(tmp_path / "out"))) == values(source)
+    exported = export.export_database_query(spark, url, query, '"server_id"', str(tmp_path / "out"))
+    assert values(exported) == values(source)
     assert read_query(spark, url, 'SELECT * FROM waits WHERE "n" < 0', '"server_id"').isEmpty()

@@ -106,7 +106,8 @@ def test_cpu_records_are_read_like_an_xml_parser_reads_them(frame):
             root = ElementTree.fromstring(xml)
         except ElementTree.ParseError:
             return None
-        found = [root.find(f"SchedulerMonitorEvent/SystemHealth/{name}") for name in ("ProcessUtilization", "SystemIdle")]
+        health = "SchedulerMonitorEvent/SystemHealth"
+        found = [root.find(f"{health}/{name}") for name in ("ProcessUtilization", "SystemIdle")]
         texts = ["" if element is None else "".join(element.itertext()) for element in found]
         is_read = root.tag == "Record" and "<systemhealth>" in xml.lower()
         return tuple(map(int, texts)) if is_read and all(re.fullmatch(r"\s*[-+]?\d+\s*", t) for t in texts) else None
@@ -114,7 +115,7 @@ def test_cpu_records_are_read_like_an_xml_parser_reads_them(frame):
     # Made-up records, damaged on purpose.
     whole, chance = rows.health_xml(), random.Random(5)
     records = [
-        *(rows.health_xml(process=value) for value in ["7", " 7 ", "\n7\n", "-3", "+4", "", "?", "1.5", "&#55;", "1|2"]),
+        *map(rows.health_xml, ["7", " 7 ", "\n7\n", "-3", "+4", "", "?", "1.5", "&#55;", "1|2"]),
         *(whole[:length] for length in range(90, len(whole), 7)),
         *(whole[:i] + chance.choice(["", "<", "&", " ", "x"]) + whole[i + 1 :] for i in range(len(whole))),
         '<?xml version="1.0"?>\n' + whole + "\n<!-- end -->",

@@ -42,8 +42,9 @@ def test_unusable_widths_are_rejected(configured):
 
 
 def test_memory_is_cut_to_megabytes_first_and_rolled_up_by_interval_end(frame):
-    readings = {"12:50:12": 2047, "12:51:12": 2048, "12:52:12": 3071, "12:55:12": 20480, "13:00:12": 31744, "14:00:12": None}
+    readings = {"12:50:12": 2047, "12:51:12": 2048, "12:52:12": 3071, "12:55:12": 20480, "13:00:12": 31744}
     landed = [rows.header(time, physical_memory_in_use_kb=kb) for time, kb in readings.items()]
+    landed.append(rows.header("14:00:12"))
     headers = frame("server_snapshots", landed + landed[2:3] * 5)
     observed = intervals.time_intervals(headers)
     report = memory.memory_report(memory.process_memory(headers), observed)
@@ -80,7 +81,8 @@ def test_memory_limits_follow_the_version_and_the_first_setting(frame):
 
 def test_clerks_at_five_percent_or_less_are_merged(frame):
     def clerk(kind, node, pages, virtual=0, shared=0, server=1):
-        held = dict.fromkeys(clerks.HOLDINGS, 0) | {"virtual_memory_committed_kb": virtual, "shared_memory_committed_kb": shared}
+        held = dict.fromkeys(clerks.HOLDINGS, 0)
+        held |= {"virtual_memory_committed_kb": virtual, "shared_memory_committed_kb": shared}
         identity = {"server_id": server, "clerk_address": f"{kind}{node}", "clerk_type": kind, "memory_node_id": node}
         return {**identity, "pages_kb": pages, "single_pages_kb": 1, **held}
 

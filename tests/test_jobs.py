@@ -124,7 +124,8 @@ def test_merging_a_backfill_adds_only_what_is_missing(feeds, store, frame):
     history, headers = store.ensure("wait_stats"), feeds["server_snapshots"]
     maintenance.merge_waits(history, feeds["wait_stats"], headers)
     files_before = set(history.read().inputFiles())
-    backfill = frame("wait_stats", [rows.wait(NEW, "W", 7), rows.wait(NEW, "w", 1), rows.wait("09:00:00", "ORPHAN", 1)] * 2)
+    resent = [rows.wait(NEW, "W", 7), rows.wait(NEW, "w", 1), rows.wait("09:00:00", "ORPHAN", 1)]
+    backfill = frame("wait_stats", resent * 2)
     for _ in range(2):
         maintenance.merge_waits(history, backfill, headers)
     assert values(history.read(), "snapshot_time", "wait_type") == [(OLD, "W"), (NEW, "W"), (NEW, "w")]

@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetvitals.plans import (
@@ -102,9 +104,17 @@ EQUIVALENT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries' results. On so little data one query leaves most cores idle, so a few run at once."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run=query: run(spark, sample_data("sf0.001")).toArrow()) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query):
-    data_dir = sample_data("sf0.001")
-    expected = run_sql(EQUIVALENT_SQL[query], data_dir)
+def test_query_matches_its_sql(results, query):
+    expected = run_sql(EQUIVALENT_SQL[query], sample_data("sf0.001"))
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)

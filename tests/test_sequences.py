@@ -15,6 +15,10 @@ SCHEMA = "server_id bigint, snapshot_time timestamp_ntz, state string, n bigint"
 PAUSES = [timedelta(milliseconds=1), MINUTE, MINUTE, 5 * MINUTE, 10 * MINUTE, 11 * MINUTE, HOUR, 30 * HOUR]
 
 
+def hour_of(time):
+    return time.replace(minute=0, second=0, microsecond=0)
+
+
 def random_series(server: int) -> list[dict]:
     chance = random.Random(server)
     times = accumulate(chance.choices(PAUSES, [server % 2, 9, 9, 5, 5, 2, 1, 1], k=150), initial=at("11:50:00"))
@@ -43,7 +47,7 @@ def test_neighbours_are_found_across_any_gap(table):
 
 def test_steps_skip_long_gaps_and_falling_totals(table):
     expected = sorted(
-        (b["server_id"], b["snapshot_time"], b["n"] - a["n"], b["snapshot_time"].replace(minute=0, second=0, microsecond=0))
+        (b["server_id"], b["snapshot_time"], b["n"] - a["n"], hour_of(b["snapshot_time"]))
         for series in SERIES
         for a, b in pairwise(series)
         if b["snapshot_time"] - a["snapshot_time"] <= 10 * MINUTE and b["n"] >= a["n"]

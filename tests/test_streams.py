@@ -115,7 +115,8 @@ def test_a_late_block_joins_two_episodes_and_tidying_changes_nothing(landing, fe
 def test_closed_windows_take_rows_within_the_lateness_and_are_emitted_once(landing, feeds, output):
     def run_with(*readings):
         land(landing, HEADER_FEED, [rows.header(t, physical_memory_in_use_kb=mb * 1024) for t, mb in readings])
-        closed_windows.stream_memory_report(feeds.stream(HEADER_FEED), output, 11, timedelta(hours=1)).awaitTermination()
+        snapshots = feeds.stream(HEADER_FEED)
+        closed_windows.stream_memory_report(snapshots, output, 11, timedelta(hours=1)).awaitTermination()
         return values(closed_windows.report_table(output).read(), "report_time", "physical_memory_mb")
 
     # Counted from day zero, 12:03 to 12:14 is an 11-minute interval.
@@ -131,7 +132,8 @@ def test_closed_counter_windows_use_the_ends_of_the_headers(store, output, frame
         ("12:00:12", {"steady": 1000, "vanished": 1}),
         ("14:00:12", {}),
     ]:
-        counters.append(frame("counter_samples", [rows.counter(time, *item, RUNNING_TOTAL) for item in readings.items()]))
+        samples = [rows.counter(time, name, value, RUNNING_TOTAL) for name, value in readings.items()]
+        counters.append(frame("counter_samples", samples))
         headers.append(frame(HEADER_FEED, [rows.header(time)]))
         closed_windows.stream_counter_report(
             counters.stream(), headers.stream(), rules, output, lateness=timedelta(hours=1)

@@ -25,7 +25,8 @@ def table(spark, tmp_path):
 @pytest.fixture
 def on_days(frame):
     def build(*entries):
-        return frame(SCHEMA, [{"snapshot_time": at("12:00:00", f"2024-03-0{day}"), "name": name} for day, name in entries])
+        rows = [{"snapshot_time": at("12:00:00", f"2024-03-0{day}"), "name": name} for day, name in entries]
+        return frame(SCHEMA, rows)
 
     return build
 
@@ -34,6 +35,13 @@ def files(table: Table, day: int | str = "*") -> set[Path]:
     return set(Path(table.folder.path).glob(f"data/snapshot_date=2024-03-0{day}/*.parquet"))
 
 
+def test_a_table_is_not_created_over_files_that_it_did_not_write(spark, tmp_path):
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Table(Folder(spark, str(tmp_path))).create(SCHEMA)
+
+
 def test_append_new_skips_stored_keys_null_ones_included(table, on_days):
     for delivery in (on_days((1, "a"), (1, None)), on_days((1, "a"), (1, None), (1, "b"), (2, "a"))):
         table.append_new(delivery, Period.of(delivery))

@@ -18,12 +18,14 @@ def test_patterns_match_like_their_regular_expressions(frame):
     samples = frame("wait_stats", [rows.wait("12:00:12", name, 1) for name in types * 2])
     rules = frame("wait_rules", [rows.wait_rule(pattern, "c") for pattern in patterns])
     found = wait_rules.matching_rules(samples, rules).dropna()
-    assert values(found, "wait_type", "wait_pattern") == sorted((t, p) for t, p in product(types, patterns) if covers(p, t))
+    expected = sorted((name, pattern) for name, pattern in product(types, patterns) if covers(pattern, name))
+    assert values(found, "wait_type", "wait_pattern") == expected
 
 
 def test_a_wait_is_listed_under_every_category_but_has_one_best(frame):
     names = ["MIRROR_SEND", "preemptive_x", "PREEMPTIVE_OS", "UNKNOWN"]
-    samples = frame("wait_stats", [rows.wait(t, name, v) for name in names for t, v in [("12:00:12", 1), ("12:01:12", 4)]])
+    totals = {"12:00:12": 1, "12:01:12": 4}
+    samples = frame("wait_stats", [rows.wait(time, name, totals[time]) for name in names for time in totals])
     rules = frame(
         "wait_rules",
         [
