@@ -35,12 +35,13 @@ def gauge_anomalies(samples: DataFrame, z_limit: float = 4.0, min_baseline: int
     chunk = Window.partitionBy("chunk_hash", "hour", *SERIES)
     forward = chunk.orderBy("offset", "is_own").rowsBetween(Window.unboundedPreceding, -1)
     backward = chunk.orderBy(F.desc("offset"), "is_own").rowsBetween(Window.unboundedPreceding, -1)
-    # Distances from one of the chunk's own values stay exact as doubles, however large the values are.
-    origin = F.first("cntr_value").over(chunk.orderBy("offset", "is_own"))
+    # Measuring from the chunk's value nearest to zero keeps small changes in very large values exact as doubles.
+    whole = chunk.orderBy("offset", "is_own").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    origin = F.min_by("cntr_value", F.abs(F.col("cntr_value").cast("double"))).over(whole)
+    into_hour = elapsed(MICROSECOND, floor_time("snapshot_time", HOUR), "snapshot_time")
     halves = (
-        with_margins(_named(gauge_readings(samples)), HOUR)
+        with_margins(_named(gauge_readings(samples)).withColumn("offset", into_hour), HOUR)
         .withColumn("chunk_hash", F.xxhash64("hour", *SERIES))
-        .withColumn("offset", elapsed(MICROSECOND, floor_time("snapshot_time", HOUR), "snapshot_time"))
         .withColumn("origin", origin)
         .withColumn("level", (widened("cntr_value") - F.col("origin")).cast("double"))
         .withColumn("head", _moments(F.when(F.col("is_own"), F.col("level")), forward))

@@ -108,8 +108,10 @@ def report_table(output: Folder, *series: str) -> Table:
 def _publish(closed: DataFrame, finish: Callable[[DataFrame], DataFrame], table: Table, pace: Pace) -> StreamingQuery:
     def append(batch: DataFrame, _batch_id: int) -> None:
         with persisted(batch), persisted(finish(batch)) as rows:
-            table.create(rows.schema).append_new(rows, Period.of(rows, "report_time"))
+            table.append_new(rows, Period.of(rows, "report_time"))
 
+    if not table.exists():
+        table.create(finish(closed.sparkSession.createDataFrame([], closed.schema)).schema)
     return pace.start(closed, table.folder / "checkpoint", append)
 
 

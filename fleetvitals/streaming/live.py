@@ -11,6 +11,7 @@ from fleetvitals.functions.clock import width_of
 from fleetvitals.history import FeedHistory
 from fleetvitals.operators import blocking, files, intervals, memory, requests, waits
 from fleetvitals.operators.counter_insights import latest_counters
+from fleetvitals.operators.counter_rules import enabled, needed_samples
 from fleetvitals.operators.cpu import health_records
 from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.reports import Reports
@@ -44,7 +45,10 @@ def counter_report(feeds: Feeds, location: str, minutes: int = 5) -> LiveReport:
         history = FeedHistory(known, feeds["counter_rules"])
         return Reports(history, [minutes], keep_lone_starts=True).counter_report()
 
-    inputs = {HEADER_FEED: _columns(), "counter_samples": _whole, "ring_buffers": health_records}
+    def collected(samples: DataFrame) -> DataFrame:
+        return needed_samples(samples, enabled(feeds["counter_rules"]))
+
+    inputs = {HEADER_FEED: _columns(), "counter_samples": collected, "ring_buffers": health_records}
     return LiveReport(feeds, location, inputs, compute, width_of(minutes))
 
 
@@ -55,7 +59,8 @@ def wait_rollup(feeds: Feeds, location: str, minutes: int = intervals.ROLLUP_MIN
         samples = known["wait_stats"]
         return waits.wait_rollup(waits.wait_snapshots(samples), all_categories(samples, feeds["wait_rules"]), minutes)
 
-    return LiveReport(feeds, location, {"wait_stats": _whole}, compute, width_of(minutes), named_by_start=True)
+    inputs = {"wait_stats": _columns("wait_type", *waits.MEASURES)}
+    return LiveReport(feeds, location, inputs, compute, width_of(minutes), named_by_start=True)
 
 
 def slow_read_alerts(feeds: Feeds, location: str, minutes: int = 5, limit_ms: int = 20) -> LiveReport:
@@ -127,7 +132,3 @@ def stream_latest_counters(feeds: Feeds, current: Table, pace: Pace = UNTIL_CAUG
 
 def _columns(*names: str) -> Narrow:
     return lambda rows: rows.select(*SNAPSHOT, *names)
-
-
-def _whole(rows: DataFrame) -> DataFrame:
-    return rows

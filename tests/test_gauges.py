@@ -22,6 +22,7 @@ def awkward_series() -> dict[str, list[tuple]]:
         "noisy": noise,
         "beyond double precision": [2**60 + value for value in noise],
         "after a vast spike": [10**15, *noise[1:]],
+        "vast spikes": [10**15 if i % 41 == 40 else value for i, value in enumerate(noise)],
         "constant": [7] * 200,
         "one step": [7] * 120 + [9] * 80,
         "two equal steps": [0] * 10 + [5] * 10 + [0] * 10,
@@ -47,7 +48,7 @@ def test_anomalies(samples):
                     expected[name, time, len(baseline)] = z
     found = values(gauges.gauge_anomalies(samples), "counter_name", "snapshot_time", "baseline_count", "z_score")
     assert len(expected) > 6
-    assert {row[:3]: row[3] for row in found} == pytest.approx(expected, abs=1e-6)
+    assert {row[:3]: row[3] for row in found} == pytest.approx(expected, rel=1e-10, abs=1e-6)
 
 
 def test_change_points(samples):
