@@ -1,110 +1,112 @@
-"""The snapshot history that reports are built on, either stored or derived straight from the feeds."""
+"""The snapshot history that reports are built on, either stored or derived straight from the feeds.
+
+A history lists its headers once, when it is made, and reads all facts through them. Everything computed from
+it therefore shows the same snapshots, whatever lands or is stored in the meantime.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from fleetvitals.operators import clerks, counters, cpu, files, memory, waits
-from fleetvitals.operators.counter_rules import rules_for
 from fleetvitals.operators.intervals import DEFAULT_WIDTHS, MAX_WIDTHS, WIDTH, report_widths
 from fleetvitals.operators.joins import at_snapshots
+from fleetvitals.operators.snapshots import headers_of
 from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.sources.period import Period
-from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
+from fleetvitals.sources.schemas import HEADER_FEED
 from fleetvitals.store.layout import HEADER, Store
 
 
 class History(Protocol):
-    """Headers, the facts of given snapshots, and the settings that say how to read them."""
+    """What the reports need to know. ``headers`` may list a snapshot more than once."""
 
-    def announcements(self) -> DataFrame:
-        """The snapshots that have a header. A snapshot may be listed more than once."""
+    headers: DataFrame
 
-    def facts(self, table: str, snapshots: DataFrame) -> DataFrame:
-        """The rows of a fact table at ``snapshots``, which must be among the headers."""
+    def facts(self, table: str) -> DataFrame:
+        """The rows of one of the five fact tables."""
 
-    def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame: ...
+    def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
+        """The counters at both ends of the ``intervals``."""
 
-    def wait_categories(self) -> DataFrame: ...
+    def wait_categories(self) -> DataFrame:
+        """Every wait type with the rules that match it."""
 
-    def widths(self) -> list[int]: ...
+    def widths(self) -> list[int]:
+        """The configured interval widths."""
 
 
-@dataclass(frozen=True)
 class FeedHistory:
     """What the logger stores for the feeds, computed on demand.
 
-    ``wanted_rules`` is a condition on the counter rules that limits the history to their counters.
+    ``counter_rules`` stands in for the landed rules, and ``snapshots`` limits the history to those.
     """
 
-    feeds: Mapping[str, DataFrame]
-    rules: DataFrame | None = None
-    wanted_rules: Column | None = None
-
-    def announcements(self) -> DataFrame:
-        return self.feeds[HEADER_FEED].select(SNAPSHOT)
-
-    def facts(self, table: str, snapshots: DataFrame) -> DataFrame:
-        def feed(name: str) -> DataFrame:
-            return at_snapshots(self.feeds[name], snapshots)
+    def __init__(
+        self, feeds: Mapping[str, DataFrame], counter_rules: DataFrame | None = None, snapshots: DataFrame | None = None
+    ):
+        self._feeds, self._counter_rules = feeds, counter_rules
+        self.headers = feeds[HEADER_FEED] if snapshots is None else at_snapshots(feeds[HEADER_FEED], snapshots)
+        self._snapshots = headers_of(self.headers) if snapshots is None else snapshots
 
+    def facts(self, table: str) -> DataFrame:
         match table:
             case "perf_counters":
-                return counters.collect_counters(self._counter_samples(), snapshots, self._counter_rules())
+                return counters.collect_counters(self._counter_samples(), self._snapshots, self._rules())
             case "process_memory":
-                return memory.process_memory(feed(HEADER_FEED))
+                return memory.process_memory(self.headers)
             case "memory_clerks":
-                servers = feed(HEADER_FEED)
-                return clerks.clerk_buckets(clerks.clerk_node_totals(self.feeds["memory_clerks"], servers), servers)
+                node_totals = clerks.clerk_node_totals(self._feeds["memory_clerks"], self.headers)
+                return clerks.clerk_buckets(node_totals, self.headers)
             case "file_stats":
-                return files.file_stats(feed("file_io"), feed("master_files"))
+                return files.file_stats(self._announced("file_io"), self._announced("master_files"))
             case "wait_stats":
-                return waits.wait_snapshots(feed("wait_stats"))
+                return waits.wait_snapshots(self._announced("wait_stats"))
         raise KeyError(table)
 
     def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
-        return counters.sampled_endpoints(self._counter_samples(), intervals, self._counter_rules(), widths)
+        return counters.sampled_endpoints(self._counter_samples(), intervals, self._rules(), widths)
 
     def wait_categories(self) -> DataFrame:
-        return all_categories(self.feeds["wait_stats"], self.feeds["wait_rules"])
+        return all_categories(self._feeds["wait_stats"], self._feeds["wait_rules"])
 
     def widths(self) -> list[int]:
         return list(DEFAULT_WIDTHS)
 
+    def _announced(self, feed: str) -> DataFrame:
+        return at_snapshots(self._feeds[feed], self._snapshots)
+
     def _counter_samples(self) -> DataFrame:
-        return counters.with_cpu_counters(self.feeds["counter_samples"], cpu.latest_cpu(self.feeds["ring_buffers"]))
+        return counters.with_cpu_counters(self._feeds["counter_samples"], cpu.latest_cpu(self._feeds["ring_buffers"]))
 
-    def _counter_rules(self) -> DataFrame:
-        rules = self.feeds["counter_rules"] if self.rules is None else self.rules
-        return rules if self.wanted_rules is None else rules_for(rules, self.wanted_rules)
+    def _rules(self) -> DataFrame:
+        return self._feeds["counter_rules"] if self._counter_rules is None else self._counter_rules
 
 
-@dataclass(frozen=True)
 class StoredHistory:
-    """What a store holds. Facts are only ever read through headers, so a half-written snapshot is unseen."""
-
-    store: Store
-    period: Period | None = None
+    """What a store holds; a half-written snapshot has no header yet and is unseen.
 
-    def during(self, period: Period) -> "StoredHistory":
-        """Only the snapshots in ``period``; other dates are not even listed."""
-        return replace(self, period=period)
+    With a ``period``, other dates are not even listed.
+    """
 
-    def announcements(self) -> DataFrame:
-        return self.store[HEADER].read(self.period)
+    def __init__(self, store: Store, period: Period | None = None):
+        self._store, self._period = store, period
+        self.headers = self._read(HEADER)
 
-    def facts(self, table: str, snapshots: DataFrame) -> DataFrame:
-        return at_snapshots(self.store[table].read(self.period), snapshots)
+    def facts(self, table: str) -> DataFrame:
+        return at_snapshots(self._read(table), self.headers)
 
     def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
-        stored, rules = self.store["perf_counters"].read(self.period), self.store["counter_catalog"].read()
-        return counters.counter_endpoints(stored, intervals, rules, widths)
+        rules = self._store["counter_catalog"].read()
+        return counters.counter_endpoints(self._read("perf_counters"), intervals, rules, widths)
 
     def wait_categories(self) -> DataFrame:
-        return all_categories(self.store["wait_stats"].read(self.period), self.store["wait_catalog"].read())
+        return all_categories(self._read("wait_stats"), self._store["wait_catalog"].read())
 
     def widths(self) -> list[int]:
-        smallest = self.store["report_widths"].read().orderBy(WIDTH).take(MAX_WIDTHS)
+        smallest = self._store["report_widths"].read().orderBy(WIDTH).take(MAX_WIDTHS)
         return report_widths(row[WIDTH] for row in smallest)
+
+    def _read(self, table: str) -> DataFrame:
+        return self._store[table].read(self._period)

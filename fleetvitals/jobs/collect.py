@@ -47,10 +47,10 @@ def store_snapshots(announced: DataFrame, feeds: Feeds, store: Store, rejects: S
     new = checkpointed(outside_snapshots(headers_of(announced), header.read(feeds.period)))
     period = Period.of(new)
     feeds = feeds.during(period)
-    history = FeedHistory(feeds, catalog.read() if catalog.exists() else None)
+    history = FeedHistory(feeds, catalog.read() if catalog.exists() else None, new)
 
     def store_facts(name: str) -> None:
-        store.ensure(name).append_new(history.facts(name, new), period)
+        store.ensure(name).append_new(history.facts(name), period)
 
     def quarantine() -> None:
         unnamed = at_snapshots(feeds["master_files"].where("database_name IS NULL"), new)

@@ -9,12 +9,14 @@ from fleetvitals.functions.clock import HOUR, MICROSECOND, moment
 from fleetvitals.operators.intervals import rollup_time
 from fleetvitals.operators.joins import at_snapshots
 from fleetvitals.operators.wait_rules import all_categories
-from fleetvitals.operators.waits import WAIT_SERIES, under_categories, wait_means, wait_snapshots
+from fleetvitals.operators.waits import WAIT_SAMPLE, WAIT_SERIES, under_categories, wait_means, wait_snapshots
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
 from fleetvitals.store.table import Table
 
+_SERVER_HOUR = ["server_id", "report_time"]
+
 
 def merge_waits(history: Table, waits: DataFrame, headers: DataFrame) -> None:
     """Merge late or re-sent wait samples into the history, if their snapshot has a header.
@@ -26,35 +28,30 @@ def merge_waits(history: Table, waits: DataFrame, headers: DataFrame) -> None:
 
 
 def refresh_wait_rollup(
-    feeds: Feeds, rollup: Table, shipped_before: datetime | None = None, overlap: timedelta = timedelta()
+    feeds: Feeds, rollup: Table, shipped_before: datetime | None = None, overlap: timedelta = HOUR
 ) -> None:
     """Bring a stored hourly wait rollup up to date with the snapshots shipped since its last refresh.
 
-    Only the server hours that those snapshots fall in are recomputed, from all their samples. The table's
-    ``shipments`` note records the last shipment taken in, after the rows are stored. Where shipments can land
-    out of order, ``overlap`` looks that much further back. Rows also tell their first and last shipment.
+    Only the server hours that those snapshots fall in are recomputed, from all their samples. Once the rows
+    are stored, the table's ``shipments`` note records how far shipments have been taken in. They can land out
+    of order, so a refresh looks ``overlap`` further back. Rows also tell their first and last shipment.
     """
-    server_hour, shipped_at = ["server_id", "report_time"], F.col("shipped_at")
-    shipped = feeds[HEADER_FEED].select(*SNAPSHOT, "shipped_at", rollup_time("snapshot_time"))
+    shipped_at = F.col("shipped_at")
+    shipped = feeds[HEADER_FEED].select(*SNAPSHOT, shipped_at, rollup_time("snapshot_time"))
     if shipped_before:
         shipped = shipped.where(shipped_at < moment(shipped_before))
-    taken = rollup.folder.read_note("shipments").get("through")
-    new = shipped.where(shipped_at > moment(datetime.fromisoformat(taken) - overlap)) if taken else shipped
+    taken = rollup.folder.read_note("shipments")
+    landed = shipped.selectExpr("string(max(shipped_at)) AS through", "count(*) AS headers").first().asDict()
+    if landed == taken:
+        return
 
+    through = taken.get("through")
+    new = shipped.where(shipped_at >= moment(datetime.fromisoformat(through) - overlap)) if through else shipped
     period = Period.of(new, "report_time", F.col("report_time") + F.lit(HOUR - MICROSECOND))
-    touched = shipped.join(new.select(server_hour).distinct(), server_hour, "left_semi").dropDuplicates(SNAPSHOT)
-    samples = feeds.during(period)["wait_stats"]
-    means = (
-        wait_snapshots(at_snapshots(samples, touched))
-        .join(touched, SNAPSHOT)
-        .groupBy(*WAIT_SERIES, "report_time")
-        .agg(*wait_means(), F.min(shipped_at).alias("first_shipped_at"), F.max(shipped_at).alias("last_shipped_at"))
-    )
-    rows = under_categories(means, all_categories(samples, feeds["wait_rules"]))
-    rollup.create(rows.schema)
-    if period:
-        rollup.upsert(rows, period, server_hour)
-        rollup.folder.write_note("shipments", {"through": new.agg(F.max(shipped_at).cast("string")).first()[0]})
+    touched = shipped.join(new.select(_SERVER_HOUR).distinct(), _SERVER_HOUR, "left_semi")
+    rows = _hourly_waits(feeds.during(period), touched.dropDuplicates(SNAPSHOT))
+    rollup.create(rows.schema).upsert(rows, period, _SERVER_HOUR)
+    rollup.folder.write_note("shipments", landed)
 
 
 def compact_table(table: Table) -> list[date]:
@@ -80,6 +77,18 @@ def compact_table(table: Table) -> list[date]:
     return due
 
 
+def _hourly_waits(feeds: Feeds, shipments: DataFrame) -> DataFrame:
+    samples = feeds["wait_stats"]
+    extremes = F.min("shipped_at").alias("first_shipped_at"), F.max("shipped_at").alias("last_shipped_at")
+    means = (
+        samples.join(shipments, SNAPSHOT)
+        .dropDuplicates(WAIT_SAMPLE)
+        .groupBy(*WAIT_SERIES, "report_time")
+        .agg(*wait_means(), *extremes)
+    )
+    return under_categories(means, all_categories(samples, feeds["wait_rules"]))
+
+
 def _holds_each_row_once(new: DataFrame, old: DataFrame) -> bool:
     """Compare the number and the combined hashes of the new rows with those of the distinct old rows."""
 

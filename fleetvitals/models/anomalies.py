@@ -73,7 +73,7 @@ def interval_signals(
 def anomaly_scores(signals: DataFrame, named_signals: int = 3, min_shrinkage: float = 0.05) -> DataFrame:
     """Each interval's Mahalanobis distance from its server's mean, per signal, and the signals behind it.
 
-    Ordinary intervals score about 1. The distance is large when a signal is extreme, and also when signals
+    Ordinary intervals score below 1. The distance is large when a signal is extreme, and also when signals
     that usually move together part ways. Correlations are shrunk toward none, the more so the fewer
     intervals a server has. All matrix work is done on one server day at a time.
     """

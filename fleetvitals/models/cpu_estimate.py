@@ -19,11 +19,13 @@ from fleetvitals.operators.sequences import with_recent_previous
 from fleetvitals.sources.schemas import SNAPSHOT
 from fleetvitals.workspace import checkpointed
 
-# The model's inputs are the most often reported counters, at most this many.
+# The model's inputs are the counters that most servers report, at most this many.
 MAX_INPUTS = 64
 # Predicted when there is no label to learn from.
 UNINFORMED_PCT = 50.0
 
+_LEVEL = "level:"
+
 
 def estimate_cpu(samples: DataFrame, cpu: DataFrame, train_before: datetime, penalty: float = 0.3) -> DataFrame:
     """Fit a lasso on the snapshots before ``train_before``, and estimate CPU for every later snapshot."""
@@ -36,22 +38,31 @@ def estimate_cpu(samples: DataFrame, cpu: DataFrame, train_before: datetime, pen
     features = _scaled_inputs(training)
     if features is None:
         return later.select(*SNAPSHOT, "actual_pct", F.lit(UNINFORMED_PCT).alias("predicted_pct"))
-    lasso = LinearRegression(labelCol="actual_pct", regParam=penalty, elasticNetParam=1.0, solver="l-bfgs", tol=1e-4)
+    lasso = LinearRegression(labelCol="actual_pct", regParam=penalty, elasticNetParam=1.0, solver="normal")
     model = lasso.fit(training.withColumn("features", features))
     percent = F.greatest(F.lit(0.0), F.least(F.lit(100.0), "prediction")).alias("predicted_pct")
     return model.transform(later.withColumn("features", features)).select(*SNAPSHOT, "actual_pct", percent)
 
 
+def _signal() -> Column:
+    """A counter's name across the fleet, with its kind; null for the kinds that the model does not use."""
+    kind = F.when(is_gauge(), _LEVEL).when(F.col("cntr_type") == RUNNING_TOTAL, "total:")
+    return F.concat(kind, without_service(name_key("object_name")), F.lit("/"), name_key("counter_name"))
+
+
+def _most_reported(samples: DataFrame) -> list[str]:
+    """The signals to use as inputs. Without any, a name that matches nothing keeps the examples' shape."""
+    per_spelling = samples.select("server_id", "object_name", "counter_name", "cntr_type").distinct()
+    servers = per_spelling.groupBy(_signal().alias("signal")).agg(F.count_distinct("server_id").alias("servers"))
+    return [row.signal for row in servers.dropna().orderBy(F.desc("servers"), "signal").take(MAX_INPUTS)] or [_LEVEL]
+
+
 def _inputs(samples: DataFrame, is_training: Column) -> DataFrame:
     """Per snapshot, the level of each chosen gauge and the logarithmic rate of each chosen running total.
 
     A counter is read at its greatest instance, which is the total where there is one and ignores repeats.
     """
-    signal = F.concat_ws("/", without_service(name_key("object_name")), name_key("counter_name"))
-    kind = F.when(is_gauge(), "gauge").when(F.col("cntr_type") == RUNNING_TOTAL, "total")
-    named = samples.withColumn("signal", F.concat(kind, F.lit(":"), signal))
-    by_frequency = named.where(is_training).groupBy("signal").count().dropna().orderBy(F.desc("count"), "signal")
-    chosen = [row.signal for row in by_frequency.take(MAX_INPUTS)] or ["gauge:"]
+    chosen = _most_reported(samples.where(is_training))
 
     def reading(position: int) -> Column:
         return F.max(F.when(F.col("position") == position, F.col("cntr_value"))).cast("double")
@@ -59,14 +70,15 @@ def _inputs(samples: DataFrame, is_training: Column) -> DataFrame:
     def model_input(now: Column, position: Column) -> Column:
         before = F.col("previous.readings")[position]
         seconds = elapsed(MICROSECOND, "previous.snapshot_time", "snapshot_time") / 1e6
-        is_level = F.lit([name.startswith("gauge:") for name in chosen])[position]
+        is_level = F.lit([name.startswith(_LEVEL) for name in chosen])[position]
         return F.when(is_level, F.coalesce(now, before)).when(now >= before, F.log1p((now - before) / seconds))
 
     positions = samples.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(chosen)).alias("position", "signal")
     )
     wide = (
-        named.join(F.broadcast(positions), "signal", "left")
+        samples.withColumn("signal", _signal())
+        .join(F.broadcast(positions), "signal", "left")
         .groupBy(SNAPSHOT)
         .agg(F.array(*map(reading, range(len(chosen)))).alias("readings"))
     )

@@ -2,18 +2,17 @@
 
 A rule matches a sample if, ignoring case and trailing spaces, the sample's object ends with the rule's, the
 counters are equal, and the instances are equal or the rule has the wildcard and the sample is not the total.
-
-All matching is an equality join on the counter name. No broadcast is forced: Spark broadcasts the catalogue
-while its files are under the session's size threshold, and shuffles beyond that.
+All matching is therefore an equality join on the counter name, with the rest as a filter on the pairs.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import name_key, without_service
-from fleetvitals.operators.joins import union_all
+from fleetvitals.operators.joins import is_small, union_all
 
 NAMES = ["object_name", "instance_name", "counter_name"]
 NAME_KEYS = ["object_key", "instance_key", "counter_key"]
@@ -32,8 +31,80 @@ RUNNING_MEAN = 1073874176
 BASE = 1073939712
 
 
-def enabled(rules: DataFrame) -> DataFrame:
-    return rules.where("is_collected")
+class CounterCatalog:
+    """Counter rules, ready to be joined to samples.
+
+    The rules are counted once. A catalogue within the broadcast bound is broadcast in all its forms, so the
+    samples are never shuffled on their counter name; a larger one is joined by shuffle.
+    """
+
+    def __init__(self, rules: DataFrame):
+        self.rules = rules
+        self._as_lookup = F.broadcast if is_small(rules) else lambda lookup: lookup
+        self._keyed = _keyed(rules)
+
+    @classmethod
+    def of_enabled(cls, rules: DataFrame) -> Self:
+        return cls(rules.where("is_collected"))
+
+    def needed(self, samples: DataFrame) -> DataFrame:
+        """The samples whose counter some rule names: a cheap cut to make before anything is shuffled."""
+        names = self._as_lookup(_needed_names(self.rules))
+        return samples.join(names, _filled_key("counter_name") == F.col("needs"), "left_semi")
+
+    def route(self, samples: DataFrame) -> DataFrame:
+        """Send every sample to the counters that need it, once per rule; samples that none needs are dropped.
+
+        A sample serves as the value of its own counter and, with ``is_base``, as the base of others.
+        ``counter_key`` names the counter served, so one grouping on ``NAME_KEYS`` brings a value and its base
+        together without a self-join. Where rules overlap, the one with the lowest ``precedence`` decides.
+        ``has_own_rule`` is true on some copy of a base that a rule also matches in its own right.
+        """
+        values = self._keyed.selectExpr("*", "rule_counter AS needs", "false AS is_base")
+        own_rules = self.rules.select(*map(name_key, NAMES)).toDF("own_object", "own_instance", "own_counter")
+        may_overlap = f"own_instance = rule_instance OR '{EVERY_INSTANCE}' IN (own_instance, rule_instance)"
+        bases = self._keyed.selectExpr("*", "rule_base AS needs", "true AS is_base").join(
+            self._as_lookup(own_rules), F.expr(f"own_counter = needs AND ({may_overlap})"), "left"
+        )
+        routes = self._as_lookup(union_all([values, bases]).drop("rule"))
+        return (
+            _with_name_keys(samples)
+            .join(routes, F.expr(f"counter_key = needs AND {_covered_by('rule')}"))
+            .selectExpr(
+                *samples.columns,
+                "object_key",
+                "instance_key",
+                "rule_counter AS counter_key",
+                "is_base",
+                "precedence",
+                "is_histogram",
+                f"{_covered_by('own')} AS has_own_rule",
+            )
+        )
+
+    def coverage(self, samples: DataFrame) -> DataFrame:
+        """The rules with ``sample_rows``: how many distinct samples each matches, enabled or not."""
+        covered = (
+            _samples_per_series(samples)
+            .join(self._as_lookup(self._keyed), _matches_series())
+            .groupBy("rule")
+            .agg(F.sum("sample_rows").alias("sample_rows"))
+            .select("rule.*", "sample_rows")
+        )
+        return self.rules.join(covered, NAMES, "left").fillna({"sample_rows": 0})
+
+    def uncollected(self, samples: DataFrame) -> DataFrame:
+        """Counters that servers deliver but no enabled rule stores: ``switched_off``, or with ``no_rule``."""
+        enabled = self._as_lookup(self._keyed.where("is_enabled"))
+        series = _samples_per_series(_with_name_keys(samples).join(enabled, _matches_series(), "left_anti"))
+        reason = F.when(F.count("rule_counter") > 0, "switched_off").otherwise("no_rule")
+        return (
+            series.join(self._as_lookup(self._keyed), _matches_series(), "left")
+            .groupBy(series.columns)
+            .agg(reason.alias("reason"))
+            .groupBy(without_service("object_key").alias("object_key"), "counter_key", "reason")
+            .agg(F.sum("sample_rows").alias("sample_rows"), F.count_distinct("server_id").alias("servers"))
+        )
 
 
 def names_any_of(counter_names: Sequence[str | None]) -> Column:
@@ -46,72 +117,12 @@ def rules_for(rules: DataFrame, is_wanted: Column) -> DataFrame:
     return rules.join(_needed_names(rules.where(is_wanted)), name_key("counter_name") == F.col("needs"), "left_semi")
 
 
-def needed_samples(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """The samples whose counter some rule names: a cheap cut to make before anything is shuffled."""
-    return samples.join(_needed_names(rules), _filled_key("counter_name") == F.col("needs"), "left_semi")
-
-
-def route_to_counters(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Send every sample to the counters that need it, once per rule; samples that none needs are dropped.
-
-    A sample serves as the value of its own counter and, with ``is_base``, as the base of others.
-    ``counter_key`` names the counter served, so one grouping on ``NAME_KEYS`` brings a value and its base
-    together without a self-join. Where rules overlap, the one with the lowest ``precedence`` decides.
-    ``has_own_rule`` is true on some copy of a base that a rule also matches in its own right.
-    """
-    keyed = _keyed(rules)
-    own_rules = keyed.selectExpr("rule_counter AS needs", "rule_object AS own_object", "rule_instance AS own_instance")
-    values = keyed.selectExpr("*", "rule_counter AS needs", "false AS is_base")
-    bases = keyed.selectExpr("*", "rule_base AS needs", "true AS is_base").join(own_rules, "needs", "left")
-    return (
-        _with_name_keys(samples)
-        .join(union_all([values, bases]), F.expr(f"counter_key = needs AND {_covered_by('rule')}"))
-        .selectExpr(
-            *samples.columns,
-            "object_key",
-            "instance_key",
-            "rule_counter AS counter_key",
-            "is_base",
-            "precedence",
-            "is_histogram",
-            f"{_covered_by('own')} AS has_own_rule",
-        )
-    )
-
-
-def rule_coverage(rules: DataFrame, samples: DataFrame) -> DataFrame:
-    """The rules with ``sample_rows``: how many distinct samples each matches, enabled or not."""
-    covered = (
-        _samples_per_series(samples)
-        .drop(*NAMES)
-        .join(_keyed(rules, *NAMES), _matches_series())
-        .groupBy(NAMES)
-        .agg(F.sum("sample_rows").alias("sample_rows"))
-    )
-    return rules.join(covered, NAMES, "left").fillna({"sample_rows": 0})
-
-
-def uncollected_counters(samples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Counters that servers deliver but no enabled rule stores: ``switched_off``, or with ``no_rule``."""
-    keyed = _keyed(rules)
-    unselected = _with_name_keys(samples).join(keyed.where("is_enabled"), _matches_series(), "left_anti")
-    series = _samples_per_series(unselected)
-    reason = F.when(F.count("rule_counter") > 0, "switched_off").otherwise("no_rule")
-    return (
-        series.join(keyed, _matches_series(), "left")
-        .groupBy(series.columns)
-        .agg(reason.alias("reason"))
-        .groupBy(without_service("object_key").alias("object_key"), "counter_key", "reason")
-        .agg(F.sum("sample_rows").alias("sample_rows"), F.count_distinct("server_id").alias("servers"))
-    )
-
-
-def _keyed(rules: DataFrame, *kept: str) -> DataFrame:
+def _keyed(rules: DataFrame) -> DataFrame:
     """Rules in comparable form. Enabled ones go first, then exact instances, then longer objects."""
-    keys = (name_key(name) for name in [*NAMES, "base_counter_name"])
+    keys = map(name_key, [*NAMES, "base_counter_name"])
     return (
-        rules.select(*kept, *keys, F.expr("is_collected IS TRUE"))
-        .toDF(*kept, "rule_object", "rule_instance", "rule_counter", "rule_base", "is_enabled")
+        rules.select(F.struct(*NAMES), *keys, F.expr("is_collected IS TRUE"))
+        .toDF("rule", "rule_object", "rule_instance", "rule_counter", "rule_base", "is_enabled")
         .selectExpr(
             "*",
             f"rule_object = '{HISTOGRAM_OBJECT}' AS is_histogram",

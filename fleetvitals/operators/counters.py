@@ -15,9 +15,7 @@ from fleetvitals.operators.counter_rules import (
     RATIO,
     RUNNING_MEAN,
     RUNNING_TOTAL,
-    enabled,
-    needed_samples,
-    route_to_counters,
+    CounterCatalog,
 )
 from fleetvitals.operators.intervals import (
     DEFAULT_WIDTHS,
@@ -61,9 +59,9 @@ def collect_counters(samples: DataFrame, snapshots: DataFrame, rules: DataFrame)
     The base is read from the samples, so it need not be collected itself. If a snapshot spells one counter
     in several ways, the greatest value is kept.
     """
-    rules = enabled(rules)
+    catalog = CounterCatalog.of_enabled(rules)
     return (
-        route_to_counters(at_snapshots(needed_samples(samples, rules), snapshots), rules)
+        catalog.route(at_snapshots(catalog.needed(samples), snapshots))
         .groupBy("snapshot_time", "server_id", *NAME_KEYS)
         .agg(F.expr(f"{_kept_sample('NOT is_base')} AS own"), F.expr(f"{_greatest_base('is_base')} AS base"))
         .where("own IS NOT NULL")
@@ -87,17 +85,20 @@ def counter_endpoints(
     so it is null when the base is not collected. Rules count even when switched off, which keeps their
     history visible.
     """
-    first_base = "min(IF(is_first AND NOT is_base, struct(precedence, ~base_cntr_value AS inverse), NULL))"
-    return _endpoints(counters, intervals, rules, widths, first_base, is_stored_base="is_base")
+    routed = CounterCatalog(rules).route(_at_interval_ends(counters, intervals, widths))
+    attached_base = "min(IF(is_first AND NOT is_base, struct(precedence, ~base_cntr_value AS inverse), NULL))"
+    return _endpoints(routed, first_base=attached_base, last_base=_kept_sample("is_last AND is_base"))
 
 
 def sampled_endpoints(
     samples: DataFrame, intervals: DataFrame, rules: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS
 ) -> DataFrame:
     """``counter_endpoints`` of what ``collect_counters`` would store, in one aggregation over raw samples."""
-    rules = enabled(rules)
-    first_base = _greatest_base("is_first AND is_base")
-    return _endpoints(needed_samples(samples, rules), intervals, rules, widths, first_base, "has_own_rule")
+    catalog = CounterCatalog.of_enabled(rules)
+    routed = catalog.route(_at_interval_ends(catalog.needed(samples), intervals, widths))
+    return _endpoints(
+        routed, first_base=_greatest_base("is_first AND is_base"), last_base=_kept_sample("is_last AND has_own_rule")
+    )
 
 
 def counter_rise() -> Column:
@@ -152,25 +153,26 @@ def counter_rollup(report: DataFrame, minutes: int = ROLLUP_MINUTES) -> DataFram
     )
 
 
-def _endpoints(
-    rows: DataFrame, intervals: DataFrame, rules: DataFrame, widths: Sequence[int], first_base: str, is_stored_base: str
-) -> DataFrame:
-    """Joining and grouping on the interval lets one shuffle serve everything up to the finished report."""
-    at_ends = (
+def _at_interval_ends(rows: DataFrame, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Joining on the interval, not the snapshot, lets one shuffle serve everything up to the finished report."""
+    return (
         assign_intervals(rows, widths)
         .join(intervals, INTERVAL)
         .withColumn("is_first", F.expr("snapshot_time = first_snapshot_time"))
         .withColumn("is_last", F.expr("snapshot_time = last_snapshot_time"))
         .where("is_first OR is_last")
     )
+
+
+def _endpoints(routed: DataFrame, first_base: str, last_base: str) -> DataFrame:
+    """One row per counter and interval; the two SQL aggregates pick its base at either end."""
     return (
-        route_to_counters(at_ends, rules)
-        .groupBy("last_snapshot_time", "first_snapshot_time", *INTERVAL, *NAME_KEYS)
+        routed.groupBy("last_snapshot_time", "first_snapshot_time", *INTERVAL, *NAME_KEYS)
         .agg(
             F.expr("max(IF(is_first AND NOT is_base, cntr_value, NULL)) AS value_at_first"),
             F.expr(f"{first_base} AS first_base"),
             F.expr(f"{_kept_sample('is_last AND NOT is_base')} AS own"),
-            F.expr(f"{_kept_sample(f'is_last AND {is_stored_base}')} AS last_base"),
+            F.expr(f"{last_base} AS last_base"),
         )
         .where("own IS NOT NULL")
         .withColumn("elapsed_seconds", boundaries_crossed(SECOND, "first_snapshot_time", "last_snapshot_time"))

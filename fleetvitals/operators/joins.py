@@ -12,9 +12,14 @@ from fleetvitals.sources.schemas import SNAPSHOT
 MAX_BROADCAST_ROWS = 100_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast if a count proves it small; otherwise it is joined by shuffle."""
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a count proves that ``lookup`` may be broadcast."""
+    return lookup.count() <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark ``lookup`` for broadcast if it is small; otherwise it is joined by shuffle."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def at_snapshots(facts: DataFrame, snapshots: DataFrame) -> DataFrame:

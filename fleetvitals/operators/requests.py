@@ -80,8 +80,9 @@ def active_requests(
     details = ["connection_id", "database_id", "request_status", "start_time", "wait_type", *_STATEMENT]
     logins = sessions.where(is_user_session()).select(*CONNECTION, "login_name", "host_name", "program_name")
     databases = master_files.groupBy(*SNAPSHOT, "database_id").agg(F.min("database_name").alias("db_name"))
+    is_monitored = is_user_session() & ~F.col("session_id").eqNullSafe(F.col("collector_session_id"))
     described = (
-        _without_collector(distinct_requests(requests.where(is_user_session()), *details), snapshots)
+        distinct_requests(requests.join(_collectors(snapshots), SNAPSHOT, "left").where(is_monitored), *details)
         .join(logins.distinct(), CONNECTION)
         .join(databases, [*SNAPSHOT, "database_id"], "left")
     )
@@ -181,7 +182,7 @@ def statement_fingerprints(history: DataFrame) -> DataFrame:
 def active_load_by_category(requests: DataFrame, snapshots: DataFrame, wait_rules: DataFrame) -> DataFrame:
     """Average number of active user requests per server and hour, split by what they wait for."""
     hour = ["server_id", "report_time"]
-    collectors = snapshots.select(*SNAPSHOT, "collector_session_id").dropDuplicates(SNAPSHOT)
+    collectors = _collectors(snapshots)
     observed = collectors.groupBy("server_id", rollup_time("snapshot_time")).agg(F.count("*").alias("snapshots"))
     per_type = (
         distinct_requests(requests.where(is_user_session()), "wait_type")
@@ -235,6 +236,5 @@ def batches_during_cpu_peaks(requests: DataFrame, cpu: DataFrame, peak_pct: int
     )
 
 
-def _without_collector(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
-    collectors = snapshots.select(*SNAPSHOT, F.col("collector_session_id").alias("session_id")).distinct()
-    return requests.join(collectors, SESSION, "left_anti")
+def _collectors(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select(*SNAPSHOT, "collector_session_id").dropDuplicates(SNAPSHOT)

@@ -10,6 +10,7 @@ from fleetvitals.functions.statements import preview
 from fleetvitals.functions.text import name_key
 from fleetvitals.operators.gauges import gauge_readings
 from fleetvitals.operators.requests import distinct_requests, is_user_session
+from fleetvitals.workspace import checkpointed
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # Rank error of about 0.07%.
@@ -57,7 +58,7 @@ def approx_heavy_batches(requests: DataFrame, sql_texts: DataFrame, min_share: f
     """
     reported, tracked = math.ceil(2 / min_share), math.ceil(100 / min_share)
     candidates = F.call_function("approx_top_k", "sql_handle", F.lit(reported), F.lit(tracked))
-    heavy = (
+    heavy = checkpointed(
         distinct_requests(requests.where(is_user_session() & F.col("sql_handle").isNotNull()), "sql_handle")
         .agg(candidates.alias("candidates"), F.count("*").alias("total"))
         .select(F.inline("candidates"), "total")

@@ -1,12 +1,14 @@
 """Queries about performance counters."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.operators import charts, counter_insights, counter_rules
 from fleetvitals.operators.intervals import INTERVAL, interval_report_time
 from fleetvitals.plans.cpu import LATEST_CPU_SQL
 from fleetvitals.plans.inputs import landed_reports
-from fleetvitals.plans.snapshots import TIME_INTERVALS_SQL
+from fleetvitals.plans.snapshots import TIME_INTERVALS_SQL, intervals_sql
 from fleetvitals.sources.feeds import Feeds
 
 # The three names in comparable form, and whether sample ``s`` matches rule ``r``.
@@ -63,7 +65,8 @@ WITH stored AS MATERIALIZED ({_SELECTED_COUNTERS_SQL})
 SELECT t.server_id, t.interval_end AS report_time, l.object_name, l.instance_name, l.counter_name, l.cntr_type,
     f.cntr_value AS value_at_first, l.cntr_value AS value_at_last,
     f.base_cntr_value AS base_at_first, b.cntr_value AS base_at_last,
-    date_diff('second', t.first_snapshot_time, t.last_snapshot_time) AS elapsed_seconds, l.rule_object
+    date_diff('second', t.first_snapshot_time, t.last_snapshot_time) AS elapsed_seconds, l.rule_object,
+    t.report_time_interval_minutes
 FROM ({intervals}) t
 JOIN stored l ON l.server_id = t.server_id AND l.snapshot_time = t.last_snapshot_time
 LEFT JOIN stored f ON f.server_id = t.server_id AND f.snapshot_time = t.first_snapshot_time
@@ -73,7 +76,9 @@ LEFT JOIN stored b ON b.server_id = t.server_id AND b.snapshot_time = t.last_sna
 """
 
 
-COUNTER_ENDPOINTS_SQL = f"SELECT * EXCLUDE (rule_object) FROM ({_endpoints_sql(TIME_INTERVALS_SQL)})"
+COUNTER_ENDPOINTS_SQL = f"""
+SELECT * EXCLUDE (rule_object, report_time_interval_minutes) FROM ({_endpoints_sql(TIME_INTERVALS_SQL)})
+"""
 
 
 def counter_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,16 +97,24 @@ SELECT server_id, report_time, trim(object_name, ' ') AS object_name, trim(insta
         WHEN cntr_type = 537003264 THEN 100 * value_at_last::DOUBLE / nullif(base_at_last, 0)
         ELSE (rise // nullif(base_at_last::HUGEINT - base_at_first, 0)) / nullif(elapsed_seconds, 0)
     END, 0))::DOUBLE AS cntr_value,
-    5 AS report_time_interval_minutes
+    report_time_interval_minutes
 FROM (SELECT *, greatest(value_at_last::HUGEINT - value_at_first, 0) AS rise FROM ({_endpoints_sql(intervals)}))
 WHERE cntr_type IN (65792, 272696576, 537003264, 1073874176)
-GROUP BY 1, 2, 3, 4, 5
+GROUP BY 1, 2, 3, 4, 5, 8
 """
 
 
 COUNTER_REPORT_SQL = counter_report_sql(TIME_INTERVALS_SQL)
 
 
+def counter_report_multi_width(spark: SparkSession, data_dir: str, widths: Sequence[int] = (5, 15)) -> DataFrame:
+    """The counter report at several configured widths at once, each from its own intervals' ends."""
+    return landed_reports(spark, data_dir, widths).counter_report()
+
+
+COUNTER_REPORT_MULTI_WIDTH_SQL = counter_report_sql(" UNION ALL ".join(map(intervals_sql, (5, 15))))
+
+
 def counter_rollup(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
     """Each counter's hourly mean value on each server."""
     return landed_reports(spark, data_dir).counter_rollup(minutes)
@@ -149,7 +162,7 @@ JOIN (VALUES ('primary', 'Active Temp Tables'), ('secondary', 'Processor Time %'
 def uncollected_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that the fleet delivers but the catalogue does not store, and why."""
     feeds = Feeds(spark, data_dir)
-    return counter_rules.uncollected_counters(feeds["counter_samples"], feeds["counter_rules"])
+    return counter_rules.CounterCatalog(feeds["counter_rules"]).uncollected(feeds["counter_samples"])
 
 
 UNCOLLECTED_COUNTERS_SQL = f"""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, SparkSession
 
 from fleetvitals.history import FeedHistory
+from fleetvitals.operators.counter_rules import rules_for
 from fleetvitals.reports import Reports
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.folders import Folder
@@ -16,7 +17,9 @@ def landed_reports(
     spark: SparkSession, data_dir: str, widths: Sequence[int] | None = None, wanted_rules: Column | None = None
 ) -> Reports:
     """The reports straight from the feeds, without a store in between; optionally for some counters only."""
-    return Reports(FeedHistory(Feeds(spark, data_dir), wanted_rules=wanted_rules), widths)
+    feeds = Feeds(spark, data_dir)
+    rules = None if wanted_rules is None else rules_for(feeds["counter_rules"], wanted_rules)
+    return Reports(FeedHistory(feeds, rules), widths)
 
 
 def new_folder(spark: SparkSession, label: str) -> Folder:

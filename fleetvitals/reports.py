@@ -9,25 +9,22 @@ from pyspark.sql import DataFrame
 from fleetvitals.history import History
 from fleetvitals.operators import counters, intervals, memory, waits
 from fleetvitals.operators.intervals import ROLLUP_MINUTES
-from fleetvitals.operators.snapshots import headers_of
 
 
 class Reports:
-    """Lazy reports that all show the same snapshots: those whose headers existed when this was made."""
+    """The four reports and their rollups, as lazy DataFrames. ``widths`` overrides the configured ones."""
 
     def __init__(self, history: History, widths: Sequence[int] | None = None, keep_lone_starts: bool = False):
         self.history = history
         self.widths = history.widths() if widths is None else intervals.report_widths(widths)
-        self._announced = history.announcements()
         self._keep_lone_starts = keep_lone_starts
-        self.headers = headers_of(self._announced)
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return intervals.time_intervals(self._announced, self.widths, self._keep_lone_starts)
+        return intervals.time_intervals(self.history.headers, self.widths, self._keep_lone_starts)
 
     def facts(self, table: str) -> DataFrame:
-        return self.history.facts(table, self.headers)
+        return self.history.facts(table)
 
     def time_intervals(self, as_of: datetime) -> DataFrame:
         return intervals.list_intervals(self.intervals, as_of)

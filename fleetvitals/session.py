@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows partitioned by snapshot can then be joined on a snapshot and more without moving again.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Let adaptive execution size the partitions of persisted frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Telemetry compresses to a few bytes a row, so default splits would hold tens of millions of rows.

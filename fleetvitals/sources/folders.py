@@ -40,6 +40,10 @@ class Folder:
         summary = self._file_system.getContentSummary(self._location())
         return summary.getFileCount(), summary.getLength()
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._file_system.rename(self._location(f"/{name}"), self._location(f"/{new_name}")):
+            raise OSError(f"could not rename {name} in {self.path}")
+
     def read_note(self, name: str) -> dict:
         """A small JSON file; empty if it is missing."""
         note = self._location(f"/{name}.json")

@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.functions.clock import date_of
@@ -14,6 +15,11 @@ from fleetvitals.sources.period import DATE_PARTITION, Period
 from fleetvitals.workspace import persisted
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins with it vanish from a plan."""
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 class Table:
     """Plain Parquet under ``data/``, partitioned by the date of ``dated_by`` if that is given.
 
@@ -143,7 +149,11 @@ class Table:
             self._finish_replacing()
 
     def drop_before(self, oldest: date) -> None:
-        """Empty the partitions of all dates before ``oldest``, without reading or rewriting any other."""
+        """Empty the partitions of all dates before ``oldest``, without reading or rewriting any other.
+
+        Parquet has no ``DELETE``, so the data is registered as an external table for a moment and each expired
+        partition is overwritten with no rows. A session of its own keeps the two settings this needs private.
+        """
         self._finish_replacing()
         expired = [day for day in self.dates() if day < oldest]
         if not expired:
@@ -158,9 +168,9 @@ class Table:
             {"location": self._data.qualified},
         )
         try:
-            no_rows = f"SELECT {', '.join(['NULL'] * len(schema))} WHERE false"
+            nothing = f"SELECT {', '.join(['NULL'] * len(schema))} WHERE false"
             for day in expired:
-                session.sql(f"INSERT OVERWRITE {name} PARTITION ({DATE_PARTITION} = '{day}') {no_rows}")
+                session.sql(f"INSERT OVERWRITE {name} PARTITION ({DATE_PARTITION} = '{day}') {nothing}")
         finally:
             session.sql(f"DROP TABLE {name}")
 
@@ -187,8 +197,10 @@ class Table:
         }
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
-        schema = self.schema
-        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders)).drop(DATE_PARTITION)
+        paths = [folder.path for folder in folders]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).drop(DATE_PARTITION)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DATE_PARTITION, date_of(self.dated_by)) if self.dated_by else rows

@@ -21,7 +21,7 @@ from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import SNAPSHOT
-from fleetvitals.store.table import Table
+from fleetvitals.store.table import Table, no_rows
 from fleetvitals.streaming.runner import UNTIL_CAUGHT_UP, Pace
 from fleetvitals.workspace import persisted
 
@@ -111,7 +111,7 @@ def _publish(closed: DataFrame, finish: Callable[[DataFrame], DataFrame], table:
             table.append_new(rows, Period.of(rows, "report_time"))
 
     if not table.exists():
-        table.create(finish(closed.sparkSession.createDataFrame([], closed.schema)).schema)
+        table.create(finish(no_rows(closed.sparkSession, closed.schema)).schema)
     return pace.start(closed, table.folder / "checkpoint", append)
 
 

@@ -11,7 +11,7 @@ from fleetvitals.functions.clock import width_of
 from fleetvitals.history import FeedHistory
 from fleetvitals.operators import blocking, files, intervals, memory, requests, waits
 from fleetvitals.operators.counter_insights import latest_counters
-from fleetvitals.operators.counter_rules import enabled, needed_samples
+from fleetvitals.operators.counter_rules import CounterCatalog
 from fleetvitals.operators.cpu import health_records
 from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.reports import Reports
@@ -46,7 +46,7 @@ def counter_report(feeds: Feeds, location: str, minutes: int = 5) -> LiveReport:
         return Reports(history, [minutes], keep_lone_starts=True).counter_report()
 
     def collected(samples: DataFrame) -> DataFrame:
-        return needed_samples(samples, enabled(feeds["counter_rules"]))
+        return CounterCatalog.of_enabled(feeds["counter_rules"]).needed(samples)
 
     inputs = {HEADER_FEED: _columns(), "counter_samples": collected, "ring_buffers": health_records}
     return LiveReport(feeds, location, inputs, compute, width_of(minutes))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
 from fleetvitals import workspace
-from fleetvitals.operators.joins import broadcast_if_small
+from fleetvitals.operators import joins
 from fleetvitals.plans import counters, files, gauges, memory, overview, requests, snapshots, waits
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.folders import Folder
@@ -28,6 +28,10 @@ def physical_plan(query: DataFrame) -> str:
     return query._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(query: DataFrame) -> list[str]:
+    return [re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*), \d+\)", physical_plan(query))]
+
+
 @contextmanager
 def settings(spark, changed: dict):
     for name, value in changed.items():
@@ -59,18 +63,24 @@ def settings(spark, changed: dict):
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_all_pairs_join_forced_broadcast_python_or_global_window(spark, query):
-    with settings(spark, NOTHING_IS_SMALL):
+def test_no_all_pairs_join_unchecked_broadcast_python_or_global_window(spark, query):
+    with settings(spark, NOTHING_IS_SMALL), mock.patch.object(joins, "MAX_BROADCAST_ROWS", 0):
         plan = physical_plan(query(spark, sample_data("sf0.001")))
     assert not re.search("CartesianProduct|Broadcast|EvalPython", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_one_partitioning_serves_the_logger_s_join_and_its_deduplication(spark):
+def test_counter_samples_are_shuffled_once_on_their_way_to_the_report(spark):
     with settings(spark, NOTHING_IS_SMALL):
-        plan = physical_plan(memory.collect_memory_clerks(spark, sample_data("sf0.001")))
-    keys = {re.sub(r"#\w+", "", found) for found in re.findall(r"hashpartitioning\((.*), \d+\)", plan)}
-    assert keys == {"server_id, snapshot_time"}
+        keys = shuffle_keys(counters.counter_report(spark, sample_data("sf0.001")))
+    samples_and_intervals = ["server_id, interval_number"] * 2
+    assert [key for key in keys if "interval_number" in key] == samples_and_intervals
+
+
+def test_one_partitioning_serves_all_joins_and_groupings_of_the_clerk_history(spark):
+    with settings(spark, NOTHING_IS_SMALL):
+        keys = shuffle_keys(memory.collect_memory_clerks(spark, sample_data("sf0.001")))
+    assert set(keys) == {"server_id, snapshot_time"}
 
 
 def test_a_period_reaches_the_parquet_scan(spark):
@@ -119,8 +129,8 @@ def test_a_hot_batch_is_split_over_tasks(spark, landing):
 
 
 def test_a_lookup_is_broadcast_only_under_its_bound(spark):
-    with settings(spark, NOTHING_IS_SMALL):
-        plans = [physical_plan(spark.range(9).join(broadcast_if_small(spark.range(n), 5), "id")) for n in (5, 6)]
+    with settings(spark, NOTHING_IS_SMALL), mock.patch.object(joins, "MAX_BROADCAST_ROWS", 5):
+        plans = [physical_plan(spark.range(9).join(joins.broadcast_if_small(spark.range(n)), "id")) for n in (5, 6)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 

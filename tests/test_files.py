@@ -21,8 +21,8 @@ from tests.support import as_arrow, at, values
 AWKWARD_NAMES = ["", None, " padded ", 'a,"b"', '"', "<倉庫> & 😀", "back\\", "two\r\nlines\n", "null", "#x"]
 
 
-def exported_text(folder: Path) -> str:
-    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
+def exported_text(folder: Path, suffix: str = "csv") -> str:
+    return "".join(part.read_text() for part in sorted(folder.glob(f"part-*.{suffix}")))
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -53,7 +53,7 @@ def test_csv_quotes_values_but_not_nulls_and_is_in_time_order(frame, tmp_path):
 def test_a_new_export_replaces_the_old_even_if_it_is_empty(spark, frame, tmp_path):
     columns = LAYOUTS["memory"].columns
     write_report(frame(columns, [{"report_time": at("12:00:00"), "page_faults": 3}]), "memory", str(tmp_path), "xml")
-    [row] = ElementTree.fromstring(exported_text(tmp_path / "memory"))
+    [row] = ElementTree.fromstring(exported_text(tmp_path / "memory", "xml"))
     assert [child.tag for child in row] == ["server_id", "report_time", "page_faults"]
     series = charts.memory_series(read_report(spark, "memory", str(tmp_path), "xml"), charts.DEFAULT_METRIC)
     assert values(series, "metric", "metric_value") == [("Memory utilisation %", None)]

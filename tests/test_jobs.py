@@ -134,6 +134,7 @@ def test_merging_a_backfill_adds_only_what_is_missing(feeds, store, frame):
 
 def test_a_refresh_recomputes_only_the_hours_that_new_shipments_touch(landing, feeds, store):
     rollup = Table(store.folder / "rollup", dated_by="report_time")
+    land(landing, "server_snapshots", [rows.header(AS_OF)])
     maintenance.refresh_wait_rollup(feeds, rollup)
     untouched = rollup.read_dates([NEW.date()]).inputFiles()
     for late in (OLD - timedelta(minutes=1), OLD - timedelta(minutes=2)):

@@ -39,6 +39,7 @@ EQUIVALENT_SQL = {
     counters.collect_counters: counters.COLLECT_COUNTERS_SQL,
     counters.counter_endpoints: counters.COUNTER_ENDPOINTS_SQL,
     counters.counter_report: counters.COUNTER_REPORT_SQL,
+    counters.counter_report_multi_width: counters.COUNTER_REPORT_MULTI_WIDTH_SQL,
     counters.counter_rollup: counters.COUNTER_ROLLUP_SQL,
     counters.counter_names: counters.COUNTER_NAMES_SQL,
     counters.compare_counters: counters.COMPARE_COUNTERS_SQL,
