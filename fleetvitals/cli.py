@@ -13,17 +13,29 @@ from fleetvitals.operators.snapshots import RETENTION_DAYS
 from fleetvitals.reports import Reports
 from fleetvitals.session import build_session
 from fleetvitals.sources.feeds import Feeds
+from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.report_files import FORMATS
 from fleetvitals.store.layout import HISTORY_TABLES, Store
-from fleetvitals.streaming import history
+from fleetvitals.store.table import Table
+from fleetvitals.streaming import history, live
 from fleetvitals.streaming.runner import Pace
 
+LIVE_REPORTS = {
+    "memory": live.memory_report,
+    "counters": live.counter_report,
+    "waits": live.wait_rollup,
+    "slow-reads": live.slow_read_alerts,
+    "programs": live.load_by_program,
+    "blocking": live.BlockingEpisodes,
+}
+
 OPTIONS = {
     "feeds": {"required": True, "help": "folder of typed feeds"},
     "store": {"required": True, "help": "folder of the monitoring store"},
     "landing": {"required": True, "help": "folder with one subfolder of text files per feed"},
-    "output": {"required": True, "help": "folder that gets one subfolder per report"},
+    "output": {"required": True, "help": "folder for the results"},
+    "report": {"required": True, "choices": LIVE_REPORTS, "help": "the report to keep current"},
     "as-of": {"required": True, "type": datetime.fromisoformat, "help": "the present, on the servers' clock"},
     "since": {"type": datetime.fromisoformat, "help": "only read snapshots from this date on"},
     "days": {"type": int, "default": RETENTION_DAYS, "help": "days of history to keep"},
@@ -41,6 +53,8 @@ COMMANDS = {
     "sample": ("store the sampled requests that have landed", ["feeds", "store", "since"]),
     "stream-collect": ("store snapshots as they land", ["feeds", "store", "every"]),
     "stream-sample": ("store sampled requests as they land", ["feeds", "store", "every"]),
+    "stream-report": ("keep a report table current as feeds land", ["feeds", "report", "output", "every"]),
+    "refresh-waits": ("bring a stored hourly wait rollup up to date", ["feeds", "output"]),
     "expire": ("remove snapshots that are past retention", ["store", "as-of", "days"]),
     "compact": ("merge the history tables' small files", ["store"]),
     "export": ("write the five reports", ["store", "output", "as-of", "since", "format", "minutes"]),
@@ -82,6 +96,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             history.stream_snapshots(feeds, store, pace).awaitTermination()
         case "stream-sample":
             history.stream_requests(feeds, store, pace).awaitTermination()
+        case "stream-report":
+            LIVE_REPORTS[args.report](feeds, args.output).start(pace).awaitTermination()
+        case "refresh-waits":
+            maintenance.refresh_wait_rollup(feeds, Table(Folder(spark, args.output), dated_by="report_time"))
         case "expire":
             retention.apply_retention(store, args.as_of, args.days)
         case "compact":

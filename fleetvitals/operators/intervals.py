@@ -26,8 +26,7 @@ def report_widths(configured: Iterable[int]) -> list[int]:
 
 def assign_intervals(rows: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS) -> DataFrame:
     """Put each row into one interval per width; an interval includes its start and excludes its end."""
-    in_force = report_widths(widths)
-    width = F.lit(in_force[0]) if len(in_force) == 1 else F.explode(F.lit(in_force))
+    width = F.explode(F.lit(report_widths(widths)))
     return rows.withColumn(WIDTH, width).withColumn("interval_number", ticks(_seconds(), "snapshot_time"))
 
 

@@ -47,7 +47,7 @@ QUALIFY snapshot_time = max(snapshot_time) OVER server
 
 def expired_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
     """The snapshots that retention would remove, as a dry run."""
-    return snapshots.expired_snapshots(landed_reports(spark, data_dir).headers, as_of, days)
+    return snapshots.expired_snapshots(snapshots.headers_of(Feeds(spark, data_dir)[HEADER_FEED]), as_of, days)
 
 
 EXPIRED_SNAPSHOTS_SQL = f"""

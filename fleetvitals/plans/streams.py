@@ -15,6 +15,7 @@ from fleetvitals.sources.schemas import HEADER_FEED
 from fleetvitals.store.layout import HEADER
 from fleetvitals.store.table import Table
 from fleetvitals.streaming import closed_windows, history, live
+from fleetvitals.streaming.closed_windows import with_state_partitions
 from fleetvitals.workspace import scratch_path
 
 
@@ -138,8 +139,8 @@ WHERE session_id > 50 GROUP BY 1, 2, 3
 
 def closed_memory_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory report as an append-only table: each interval once, when the watermark has passed it."""
-    output = new_folder(spark, "closed_memory")
-    closed_windows.stream_memory_report(Feeds(spark, data_dir).stream(HEADER_FEED), output).awaitTermination()
+    feeds, output = Feeds(with_state_partitions(spark), data_dir), new_folder(spark, "closed_memory")
+    closed_windows.stream_memory_report(feeds.stream(HEADER_FEED), output).awaitTermination()
     return closed_windows.report_table(output).read()
 
 
@@ -152,7 +153,7 @@ WHERE report_time + INTERVAL 36 HOUR
 
 def closed_wait_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait rollup as an append-only table: each hour once, when the watermark has passed it."""
-    feeds, output = Feeds(spark, data_dir), new_folder(spark, "closed_waits")
+    feeds, output = Feeds(with_state_partitions(spark), data_dir), new_folder(spark, "closed_waits")
     closed_windows.stream_wait_rollup(feeds.stream("wait_stats"), feeds["wait_rules"], output).awaitTermination()
     return closed_windows.report_table(output).read()
 
@@ -165,7 +166,8 @@ WHERE report_time + INTERVAL 37 HOUR <= (SELECT max(snapshot_time) FROM wait_sta
 
 def closed_counter_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter report as an append-only table, streamed from what the streaming logger stores."""
-    feeds, store, output = Feeds(spark, data_dir), new_store(spark), new_folder(spark, "closed_counters")
+    feeds, output = Feeds(spark, data_dir), new_folder(spark, "closed_counters")
+    store = new_store(with_state_partitions(spark))
     history.stream_snapshots(feeds, store).awaitTermination()
     counters, headers = store["perf_counters"].stream(), store[HEADER].stream()
     closed_windows.stream_counter_report(counters, headers, feeds["counter_rules"], output).awaitTermination()

@@ -200,7 +200,7 @@ class Table:
         paths = [folder.path for folder in folders]
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).drop(DATE_PARTITION)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(DATE_PARTITION, date_of(self.dated_by)) if self.dated_by else rows

@@ -8,7 +8,7 @@ the newest is left out; the history and the live tables still get it.
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,17 @@ from fleetvitals.workspace import persisted
 LATENESS = timedelta(hours=36)
 
 
+def with_state_partitions(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A sibling session whose streams split their state into ``partitions``; by default, one per core.
+
+    Adaptive execution cannot merge state partitions, and each writes its own files in every batch, so the
+    number that suits batch shuffles is usually far too high.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions or spark.sparkContext.defaultParallelism)
+    return session
+
+
 def stream_memory_report(
     readings: DataFrame, output: Folder, minutes: int = 5, lateness: timedelta = LATENESS, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:

@@ -34,13 +34,14 @@ def shuffle_keys(query: DataFrame) -> list[str]:
 
 @contextmanager
 def settings(spark, changed: dict):
+    before = {name: spark.conf.get(name) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in changed:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @pytest.mark.parametrize(
@@ -73,7 +74,7 @@ def test_no_all_pairs_join_unchecked_broadcast_python_or_global_window(spark, qu
 def test_counter_samples_are_shuffled_once_on_their_way_to_the_report(spark):
     with settings(spark, NOTHING_IS_SMALL):
         keys = shuffle_keys(counters.counter_report(spark, sample_data("sf0.001")))
-    samples_and_intervals = ["server_id, interval_number"] * 2
+    samples_and_intervals = ["server_id, report_time_interval_minutes, interval_number"] * 2
     assert [key for key in keys if "interval_number" in key] == samples_and_intervals
 
 
@@ -118,6 +119,7 @@ def test_a_hot_batch_is_split_over_tasks(spark, landing):
     handles = [f"h{i % 50 if i % 3 == 0 else 0}" for i in range(30000)]
     land(landing, "request_samples", [rows.request("12:00:12", i, sql_handle=h) for i, h in enumerate(handles)])
     tiny_partitions = {
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

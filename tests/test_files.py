@@ -73,8 +73,8 @@ def test_an_export_never_overwrites_a_folder_with_other_files(frame, tmp_path):
     assert (tmp_path / "snapshots" / "notes.txt").read_text() == "mine"
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_broken_lines_are_quarantined_with_their_text(spark, tmp_path, multi_line):
+@pytest.mark.parametrize(("multi_line", "typed_format"), [(True, "parquet"), (False, "orc")])
+def test_broken_lines_are_quarantined_with_their_text(spark, tmp_path, multi_line, typed_format):
     # Made-up deliveries, with lines broken on purpose.
     broken = {
         "ring_buffers": ["#torn1", "1,2024-03-01T12:01:12,short", "1,yesterday,R,1,x", ",2024-03-01T12:01:12,R,1,x"],
@@ -88,7 +88,7 @@ def test_broken_lines_are_quarantined_with_their_text(spark, tmp_path, multi_lin
         header = ["server_id,snapshot_time,ring_buffer_type,ms_ticks,record_xml"] * (feed == "ring_buffers")
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "first delivery").write_text("\n".join([*header, *broken[feed], *good[feed]]) + "\n")
-    typed = Feeds(spark, str(tmp_path / "typed"))
+    typed = Feeds(spark, str(tmp_path / "typed"), typed_format)
     ingest.ingest_text_feeds(str(tmp_path), typed, good, multi_line)
 
     assert values(typed["ring_buffers"]) == [

@@ -1,4 +1,7 @@
-"""Every ready-made query that SQL can state gives the same rows as that SQL does in DuckDB."""
+"""Every ready-made query that SQL can state gives the same rows as that SQL does in DuckDB.
+
+They run on a sample fleet together with its odd twin.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,6 +23,7 @@ from fleetvitals.plans import (
     streams,
     waits,
 )
+from tests.odd_fleet import land_odd_fleet
 from tests.support import assert_same_rows, run_sql, sample_data
 
 EQUIVALENT_SQL = {
@@ -106,16 +110,23 @@ EQUIVALENT_SQL = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def data_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_fleet")
+    land_odd_fleet(sample_data("sf0.001"), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
     """The selected queries' results. On so little data one query leaves most cores idle, so a few run at once."""
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(lambda run=query: run(spark, sample_data("sf0.001")).toArrow()) for query in selected}
+    yield {query: pool.submit(lambda run=query: run(spark, data_dir).toArrow()) for query in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(results, query):
-    expected = run_sql(EQUIVALENT_SQL[query], sample_data("sf0.001"))
+def test_query_matches_its_sql(results, data_dir, query):
+    expected = run_sql(EQUIVALENT_SQL[query], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(results[query].result(), expected)
