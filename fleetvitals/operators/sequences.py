@@ -94,7 +94,7 @@ def _with_neighbour(
 ) -> DataFrame:
     chunk = [*keys, "hour"]
     carried = F.struct(time, *columns)
-    chunked = rows.withColumn("hour", ticks(HOUR, time))
+    chunked = _chunked(rows, "hour", ticks(HOUR, time))
     handovers = (
         chunked.groupBy(chunk)
         .agg(outermost(carried, time).alias("handover"))
@@ -111,7 +111,7 @@ def with_running_totals(
 
     ``chunk`` must never fall as ``order`` rises, like the hour of a time.
     """
-    chunked = rows.withColumn("chunk", chunk)
+    chunked = _chunked(rows, "chunk", chunk)
     series = Window.partitionBy(*keys)
     sums = chunked.groupBy(*keys, "chunk").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     offsets = sums.select(
@@ -172,6 +172,11 @@ def runs(
     return joined(pieces.withColumn("lane", lane), "lane", F.col("opens_hour")).drop("lane")
 
 
+def _chunked(rows: DataFrame, name: str, chunk: Column) -> DataFrame:
+    """A join would add this null check to one of its sides only, and they could no longer share a shuffle."""
+    return rows.withColumn(name, chunk).where(F.isnotnull(name))
+
+
 def _continues(order: WindowSpec, same: Sequence[str], max_gap: timedelta | None) -> Column:
     pause = F.col("started_at") - F.lag("ended_at").over(order)
     continues = pause.isNotNull() if max_gap is None else pause <= F.lit(max_gap)

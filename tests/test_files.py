@@ -1,5 +1,6 @@
 """Text files and databases: what goes out comes back unchanged, and what is broken is set aside."""
 
+from dataclasses import replace
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -9,7 +10,7 @@ import pytest
 from fleetvitals.jobs import export, ingest
 from fleetvitals.operators import charts
 from fleetvitals.operators.memory import REQUIRED_READINGS
-from fleetvitals.sources.database import read_query
+from fleetvitals.sources.database import DatabaseQuery
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.report_files import FORMATS, LAYOUTS, read_report, write_report
@@ -122,10 +123,12 @@ def test_new_memory_columns_widen_the_history_in_any_order(spark, tmp_path, orde
 
 def test_a_database_query_is_read_in_slices_and_exported(spark, frame, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url, query = f"jdbc:derby:memory:{tmp_path.name};create=true", 'SELECT * FROM waits WHERE "n" >= 0'
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     source = frame("server_id bigint, n bigint", [{"server_id": i or None, "n": i} for i in range(40)])
     source.coalesce(1).write.jdbc(url, "waits")
-    assert read_query(spark, url, query, '"server_id"', partitions=4).rdd.getNumPartitions() == 4
-    exported = export.export_database_query(spark, url, query, '"server_id"', str(tmp_path / "out"))
-    assert values(exported) == values(source)
-    assert read_query(spark, url, 'SELECT * FROM waits WHERE "n" < 0', '"server_id"').isEmpty()
+    query = DatabaseQuery(url, "SELECT * FROM waits", '"server_id"', partitions=4)
+
+    assert query.read(spark).rdd.getNumPartitions() == 4
+    assert values(export.export_database_query(spark, query, str(tmp_path / "out"))) == values(source)
+    assert values(replace(query, bounds=(10, 20)).read(spark)) == values(source)
+    assert replace(query, sql='SELECT * FROM waits WHERE "n" < 0').read(spark).isEmpty()
