@@ -12,44 +12,42 @@ from fleetvitals.operators.constraints import offending_rows
 from fleetvitals.operators.joins import union_all
 from fleetvitals.operators.memory import IN_USE, REQUIRED_READINGS
 from fleetvitals.sources.feeds import Feeds
+from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.landed_text import RAW_TEXT, SOURCE_FILE, read_landed_text
 from fleetvitals.sources.period import Period
-from fleetvitals.sources.schemas import SNAPSHOT, SNAPSHOT_FEEDS
+from fleetvitals.sources.schemas import COLLECTED_FEEDS, HEADER_FEED, SNAPSHOT, SNAPSHOT_FEEDS
 from fleetvitals.store.layout import Store
 from fleetvitals.store.table import Table
 
+BROKEN_LINES = "broken_lines"
 
-def ingest_text_feeds(
-    landing: str, typed: Feeds, names: Iterable[str] = SNAPSHOT_FEEDS, multi_line: bool = True
-) -> None:
-    """Append the text files in ``<landing>/<feed>`` to the typed feeds, and quarantine broken lines.
 
-    Only files in which the first pass met a broken line are read a second time. Loading a delivery again
-    repeats its rows, which every job counts once.
+def ingest_text_feeds(landing: str, typed: Feeds, multi_line: bool = True) -> None:
+    """Append a delivery's text files in ``<landing>/<feed>`` to the typed feeds, and quarantine broken lines.
+
+    The header feed goes last, because its rows announce that a snapshot's other feeds are there. Loading a
+    delivery again repeats its rows, which every job counts once.
     """
 
     def ingest(name: str) -> None:
-        lines, is_broken = read_landed_text(typed.spark, name, f"{landing}/{name}", multi_line), F.isnotnull(RAW_TEXT)
-        seen = Observation()
-        damaged_files = F.collect_set(F.when(is_broken, F.col(SOURCE_FILE))).alias("damaged_files")
-        good = lines.observe(seen, damaged_files).where(~is_broken).drop(RAW_TEXT, SOURCE_FILE)
-        good.write.save(typed.path(name), typed.format, mode="append")
-        broken = lines.where(F.col(SOURCE_FILE).isin(list(seen.get["damaged_files"])) & is_broken)
-        broken = broken.select(F.lit(name).alias("feed"), SOURCE_FILE, RAW_TEXT)
-        broken.write.parquet(_quarantine(typed, name), "append")
+        _sort_lines(read_landed_text(typed.spark, name, f"{landing}/{name}", multi_line), name, typed)
 
-    run_together(typed.spark, (partial(ingest, name) for name in names))
+    delivered = [name for name in Folder(typed.spark, landing).names() if name in COLLECTED_FEEDS]
+    if not delivered:
+        raise FileNotFoundError(f"{landing} holds no feed")
+    run_together(typed.spark, (partial(ingest, name) for name in delivered if name != HEADER_FEED))
+    if HEADER_FEED in delivered:
+        ingest(HEADER_FEED)
 
 
-def broken_lines(typed: Feeds, names: Iterable[str] = SNAPSHOT_FEEDS) -> DataFrame:
+def broken_lines(typed: Feeds) -> DataFrame:
     """The quarantined lines, with their feed, file and raw text."""
-    paths = (_quarantine(typed, name) for name in names)
-    return typed.spark.read.schema(f"feed string, {SOURCE_FILE} string, {RAW_TEXT} string").parquet(*paths)
+    reader = typed.spark.read.schema(f"feed string, {SOURCE_FILE} string, {RAW_TEXT} string")
+    return reader.parquet(f"{typed.location}/{BROKEN_LINES}", recursiveFileLookup=True)
 
 
-def ingest_summary(typed: Feeds, names: Iterable[str] = SNAPSHOT_FEEDS) -> DataFrame:
+def ingest_summary(typed: Feeds, names: Iterable[str] = tuple(SNAPSHOT_FEEDS)) -> DataFrame:
     """Per feed: good rows and broken lines, and over the good rows their nulls, characters and time span."""
-    names = list(names)
 
     def profile(name: str) -> DataFrame:
         rows = typed[name]
@@ -65,7 +63,7 @@ def ingest_summary(typed: Feeds, names: Iterable[str] = SNAPSHOT_FEEDS) -> DataF
             F.max("snapshot_time").alias("last_time"),
         )
 
-    broken = broken_lines(typed, names).groupBy("feed").agg(F.count("*").alias("bad_rows"))
+    broken = broken_lines(typed).groupBy("feed").agg(F.count("*").alias("bad_rows"))
     return (
         union_all(map(profile, names))
         .join(broken, "feed", "left")
@@ -93,5 +91,13 @@ def check_constraints(feeds: Feeds, store: Store) -> None:
     store.ensure("violations").replace(offending_rows(feeds))
 
 
-def _quarantine(typed: Feeds, name: str) -> str:
-    return f"{typed.location}/broken_lines/{name}"
+def _sort_lines(lines: DataFrame, feed: str, typed: Feeds) -> None:
+    """Write good and broken lines apart. Only files in which the first pass met a broken line are read twice."""
+    is_broken, seen = F.isnotnull(RAW_TEXT), Observation()
+    damaged_files = F.collect_set(F.when(is_broken, F.col(SOURCE_FILE))).alias("damaged_files")
+    good = lines.observe(seen, damaged_files).where(~is_broken).drop(RAW_TEXT, SOURCE_FILE)
+    good.write.save(typed.path(feed), typed.format, mode="append")
+
+    broken = lines.where(F.col(SOURCE_FILE).isin(list(seen.get["damaged_files"])) & is_broken)
+    quarantined = broken.select(F.lit(feed).alias("feed"), SOURCE_FILE, RAW_TEXT)
+    quarantined.write.parquet(f"{typed.location}/{BROKEN_LINES}/{feed}", mode="append")

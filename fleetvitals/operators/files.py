@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import MINUTE, date_of, end_of_bucket
 from fleetvitals.functions.text import name_key, volume_of
 from fleetvitals.operators.sequences import steps
+from fleetvitals.operators.totals import with_fleet_total
 from fleetvitals.sources.schemas import SNAPSHOT
 
 FILE = ["server_id", "database_id", "file_id"]
@@ -60,7 +61,7 @@ def volume_io_latency(stats: DataFrame) -> DataFrame:
 def slow_read_alerts(file_io: DataFrame, width: timedelta = 5 * MINUTE, limit_ms: int = 20) -> DataFrame:
     """Files whose reads averaged over ``limit_ms`` between their own first and last row of an interval."""
 
-    def increase(total: str):
+    def increase(total: str) -> Column:
         return F.max_by(total, "snapshot_time") - F.min_by(total, "snapshot_time")
 
     reads, stall = F.col("read_count"), F.col("stall_ms")
@@ -101,18 +102,13 @@ def fleet_storage_totals(stats: DataFrame) -> DataFrame:
     current = stats.withColumn("age_rank", F.rank().over(newest_first)).where(F.col("age_rank") == 1)
     size = F.col("size_on_disk_bytes")
     level = F.element_at(F.lit(["volume", "server", "fleet"]), F.bit_count(F.grouping_id()) + 1)
+    measures = {
+        "files": F.count("*"),
+        "database_count": F.count_distinct(F.struct("server_id", "database_id")),
+        "size_bytes": F.sum(size),
+        "log_bytes": F.sum(F.when(name_key("type_desc") == "log", size)),
+    }
     totals = current.rollup("server_id", "logical_disk").agg(
-        level.alias("total_level"),
-        F.count("*").alias("files"),
-        F.count_distinct(F.struct("server_id", "database_id")).alias("database_count"),
-        F.sum(size).alias("size_bytes"),
-        F.sum(F.when(name_key("type_desc") == "log", size)).alias("log_bytes"),
-    )
-    # An empty fleet still has its total.
-    fleet = stats.sparkSession.range(1, numPartitions=1).select(F.lit("fleet").alias("total_level"))
-    measures = ["files", "database_count", "size_bytes", "log_bytes"]
-    return (
-        totals.unionByName(fleet, allowMissingColumns=True)
-        .groupBy("total_level", "server_id", "logical_disk")
-        .agg(*(F.zeroifnull(F.max(measure)).alias(measure) for measure in measures))
+        level.alias("total_level"), *(measure.alias(name) for name, measure in measures.items())
     )
+    return with_fleet_total(totals.select("total_level", "server_id", "logical_disk", *measures), list(measures))

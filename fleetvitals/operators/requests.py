@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.clock import MILLISECOND, MINUTE, SECOND, date_of, elapsed, end_of_bucket
 from fleetvitals.functions.statements import END_OF_BATCH, cut_statement, fingerprint, preview, utf16
 from fleetvitals.operators.intervals import rollup_time
-from fleetvitals.operators.sequences import top_shares
+from fleetvitals.operators.totals import top_shares
 from fleetvitals.operators.wait_rules import best_category
 from fleetvitals.sources.schemas import SNAPSHOT
 

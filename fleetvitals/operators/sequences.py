@@ -17,8 +17,6 @@ from fleetvitals.functions.numbers import int_div
 
 Merge = Callable[[str], Column]
 
-RANKING_LANES = 256
-
 
 def with_margins(
     rows: DataFrame, behind: timedelta, ahead: timedelta = timedelta(), time: str = "snapshot_time"
@@ -183,24 +181,3 @@ def _continues(order: WindowSpec, same: Sequence[str], max_gap: timedelta | None
     for column in same:
         continues &= F.col(column).eqNullSafe(F.lag(column).over(order))
     return continues
-
-
-def top_shares(
-    rows: DataFrame, keys: Sequence[str], weight: str, tie_break: str, limit: int, rank: str, share: str
-) -> DataFrame:
-    """The ``limit`` heaviest rows of each group, with their rank and their share of the whole group's weight.
-
-    A group is spread over lanes, each of which passes on only its own top rows and its total.
-    """
-    heaviest_first = F.desc(weight), tie_break
-    lane, group = Window.partitionBy(*keys, "lane"), Window.partitionBy(*keys)
-    total = F.sum(F.when(F.col(rank) == 1, F.col("lane_total"))).over(group)
-    return (
-        rows.withColumn("lane", F.pmod(F.xxhash64(tie_break), F.lit(RANKING_LANES)))
-        .withColumns({rank: F.row_number().over(lane.orderBy(*heaviest_first)), "lane_total": F.sum(weight).over(lane)})
-        .where(F.col(rank) <= limit)
-        .withColumn(share, F.col(weight) / total)
-        .withColumn(rank, F.row_number().over(group.orderBy(*heaviest_first)))
-        .where(F.col(rank) <= limit)
-        .drop("lane", "lane_total")
-    )

@@ -10,6 +10,7 @@ from fleetvitals.functions.statements import preview
 from fleetvitals.functions.text import name_key
 from fleetvitals.operators.gauges import gauge_readings
 from fleetvitals.operators.requests import distinct_requests, is_user_session
+from fleetvitals.operators.totals import with_fleet_total
 from fleetvitals.workspace import checkpointed
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -43,11 +44,12 @@ def approx_distinct_batches(requests: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("sql_handle"), HLL_BITS).alias("sketch"))
     )
     level = F.get(F.lit(["server_day", "server", "day", "fleet"]), F.grouping_id().cast("int"))
-    return (
+    totals = (
         daily.cube("server_id", "sample_date")
         .agg(level.alias("total_level"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_batches"))
         .select("total_level", "server_id", "sample_date", "distinct_batches")
     )
+    return with_fleet_total(totals, ["distinct_batches"])
 
 
 def approx_heavy_batches(requests: DataFrame, sql_texts: DataFrame, min_share: float = 0.01) -> DataFrame:

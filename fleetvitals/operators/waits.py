@@ -9,7 +9,8 @@ from fleetvitals.functions.clock import MINUTE, date_of, moment
 from fleetvitals.functions.numbers import truncated_mean
 from fleetvitals.operators.intervals import ROLLUP_MINUTES, rollup_time
 from fleetvitals.operators.joins import broadcast_if_small
-from fleetvitals.operators.sequences import steps, top_shares
+from fleetvitals.operators.sequences import steps
+from fleetvitals.operators.totals import top_shares
 from fleetvitals.operators.wait_rules import best_category
 from fleetvitals.sources.schemas import SNAPSHOT
 

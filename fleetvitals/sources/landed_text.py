@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.sources.report_files import QUOTED_CSV
-from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT_FEEDS
+from fleetvitals.sources.schemas import FEED_SCHEMAS, HEADER_FEED, NULLABLE
 
 RAW_TEXT = "raw_text"
 SOURCE_FILE = "source_file"
@@ -14,16 +14,15 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 def read_landed_text(spark: SparkSession, feed: str, path: str, multi_line: bool = True) -> DataFrame:
     """A feed's rows with its declared schema, their ``source_file``, and the ``raw_text`` of broken lines.
 
-    A line is broken if it does not parse or names no snapshot. Where no value holds a line break, turn
-    ``multi_line`` off: large CSV files are then split over tasks, and a line torn inside quotes cannot take
-    the next one with it.
+    A line is broken if it does not parse, or if it lacks a required value; its values as JSON then stand for
+    its text. Where no value holds a line break, turn ``multi_line`` off: large CSV files are then split over
+    tasks, and a line torn inside quotes cannot take the next one with it.
     """
-    reader = spark.read.schema(f"{SNAPSHOT_FEEDS[feed]}, {RAW_TEXT} string").options(
+    reader = spark.read.schema(f"{FEED_SCHEMAS[feed]}, {RAW_TEXT} string").options(
         mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_TEXT, timestampNTZFormat=TIME_FORMAT
     )
     rows = reader.json(path) if feed == HEADER_FEED else reader.options(**QUOTED_CSV).csv(path, multiLine=multi_line)
-    values = F.to_json(F.struct(*rows.drop(RAW_TEXT).columns))
-    is_anonymous = F.col("server_id").isNull() | F.col("snapshot_time").isNull()
-    return rows.withColumns(
-        {RAW_TEXT: F.coalesce(RAW_TEXT, F.when(is_anonymous, values)), SOURCE_FILE: F.col("_metadata.file_path")}
-    )
+    cells = rows.drop(RAW_TEXT).columns
+    lacks_value = F.expr(" OR ".join(f"{cell} IS NULL" for cell in cells if cell not in NULLABLE[feed]))
+    raw_text = F.coalesce(RAW_TEXT, F.when(lacks_value, F.to_json(F.struct(*cells))))
+    return rows.withColumns({RAW_TEXT: raw_text, SOURCE_FILE: F.col("_metadata.file_path")})

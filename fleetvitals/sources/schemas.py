@@ -42,11 +42,31 @@ SNAPSHOT_FEEDS = {
         start_time timestamp_ntz, wait_type string, blocking_session_id bigint, cpu_time_ms bigint""",
 }
 
+COLLECTED_FEEDS = {**SNAPSHOT_FEEDS, "sql_texts": "sql_handle string, batch_text string"}
+
 FEED_SCHEMAS = {
-    **SNAPSHOT_FEEDS,
-    "sql_texts": "sql_handle string, batch_text string",
+    **COLLECTED_FEEDS,
     "counter_rules": """
         object_name string, instance_name string, counter_name string, base_counter_name string,
         is_collected boolean""",
     "wait_rules": "wait_pattern string, category_name string, is_ignored boolean",
 }
+
+# Columns that a collector may leave null. The jobs rely on all others being filled.
+NULLABLE = {
+    HEADER_FEED: """
+        product_version physical_name servername service_name configurations physical_memory_in_bytes
+        physical_memory_kb physical_memory_in_use_kb locked_page_allocations_kb page_fault_count
+        memory_utilization_percentage available_commit_limit_kb process_physical_memory_low""".split(),
+    "counter_samples": ["instance_name"],
+    "ring_buffers": ["record_xml"],
+    "memory_clerks": ["single_pages_kb", "pages_kb"],
+    "master_files": ["database_name"],
+    "file_io": [],
+    "wait_stats": [],
+    "session_samples": ["connection_id", "host_name", "program_name", "local_net_address", "local_tcp_port"],
+    "request_samples": """
+        connection_id sql_handle statement_start_offset statement_end_offset wait_type
+        blocking_session_id""".split(),
+    "sql_texts": ["batch_text"],
+}

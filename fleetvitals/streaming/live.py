@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetvitals.functions.clock import width_of
 from fleetvitals.history import FeedHistory
@@ -90,6 +91,8 @@ class BlockingEpisodes(LiveReport):
     """Episodes of continuous blocking per server. A late block can extend an episode or join two."""
 
     time_column = "started_at"
+    schema = """server_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, blocked_samples bigint,
+        oldest_start_time timestamp_ntz"""
 
     def __init__(self, feeds: Feeds, location: str, max_pause: timedelta = blocking.MAX_PAUSE):
         def blocked(samples: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ class BlockingEpisodes(LiveReport):
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         """Redo, per server, the span of the new blocks together with the stored episodes that it comes near."""
         first, last, pause = F.col("first"), F.col("last"), F.lit(self.window)
-        stored = self.result.create(self._report_on(batch).schema).read(before_batch=batch_id)
+        stored = self.result.create(StructType.fromDDL(self.schema)).read(before_batch=batch_id)
         extremes = F.min(first).alias("first"), F.max(last).alias("last")
         moments = batch.selectExpr("server_id", "snapshot_time AS first", "snapshot_time AS last")
         new = moments.groupBy("server_id").agg(*extremes)

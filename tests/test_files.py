@@ -78,26 +78,29 @@ def test_an_export_never_overwrites_a_folder_with_other_files(frame, tmp_path):
 def test_broken_lines_are_quarantined_with_their_text(spark, tmp_path, multi_line, typed_format):
     # Made-up deliveries, with lines broken on purpose.
     broken = {
-        "ring_buffers": ["#torn1", "1,2024-03-01T12:01:12,short", "1,yesterday,R,1,x", ",2024-03-01T12:01:12,R,1,x"],
+        "ring_buffers": ["#torn1", "1,2024-03-01T12:01:12,short", "1,yesterday,R,1,x", "1,2024-03-01T12:01:12,R,,x"],
         "server_snapshots": ["#torn1", '{"server_id": 1, "snapshot_time": "2024-03-01T12'],
     }
     good = {
         "ring_buffers": ['1,2024-03-01T12:00:12.5,"  a,""b""\\ ",1,""', "1,2024-03-10T02:30:00,R,2,"],
-        "server_snapshots": ['{"server_id": 1, "snapshot_time": "2024-03-01T12:00:12.000001", "servername": ""}'],
+        "server_snapshots": [
+            '{"server_id":1,"snapshot_time":"2024-03-01T12:00:12.000001","shipped_at":"2024-03-01T12:00:13",'
+            '"collector_session_id":60,"servername":""}'
+        ],
     }
     for feed in good:
         header = ["server_id,snapshot_time,ring_buffer_type,ms_ticks,record_xml"] * (feed == "ring_buffers")
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "first delivery").write_text("\n".join([*header, *broken[feed], *good[feed]]) + "\n")
     typed = Feeds(spark, str(tmp_path / "typed"), typed_format)
-    ingest.ingest_text_feeds(str(tmp_path), typed, good, multi_line)
+    ingest.ingest_text_feeds(str(tmp_path), typed, multi_line)
 
     assert values(typed["ring_buffers"]) == [
         (1, at("12:00:12.5"), '  a,"b"\\ ', 1, ""),
         (1, at("02:30:00", "2024-03-10"), "R", 2, None),
     ]
     assert values(typed["server_snapshots"], "snapshot_time", "servername") == [(at("12:00:12.000001"), "")]
-    quarantined = values(ingest.broken_lines(typed, good), "feed", "raw_text")
+    quarantined = values(ingest.broken_lines(typed), "feed", "raw_text")
     assert len(quarantined) == 6
     assert {(feed, line) for feed in broken for line in broken[feed][:3]} < set(quarantined)
 

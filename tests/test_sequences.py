@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import HOUR, MINUTE, ticks
-from fleetvitals.operators import sequences
+from fleetvitals.operators import sequences, totals
 from tests.support import at, values
 
 SCHEMA = "server_id bigint, snapshot_time timestamp_ntz, state string, n bigint"
@@ -90,6 +90,6 @@ def test_top_shares_count_the_rows_that_miss_the_top(frame):
     weights = {f"item{i:04}": 1 + i % 700 for i in range(3000)}
     table = frame("server_id bigint, name string, n bigint", [{"name": k, "n": n} for k, n in weights.items()])
     top = sorted(weights, key=lambda name: (-weights[name], name))[:5]
-    found = sequences.top_shares(table, ["server_id"], "n", "name", 5, "rank", "share")
+    found = totals.top_shares(table, ["server_id"], "n", "name", 5, "rank", "share")
     expected = [(rank, name, weights[name] / sum(weights.values())) for rank, name in enumerate(top, 1)]
     assert values(found, "rank", "name", "share") == expected
