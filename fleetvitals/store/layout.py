@@ -11,6 +11,8 @@ from fleetvitals.store.table import Table
 
 @dataclass(frozen=True)
 class Definition:
+    """A table's columns, those that identify a row, and the time whose date partitions it."""
+
     schema: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None

@@ -8,6 +8,7 @@ from fleetvitals import cli
 from fleetvitals.history import StoredHistory
 from fleetvitals.jobs import collect, export, ingest, maintenance, retention, sample, setup
 from fleetvitals.reports import Reports
+from fleetvitals.sources.report_files import read_report
 from fleetvitals.store.layout import FACT_TABLES, HEADER
 from fleetvitals.store.table import Table
 from tests import rows
@@ -105,6 +106,27 @@ def test_a_stopped_cycle_is_rerun_from_the_command_line(spark, landing, store, t
     ]
 
 
+def test_the_stages_run_as_separate_commands(spark, landing, store, tmp_path):
+    delivery = tmp_path / "delivery" / "sql_texts"
+    delivery.mkdir(parents=True)
+    (delivery / "texts.csv").write_text('sql_handle,batch_text\nnew,"two\nlines"\n')
+    given = {"landing": delivery.parent, "feeds": landing, "store": store.folder.path, "report": "memory"}
+    given |= {"as-of": AS_OF, "since": NEW.date(), "widths": 15, "days": 6, "format": "xml"}
+
+    def run(command):
+        options = {**given, "output": tmp_path / command}
+        flags = [f"--{name}={options[name]}" for name in cli.COMMANDS[command][1] if name in options]
+        cli.run(cli.parse([command, *flags]), spark)
+
+    for command in ("ingest", "setup", "collect", "export", "expire", "stream-report"):
+        run(command)
+    assert ("new", "two\nlines") in values(spark.read.parquet(str(landing / "sql_texts.parquet")))
+    exported = read_report(spark, "all_snapshots", str(tmp_path / "export"), "xml")
+    assert values(exported, "last_snapshot_time", "report_time_interval_minutes") == [(NEW, 15)]
+    assert store[HEADER].dates() == []
+    assert (tmp_path / "stream-report" / "report" / "data" / "snapshot_date=2024-02-27").exists()
+
+
 def test_the_constraint_check_counts_copies_and_clashing_spellings(landing, feeds, store):
     land(landing, "wait_stats", [rows.wait(OLD, "w ", 8)])
     land(landing, "counter_samples", [rows.counter("09:00:00", "hits", 1, instance=None)] * 3)
