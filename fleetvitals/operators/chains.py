@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.sources.schemas import SNAPSHOT
-from fleetvitals.workspace import checkpointed
+from fleetvitals.workspace import checkpointed, written
 
 # Up to this many blocked sessions, a snapshot is walked as one array. Larger pile-ups are resolved by joins.
 MAX_WALKED_SESSIONS = 256
@@ -65,14 +65,13 @@ def _double(links: DataFrame) -> DataFrame:
         onward = paths.select(
             *SNAPSHOT, F.col("session_id").alias("reached"), F.struct("reached", "depth", "at_head").alias("onward")
         )
-        paths = checkpointed(
-            paths.join(onward, target, "left").select(
-                *_LINK,
-                F.coalesce("onward.reached", "reached").alias("reached"),
-                (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
-                F.coalesce("onward.at_head", F.lit(True)).alias("at_head"),
-            )
+        doubled = paths.join(onward, target, "left").select(
+            *_LINK,
+            F.coalesce("onward.reached", "reached").alias("reached"),
+            (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
+            F.coalesce("onward.at_head", F.lit(True)).alias("at_head"),
         )
+        paths = written(doubled, "chains")
         before, progress = progress, paths.where(is_open).agg(F.count("*"), F.count_distinct(*target)).first()
 
     cycles = paths.where(is_open).select(*SNAPSHOT, F.col("reached").alias("session_id"), is_open.alias("on_cycle"))

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.workspace import checkpointed
+from fleetvitals.workspace import checkpointed, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,11 +44,12 @@ def _stars(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which keep the number of edges from growing.
     """
-    edges = checkpointed(_proper(edges))
+    edges = written(_proper(edges), "stars")
     while not _are_stars(edges):
         both_ways = edges.union(edges.select("dst", "src"))
         large = _proper(_with_least(both_ways).where(F.col("dst") > F.col("src")).select("dst", "least"))
-        edges = checkpointed(_proper(_with_least(large).select(F.explode(F.array("src", "dst")), "least")))
+        small = _proper(_with_least(large).select(F.explode(F.array("src", "dst")), "least"))
+        edges = written(small, "stars")
     return edges
 
 

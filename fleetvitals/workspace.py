@@ -33,6 +33,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` read back from a table in the shared folder, for loops that join a result with itself.
+
+    A checkpoint would pass on its plan's estimated size, which such a loop squares in every pass, so that
+    the planner works with ever longer numbers and never broadcasts. A table has its real size.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` cached for the block. What a lost executor held is recomputed from their lineage."""

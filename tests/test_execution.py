@@ -140,6 +140,12 @@ def test_working_space_lies_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.scratch_path(spark, "x")
 
 
+def test_a_written_table_has_its_real_size_however_it_was_computed(spark):
+    ids = spark.range(1000)
+    table = workspace.written(ids.join(ids, "id").join(ids, "id"), "joined")
+    assert table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.sparkContext.master = "yarn"
