@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +40,10 @@ def blocking_risk(
     if base_rate in (0.0, 1.0):
         return later.select(*SNAPSHOT, "blocked_soon", F.lit(base_rate).alias("risk"))
     model = LogisticRegression(regParam=0.01, tol=1e-3).fit(training)
-    return model.transform(later).select(*SNAPSHOT, "blocked_soon", vector_to_array("probability")[1].alias("risk"))
+    # Scoring by expression keeps the model out of the tasks. Its training summary holds the session, which
+    # cannot be serialised once any job in it has used an Observation.
+    log_odds = sum(F.col("inputs")[i] * weight for i, weight in enumerate(model.coefficients.tolist()))
+    return later.select(*SNAPSHOT, "blocked_soon", (1 / (1 + F.exp(-log_odds - model.intercept))).alias("risk"))
 
 
 def blocking_examples(

@@ -33,7 +33,10 @@ def file_stats(file_io: DataFrame, master_files: DataFrame) -> DataFrame:
         volume_of("physical_name").alias("logical_disk"),
     )
     readings = file_io.select(*FILE_READING, *IO_TOTALS, "size_on_disk_bytes")
-    return described.dropDuplicates(FILE_READING).join(readings.dropDuplicates(FILE_READING), FILE_READING)
+    # Both sides are as large as the history, however small their compressed files look, and both are already
+    # partitioned on the key once their repeats are gone.
+    described, readings = described.dropDuplicates(FILE_READING), readings.dropDuplicates(FILE_READING)
+    return described.join(readings.hint("merge"), FILE_READING)
 
 
 def io_steps(readings: DataFrame, max_gap: timedelta = 10 * MINUTE) -> DataFrame:

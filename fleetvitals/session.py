@@ -14,7 +14,9 @@ SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Let adaptive execution size the partitions of persisted frames too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Telemetry compresses to a few bytes a row, so default splits would hold tens of millions of rows.
+    # Telemetry compresses to a few bytes a row, so default splits would hold tens of millions of rows, and a
+    # feed far too large to broadcast could pass for small.
+    "spark.sql.sources.fileCompressionFactor": "10",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "1m",
     # The streaming logger checkpoints in every batch; let Spark release what is no longer used.

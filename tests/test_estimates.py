@@ -6,6 +6,8 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from fleetvitals.models import anomalies, blocking_risk, cpu_estimate, forecasts, workloads
 from fleetvitals.operators import sketches
@@ -19,6 +21,12 @@ from tests.support import assert_same_rows, at, run_sql, sample_data, values
 CPU = "server_id bigint, snapshot_time timestamp_ntz, process_pct int"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_has_observed(spark):
+    """The models must also work after the ingest job, whose Observation makes the session unserialisable."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 @pytest.fixture
 def data_dir():
     return sample_data("sf0.01")
