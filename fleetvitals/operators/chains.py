@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.sources.schemas import SNAPSHOT
-from fleetvitals.workspace import checkpointed, written
+from fleetvitals.workspace import LoopTable, checkpointed
 
 # Up to this many blocked sessions, a snapshot is walked as one array. Larger pile-ups are resolved by joins.
 MAX_WALKED_SESSIONS = 256
@@ -60,7 +60,7 @@ def _double(links: DataFrame) -> DataFrame:
     paths = links.select(
         *_LINK, F.col("blocking_session_id").alias("reached"), F.lit(1).alias("depth"), F.lit(False).alias("at_head")
     )
-    progress, before = (), None
+    table, progress, before = LoopTable("chains"), (), None
     while progress != before:
         onward = paths.select(
             *SNAPSHOT, F.col("session_id").alias("reached"), F.struct("reached", "depth", "at_head").alias("onward")
@@ -71,7 +71,7 @@ def _double(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
             F.coalesce("onward.at_head", F.lit(True)).alias("at_head"),
         )
-        paths = written(doubled, "chains")
+        paths = table.write(doubled)
         before, progress = progress, paths.where(is_open).agg(F.count("*"), F.count_distinct(*target)).first()
 
     cycles = paths.where(is_open).select(*SNAPSHOT, F.col("reached").alias("session_id"), is_open.alias("on_cycle"))

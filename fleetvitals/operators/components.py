@@ -7,54 +7,78 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.workspace import checkpointed, written
+from fleetvitals.workspace import LoopTable, ship_library, written
 
+# Once contraction has left no more bridges than this, some tens of megabytes, one task resolves them.
+MAX_LOCAL_EDGES = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; a component is named by its least node.
 
     Each batch of edges is first contracted inside its task. What remains are the bridges between batches,
-    which Spark joins resolve. Any order of edges is correct; keeping related edges together leaves few
-    bridges. No task ever holds more than one batch, whatever the size of a component.
+    which Spark joins resolve unless a count shows them to be few. Any order of edges is correct; keeping
+    related edges together leaves few bridges. No task holds more than one batch or ``max_local_edges``
+    bridges, whatever the size of a component.
     """
-    node_type = edges.schema["src"].dataType.simpleString()
-
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes, nodes = pd.factorize(pd.concat([batch["src"], batch["dst"]]), sort=True)
-            src, dst = np.split(codes, 2)
-            root = np.arange(len(nodes))
-            while not np.array_equal(root[src], root[dst]):
-                np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-                while not np.array_equal(root, root[root]):
-                    root = root[root]
-            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
-
-    local = edges.select("src", "dst").mapInPandas(contract, f"node {node_type}, root {node_type}")
-    local = checkpointed(local)
+    ship_library(edges.sparkSession)
+    local = written(edges.select("src", "dst").mapInPandas(_contract_each, _forest_schema(edges)), "components")
     least = local.groupBy("node").agg(F.min("root").alias("least"))
-    bridges = local.join(least, "node").select(F.col("root").alias("src"), F.col("least").alias("dst"))
-    merged = _stars(bridges).toDF("least", "component")
+    bridges = local.join(least, "node").select("root", "least")
+    merged = _stars(bridges, max_local_edges).toDF("least", "component")
     return least.join(merged, "least", "left").select("node", F.coalesce("component", "least").alias("component"))
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges (``src >= dst``) until every node points straight at its component's least node.
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the sets of each ``left`` and ``right``. ``root`` holds the least member of every item's set."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root[:] = above
+
+
+def _contract(edges: pd.DataFrame) -> pd.DataFrame:
+    codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]), sort=True)
+    root = np.arange(len(nodes))
+    unite(root, *np.split(codes, 2))
+    return pd.DataFrame({"node": nodes, "root": nodes[root]})
+
+
+def _contract_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return map(_contract, batches)
+
+
+def _contract_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    if parts := list(batches):
+        yield _contract(pd.concat(parts))
+
+
+def _forest_schema(edges: DataFrame) -> str:
+    node_type = edges.schema["src"].dataType.simpleString()
+    return f"node {node_type}, root {node_type}"
+
+
+def _stars(pairs: DataFrame, max_local_edges: int) -> DataFrame:
+    """Rewire pairs (greater node first) until every node points straight at its component's least node.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which keep the number of edges from growing.
     """
-    edges = written(_proper(edges), "stars")
-    while not _are_stars(edges):
-        both_ways = edges.union(edges.select("dst", "src"))
-        large = _proper(_with_least(both_ways).where(F.col("dst") > F.col("src")).select("dst", "least"))
-        small = _proper(_with_least(large).select(F.explode(F.array("src", "dst")), "least"))
-        edges = written(small, "stars")
-    return edges
-
-
-def _with_least(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("src").agg(F.least(F.min("dst"), "src").alias("least")), "src")
+    edge_table, least_table = LoopTable("stars"), LoopTable("least-neighbours")
+
+    def with_least(edges: DataFrame) -> DataFrame:
+        least = edges.groupBy("src").agg(F.least(F.min("dst"), "src").alias("least"))
+        return edges.join(least_table.write(least), "src")
+
+    edges = edge_table.write(_proper(pairs))
+    while edges.count() > max_local_edges:
+        if _are_stars(edges):
+            return edges
+        both_ways = with_least(edges.union(edges.select("dst", "src")))
+        large = edge_table.write(_proper(both_ways.where(F.col("dst") > F.col("src")).select("dst", "least")))
+        edges = edge_table.write(_proper(with_least(large).select(F.explode(F.array("src", "dst")), "least")))
+    return written(edges.coalesce(1).mapInPandas(_contract_all, _forest_schema(edges)), "stars")
 
 
 def _proper(pairs: DataFrame) -> DataFrame:

@@ -55,14 +55,19 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, content: dict) -> None:
-        """Write a small JSON file so that a reader sees either the old or the new content."""
-        note, draft = self._location(f"/{name}.json"), self._location(f"/.{name}-{uuid.uuid4().hex}.json")
-        stream = self._file_system.create(draft, False)
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
+        stream = self._file_system.create(self._location(f"/{name}"), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def write_note(self, name: str, content: dict) -> None:
+        """Write a small JSON file so that a reader sees either the old or the new content."""
+        draft_name = f".{name}-{uuid.uuid4().hex}.json"
+        self.write_file(draft_name, json.dumps(content).encode())
+        note, draft = self._location(f"/{name}.json"), self._location(f"/{draft_name}")
         if not self._file_system.exists(note) and self._file_system.rename(draft, note):
             return
         overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 1)
@@ -73,10 +78,10 @@ class Folder:
     @contextmanager
     def temporary(self, label: str) -> Iterator["Folder"]:
         """A new subfolder that is removed when the block succeeds, and kept for recovery when it fails."""
-        own = self / f"{label}-{uuid.uuid4().hex}"
+        own = OwnFolder(self, label)
         own.make()
         yield own
-        self._file_system.delete(own._location(), True)
+        own.remove()
 
     @cached_property
     def _configuration(self):
@@ -91,3 +96,13 @@ class Folder:
 
     def _hadoop(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+class OwnFolder(Folder):
+    """A subfolder under a new, random name. Only this run can have filled it, so only this kind can be removed."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location(), True)

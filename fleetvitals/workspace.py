@@ -1,12 +1,19 @@
 """Working space that outlives an executor: checkpoints and scratch tables."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetvitals.sources.folders import Folder, OwnFolder
+
+_LIBRARY_ARCHIVE = "fleetvitals-library.zip"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -27,6 +34,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that their tasks can import it without an installation."""
+    context = spark.sparkContext
+    if any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, scratch_path(spark, "library"))
+    folder.write_file(_LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile((folder / _LIBRARY_ARCHIVE).qualified)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """``rows`` written to the shared folder, which cuts their lineage and survives a lost executor."""
     shared_folder(rows.sparkSession)
@@ -34,12 +55,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` read back from a table in the shared folder, for loops that join a result with itself.
+    """``rows`` read back from a table in the shared folder, for results that are joined or read several times.
 
-    A checkpoint would pass on its plan's estimated size, which such a loop squares in every pass, so that
-    the planner works with ever longer numbers and never broadcasts. A table has its real size.
+    Unlike a checkpoint, a table is compressed, is read by column and tells the planner its real size. A join
+    to it can also have its hot keys split, which adaptive execution cannot do right above an aggregation.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return _through_table(rows, scratch_path(rows.sparkSession, label))
+
+
+class LoopTable:
+    """The state of a loop. Every pass writes it anew, which frees the table of the pass before."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: OwnFolder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        spark, earlier = rows.sparkSession, self._folder
+        self._folder = OwnFolder(Folder(spark, shared_folder(spark)), self._label)
+        table = _through_table(rows, self._folder.path)
+        if earlier:
+            earlier.remove()
+        return table
+
+
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -77,11 +77,12 @@ def test_incidents(frame):
     assert values(blocking.blocking_incidents(frame("request_samples", landed * 2))) == expected
 
 
-def test_components_that_span_many_batches(frame):
+@pytest.mark.parametrize("max_local_edges", [0, 1_000_000], ids=["by_joins", "finished_in_a_task"])
+def test_components_that_span_many_batches(frame, max_local_edges):
     chance = random.Random(6)
     path = chance.sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 480)), (900, 900)]
     edges += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(120)]
     table = frame("src bigint, dst bigint", [{"src": a, "dst": b} for a, b in edges]).repartition(4)
     expected = sorted((node, min(group)) for group in components_of(edges) for node in group)
-    assert values(connected_components(table)) == expected
+    assert values(connected_components(table, max_local_edges)) == expected
