@@ -97,10 +97,6 @@ class Table:
         partitions = self._partitions()
         return self._scan(partitions[day] for day in dates if day in partitions)
 
-    def stream(self) -> DataFrame:
-        """The rows as they are appended. Rewritten dates are delivered again."""
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self._data.path)
-
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add ``rows``. Bulk rows that are already spread evenly over tasks can skip the ``rebalance`` shuffle."""
         self._finish_replacing()

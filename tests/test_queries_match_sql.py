@@ -103,9 +103,6 @@ EQUIVALENT_SQL = {
     streams.stream_slow_io_alerts: streams.STREAM_SLOW_IO_ALERTS_SQL,
     streams.stream_blocking_episodes: streams.STREAM_BLOCKING_EPISODES_SQL,
     streams.stream_load_by_program: streams.STREAM_LOAD_BY_PROGRAM_SQL,
-    streams.closed_memory_intervals: streams.CLOSED_MEMORY_INTERVALS_SQL,
-    streams.closed_wait_hours: streams.CLOSED_WAIT_HOURS_SQL,
-    streams.closed_counter_intervals: streams.CLOSED_COUNTER_INTERVALS_SQL,
 }
 
 
