@@ -55,16 +55,18 @@ def archived_payloads(spark: SparkSession, path: str) -> DataFrame:
     Size and SHA-256 are computed from the stored bytes; a revisit gets those of the response that it refers
     to, and that page's id. The scan for revisits decodes no payload.
     """
-    stored = read_warc(spark, path, "warc_type string, warc_record_id string, page_id bigint, payload binary")
-    measured = stored.where(F.col("warc_type") == "response").select(
+
+    def records(kind: str, columns: str) -> DataFrame:
+        return read_warc(spark, path, f"warc_type string, page_id bigint, {columns}", F.col("warc_type") == kind)
+
+    measured = records("response", "warc_record_id string, payload binary").select(
         F.col("warc_record_id").alias("response_id"),
         "page_id",
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
     responses = written(measured, "responses")
-    headers = read_warc(spark, path, "warc_type string, warc_refers_to string, page_id bigint")
-    referring = headers.where(F.col("warc_type") == "revisit")
+    referring = records("revisit", "warc_refers_to string")
     revisits = written(referring.select("page_id", F.col("warc_refers_to").alias("response_id")), "revisits")
     revisited = responses.join(revisits.select("response_id").distinct(), "response_id").distinct()
     targets = written(revisited.withColumnRenamed("page_id", "refers_to"), "revisited")

@@ -6,6 +6,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -46,10 +47,7 @@ def scan_records(file: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes]]
     while start := file.read(_SIZED_MEMBER.size):
         magic, extra, size, _ = _SIZED_MEMBER.unpack(start.ljust(_SIZED_MEMBER.size))
         if (magic, extra) == (_WITH_EXTRA, _SKIP_LENGTHS):
-            member = start + file.read(size - len(start))
-            if len(member) < size:
-                raise EOFError("the file ends inside a record")
-            yield _open_member(member)
+            yield _open_member(start + _read_exactly(file, size - len(start)))
         else:
             file.seek(-len(start), io.SEEK_CUR)
             yield from _scan_stream(gzip.GzipFile(fileobj=file, mode="rb") if start.startswith(_GZIP_MAGIC) else file)
@@ -101,15 +99,20 @@ def _scan_stream(stream: BinaryIO) -> Iterator[tuple[Headers, Callable[[], bytes
             head += line
         elif head:
             headers, head = _parse_head(bytes(head)), bytearray()
-            end = stream.tell() + int(headers["content-length"])
-            yield headers, lambda end=end: stream.read(end - stream.tell())
-            stream.seek(end)
-            if not stream.read(1):
-                raise EOFError("the file ends inside a record")
+            start, length = stream.tell(), int(headers["content-length"])
+            yield headers, partial(_read_exactly, stream, length)
+            stream.seek(start + length)
+            _read_exactly(stream, 1)
     if head:
         raise EOFError("a record's headers have no end")
 
 
+def _read_exactly(stream: BinaryIO, size: int) -> bytes:
+    if len(content := stream.read(size)) != size:
+        raise EOFError("the file ends inside a record")
+    return content
+
+
 def _unchunked(body: bytes) -> bytes:
     """Join the chunks of a body. Some crawlers have done so already and kept the header."""
     chunks, position = [], 0

@@ -22,8 +22,9 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructType
 
@@ -56,8 +57,13 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA, **options: object) -> DataFrame:
-    """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
+def read_warc(
+    spark: SparkSession, path: str, schema: str = RECORD_SCHEMA, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files below a folder, that match ``where``.
+
+    ``where`` is pushed into the scan, and later filters on the result are not. Spark 4.1 keeps one set of pushed
+    filters per loaded Python source, so a frame that was filtered in two ways would lose rows.
 
     Files are packed into partitions of about ``partition_bytes``. A header that is missing, or is no number
     where the schema asks for one, is null. A damaged file fails the query with its name, unless
@@ -65,7 +71,9 @@ def read_warc(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA, **opt
     """
     _register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
-    return spark.read.format("warc").schema(schema).options(**options).load(path)
+    records = spark.read.format("warc").schema(schema).options(**options).load(path)
+    # The second condition always holds, but Spark moves no filter past one that it takes for non-deterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
