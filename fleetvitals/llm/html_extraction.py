@@ -25,8 +25,9 @@ _PUNCTUATION = re.compile("[.,;:!?…،؛؟।。，、；：！？]")
 # Tags that lay a page out. All others, such as lists, quotes and tables, only structure the text in them.
 _LAYOUT_TAGS = frozenset("article aside div footer form header main nav".split())
 _NEIGHBOUR_WEIGHT = 0.4
-# What text counts for with each step away from the title, and outside the article or main element.
-_STEP_WEIGHT, _OUTSIDE_WEIGHT = 0.5, 0.05
+# What text counts for with each step away from the title, outside the article or main element, and outside one
+# that holds both the title and text.
+_STEP_WEIGHT, _OUTSIDE_WEIGHT, _LEAST_WEIGHT = 0.5, 0.1, 0.005
 _MAX_LINKED_SHARE = 2 / 3
 _MAX_BLOCKS_AFTER_TITLE = 3
 
@@ -152,11 +153,12 @@ class _Outline:
 
     def _weights_above(self, focus: Element) -> dict[Element, float]:
         """From the focus up to the root, the weight falls wherever further blocks join."""
-        weights, weight, pending = {focus: 1.0}, 1.0, 1.0
+        weights, weight, pending, is_title = {focus: 1.0}, 1.0, 1.0, focus.tag == "h1"
         while parent := focus.parent:
-            pending = _OUTSIDE_WEIGHT if is_landmark(focus) else pending
+            if is_landmark(focus):
+                pending = _LEAST_WEIGHT if is_title and self._sizes[focus] > 1 else _OUTSIDE_WEIGHT
             if self._sizes[parent] > self._sizes[focus]:
-                weight, pending = max(weight * pending, _OUTSIDE_WEIGHT**2), _STEP_WEIGHT
+                weight, pending = max(weight * pending, _LEAST_WEIGHT), _STEP_WEIGHT
             weights[parent], focus = weight, parent
         return weights
 
