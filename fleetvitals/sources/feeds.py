@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from fleetvitals.sources.period import DATE_PARTITION, Period
-from fleetvitals.sources.schemas import FEED_SCHEMAS, SNAPSHOT_FEEDS
+from fleetvitals.sources.folders import Folder
+from fleetvitals.sources.period import DATE_PARTITION, Period, date_folders
+from fleetvitals.sources.schemas import FEED_SCHEMAS, HEADER_FEED, SNAPSHOT_FEEDS, no_rows
 
 
 @dataclass(frozen=True)
@@ -15,21 +18,23 @@ class Feeds(Mapping[str, DataFrame]):
 
     ``feeds["wait_stats"]`` reads what has landed so far, with the declared schema. The format is one that
     carries types, such as Parquet or ORC; text files go through ``fleetvitals.jobs.ingest`` first. A large feed
-    should be landed in ``snapshot_date=...`` subfolders, which a ``period`` then skips unread.
+    should be landed in ``snapshot_date=...`` subfolders, of which a ``period`` lists only its own.
     """
 
     spark: SparkSession
     location: str
     format: str = "parquet"
     period: Period | None = None
+    gained_readings: tuple[StructField, ...] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(FEED_SCHEMAS[name]).format(self.format).load(self.path(name))
-        if self.period is not None and name in SNAPSHOT_FEEDS:
-            rows = rows.where(self.period.holds("snapshot_time"))
-            if DATE_PARTITION in rows.columns:
-                rows = rows.where(self.period.holds_partition())
-        return rows.drop(DATE_PARTITION)
+        schema = StructType.fromDDL(FEED_SCHEMAS[name])
+        if name == HEADER_FEED:
+            schema = StructType([*schema, *self.gained_readings])
+        paths = self._paths(name)
+        rows = self._reader().schema(schema).load(paths) if paths else no_rows(self.spark, schema)
+        is_narrowed = self.period is not None and name in SNAPSHOT_FEEDS
+        return rows.where(self.period.holds("snapshot_time")) if is_narrowed else rows
 
     def __iter__(self) -> Iterator[str]:
         return iter(FEED_SCHEMAS)
@@ -44,6 +49,20 @@ class Feeds(Mapping[str, DataFrame]):
         """The same feeds, without scanning what lies outside ``period``."""
         return replace(self, period=period)
 
+    def with_gained_readings(self) -> "Feeds":
+        """The same feeds with the header's undeclared columns, which are process memory readings of newer versions."""
+        declared = replace(self, gained_readings=())[HEADER_FEED]
+        if not declared.inputFiles():
+            return self
+        landed = self._reader().option("mergeSchema", True).load(self._paths(HEADER_FEED)).schema
+        return replace(self, gained_readings=tuple(field for field in landed if field.name not in declared.columns))
+
+    def extent(self, name: str) -> dict[date | None, list[int]]:
+        """The files and bytes of each date of a feed that the period touches, and under None of its undated rest."""
+        dated, undated = self._parts(name)
+        extent = {day: list(folder.usage()) for day, folder in dated.items()}
+        return extent | ({None: list(Folder(self.spark, self.path(name)).usage())} if undated else {})
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The feed as a stream that picks up files as they land."""
         reader = self.spark.readStream.schema(FEED_SCHEMAS[name]).format(self.format)
@@ -52,3 +71,20 @@ class Feeds(Mapping[str, DataFrame]):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a plain path only if it is a folder; as a glob it may also be one file.
         return reader.load(f"{self.location}/{{{name}.{self.format}}}")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.format).option("recursiveFileLookup", True)
+
+    def _paths(self, name: str) -> list[str]:
+        if self.period is None or name not in SNAPSHOT_FEEDS:
+            return [self.path(name)]
+        dated, undated = self._parts(name)
+        return [folder.path for folder in [*dated.values(), *undated]]
+
+    def _parts(self, name: str) -> tuple[dict[date, Folder], list[Folder]]:
+        """A feed's date folders that the period touches, and what it holds outside of any date folder."""
+        feed = Folder(self.spark, self.path(name))
+        if not (dated := date_folders(feed)):
+            return {}, [feed]
+        undated = [feed / entry for entry in feed.names() if not entry.startswith((DATE_PARTITION, "_", "."))]
+        return {day: dated[day] for day in dated if self.period is None or self.period.touches(day)}, undated

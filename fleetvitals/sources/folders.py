@@ -27,11 +27,12 @@ class Folder:
     def make(self) -> None:
         self._file_system.mkdirs(self._location())
 
-    def names(self) -> list[str]:
-        """What the folder holds; nothing if it is missing."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """What the folder holds under names that match a glob; nothing if it is missing."""
         if not self._file_system.exists(self._location()):
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location()))
+        entries = self._file_system.listStatus(self._location(), self._hadoop("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in entries)
 
     def usage(self) -> tuple[int, int]:
         """The number of files below the folder, and their bytes."""
@@ -40,10 +41,6 @@ class Folder:
         summary = self._file_system.getContentSummary(self._location())
         return summary.getFileCount(), summary.getLength()
 
-    def rename(self, name: str, new_name: str) -> None:
-        if not self._file_system.rename(self._location(f"/{name}"), self._location(f"/{new_name}")):
-            raise OSError(f"could not rename {name} in {self.path}")
-
     def read_note(self, name: str) -> dict:
         """A small JSON file; empty if it is missing."""
         note = self._location(f"/{name}.json")

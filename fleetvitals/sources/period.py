@@ -1,13 +1,15 @@
 """The stretches of time that a load touches, used to skip partitions and row groups."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import HOUR, moment_sql, ticks
+from fleetvitals.sources.folders import Folder
 
 # The column by which dated tables, and feeds that choose to, are partitioned.
 DATE_PARTITION = "snapshot_date"
@@ -15,6 +17,12 @@ DATE_PARTITION = "snapshot_date"
 MAX_SPANS = 16
 
 
+def date_folders(folder: Folder) -> dict[date, Folder]:
+    """The partitions of a folder that is laid out by date."""
+    prefix = f"{DATE_PARTITION}="
+    return {date.fromisoformat(name.removeprefix(prefix)): folder / name for name in folder.names(f"{prefix}*")}
+
+
 @dataclass(frozen=True)
 class Period:
     """Inclusive spans of time, in order. A period narrows scans; joins still decide which rows count."""
@@ -27,7 +35,11 @@ class Period:
 
     @classmethod
     def since(cls, day: date) -> Self:
-        return cls.between(datetime.combine(day, datetime.min.time()), datetime.max)
+        return cls.between(datetime.combine(day, time.min), datetime.max)
+
+    @classmethod
+    def of_dates(cls, days: Iterable[date]) -> Self:
+        return cls.covering([(datetime.combine(day, time.min), datetime.combine(day, time.max)) for day in days])
 
     @classmethod
     def covering(cls, spans: list[tuple[datetime, datetime]]) -> Self:
@@ -57,15 +69,21 @@ class Period:
     def __bool__(self) -> bool:
         return bool(self.spans)
 
+    def __and__(self, other: Self | None) -> Self:
+        """The times in both periods; None stands for all time."""
+        if other is None:
+            return self
+        overlaps = ((max(a[0], b[0]), min(a[1], b[1])) for a in self.spans for b in other.spans)
+        return type(self)(tuple((first, last) for first, last in overlaps if first <= last))
+
+    def covers(self, day: date) -> bool:
+        whole_day = self.of_dates([day])
+        return whole_day & self == whole_day
+
     def touches(self, day: date) -> bool:
         return any(first.date() <= day <= last.date() for first, last in self.spans)
 
-    def holds(self, time: str) -> Column:
+    def holds(self, column: str) -> Column:
         """A predicate on a time column that Parquet can check against its statistics."""
-        tests = (f"{time} BETWEEN {moment_sql(first)} AND {moment_sql(last)}" for first, last in self.spans)
-        return F.expr(" OR ".join(tests) or "false")
-
-    def holds_partition(self) -> Column:
-        """A predicate that prunes date partitions."""
-        tests = (f"{DATE_PARTITION} BETWEEN '{first.date()}' AND '{last.date()}'" for first, last in self.spans)
+        tests = (f"{column} BETWEEN {moment_sql(first)} AND {moment_sql(last)}" for first, last in self.spans)
         return F.expr(" OR ".join(tests) or "false")

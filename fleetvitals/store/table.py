@@ -5,19 +5,18 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.functions.clock import date_of
 from fleetvitals.sources.folders import Folder
-from fleetvitals.sources.period import DATE_PARTITION, Period
+from fleetvitals.sources.period import DATE_PARTITION, Period, date_folders
+from fleetvitals.sources.schemas import no_rows
 from fleetvitals.workspace import persisted
 
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty, so that joins with it vanish from a plan."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+# A load for a single date starts out as this many shuffle keys; adaptive execution splits or merges them further.
+_SERVER_BUCKETS = 16
 
 
 class Table:
@@ -126,8 +125,38 @@ class Table:
             kept = self.read_dates(touched).join(rows.select(*unit).distinct(), list(unit), "left_anti")
             self.replace(kept.unionByName(rows))
 
-    def replace(self, rows: DataFrame, confirm: Callable[[DataFrame], None] | None = None) -> None:
-        """Make ``rows`` the content of every date they have rows for, or of the whole undated table.
+    def reconcile(self, rows: DataFrame, units: DataFrame, period: Period, may_empty: bool = True) -> None:
+        """Make ``rows`` all that is stored for ``units``, a frame of some of the table's columns.
+
+        The rows must be distinct, belong to the units and lie in ``period``. Where they only add to what is
+        stored, the missing ones are appended; dates are rewritten only if a stored row has to go. Without
+        ``may_empty``, a unit that has no rows keeps what is stored for it.
+        """
+        if not period:
+            return
+        self._finish_replacing()
+        touched = list(filter(period.touches, self.dates()))
+        stored = self._within(units, period)
+        if not touched or stored.isEmpty():
+            self.append(rows)
+            return
+        with persisted(rows.to(self.schema)) as wanted:
+            if not may_empty:
+                units = wanted.select(units.columns).distinct()
+                stored = self._within(units, period)
+            outdated = Period.of(stored.subtract(wanted), self.dated_by)
+            missing = wanted.subtract(stored)
+            rewritten = list(filter(outdated.touches, touched))
+            is_rewritten = date_of(self.dated_by).isin(rewritten)
+            self.append(missing.where(~is_rewritten))
+            if rewritten:
+                others = self.read_dates(rewritten).join(units, units.columns, "left_anti")
+                self.replace(others.unionByName(wanted.where(is_rewritten)), dates=rewritten)
+
+    def replace(
+        self, rows: DataFrame, confirm: Callable[[DataFrame], None] | None = None, dates: Iterable[date] = ()
+    ) -> None:
+        """Make ``rows`` the content of ``dates`` and of every date they have rows for, or of the undated table.
 
         ``rows`` may be computed from the table itself. They are staged in full, and passed to ``confirm``,
         before anything is overwritten. If the job stops after that, readers see the staged rows and the next
@@ -141,18 +170,24 @@ class Table:
             self._write(self._laid_out(rows.to(self.schema)), staged, "append")
             if confirm:
                 confirm(self._scan([staged]))
-            self.folder.write_note("replacing", {"from": staged.path.rpartition("/")[2]})
+            emptied = sorted(map(str, set(dates) - set(date_folders(staged))))
+            self.folder.write_note("replacing", {"from": staged.path.rpartition("/")[2], "emptied": emptied})
             self._finish_replacing()
 
     def drop_before(self, oldest: date) -> None:
-        """Empty the partitions of all dates before ``oldest``, without reading or rewriting any other.
+        """Empty the partitions of all dates before ``oldest``, without reading or rewriting any other."""
+        self._finish_replacing()
+        self._empty([day for day in self.dates() if day < oldest])
+
+    def _within(self, units: DataFrame, period: Period) -> DataFrame:
+        return self.read(period).join(units, units.columns, "left_semi").to(self.schema)
+
+    def _empty(self, dates: Sequence[date]) -> None:
+        """Parquet has no ``DELETE``, so register the data as a table for a moment and overwrite dates with no rows.
 
-        Parquet has no ``DELETE``, so the data is registered as an external table for a moment and each expired
-        partition is overwritten with no rows. A session of its own keeps the two settings this needs private.
+        A session of its own keeps the two settings that this needs private.
         """
-        self._finish_replacing()
-        expired = [day for day in self.dates() if day < oldest]
-        if not expired:
+        if not dates:
             return
         schema, name = self.schema, f"fleetvitals_{uuid.uuid4().hex}"
         session = self.spark.newSession()
@@ -165,7 +200,7 @@ class Table:
         )
         try:
             nothing = f"SELECT {', '.join(['NULL'] * len(schema))} WHERE false"
-            for day in expired:
+            for day in dates:
                 session.sql(f"INSERT OVERWRITE {name} PARTITION ({DATE_PARTITION} = '{day}') {nothing}")
         finally:
             session.sql(f"DROP TABLE {name}")
@@ -178,19 +213,22 @@ class Table:
         name = self.folder.read_note("replacing").get("from")
         return self.folder / name if name else None
 
+    def _emptied(self) -> list[date]:
+        return list(map(date.fromisoformat, self.folder.read_note("replacing").get("emptied", [])))
+
     def _finish_replacing(self) -> None:
         if staged := self._staged():
             self._write(self._dated(self._scan([staged])), self._data, "overwrite")
+            self._empty(self._emptied())
             self.folder.write_note("replacing", {})
 
     def _partitions(self) -> dict[date, Folder]:
-        prefix = f"{DATE_PARTITION}="
-        return {
-            date.fromisoformat(name.removeprefix(prefix)): root / name
-            for root in filter(None, [self._data, self._staged()])
-            for name in root.names()
-            if name.startswith(prefix)
-        }
+        partitions = date_folders(self._data)
+        if staged := self._staged():
+            emptied = self._emptied()
+            partitions = {day: folder for day, folder in partitions.items() if day not in emptied}
+            partitions |= date_folders(staged)
+        return partitions
 
     def _scan(self, folders: Iterable[Folder]) -> DataFrame:
         paths = [folder.path for folder in folders]
@@ -205,7 +243,8 @@ class Table:
         """Rebalancing gives evenly sized files: a large date is split over tasks, small ones share a task."""
         if not self.dated_by:
             return rows.hint("rebalance")
-        rebalanced = self._dated(rows).hint("rebalance", DATE_PARTITION)
+        bucketed = self._dated(rows).withColumn("server_bucket", F.pmod(F.hash("server_id"), F.lit(_SERVER_BUCKETS)))
+        rebalanced = bucketed.hint("rebalance", DATE_PARTITION, "server_bucket").drop("server_bucket")
         return rebalanced.sortWithinPartitions(DATE_PARTITION, self.dated_by)
 
     def _write(self, rows: DataFrame, folder: Folder, mode: str) -> None:

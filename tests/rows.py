@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
+from fleetvitals.operators.clerks import HOLDINGS
 from fleetvitals.operators.counter_rules import GAUGE
+from fleetvitals.operators.counters import CPU_OBJECT
 from tests.support import at
 
 
@@ -69,6 +71,11 @@ def master_file(time, database="sales", **columns) -> dict:
     return {**_snapshot(time), "database_id": 1, "file_id": 1, **names, **columns}
 
 
+def clerk(time, clerk_type, pages_kb, **columns) -> dict:
+    names = {"clerk_address": clerk_type, "clerk_type": clerk_type, "memory_node_id": 0}
+    return {**_snapshot(time), **names, **dict.fromkeys(HOLDINGS, 0), "pages_kb": pages_kb, **columns}
+
+
 def health_xml(process="30", idle="55") -> str:
     return (
         '<Record id="1" type="RING_BUFFER_SCHEDULER_MONITOR" time="5"><SchedulerMonitorEvent><SystemHealth>'
@@ -79,3 +86,11 @@ def health_xml(process="30", idle="55") -> str:
 
 def ring_record(time, xml, ticks=1, kind="RING_BUFFER_SCHEDULER_MONITOR", **columns) -> dict:
     return {**_snapshot(time), "ring_buffer_type": kind, "ms_ticks": ticks, "record_xml": xml, **columns}
+
+
+def cpu(time, process, idle=0, **columns) -> dict:
+    return ring_record(time, health_xml(process, idle), **columns)
+
+
+def cpu_rule(instance) -> dict:
+    return counter_rule("Processor Time %", instance=instance, obj=CPU_OBJECT)

@@ -40,7 +40,21 @@ def start_session(folder: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark, changed: dict):
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -58,9 +72,9 @@ def frame(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(as_arrow(schema, rows), FEED_SCHEMAS.get(schema, schema))
 
 
-def land(folder: Path, feed: str, rows: list[dict] | pa.Table) -> None:
+def land(folder: Path, feed: str, rows: list[dict] | pa.Table, partition: str = "") -> None:
     """Add one file to a feed's folder, as a collector would."""
-    target = folder / f"{feed}.parquet"
+    target = folder / f"{feed}.parquet" / partition
     target.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else as_arrow(feed, rows)
     pq.write_table(table, target / f"{len(list(target.iterdir())):04}.parquet")
