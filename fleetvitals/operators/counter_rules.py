@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import name_key, without_service
-from fleetvitals.operators.joins import is_small, union_all
+from fleetvitals.operators.joins import is_small, may_broadcast, union_all
 
 NAMES = ["object_name", "instance_name", "counter_name"]
 NAME_KEYS = ["object_key", "instance_key", "counter_key"]
@@ -40,7 +40,8 @@ class CounterCatalog:
 
     def __init__(self, rules: DataFrame):
         self.rules = rules
-        self._as_lookup = F.broadcast if is_small(rules) else lambda lookup: lookup
+        self._size = rules.count()
+        self._as_lookup = F.broadcast if may_broadcast(self._size) else lambda lookup: lookup
         self._keyed = _keyed(rules)
 
     @classmethod
@@ -57,8 +58,9 @@ class CounterCatalog:
 
         A sample serves as the value of its own counter and, with ``is_base``, as the base of others.
         ``counter_key`` names the counter served, so one grouping on ``NAME_KEYS`` brings a value and its base
-        together without a self-join. Where rules overlap, the one with the lowest ``precedence`` decides.
-        ``has_own_rule`` is true on some copy of a base that a rule also matches in its own right.
+        together without a self-join. ``route_id`` names the rule; where rules overlap, the lowest
+        ``precedence`` decides. ``has_own_rule`` is true on some copy of a base that a rule also matches in its
+        own right.
         """
         values = self._keyed.selectExpr("*", "rule_counter AS needs", "false AS is_base")
         own_rules = self.rules.select(*map(name_key, NAMES)).toDF("own_object", "own_instance", "own_counter")
@@ -66,7 +68,10 @@ class CounterCatalog:
         bases = self._keyed.selectExpr("*", "rule_base AS needs", "true AS is_base").join(
             self._as_lookup(own_rules), F.expr(f"own_counter = needs AND ({may_overlap})"), "left"
         )
-        routes = self._as_lookup(union_all([values, bases]).drop("rule"))
+        routes = union_all([values, bases]).drop("rule")
+        # A rule's base can pair with every other rule, so beyond a few hundred rules the routes are counted too.
+        if may_broadcast(self._size * (self._size + 1)) or is_small(routes):
+            routes = F.broadcast(routes)
         return (
             _with_name_keys(samples)
             .join(routes, F.expr(f"counter_key = needs AND {_covered_by('rule')}"))
@@ -77,6 +82,7 @@ class CounterCatalog:
                 "rule_counter AS counter_key",
                 "is_base",
                 "precedence",
+                "route_id",
                 "is_histogram",
                 f"{_covered_by('own')} AS has_own_rule",
             )
@@ -125,6 +131,7 @@ def _keyed(rules: DataFrame) -> DataFrame:
         .toDF("rule", "rule_object", "rule_instance", "rule_counter", "rule_base", "is_enabled")
         .selectExpr(
             "*",
+            "xxhash64(rule_object, rule_instance) AS route_id",
             f"rule_object = '{HISTOGRAM_OBJECT}' AS is_histogram",
             f"""rank() OVER (
                 PARTITION BY rule_counter

@@ -57,13 +57,14 @@ def collect_counters(samples: DataFrame, snapshots: DataFrame, rules: DataFrame)
     """The samples of ``snapshots`` that an enabled rule selects, once each and with their base's value.
 
     The base is read from the samples, so it need not be collected itself. If a snapshot spells one counter
-    in several ways, the greatest value is kept.
+    in several ways, the greatest value is kept. ``rule_id`` tells which of the counter's rules selected it.
     """
     catalog = CounterCatalog.of_enabled(rules)
+    own, base = _kept_sample("NOT is_base", about_rule="route_id"), _greatest_base("is_base")
     return (
         catalog.route(at_snapshots(catalog.needed(samples), snapshots))
         .groupBy("snapshot_time", "server_id", *NAME_KEYS)
-        .agg(F.expr(f"{_kept_sample('NOT is_base')} AS own"), F.expr(f"{_greatest_base('is_base')} AS base"))
+        .agg(F.expr(own).alias("own"), F.expr(base).alias("base"))
         .where("own IS NOT NULL")
         .selectExpr(
             *SNAPSHOT,
@@ -71,6 +72,7 @@ def collect_counters(samples: DataFrame, snapshots: DataFrame, rules: DataFrame)
             "~own.inverse AS cntr_value",
             "IF(base.precedence = own.precedence, ~base.inverse, NULL) AS base_cntr_value",
             "own.cntr_type",
+            "own.route_id AS rule_id",
         )
     )
 
@@ -82,12 +84,19 @@ def counter_endpoints(
 
     The endpoints are the server's, not the counter's own: a counter missing from the last snapshot gives no
     row, and one missing from the first has null values there. ``base_at_last`` is the stored base counter,
-    so it is null when the base is not collected. Rules count even when switched off, which keeps their
-    history visible.
+    so it is null when the base is not collected. A sample is read by the rule that selected it, even when
+    that has been switched off since.
     """
     routed = CounterCatalog(rules).route(_at_interval_ends(counters, intervals, widths))
-    attached_base = "min(IF(is_first AND NOT is_base, struct(precedence, ~base_cntr_value AS inverse), NULL))"
-    return _endpoints(routed, first_base=attached_base, last_base=_kept_sample("is_last AND is_base"))
+    deciding = "min(IF(is_last AND NOT is_base, precedence, NULL))"
+    attached = "~max(IF(is_first AND NOT is_base, base_cntr_value, NULL))"
+    # There is at most one candidate base for each of the counter's rules.
+    bases = "collect_set(IF(is_last AND is_base, struct(precedence, ~cntr_value AS inverse, cntr_type), NULL))"
+    return _endpoints(
+        routed.where("is_base OR rule_id IS NULL OR rule_id = route_id"),
+        first_base=f"struct({deciding} AS precedence, {attached} AS inverse)",
+        last_base=f"array_min(filter({bases}, base -> base.precedence = {deciding}))",
+    )
 
 
 def sampled_endpoints(
@@ -192,12 +201,12 @@ def _endpoints(routed: DataFrame, first_base: str, last_base: str) -> DataFrame:
     )
 
 
-def _kept_sample(among: str) -> str:
+def _kept_sample(among: str, about_rule: str = "is_histogram") -> str:
     """SQL aggregate: the sample with the greatest value, then the least spelling, under the deciding rule.
 
     The value is carried as its bitwise ``inverse``, which sorts the other way and cannot overflow.
     """
-    fields = "precedence, ~cntr_value AS inverse, object_name, counter_name, instance_name, cntr_type, is_histogram"
+    fields = f"precedence, ~cntr_value AS inverse, object_name, counter_name, instance_name, cntr_type, {about_rule}"
     return f"min(IF({among}, struct({fields}), NULL))"
 
 

@@ -7,6 +7,7 @@ from fleetvitals.functions.health_record import cpu_reading, idle_percent, proce
 from fleetvitals.functions.text import name_key
 from fleetvitals.operators.intervals import rollup_time
 from fleetvitals.sources.schemas import SNAPSHOT
+from fleetvitals.workspace import checkpointed
 
 HEALTH_BUFFER = "ring_buffer_scheduler_monitor"
 
@@ -44,7 +45,8 @@ def fleet_cpu_outliers(cpu: DataFrame, min_servers: int = 3) -> DataFrame:
 
     Readings are first reduced to one mean per server and hour, so the medians never see raw samples.
     """
-    means = cpu.groupBy("server_id", rollup_time("snapshot_time")).agg(F.avg("process_pct").alias("mean_cpu"))
+    hourly = cpu.groupBy("server_id", rollup_time("snapshot_time"))
+    means = checkpointed(hourly.agg(F.avg("process_pct").alias("mean_cpu")))
     medians = (
         means.groupBy("report_time")
         .agg(F.count("*").alias("servers"), F.median("mean_cpu").alias("fleet_median"))

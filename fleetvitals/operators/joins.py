@@ -7,18 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.sources.schemas import SNAPSHOT
+from fleetvitals.workspace import checkpointed
 
 # Catalogue rows are a few names of at most 128 characters, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 100_000
 
 
+def may_broadcast(rows: int) -> bool:
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def is_small(lookup: DataFrame) -> bool:
     """Whether a count proves that ``lookup`` may be broadcast."""
-    return lookup.count() <= MAX_BROADCAST_ROWS
+    return may_broadcast(lookup.count())
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark ``lookup`` for broadcast if it is small; otherwise it is joined by shuffle."""
+    """Compute ``lookup`` once, and mark it for broadcast if it is small; otherwise it is joined by shuffle."""
+    lookup = checkpointed(lookup)
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.clock import MILLISECOND, MINUTE, SECOND, date_of, elapsed, end_of_bucket
 from fleetvitals.functions.statements import END_OF_BATCH, cut_statement, fingerprint, preview, utf16
 from fleetvitals.operators.intervals import rollup_time
+from fleetvitals.operators.joins import is_small
 from fleetvitals.operators.totals import top_shares
 from fleetvitals.operators.wait_rules import best_category
 from fleetvitals.sources.schemas import SNAPSHOT
+from fleetvitals.workspace import checkpointed
 
 LAST_SYSTEM_SESSION = 50
 # What a request that waits for nothing is busy with.
@@ -45,29 +47,35 @@ def distinct_requests(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select(*REQUEST, *columns).distinct()
 
 
-def with_statements(requests: DataFrame, sql_texts: DataFrame) -> DataFrame:
-    """Requests whose batch is known, with their running statement and a preview of the batch.
+def batches_in_use(requests: DataFrame, sql_texts: DataFrame) -> DataFrame:
+    """The texts of the batches that the requests run, once each. Most texts never run, and go before any shuffle."""
+    handles = requests.select("sql_handle").distinct()
+    if is_small(handles):
+        return sql_texts.join(F.broadcast(handles), "sql_handle", "left_semi").distinct()
+    # The checkpoint forgets the partitioning by handle, which would keep the next join from splitting a hot one.
+    return checkpointed(sql_texts.join(handles, "sql_handle", "left_semi").distinct())
+
+
+def with_statements(requests: DataFrame, batches: DataFrame) -> DataFrame:
+    """Requests whose batch is among ``batches_in_use``, with their running statement and a preview of the batch.
 
     A few batches account for most requests. Both sides reach the join as plain shuffles, the shape in which
-    adaptive execution splits a hot handle over many tasks.
+    adaptive execution splits a hot handle over many tasks. Texts are encoded only after that.
     """
-    batches = sql_texts.distinct().select(
-        "sql_handle",
-        utf16("batch_text").alias("batch_bytes"),
-        F.length(utf16(F.rtrim("batch_text"))).alias("batch_end"),
-        preview("batch_text").alias("parent_query"),
-    )
     end = F.col("statement_end_offset")
-    stop = F.when(end == END_OF_BATCH, F.col("batch_end")).otherwise(end)
-    statement = cut_statement(F.col("batch_bytes"), F.col("statement_start_offset"), stop)
-    return requests.join(batches, "sql_handle").select(
-        *requests.columns, statement.alias("individual_query"), "parent_query"
+    stop = F.when(end == END_OF_BATCH, F.length(utf16(F.rtrim("batch_text")))).otherwise(end)
+    statement = cut_statement(F.col("batch_bytes"), F.col("statement_start_offset"), F.col("stop"))
+    return (
+        requests.join(batches, "sql_handle")
+        .withColumns({"batch_bytes": utf16("batch_text"), "stop": stop})
+        .select(*requests.columns, statement.alias("individual_query"), preview("batch_text").alias("parent_query"))
     )
 
 
 def request_statements(requests: DataFrame, sql_texts: DataFrame) -> DataFrame:
     """The running statement and batch preview of every sampled request whose batch is known."""
-    return with_statements(distinct_requests(requests, *_STATEMENT), sql_texts).drop(*_STATEMENT)
+    batches = batches_in_use(requests, sql_texts)
+    return with_statements(distinct_requests(requests, *_STATEMENT), batches).drop(*_STATEMENT)
 
 
 def active_requests(
@@ -88,7 +96,7 @@ def active_requests(
     )
     is_first = F.row_number().over(Window.partitionBy(SESSION).orderBy("request_id")) == 1
     return (
-        with_statements(described, sql_texts)
+        with_statements(described, batches_in_use(requests.where(is_user_session()), sql_texts))
         .withColumns({"is_sampled": is_first, "runtime": F.col("snapshot_time")})
         .select(*HISTORY_COLUMNS, "request_id", "is_sampled")
     )

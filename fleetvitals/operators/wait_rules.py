@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import name_key
+from fleetvitals.operators.joins import broadcast_if_small
 from fleetvitals.sources.schemas import SNAPSHOT
 
 # Waits on code outside the server's own scheduler get this category whatever rule they match.
@@ -44,9 +45,9 @@ def all_categories(waits: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def best_category(waits: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct wait type once, with the category and flag of its longest matching pattern."""
+    """Each distinct wait type once, with the category and flag of its longest matching pattern, ready to join."""
     closeness = F.struct(-F.length("wait_pattern"), "wait_pattern", "category_name", "is_ignored")
-    return (
+    return broadcast_if_small(
         matching_rules(waits, rules)
         .groupBy("wait_type")
         .agg(F.min(closeness).alias("best"))

@@ -40,7 +40,8 @@ def wait_means() -> list[Column]:
 def under_categories(means: DataFrame, categories: DataFrame) -> DataFrame:
     """List per-type means under each distinct category and flag that ``all_categories`` gives their type."""
     measures = [column for column in means.columns if column not in ROLLUP_KEY]
-    return means.join(categories.drop("wait_pattern").distinct(), "wait_type").select(*ROLLUP_KEY, *measures)
+    lookup = broadcast_if_small(categories.drop("wait_pattern").distinct())
+    return means.join(lookup, "wait_type").select(*ROLLUP_KEY, *measures)
 
 
 def wait_rollup(waits: DataFrame, categories: DataFrame, minutes: int = ROLLUP_MINUTES) -> DataFrame:

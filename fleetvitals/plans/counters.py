@@ -19,10 +19,10 @@ RULE_MATCH_SQL = "s.c = r.c AND ends_with(s.o, r.o) AND (s.i = r.i OR (r.i = '<*
 
 def collect_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter history: the samples and CPU gauges that an enabled rule selects, with their bases."""
-    return landed_reports(spark, data_dir).facts("perf_counters")
+    return landed_reports(spark, data_dir).facts("perf_counters").drop("rule_id")
 
 
-_SELECTED_COUNTERS_SQL = f"""
+SELECTED_COUNTERS_SQL = f"""
 WITH cpu AS ({LATEST_CPU_SQL}),
 gauges AS (
     SELECT *, 'Processor Time %' AS counter_name, 'sql' AS instance_name, process_pct AS cntr_value FROM cpu
@@ -49,7 +49,7 @@ FROM selected s
 """
 COLLECT_COUNTERS_SQL = f"""
 SELECT server_id, snapshot_time, object_name, instance_name, counter_name, cntr_value, base_cntr_value, cntr_type
-FROM ({_SELECTED_COUNTERS_SQL})
+FROM ({SELECTED_COUNTERS_SQL})
 """
 
 
@@ -59,9 +59,9 @@ def counter_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return endpoints.select("server_id", interval_report_time(), *endpoints.drop(*INTERVAL, "is_histogram").columns)
 
 
-def _endpoints_sql(intervals: str) -> str:
+def _endpoints_sql(intervals: str, stored: str = SELECTED_COUNTERS_SQL) -> str:
     return f"""
-WITH stored AS MATERIALIZED ({_SELECTED_COUNTERS_SQL})
+WITH stored AS MATERIALIZED ({stored})
 SELECT t.server_id, t.interval_end AS report_time, l.object_name, l.instance_name, l.counter_name, l.cntr_type,
     f.cntr_value AS value_at_first, l.cntr_value AS value_at_last,
     f.base_cntr_value AS base_at_first, b.cntr_value AS base_at_last,
@@ -86,7 +86,7 @@ def counter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_reports(spark, data_dir).counter_report()
 
 
-def counter_report_sql(intervals: str) -> str:
+def counter_report_sql(intervals: str, stored: str = SELECTED_COUNTERS_SQL) -> str:
     return f"""
 SELECT server_id, report_time, trim(object_name, ' ') AS object_name, trim(instance_name, ' ') AS instance_name,
     trim(counter_name, ' ') AS counter_name, 'Performance Counters' AS report_name,
@@ -98,7 +98,8 @@ SELECT server_id, report_time, trim(object_name, ' ') AS object_name, trim(insta
         ELSE (rise // nullif(base_at_last::HUGEINT - base_at_first, 0)) / nullif(elapsed_seconds, 0)
     END, 0))::DOUBLE AS cntr_value,
     report_time_interval_minutes
-FROM (SELECT *, greatest(value_at_last::HUGEINT - value_at_first, 0) AS rise FROM ({_endpoints_sql(intervals)}))
+FROM (
+    SELECT *, greatest(value_at_last::HUGEINT - value_at_first, 0) AS rise FROM ({_endpoints_sql(intervals, stored)}))
 WHERE cntr_type IN (65792, 272696576, 537003264, 1073874176)
 GROUP BY 1, 2, 3, 4, 5, 8
 """

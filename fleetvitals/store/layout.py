@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.schemas import FEED_SCHEMAS, SNAPSHOT, SNAPSHOT_COLUMNS
@@ -27,7 +28,7 @@ HEADER = "snapshot_header"
 FACT_TABLES = {
     "perf_counters": _history(
         """object_name string, instance_name string, counter_name string, cntr_value bigint,
-        base_cntr_value bigint, cntr_type bigint""",
+        base_cntr_value bigint, cntr_type bigint, rule_id bigint""",
         "object_name",
         "instance_name",
         "counter_name",
@@ -54,7 +55,7 @@ FACT_TABLES = {
 }
 
 HISTORY_TABLES = {
-    HEADER: Definition(SNAPSHOT_COLUMNS, tuple(SNAPSHOT), "snapshot_time"),
+    HEADER: _history("rules_version bigint"),
     **FACT_TABLES,
     "request_history": Definition(
         """server_id bigint, runtime timestamp_ntz, session_id bigint, login_name string, host_name string,
@@ -88,7 +89,10 @@ QUARANTINE_TABLES = {
     ),
 }
 
-TABLES = {**HISTORY_TABLES, **SETUP_TABLES, **QUARANTINE_TABLES}
+# How many rows, over all its feeds, each snapshot had when the batch logger last took it in.
+DELIVERIES = "deliveries"
+
+TABLES = {**HISTORY_TABLES, **SETUP_TABLES, **QUARANTINE_TABLES, DELIVERIES: _history("landed_rows bigint")}
 
 
 class Store:
@@ -102,5 +106,8 @@ class Store:
         return Table(self.folder / name, TABLES[name].key, TABLES[name].dated_by)
 
     def ensure(self, name: str) -> Table:
-        """The table, created empty with its declared schema if it was missing."""
-        return self[name].create(TABLES[name].schema)
+        """The table, created empty with its declared schema if it was missing, or given the columns that it lacks."""
+        declared = StructType.fromDDL(TABLES[name].schema)
+        table = self[name].create(declared)
+        table.widen(declared)
+        return table

@@ -1,7 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
-from contextlib import contextmanager
 from datetime import date
 from unittest import mock
 
@@ -18,7 +17,7 @@ from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.period import MAX_SPANS, Period
 from fleetvitals.streaming.runner import Pace
 from tests import rows
-from tests.support import at, land, sample_data, values
+from tests.support import at, land, sample_data, settings, values
 
 # What a cluster sees when no table fits the broadcast threshold.
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -32,18 +31,6 @@ def shuffle_keys(query: DataFrame) -> list[str]:
     return [re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*), \d+\)", physical_plan(query))]
 
 
-@contextmanager
-def settings(spark, changed: dict):
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -97,7 +84,7 @@ def test_a_feed_landed_by_date_is_pruned_and_streamed_with_its_declared_columns(
 
     recent = feeds.during(Period.since(date(2024, 3, 2)))["wait_stats"]
     assert values(recent) == values(landed)[1:]
-    assert re.search(r"PartitionFilters: \[[^\]]*snapshot_date", physical_plan(recent))
+    assert all("snapshot_date=2024-03-02" in file for file in recent.inputFiles())
     batches = []
     Pace().start(
         feeds.stream("wait_stats"), Folder(spark, str(tmp_path / "checkpoint")), lambda b, _: batches.append(values(b))
@@ -114,7 +101,31 @@ def test_a_period_stays_short_and_still_covers_every_span(spans):
         assert all(any(low <= first and last <= high for low, high in period.spans) for first, last in given_spans)
 
 
-def test_a_hot_batch_is_split_over_tasks(spark, landing):
+def test_batch_texts_are_cut_to_the_running_ones_before_their_first_shuffle(spark):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = physical_plan(requests.request_statements(spark, sample_data("sf0.001")))
+    above_the_scan = re.split(r"FileScan parquet \[sql_handle#\d+,batch_text", plan)[0]
+    first_stage = above_the_scan.rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"BroadcastHashJoin \[sql_handle.*LeftSemi", first_stage)
+
+
+def test_wait_categories_are_looked_up_without_a_further_scan_or_shuffle(spark):
+    with settings(spark, NOTHING_IS_SMALL):
+        for query in (waits.categorised_waits, waits.wait_rollup, waits.wait_deltas):
+            result = query(spark, sample_data("sf0.001"))
+            assert len(re.findall(r"FileScan parquet \[[^\]]*wait_type", physical_plan(result))) == 1
+            assert "wait_type" not in shuffle_keys(result)
+
+
+def test_a_load_for_one_date_starts_out_spread_over_tasks(spark, store, frame):
+    headers = frame("server_snapshots", [rows.header("12:00:12", server_id=server) for server in range(100)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.ensure("snapshot_header").append(headers)
+    assert len(store["snapshot_header"].read().inputFiles()) > 2
+
+
+@pytest.mark.parametrize("broadcast_bound", [0, 1000])
+def test_a_hot_batch_is_split_over_tasks(spark, landing, broadcast_bound):
     land(landing, "sql_texts", [{"sql_handle": f"h{i}", "batch_text": "select 1"} for i in range(50)])
     handles = [f"h{i % 50 if i % 3 == 0 else 0}" for i in range(30000)]
     land(landing, "request_samples", [rows.request("12:00:12", i, sql_handle=h) for i, h in enumerate(handles)])
@@ -124,7 +135,8 @@ def test_a_hot_batch_is_split_over_tasks(spark, landing):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, NOTHING_IS_SMALL | tiny_partitions):
+    bounded = mock.patch.object(joins, "MAX_BROADCAST_ROWS", broadcast_bound)
+    with settings(spark, NOTHING_IS_SMALL | tiny_partitions), bounded:
         statements = requests.request_statements(spark, str(landing))
         assert len(statements.collect()) == len(handles)
     assert "skew=true" in physical_plan(statements)
