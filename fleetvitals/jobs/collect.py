@@ -1,6 +1,5 @@
 """The logger: raw feeds in, a snapshot header and five fact tables out."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,10 +10,12 @@ from fleetvitals.history import FeedHistory
 from fleetvitals.operators.constraints import NO_HEADER, rejected
 from fleetvitals.operators.joins import at_snapshots, outside_snapshots, union_all
 from fleetvitals.operators.snapshots import headers_of
+from fleetvitals.sources.arrivals import Arrivals
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
-from fleetvitals.store.layout import FACT_TABLES, HEADER, Store
+from fleetvitals.store.layout import DELIVERIES, FACT_TABLES, HEADER, Store
+from fleetvitals.store.rule_versions import RuleVersions
 from fleetvitals.workspace import checkpointed
 
 FACT_FEEDS = ("counter_samples", "ring_buffers", "memory_clerks", "file_io", "master_files", "wait_stats")
@@ -30,35 +31,78 @@ _ROW_COUNTS = {
 
 
 def collect_snapshots(feeds: Feeds, store: Store) -> None:
-    """Store every landed snapshot that the store lacks, and quarantine facts that have no header."""
-    announced = headers_of(feeds[HEADER_FEED])
-    orphans = (rejected(outside_snapshots(feeds[name], announced), name, NO_HEADER) for name in FACT_FEEDS)
-    store_snapshots(announced, feeds, store, list(orphans))
+    """Bring the store up to date with what has landed, and quarantine facts for as long as they have no header.
+
+    Headers and facts may land in any order and in any number of parts: a snapshot is derived anew whenever it
+    has more landed rows than before. Only dates that got new files are read. A snapshot keeps the counter
+    rules that it was first stored under.
+    """
+    header, deliveries = store.ensure(HEADER), store.ensure(DELIVERIES)
+    arrivals = Arrivals(feeds, [HEADER_FEED, *FACT_FEEDS], deliveries.folder)
+    recent = arrivals.changed_feeds()
+    keys = (recent[name].select(*SNAPSHOT, F.lit(name == HEADER_FEED).alias("has_header")) for name in arrivals.names)
+    known = deliveries.read(recent.period), header.read(recent.period).withColumn("is_stored", F.lit(True))
+    changed = checkpointed(
+        union_all([*keys, *known])
+        .groupBy(SNAPSHOT)
+        .agg(
+            F.zeroifnull(F.max("landed_rows")).alias("taken_rows"),
+            F.count("has_header").alias("landed_rows"),
+            F.max("has_header").alias("has_header"),
+            F.max("is_stored").eqNullSafe(True).alias("is_stored"),
+            F.max("rules_version").alias("rules_version"),
+        )
+        .where("landed_rows > taken_rows")
+    )
+    _derive(changed, feeds, store)
+    deliveries.append(changed)
+    arrivals.acknowledge()
 
 
-def store_snapshots(announced: DataFrame, feeds: Feeds, store: Store, rejects: Sequence[DataFrame] = ()) -> None:
-    """Store the ``announced`` snapshots that the store lacks; quarantine their unnamed files and ``rejects``.
+def store_snapshots(announced: DataFrame, feeds: Feeds, store: Store) -> None:
+    """Store the ``announced`` snapshots that the store lacks, from the facts that have landed for them so far."""
+    new = outside_snapshots(headers_of(announced), store.ensure(HEADER).read(feeds.period))
+    state = {"has_header": F.lit(True), "is_stored": F.lit(False), "rules_version": F.lit(None).cast("bigint")}
+    _derive(checkpointed(new).withColumns(state), feeds, store)
 
-    The header is written last and is what makes a snapshot visible. Facts left behind by a stopped run are
-    recognised by their keys and not written again. Counters are selected by the store's catalogue, or by
-    the landed rules if the store has none.
+
+def _derive(changed: DataFrame, feeds: Feeds, store: Store) -> None:
+    """Make the facts and the quarantine of the ``changed`` snapshots what their landed rows give.
+
+    New headers are written last, and are what makes a snapshot visible. What a stopped run left behind is
+    recognised and not written again.
     """
-    header, catalog = store.ensure(HEADER), store["counter_catalog"]
-    new = checkpointed(outside_snapshots(headers_of(announced), header.read(feeds.period)))
-    period = Period.of(new)
+    versions = RuleVersions(store)
+    period, current = run_together(store.spark, [partial(Period.of, changed), partial(versions.in_force, feeds)])
     feeds = feeds.during(period)
-    history = FeedHistory(feeds, catalog.read() if catalog.exists() else None, new)
+    announced = changed.where("has_header").withColumn("rules_version", F.coalesce("rules_version", F.lit(current)))
+
+    def snapshots(condition: str = "true") -> DataFrame:
+        return announced.where(condition).select(SNAPSHOT)
+
+    def facts(name: str) -> DataFrame:
+        if name == "perf_counters":
+            return union_all(
+                FeedHistory(feeds, rules, snapshots(f"rules_version = {version}")).facts(name)
+                for version, rules in versions.used_by(announced).items()
+            )
+        landed = feeds.with_gained_readings() if name == "process_memory" else feeds
+        return FeedHistory(landed, snapshots=snapshots()).facts(name)
 
     def store_facts(name: str) -> None:
-        store.ensure(name).append_new(history.facts(name), period)
+        table, rows = store.ensure(name), facts(name)
+        table.widen(rows.schema)
+        table.reconcile(rows, snapshots(), period, may_empty=False)
 
     def quarantine() -> None:
-        unnamed = at_snapshots(feeds["master_files"].where("database_name IS NULL"), new)
-        rows = checkpointed(union_all([rejected(unnamed, "master_files", NO_DATABASE_NAME), *rejects]).distinct())
-        store.ensure("snapshot_quarantine").append_new(rows, Period.of(rows))
-
-    run_together(store.spark, [*(partial(store_facts, name) for name in FACT_TABLES), quarantine])
-    header.append(new)
+        orphaned = changed.where("NOT has_header AND NOT is_stored")
+        orphans = (rejected(at_snapshots(feeds[name], orphaned), name, NO_HEADER) for name in FACT_FEEDS)
+        unnamed = at_snapshots(feeds["master_files"].where("database_name IS NULL"), announced)
+        rows = union_all([rejected(unnamed, "master_files", NO_DATABASE_NAME), *orphans]).distinct()
+        store.ensure("snapshot_quarantine").reconcile(rows, changed.select(SNAPSHOT), period)
+
+    run_together(store.spark, [*(partial(store_facts, name) for name in FACT_TABLES), quarantine, versions.keep])
+    store[HEADER].append(announced.where("NOT is_stored"))
 
 
 def snapshot_contents(store: Store) -> DataFrame:

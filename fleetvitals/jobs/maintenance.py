@@ -1,19 +1,20 @@
 """Keeping stored tables complete, current and compact as data keeps arriving."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import HOUR, MICROSECOND, moment
 from fleetvitals.operators.intervals import rollup_time
-from fleetvitals.operators.joins import at_snapshots
+from fleetvitals.operators.joins import at_snapshots, outside_snapshots
 from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.operators.waits import WAIT_SAMPLE, WAIT_SERIES, under_categories, wait_means, wait_snapshots
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
 from fleetvitals.store.table import Table
+from fleetvitals.workspace import checkpointed
 
 _SERVER_HOUR = ["server_id", "report_time"]
 
@@ -27,31 +28,26 @@ def merge_waits(history: Table, waits: DataFrame, headers: DataFrame) -> None:
     history.append_new(wait_snapshots(at_snapshots(waits, headers)), Period.of(waits))
 
 
-def refresh_wait_rollup(
-    feeds: Feeds, rollup: Table, shipped_before: datetime | None = None, overlap: timedelta = HOUR
-) -> None:
-    """Bring a stored hourly wait rollup up to date with the snapshots shipped since its last refresh.
+def refresh_wait_rollup(feeds: Feeds, rollup: Table, shipped_before: datetime | None = None) -> None:
+    """Bring a stored hourly wait rollup up to date with the snapshots that it has not taken in yet.
 
     Only the server hours that those snapshots fall in are recomputed, from all their samples. Once the rows
-    are stored, the table's ``shipments`` note records how far shipments have been taken in. They can land out
-    of order, so a refresh looks ``overlap`` further back. Rows also tell their first and last shipment.
+    are stored, the snapshots are added to a ``shipments`` table beside them, so it does not matter how far out
+    of order a shipment lands. Rows also tell their first and last shipment.
     """
-    shipped_at = F.col("shipped_at")
-    shipped = feeds[HEADER_FEED].select(*SNAPSHOT, shipped_at, rollup_time("snapshot_time"))
-    if shipped_before:
-        shipped = shipped.where(shipped_at < moment(shipped_before))
-    taken = rollup.folder.read_note("shipments")
-    landed = shipped.selectExpr("string(max(shipped_at)) AS through", "count(*) AS headers").first().asDict()
-    if landed == taken:
-        return
-
-    through = taken.get("through")
-    new = shipped.where(shipped_at >= moment(datetime.fromisoformat(through) - overlap)) if through else shipped
-    period = Period.of(new, "report_time", F.col("report_time") + F.lit(HOUR - MICROSECOND))
-    touched = shipped.join(new.select(_SERVER_HOUR).distinct(), _SERVER_HOUR, "left_semi")
-    rows = _hourly_waits(feeds.during(period), touched.dropDuplicates(SNAPSHOT))
-    rollup.create(rows.schema).upsert(rows, period, _SERVER_HOUR)
-    rollup.folder.write_note("shipments", landed)
+    landed = feeds[HEADER_FEED].select(*SNAPSHOT, "shipped_at")
+    taken = Table(rollup.folder / "shipments", SNAPSHOT, "snapshot_time").create(landed.schema)
+    due = landed.where(F.col("shipped_at") < moment(shipped_before)) if shipped_before else landed
+    new = checkpointed(outside_snapshots(due, taken.read(feeds.period)).dropDuplicates(SNAPSHOT))
+    hours = new.select("server_id", rollup_time("snapshot_time")).distinct()
+    period = Period.of(hours, "report_time", F.col("report_time") + F.lit(HOUR - MICROSECOND))
+
+    shipped = new.unionByName(taken.read(period)).select("*", rollup_time("snapshot_time"))
+    rows = _hourly_waits(feeds.during(period), shipped.join(hours, _SERVER_HOUR, "left_semi"))
+    rollup.create(rows.schema)
+    if period:
+        rollup.upsert(rows, period, _SERVER_HOUR)
+        taken.append(new)
 
 
 def compact_table(table: Table) -> list[date]:

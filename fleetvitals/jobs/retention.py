@@ -10,7 +10,7 @@ from fleetvitals.concurrency import run_together
 from fleetvitals.functions.clock import date_of
 from fleetvitals.operators.joins import union_all
 from fleetvitals.operators.snapshots import RETENTION_DAYS, oldest_kept_date
-from fleetvitals.store.layout import FACT_TABLES, HEADER, HISTORY_TABLES, Store
+from fleetvitals.store.layout import DELIVERIES, FACT_TABLES, HEADER, HISTORY_TABLES, Store
 
 
 def apply_retention(store: Store, as_of: datetime, days: int = RETENTION_DAYS) -> None:
@@ -21,7 +21,7 @@ def apply_retention(store: Store, as_of: datetime, days: int = RETENTION_DAYS) -
     """
     oldest = oldest_kept_date(as_of, days)
     store[HEADER].drop_before(oldest)
-    run_together(store.spark, (partial(store[name].drop_before, oldest) for name in FACT_TABLES))
+    run_together(store.spark, (partial(store[name].drop_before, oldest) for name in [*FACT_TABLES, DELIVERIES]))
 
 
 def history_extent(store: Store) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetvitals.functions.clock import MINUTE, elapsed, floor_time
 from fleetvitals.functions.numbers import int_div, truncated_mean
@@ -18,7 +19,7 @@ from fleetvitals.operators.intervals import (
     rollup_time,
 )
 from fleetvitals.operators.sequences import runs, with_recent_previous
-from fleetvitals.sources.schemas import SNAPSHOT
+from fleetvitals.sources.schemas import FEED_SCHEMAS, HEADER_FEED, SNAPSHOT
 
 REPORT_NAME = "process memory"
 LIMIT_SETTING = "max server memory (mb)"
@@ -31,9 +32,10 @@ MEASURES = ["physical_memory_mb", "locked_pages_mb", "page_faults", "memory_util
 
 
 def process_memory(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot whose process memory could be read."""
+    """One row per snapshot whose process memory could be read, with any readings beyond the declared ones."""
+    gained = snapshots.drop(*StructType.fromDDL(FEED_SCHEMAS[HEADER_FEED]).names).columns
     readings = snapshots.where(F.col(IN_USE).isNotNull())
-    return readings.select(*SNAPSHOT, *REQUIRED_READINGS, *OPTIONAL_READINGS).dropDuplicates(SNAPSHOT)
+    return readings.select(*SNAPSHOT, *REQUIRED_READINGS, *OPTIONAL_READINGS, *gained).dropDuplicates(SNAPSHOT)
 
 
 def configured_limit_mb() -> Column:
