@@ -3,21 +3,23 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fleetvitals.concurrency import run_together
+from fleetvitals.functions.clock import date_of
 from fleetvitals.operators.constraints import offending_rows
 from fleetvitals.operators.joins import union_all
 from fleetvitals.operators.memory import IN_USE, REQUIRED_READINGS
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.landed_text import RAW_TEXT, SOURCE_FILE, read_landed_text
-from fleetvitals.sources.period import Period
+from fleetvitals.sources.period import DATE_PARTITION, Period
 from fleetvitals.sources.schemas import COLLECTED_FEEDS, HEADER_FEED, SNAPSHOT, SNAPSHOT_FEEDS
 from fleetvitals.store.layout import Store
 from fleetvitals.store.table import Table
+from fleetvitals.workspace import persisted
 
 BROKEN_LINES = "broken_lines"
 
@@ -26,7 +28,7 @@ def ingest_text_feeds(landing: str, typed: Feeds, multi_line: bool = True) -> No
     """Append a delivery's text files in ``<landing>/<feed>`` to the typed feeds, and quarantine broken lines.
 
     The header feed goes last, because its rows announce that a snapshot's other feeds are there. Loading a
-    delivery again repeats its rows, which every job counts once.
+    delivery again repeats its good rows, which every job counts once, and adds nothing to the quarantine.
     """
 
     def ingest(name: str) -> None:
@@ -87,17 +89,28 @@ def load_process_memory(spark: SparkSession, file_set: str, history: Table) -> N
 
 
 def check_constraints(feeds: Feeds, store: Store) -> None:
-    """Record the feeds' offending rows in the store, in place of earlier findings for the same dates."""
-    store.ensure("violations").replace(offending_rows(feeds))
+    """Record the feeds' offending rows in the store, in place of all earlier findings for the feeds' period."""
+    violations, findings = store.ensure("violations"), offending_rows(feeds)
+    checked = violations.dates()
+    if feeds.period is not None:
+        checked = list(filter(feeds.period.touches, checked))
+        findings = findings.unionByName(violations.read_dates(checked).where(~feeds.period.holds("snapshot_time")))
+    violations.replace(findings, dates=checked)
 
 
 def _sort_lines(lines: DataFrame, feed: str, typed: Feeds) -> None:
-    """Write good and broken lines apart. Only files in which the first pass met a broken line are read twice."""
-    is_broken, seen = F.isnotnull(RAW_TEXT), Observation()
-    damaged_files = F.collect_set(F.when(is_broken, F.col(SOURCE_FILE))).alias("damaged_files")
-    good = lines.observe(seen, damaged_files).where(~is_broken).drop(RAW_TEXT, SOURCE_FILE)
-    good.write.save(typed.path(feed), typed.format, mode="append")
-
-    broken = lines.where(F.col(SOURCE_FILE).isin(list(seen.get["damaged_files"])) & is_broken)
-    quarantined = broken.select(F.lit(feed).alias("feed"), SOURCE_FILE, RAW_TEXT)
-    quarantined.write.parquet(f"{typed.location}/{BROKEN_LINES}/{feed}", mode="append")
+    """Write good lines by date, and quarantine the broken ones that an earlier load of their file has not."""
+    is_broken = F.isnotnull(RAW_TEXT)
+    quarantine = Folder(typed.spark, typed.location) / BROKEN_LINES / feed
+    with persisted(lines):
+        good = lines.where(~is_broken).drop(RAW_TEXT, SOURCE_FILE)
+        if feed in SNAPSHOT_FEEDS:
+            writer = good.withColumn(DATE_PARTITION, date_of("snapshot_time")).write.partitionBy(DATE_PARTITION)
+        else:
+            writer = good.write
+        writer.save(typed.path(feed), typed.format, mode="append")
+
+        broken = lines.where(is_broken).select(F.lit(feed).alias("feed"), SOURCE_FILE, RAW_TEXT)
+        if quarantine.names():
+            broken = broken.exceptAll(typed.spark.read.schema(broken.schema).parquet(quarantine.path))
+        broken.write.parquet(quarantine.path, mode="append")

@@ -1,28 +1,112 @@
-"""Feeds that collectors land as text: JSON lines for the header feed, CSV with a header for the others."""
+"""Feeds that collectors land as text: JSON lines for the header feed, CSV with a header for the others.
 
-from pyspark.sql import DataFrame, SparkSession
+CSV is read line by line, so that large files are split over tasks and a torn line cannot take others with it. The
+lines of a value with line breaks are then put together again.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetvitals.sources.report_files import QUOTED_CSV
-from fleetvitals.sources.schemas import FEED_SCHEMAS, HEADER_FEED, NULLABLE
+from fleetvitals.sources.report_files import QUOTING
+from fleetvitals.sources.schemas import FEED_SCHEMAS, HEADER_FEED, NULLABLE, SNAPSHOT_FEEDS
 
 RAW_TEXT = "raw_text"
 SOURCE_FILE = "source_file"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
+_PARSING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_TEXT, "timestampNTZFormat": TIME_FORMAT}
+_IN_QUOTES = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_IN_QUOTES}"|[^",]*+)'
+# A line that leaves a quoted value open, and one that closes it. Records of snapshots start with a server and a date.
+_OPENS = rf'\A(?:{_FIELD},)++"{_IN_QUOTES}\z'
+_CLOSES = rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z'
+_SNAPSHOT_START = r'\A"?-?\d+"?,"?\d{4}-'
+_BLOCK = [SOURCE_FILE, "block"]
+
 
 def read_landed_text(spark: SparkSession, feed: str, path: str, multi_line: bool = True) -> DataFrame:
     """A feed's rows with its declared schema, their ``source_file``, and the ``raw_text`` of broken lines.
 
-    A line is broken if it does not parse, or if it lacks a required value; its values as JSON then stand for
-    its text. Where no value holds a line break, turn ``multi_line`` off: large CSV files are then split over
-    tasks, and a line torn inside quotes cannot take the next one with it.
+    A line is broken if it does not parse, if it leaves a quote open that no later line closes, or if it lacks
+    a required value; in the last case its values as JSON stand for its text. Where no value holds a line
+    break, turning ``multi_line`` off saves a shuffle.
     """
-    reader = spark.read.schema(f"{FEED_SCHEMAS[feed]}, {RAW_TEXT} string").options(
-        mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_TEXT, timestampNTZFormat=TIME_FORMAT
-    )
-    rows = reader.json(path) if feed == HEADER_FEED else reader.options(**QUOTED_CSV).csv(path, multiLine=multi_line)
-    cells = rows.drop(RAW_TEXT).columns
+    schema = f"{FEED_SCHEMAS[feed]}, {RAW_TEXT} string"
+    if feed == HEADER_FEED:
+        rows = spark.read.schema(schema).options(**_PARSING).json(path)
+        rows = rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    else:
+        lines = _lines(spark, path)
+        rows = _parsed(_rejoined(lines, feed) if multi_line else lines, schema)
+    cells = rows.drop(RAW_TEXT, SOURCE_FILE).columns
     lacks_value = F.expr(" OR ".join(f"{cell} IS NULL" for cell in cells if cell not in NULLABLE[feed]))
-    raw_text = F.coalesce(RAW_TEXT, F.when(lacks_value, F.to_json(F.struct(*cells))))
-    return rows.withColumns({RAW_TEXT: raw_text, SOURCE_FILE: F.col("_metadata.file_path")})
+    return rows.withColumn(RAW_TEXT, F.coalesce(RAW_TEXT, F.when(lacks_value, F.to_json(F.struct(*cells)))))
+
+
+def _has_odd_quotes() -> Column:
+    return (F.length("text") - F.length(F.replace("text", F.lit('"')))) % 2 == 1
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its file, the block of the file that its task read, and a number that rises in that block."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("text"),
+    )
+
+
+def _rejoined(lines: DataFrame, feed: str) -> DataFrame:
+    """Join a line that opens a value with those up to the next line with odd quotes, if that one closes the value."""
+    text = F.col("text")
+    opens = text.rlike(_OPENS) & (text.rlike(_SNAPSHOT_START) if feed in SNAPSHOT_FEEDS else F.lit(True))
+    role = F.when(opens, "opens").when(text.rlike(_CLOSES), "closes").otherwise("stray")
+    marked = lines.withColumn("role", F.when(_has_odd_quotes(), role))
+
+    forwards, backwards = (Window.partitionBy(_BLOCK).orderBy(order) for order in (F.asc("number"), F.desc("number")))
+    mark = F.when(F.isnotnull("role"), F.struct("role", "block", F.count("role").over(forwards).alias("place")))
+    before = F.coalesce(_latest("mark", forwards, until=-1), "mark_before")
+    after = F.coalesce(_latest("role", backwards, until=0), "role_after")
+    continues = (before["role"] == "opens") & (after == "closes")
+    opener = F.when(F.col("role") == "opens", F.col("mark")).when(continues, before)
+    placed = marked.join(_handovers(marked), _BLOCK).withColumn("mark", mark).withColumn("opener", opener)
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "number", "text")))["text"]
+    spanning = placed.where(F.isnotnull("opener")).groupBy(SOURCE_FILE, "opener")
+    joined = spanning.agg(F.array_join(in_order, "\n").alias("text")).drop("opener")
+    return placed.where(F.isnull("opener")).select(SOURCE_FILE, "text").union(joined)
+
+
+def _handovers(marked: DataFrame) -> DataFrame:
+    """For every block, the last line with odd quotes in the blocks before it and the first in those after it."""
+    number, in_file = F.when(F.isnotnull("role"), F.col("number")), Window.partitionBy(SOURCE_FILE)
+    last_mark = F.struct(F.max_by("role", number).alias("role"), "block", F.count("role").alias("place"))
+    edges = marked.groupBy(_BLOCK).agg(
+        F.when(F.count("role") > 0, last_mark).alias("last_mark"), F.min_by("role", number).alias("first_role")
+    )
+    return edges.select(
+        *_BLOCK,
+        _latest("last_mark", in_file.orderBy("block"), until=-1).alias("mark_before"),
+        _latest("first_role", in_file.orderBy(F.desc("block")), until=-1).alias("role_after"),
+    )
+
+
+def _latest(column: str, order: WindowSpec, until: int) -> Column:
+    return F.last(column, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, until))
+
+
+def _parsed(records: DataFrame, schema: str) -> DataFrame:
+    """The values of every record but blank lines and header lines."""
+    text = F.col("text")
+    first_column = StructType.fromDDL(schema).names[0]
+    values = F.from_csv(text, F.lit(schema), _PARSING | QUOTING)
+    return (
+        records.select(SOURCE_FILE, F.rtrim(text, F.lit("\r")).alias("text"))
+        .where(~text.rlike(rf'(?i)\A(\s*\z|﻿?"?{first_column}"?,)'))
+        # Filters are not pushed below a generator, so each record is parsed only once.
+        .select(F.inline(F.array(values)), SOURCE_FILE, text)
+        .withColumn(RAW_TEXT, F.when(_has_odd_quotes(), text).otherwise(F.col(RAW_TEXT)))
+        .drop("text")
+    )

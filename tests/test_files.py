@@ -17,7 +17,7 @@ from fleetvitals.sources.report_files import FORMATS, LAYOUTS, read_report, writ
 from fleetvitals.sources.schemas import SNAPSHOT
 from fleetvitals.store.table import Table
 from tests import rows
-from tests.support import as_arrow, at, values
+from tests.support import as_arrow, at, settings, values
 
 AWKWARD_NAMES = ["", None, " padded ", 'a,"b"', '"', "<倉庫> & 😀", "back\\", "two\r\nlines\n", "null", "#x"]
 
@@ -105,6 +105,29 @@ def test_broken_lines_are_quarantined_with_their_text(spark, tmp_path, multi_lin
     assert {(feed, line) for feed in broken for line in broken[feed][:3]} < set(quarantined)
 
 
+@pytest.mark.parametrize("task_bytes", ["32m", "7k"], ids=["one_task", "split_over_tasks"])
+def test_a_torn_quote_takes_no_good_row_with_it_and_line_breaks_survive(spark, tmp_path, task_bytes):
+    # A made-up delivery, with two lines torn inside quotes on purpose.
+    texts = [f"plain {number}" for number in range(1001)]
+    texts[700:705] = ['a,\r\n"b"\n', "\n", "long\n" * 4000, "1,2024-03-01T12:00:12,R,1,x\n" * 2, 'one "line"']
+    lines = [f"1,2024-03-01T12:00:12,R,{number}," for number in range(1001)]
+    lines = [start + (t if "plain" in t else '"' + t.replace('"', '""') + '"') for start, t in zip(lines, texts)]
+    torn = ['1,2024-03-01T12:00:12,R,7,"<Record id=""1', '1,2024-03-01T12:00:12,R,8,"']
+    header = "server_id,snapshot_time,ring_buffer_type,ms_ticks,record_xml"
+    (tmp_path / "ring_buffers").mkdir()
+    (tmp_path / "ring_buffers" / "a.csv").write_text("\r\n".join([header, torn[0], *lines[:9], torn[1], *lines[9:]]))
+    typed = Feeds(spark, str(tmp_path / "typed"))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        ingest.ingest_text_feeds(str(tmp_path), typed)
+    assert values(typed["ring_buffers"], "ms_ticks", "record_xml") == list(enumerate(texts))
+    assert all("snapshot_date=2024-03-01" in file for file in typed["ring_buffers"].inputFiles())
+    summary = ingest.ingest_summary(typed, ["ring_buffers"])
+    assert values(summary, "good_rows", "bad_rows", "text_chars") == [(1001, 2, len("R".join(texts)) + 1)]
+    ingest.ingest_text_feeds(str(tmp_path), typed)
+    assert values(ingest.broken_lines(typed), "raw_text") == [(line,) for line in torn]
+
+
 @pytest.mark.parametrize("order", [["narrow", "wide", "narrow"], ["wide", "narrow"]])
 def test_new_memory_columns_widen_the_history_in_any_order(spark, tmp_path, order):
     readings = [
@@ -132,6 +155,7 @@ def test_a_database_query_is_read_in_slices_and_exported(spark, frame, tmp_path)
     query = DatabaseQuery(url, "SELECT * FROM waits", '"server_id"', partitions=4)
 
     assert query.read(spark).rdd.getNumPartitions() == 4
-    assert values(export.export_database_query(spark, query, str(tmp_path / "out"))) == values(source)
+    for file_format in FORMATS:
+        assert values(export.export_database_query(spark, query, str(tmp_path / "out"), file_format)) == values(source)
     assert values(replace(query, bounds=(10, 20)).read(spark)) == values(source)
     assert replace(query, sql='SELECT * FROM waits WHERE "n" < 0').read(spark).isEmpty()

@@ -1,11 +1,13 @@
 """The store's jobs: what they write, and that they can be stopped and rerun."""
 
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetvitals import cli
-from fleetvitals.history import StoredHistory
+from fleetvitals.history import FeedHistory, StoredHistory
 from fleetvitals.jobs import collect, export, ingest, maintenance, retention, sample, setup
 from fleetvitals.reports import Reports
 from fleetvitals.sources.report_files import read_report
@@ -175,3 +177,25 @@ def test_a_refresh_recomputes_only_the_hours_that_new_shipments_touch(landing, f
     settled = set(rollup.read().inputFiles())
     maintenance.refresh_wait_rollup(feeds, rollup)
     assert set(rollup.read().inputFiles()) == settled
+
+
+def test_a_refresh_takes_in_a_shipment_that_lands_thirty_hours_out_of_order(landing, feeds, store):
+    rollup, late = Table(store.folder / "rollup", dated_by="report_time"), NEW - timedelta(hours=30)
+    maintenance.refresh_wait_rollup(feeds, rollup)
+    land(landing, "server_snapshots", [rows.header(late)])
+    land(landing, "wait_stats", [rows.wait(late, "W", 1)])
+    maintenance.refresh_wait_rollup(feeds, rollup)
+    expected = Reports(FeedHistory(feeds)).wait_rollup()
+    assert values(rollup.read(), *expected.columns) == values(expected) and expected.count() == 3
+
+
+def test_a_stopped_export_leaves_the_five_earlier_reports(spark, landing, feeds, tmp_path):
+    output = str(tmp_path / "export")
+    export.export_reports(Reports(FeedHistory(feeds)), output, AS_OF)
+    before = values(export.export_summary(spark, output))
+    land(landing, "server_snapshots", [rows.header("12:00:12")])
+    failing = Reports(FeedHistory(feeds))
+    stopped = failing.wait_rollup().withColumn("wait_time_ms", F.raise_error("stopped on purpose").cast("bigint"))
+    with mock.patch.object(failing, "wait_rollup", lambda _: stopped), pytest.raises(Exception, match="on purpose"):
+        export.export_reports(failing, output, AS_OF)
+    assert values(export.export_summary(spark, output)) == before and len(before) == 5
