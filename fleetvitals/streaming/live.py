@@ -106,7 +106,10 @@ class BlockingEpisodes(LiveReport):
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         """Redo, per server, the span of the new blocks together with the stored episodes that it comes near."""
         first, last, pause = F.col("first"), F.col("last"), F.lit(self.window)
-        stored = self.result.create(StructType.fromDDL(self.schema)).read(before_batch=batch_id)
+        time, longest = F.col("snapshot_time"), self._longest_episode()
+        reach = Period.of(batch, time - F.lit(longest) - pause, time + pause)
+        within_reach = Period.between(reach.spans[0][0], reach.spans[-1][1]) if reach else reach
+        stored = self.result.create(StructType.fromDDL(self.schema)).read(within_reach, before_batch=batch_id)
         extremes = F.min(first).alias("first"), F.max(last).alias("last")
         moments = batch.selectExpr("server_id", "snapshot_time AS first", "snapshot_time AS last")
         new = moments.groupBy("server_id").agg(*extremes)
@@ -114,8 +117,19 @@ class BlockingEpisodes(LiveReport):
         reopened = stored.join(new, "server_id").where(is_near).select("server_id", "started_at", "ended_at")
         with persisted(new.union(reopened).groupBy("server_id").agg(*extremes)) as spans:
             known = self.ledger.read(Period.of(spans, first, last)).join(spans, "server_id")
-            episodes = self._report_on(known.where(F.col("snapshot_time").between(first, last)))
-            self.result.revise(reopened, episodes, batch_id)
+            with persisted(self._report_on(known.where(time.between(first, last)))) as episodes:
+                self.folder.write_note("longest", {"seconds": max(longest, _longest_of(episodes)).total_seconds()})
+                self.result.revise(reopened, episodes, batch_id)
+
+    def _longest_episode(self) -> timedelta:
+        """No stored episode lasts longer, so none that started further back can reach a new block."""
+        if note := self.folder.read_note("longest"):
+            return timedelta(**note)
+        return _longest_of(self.result.read()) if self.result.table.exists() else timedelta()
+
+
+def _longest_of(episodes: DataFrame) -> timedelta:
+    return episodes.agg(F.max(F.col("ended_at") - F.col("started_at"))).first()[0] or timedelta()
 
 
 def stream_latest_counters(feeds: Feeds, current: Table, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:

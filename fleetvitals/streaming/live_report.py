@@ -81,8 +81,9 @@ class LiveReport:
         if batch_id and batch_id % self.tidy_every == 0:
             compact_table(self.ledger)
             self.result.fold(batch_id)
-        self.ledger.append(batch, rebalance=False)
-        self._revise(batch, batch_id)
+        with persisted(batch):
+            self.ledger.append(batch, rebalance=False)
+            self._revise(batch, batch_id)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         start = F.col("window_start")
