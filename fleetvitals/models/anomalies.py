@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import MINUTE, date_of, end_of_bucket
 from fleetvitals.functions.text import without_service
+from fleetvitals.operators.counters import CPU_OBJECT
 from fleetvitals.operators.files import FILE, FILE_READING, io_steps
 from fleetvitals.operators.joins import union_all
 from fleetvitals.operators.wait_rules import best_category
@@ -31,7 +32,8 @@ def interval_signals(
 ) -> DataFrame:
     """One ``value`` per server, interval and ``signal``, from counters, memory, waits and file I/O.
 
-    Instances, wait types and files are summed up, so the catalogues bound a server's number of signals.
+    Instances are averaged, which also suits percentages, and wait types and files are summed, so the catalogues
+    bound a server's number of signals. The CPU readings stay apart, as load that moves between them matters.
     """
     interval_end = end_of_bucket("snapshot_time", width).alias("report_time")
 
@@ -42,8 +44,10 @@ def interval_signals(
         wide = rows.select(*INTERVAL, *(value.cast("double").alias(name) for name, value in values.items()))
         return wide.unpivot(INTERVAL, None, "signal", "value")
 
-    counter = F.lower(F.concat(F.lit("counter "), without_service("object_name"), F.lit("/"), "counter_name"))
-    counters = counter_report.groupBy(*INTERVAL, counter.alias("signal")).agg(F.sum("cntr_value").alias("value"))
+    cpu_reading = F.when(F.lower("object_name") == CPU_OBJECT, F.col("instance_name"))
+    counter = F.concat_ws("/", without_service("object_name"), "counter_name", cpu_reading)
+    counter_signal = F.lower(F.concat(F.lit("counter "), counter)).alias("signal")
+    counters = counter_report.groupBy(*INTERVAL, counter_signal).agg(F.avg("cntr_value").alias("value"))
 
     wait_rates = wait_steps(wait_stats).groupBy(*WAIT_SERIES, "hour", interval_end).agg(per_second("wait_time_ms"))
     waits = (
@@ -102,16 +106,21 @@ def anomaly_scores(signals: DataFrame, named_signals: int = 3, min_shrinkage: fl
 
     def scores(key: tuple, day: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         times, z = matrix(day)
-        names = dict(zip(day["position"], day["signal"]))
         usual = model["cells"].iat[0].reshape(z.shape[1], -1)
-        rows = []
-        for time, point in zip(times, z):
-            seen = np.flatnonzero(~np.isnan(point))
-            shares = point[seen] * np.linalg.solve(usual[np.ix_(seen, seen)], point[seen])
-            leading = [seen[i] for i in np.argsort(-shares, kind="stable")[:named_signals] if shares[i] > 1e-9]
-            behind = "; ".join(f"{names[i]} {'high' if point[i] > 0 else 'low'}" for i in leading)
-            rows.append((key[0], time, len(seen), max(shares.mean(), 0.0) ** 0.5, behind))
-        return pd.DataFrame(rows)
+        present, shares = ~np.isnan(z), np.zeros(z.shape)
+        patterns, pattern_of = np.unique(present, axis=0, return_inverse=True)
+        for number, seen in enumerate(patterns):
+            alike = np.ix_(pattern_of.ravel() == number, seen)
+            shares[alike] = z[alike] * np.linalg.solve(usual[np.ix_(seen, seen)], z[alike].T).T
+
+        names = np.full(z.shape[1], "", object)
+        names[day["position"]] = day["signal"]
+        leading = np.arange(len(z))[:, None], np.argsort(-shares, axis=1, kind="stable")[:, :named_signals]
+        labels = names[leading[1]] + np.where(z[leading] > 0, " high; ", " low; ").astype(object)
+        behind = pd.Series(np.where(shares[leading] > 1e-9, labels, "").sum(axis=1)).str.removesuffix("; ")
+        counts = present.sum(axis=1)
+        distances = np.sqrt(np.maximum(shares.sum(axis=1) / counts, 0))
+        return pd.DataFrame(dict(enumerate([key[0], times, counts, distances, behind])))
 
     cells = "server_id bigint, intervals bigint, cells array<double>"
     daily = standard.groupBy(*server_day).applyInPandas(products, cells)

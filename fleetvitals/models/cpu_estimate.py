@@ -6,21 +6,21 @@ that the counters do not explain.
 
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetvitals.functions.clock import MICROSECOND, MINUTE, elapsed, moment
 from fleetvitals.functions.text import name_key, without_service
 from fleetvitals.operators.counter_rules import RUNNING_TOTAL
 from fleetvitals.operators.gauges import is_gauge
+from fleetvitals.operators.joins import broadcast_if_small
 from fleetvitals.operators.sequences import with_recent_previous
 from fleetvitals.sources.schemas import SNAPSHOT
-from fleetvitals.workspace import checkpointed
+from fleetvitals.workspace import scratch_path, written
 
-# The model's inputs are the counters that most servers report, at most this many.
-MAX_INPUTS = 64
 # Predicted when there is no label to learn from.
 UNINFORMED_PCT = 50.0
 
@@ -28,20 +28,21 @@ _LEVEL = "level:"
 
 
 def estimate_cpu(samples: DataFrame, cpu: DataFrame, train_before: datetime, penalty: float = 0.3) -> DataFrame:
-    """Fit a lasso on the snapshots before ``train_before``, and estimate CPU for every later snapshot."""
-    is_training = F.col("snapshot_time") < moment(train_before)
-    labels = cpu.select(*SNAPSHOT, F.col("process_pct").alias("actual_pct"))
-    examples = checkpointed(_inputs(samples, is_training).join(labels, SNAPSHOT, "left"))
-    training = examples.where(is_training & F.col("actual_pct").isNotNull())
-    later = examples.where(~is_training)
+    """Fit a lasso on the snapshots before ``train_before``, and estimate CPU for every later snapshot.
 
-    features = _scaled_inputs(training)
-    if features is None:
+    Every gauge and running total that varies in training is an input, however many there are.
+    """
+    is_earlier = F.col("snapshot_time") < moment(train_before)
+    is_training = is_earlier & F.isnotnull("actual_pct")
+    labels = cpu.select(*SNAPSHOT, F.col("process_pct").alias("actual_pct"))
+    inputs = written(_inputs(samples), "cpu-inputs")
+    examples = _as_vectors(_scaled(inputs, _ranges(inputs.where(is_earlier))).join(labels, SNAPSHOT, "left"))
+    training, later = examples.where(is_training), examples.where(~is_earlier)
+    if training.isEmpty():
         return later.select(*SNAPSHOT, "actual_pct", F.lit(UNINFORMED_PCT).alias("predicted_pct"))
-    lasso = LinearRegression(labelCol="actual_pct", regParam=penalty, elasticNetParam=1.0, solver="normal")
-    model = lasso.fit(training.withColumn("features", features))
+    model = LinearRegression(labelCol="actual_pct", regParam=penalty, elasticNetParam=1.0).fit(training)
     percent = F.greatest(F.lit(0.0), F.least(F.lit(100.0), "prediction")).alias("predicted_pct")
-    return model.transform(later.withColumn("features", features)).select(*SNAPSHOT, "actual_pct", percent)
+    return model.transform(later).select(*SNAPSHOT, "actual_pct", percent)
 
 
 def _signal() -> Column:
@@ -50,56 +51,41 @@ def _signal() -> Column:
     return F.concat(kind, without_service(name_key("object_name")), F.lit("/"), name_key("counter_name"))
 
 
-def _most_reported(samples: DataFrame) -> list[str]:
-    """The signals to use as inputs. Without any, a name that matches nothing keeps the examples' shape."""
-    per_spelling = samples.select("server_id", "object_name", "counter_name", "cntr_type").distinct()
-    servers = per_spelling.groupBy(_signal().alias("signal")).agg(F.count_distinct("server_id").alias("servers"))
-    return [row.signal for row in servers.dropna().orderBy(F.desc("servers"), "signal").take(MAX_INPUTS)] or [_LEVEL]
-
-
-def _inputs(samples: DataFrame, is_training: Column) -> DataFrame:
-    """Per snapshot, the level of each chosen gauge and the logarithmic rate of each chosen running total.
+def _inputs(samples: DataFrame) -> DataFrame:
+    """Per snapshot and signal, the level of a gauge or the logarithmic rate of a running total.
 
     A counter is read at its greatest instance, which is the total where there is one and ignores repeats.
     """
-    chosen = _most_reported(samples.where(is_training))
-
-    def reading(position: int) -> Column:
-        return F.max(F.when(F.col("position") == position, F.col("cntr_value"))).cast("double")
-
-    def model_input(now: Column, position: Column) -> Column:
-        before = F.col("previous.readings")[position]
-        seconds = elapsed(MICROSECOND, "previous.snapshot_time", "snapshot_time") / 1e6
-        is_level = F.lit([name.startswith(_LEVEL) for name in chosen])[position]
-        return F.when(is_level, F.coalesce(now, before)).when(now >= before, F.log1p((now - before) / seconds))
-
-    positions = samples.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(chosen)).alias("position", "signal")
-    )
-    wide = (
-        samples.withColumn("signal", _signal())
-        .join(F.broadcast(positions), "signal", "left")
-        .groupBy(SNAPSHOT)
-        .agg(F.array(*map(reading, range(len(chosen)))).alias("readings"))
-    )
-    paired = with_recent_previous(wide, ["server_id"], ["readings"], 10 * MINUTE)
-    return paired.select(*SNAPSHOT, F.transform("readings", model_input).alias("inputs"))
-
-
-def _scaled_inputs(training: DataFrame) -> Column | None:
-    """The inputs held to the range seen in training, with its mean for a missing one; None without examples."""
-    value = F.col("col")
-    seen = (
-        training.select(F.posexplode("inputs"))
-        .groupBy("pos")
-        .agg(F.array(*(F.zeroifnull(summary(value)) for summary in (F.min, F.avg, F.max))))
-        .collect()
-    )
-    if not seen:
-        return None
-
-    def held(given: Column, usual: Column) -> Column:
-        low, mean, high = usual[0], usual[1], usual[2]
-        return F.zeroifnull(F.try_divide(F.greatest(low, F.least(high, F.coalesce(given, mean))) - mean, high - low))
-
-    return array_to_vector(F.zip_with("inputs", F.lit([usual for _, usual in sorted(seen)]), held))
+    now, before = F.col("reading"), F.col("previous.reading")
+    greatest = F.max("cntr_value").cast("double").alias("reading")
+    readings = samples.groupBy(*SNAPSHOT, _signal().alias("signal")).agg(greatest)
+    seconds = elapsed(MICROSECOND, "previous.snapshot_time", "snapshot_time") / 1e6
+    value = F.when(F.col("signal").startswith(_LEVEL), now).when(now >= before, F.log1p((now - before) / seconds))
+    paired = with_recent_previous(readings, ["server_id", "signal"], ["reading"], 10 * MINUTE)
+    return paired.select(*SNAPSHOT, "signal", value.alias("value"))
+
+
+def _ranges(inputs: DataFrame) -> DataFrame:
+    """One row per signal that varies: its range, its mean and its ``position`` among the model's inputs."""
+    summaries = F.min("value").alias("low"), F.avg("value").alias("mean"), F.max("value").alias("high")
+    varying = inputs.dropna().groupBy("signal").agg(*summaries).where("low < high")
+    return broadcast_if_small(varying.withColumn("position", F.row_number().over(Window.orderBy("signal")) - 1))
+
+
+def _scaled(inputs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per snapshot, the parts of a sparse vector. Values are held to their range, and a missing one is the mean."""
+    low, mean, high = F.col("low"), F.col("mean"), F.col("high")
+    held = (F.greatest(low, F.least(high, "value")) - mean) / (high - low)
+    entry = F.when(F.isnotnull("value") & F.isnotnull("position"), F.struct("position", held.alias("value")))
+    entries = F.sort_array(F.collect_list(entry))
+    sparse = F.struct(F.lit(0), F.lit(max(ranges.count(), 1)), entries["position"], entries["value"])
+    features = sparse.cast(VectorUDT.sqlType().toNullable()).alias("features")
+    return inputs.join(ranges, "signal", "left").groupBy(SNAPSHOT).agg(features)
+
+
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    """Spark has no expression that makes a sparse vector, but it reads one from a table that holds its parts."""
+    path = scratch_path(examples.sparkSession, "cpu-examples")
+    examples.write.parquet(path)
+    schema = StructType(list(examples.drop("features").schema)).add("features", VectorUDT())
+    return examples.sparkSession.read.schema(schema).parquet(path)

@@ -16,7 +16,7 @@ from fleetvitals.plans.cpu import LATEST_CPU_SQL
 from fleetvitals.plans.defaults import TRAIN_BEFORE
 from fleetvitals.plans.waits import WAIT_DELTAS_SQL
 from tests import rows
-from tests.support import assert_same_rows, at, run_sql, sample_data, values
+from tests.support import assert_same_rows, at, land, run_sql, sample_data, values
 
 CPU = "server_id bigint, snapshot_time timestamp_ntz, process_pct int"
 
@@ -126,6 +126,16 @@ def test_cpu_estimate_ignores_later_labels_and_copes_without_any(frame):
     assert predictions_given([]) == [cpu_estimate.UNINFORMED_PCT] * 10
 
 
+def test_cpu_estimate_finds_its_counter_behind_hundreds_that_sort_first(frame):
+    chance, times = random.Random(3), [at("12:00:12") + timedelta(minutes=minute) for minute in range(400)]
+    loads = [chance.randrange(100) for _ in times]
+    landed = [rows.counter(time, "busy", 7 * load, obj="Engine:Z") for time, load in zip(times, loads)]
+    landed += [rows.counter(time, f"n{n}", chance.randint(0, n % 3)) for time in times for n in range(300)]
+    cpu = frame(CPU, [{"snapshot_time": time, "process_pct": load} for time, load in zip(times, loads)])
+    found = values(cpu_estimate.estimate_cpu(frame("counter_samples", landed), cpu, times[300]))
+    assert [row[-1] for row in found] == pytest.approx(loads[300:], abs=3)
+
+
 def test_blocking_risk_ranks_blocked_snapshots_higher(spark):
     data_dir = sample_data("sf0.1")
     found = predictions.blocking_risk(spark, data_dir)
@@ -202,3 +212,15 @@ def test_every_interval_with_a_signal_gets_a_score(spark):
     assert np.isfinite(scores.anomaly_score).all()
     kinds = {name.split(" ")[0] for names in scores.leading_signals for name in names.split("; ")}
     assert {"counter", "wait", "io"} <= kinds
+
+
+def test_load_that_moves_from_the_server_to_other_processes_ranks_first_and_is_named(spark, landing):
+    chance, times = random.Random(5), [at("00:00:12") + timedelta(minutes=5 * step) for step in range(200)]
+    readings = [(chance.randint(38, 42), chance.randint(9, 11)) for _ in times]
+    readings[120] = 10, 40
+    land(landing, "counter_rules", [rows.cpu_rule("sql"), rows.cpu_rule("system")])
+    land(landing, "server_snapshots", [rows.header(time) for time in times])
+    land(landing, "ring_buffers", [rows.cpu(time, own, 100 - own - rest) for time, (own, rest) in zip(times, readings)])
+    worst = predictions.interval_anomaly_scores(spark, str(landing)).orderBy(F.desc("anomaly_score")).first()
+    assert worst.report_time == at("10:05:00")
+    assert {name.rpartition("/")[2] for name in worst.leading_signals.split("; ")} == {"sql low", "system high"}
