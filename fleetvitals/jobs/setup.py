@@ -1,4 +1,4 @@
-"""Installing a monitoring store, and editing its catalogues."""
+"""Installing a monitoring store, and editing its configuration."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.concurrency import run_together
+from fleetvitals.history import StoredHistory
 from fleetvitals.operators.catalogs import upsert_rules
 from fleetvitals.operators.intervals import DEFAULT_WIDTHS, WIDTH, report_widths
 from fleetvitals.operators.inventory import database_inventory, server_inventory
@@ -18,17 +19,19 @@ from fleetvitals.store.table import Table
 from fleetvitals.workspace import checkpointed
 
 
-def setup_store(feeds: Feeds, store: Store, widths: Sequence[int] = DEFAULT_WIDTHS) -> None:
+def setup_store(feeds: Feeds, store: Store, widths: Sequence[int] | None = None) -> None:
     """Create the history tables, load the catalogues and record the inventories.
 
     A table is created and filled only if it is missing, so a second run changes nothing and a stopped run is
-    completed by the next.
+    completed by the next. ``widths`` that differ from a store's own are refused; see ``reconfigure_store``.
     """
-    in_force = F.explode(F.lit(report_widths(widths))).alias(WIDTH)
+    in_force = report_widths(DEFAULT_WIDTHS if widths is None else widths)
+    if widths is not None and store["report_widths"].exists() and in_force != StoredHistory(store).widths():
+        raise ValueError("the store is set up with other widths; reconfigure it to change them")
     contents = {
         "counter_catalog": lambda: feeds["counter_rules"],
         "wait_catalog": lambda: feeds["wait_rules"],
-        "report_widths": lambda: store.spark.range(1, numPartitions=1).select(in_force),
+        "report_widths": lambda: _width_rows(store, in_force),
         "database_list": lambda: database_inventory(feeds["master_files"]),
         "server_list": lambda: server_inventory(feeds[HEADER_FEED], feeds["session_samples"]),
     }
@@ -46,3 +49,30 @@ def change_catalog(catalog: Table, changes: DataFrame) -> DataFrame:
     merged = checkpointed(upsert_rules(catalog.read(), changes, catalog.key))
     catalog.replace(merged)
     return merged
+
+
+def reconfigure_store(
+    store: Store,
+    counter_changes: DataFrame | None = None,
+    wait_changes: DataFrame | None = None,
+    widths: Sequence[int] | None = None,
+) -> None:
+    """Upsert rules and set the report widths of a running store. Its history is not touched.
+
+    Widths and wait rules apply to all history at once, counter rules to the snapshots stored from now on. All
+    changes are checked before any is written, and making them again changes nothing.
+    """
+    changes = {"counter_catalog": counter_changes, "wait_catalog": wait_changes}
+    contents = {
+        name: checkpointed(upsert_rules(store[name].read(), rules, store[name].key))
+        for name, rules in changes.items()
+        if rules is not None
+    }
+    if widths is not None:
+        contents["report_widths"] = _width_rows(store, report_widths(widths))
+    for name, rows in contents.items():
+        store[name].replace(rows)
+
+
+def _width_rows(store: Store, widths: list[int]) -> DataFrame:
+    return store.spark.range(1, numPartitions=1).select(F.explode(F.lit(widths)).alias(WIDTH))

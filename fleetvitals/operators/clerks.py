@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import is_legacy
+from fleetvitals.operators.intervals import rollup_time
 from fleetvitals.operators.memory import configured_limit_mb
 from fleetvitals.sources.schemas import SNAPSHOT
 
@@ -62,3 +63,32 @@ def clerk_buckets(node_totals: DataFrame, snapshots: DataFrame, threshold: float
         )
         .join(limits, SNAPSHOT, "left")
     )
+
+
+def clerk_breakdown(history: DataFrame) -> DataFrame:
+    """Each clerk's hourly mean, peak and share of its server's memory, from the rows of ``clerk_buckets``.
+
+    A mean is taken over all the hour's snapshots that hold any memory, so the means stack up to the mean total.
+    """
+    held, hour = F.zeroifnull("total_kb"), Window.partitionBy("server_id", "report_time")
+    opens_snapshot = F.col("clerk_name") == F.min("clerk_name").over(Window.partitionBy(SNAPSHOT))
+    return (
+        history.where(F.col("snapshot_total_kb") > 0)
+        .withColumn("opens_snapshot", opens_snapshot)
+        .groupBy("server_id", rollup_time("snapshot_time"), "clerk_name")
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.count_if("opens_snapshot").alias("opened"),
+            F.sum(held).alias("held_kb"),
+            F.max(held).alias("peak_kb"),
+        )
+        .select(
+            "server_id",
+            "report_time",
+            "clerk_name",
+            "snapshots",
+            (F.col("held_kb") / F.sum("opened").over(hour)).alias("mean_kb"),
+            "peak_kb",
+            F.try_divide("held_kb", F.sum("held_kb").over(hour)).alias("memory_share"),
+        )
+    )

@@ -128,6 +128,17 @@ def with_running_totals(
     )
 
 
+def with_earlier_peak(rows: DataFrame, keys: Sequence[str], column: str, time: str = "snapshot_time") -> DataFrame:
+    """Add ``earlier_peak``: the greatest ``column`` among the series' rows before; null for its first row."""
+    chunk, before = [*keys, "hour"], (Window.unboundedPreceding, -1)
+    chunked = _chunked(rows, "hour", ticks(HOUR, time))
+    earlier_hours = Window.partitionBy(*keys).orderBy("hour").rowsBetween(*before)
+    handovers = chunked.groupBy(chunk).agg(F.max(F.max(column)).over(earlier_hours).alias("handover"))
+    inside = F.max(column).over(Window.partitionBy(chunk).orderBy(time).rowsBetween(*before))
+    peak = F.greatest(inside, "handover")
+    return chunked.join(handovers, chunk).withColumn("earlier_peak", peak).drop("hour", "handover")
+
+
 def runs(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,6 +4,8 @@ from datetime import datetime
 
 # "Now", for ages and retention.
 AS_OF = datetime(2024, 3, 5, 0, 0, 20)
+# "Now" for a further run of a job, three days on.
+LATER_AS_OF = datetime(2024, 3, 8, 0, 0, 20)
 # Where the baseline period of a comparison ends and the current one begins.
 CURRENT_PERIOD_FROM = datetime(2024, 2, 29)
 # Models learn from what lies before this, and predict the rest.

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.models import forecasts
-from fleetvitals.operators import files
+from fleetvitals.operators import database_usage, files
 from fleetvitals.plans.defaults import FORECAST_AT
 from fleetvitals.plans.inputs import landed_reports
 from fleetvitals.sources.feeds import Feeds
@@ -104,3 +104,38 @@ FROM (SELECT DISTINCT *, epoch(snapshot_time - TIMESTAMP '{FORECAST_AT}') / 8640
 GROUP BY 1, 2, 3
 HAVING count(*) >= 5 AND max(snapshot_time) >= min(snapshot_time) + INTERVAL 12 HOUR
 """
+
+
+def database_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's daily sampled CPU and file I/O by database, to show which ones cost the most."""
+    feeds = Feeds(spark, data_dir)
+    return database_usage.database_resource_usage(feeds["request_samples"], feeds["file_io"], feeds["master_files"])
+
+
+DATABASE_RESOURCE_USAGE_SQL = f"""
+WITH charges AS (
+    SELECT server_id, snapshot_time, database_id, 0 AS io_bytes,
+        greatest(cpu_time_ms - coalesce(max(cpu_time_ms) OVER (
+            PARTITION BY server_id, session_id, request_id, start_time ORDER BY snapshot_time
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS cpu_ms
+    FROM (SELECT DISTINCT * FROM request_samples WHERE session_id > 50)
+    UNION ALL
+    SELECT a.server_id, a.snapshot_time, a.database_id,
+        a.num_of_bytes_read - b.num_of_bytes_read + a.num_of_bytes_written - b.num_of_bytes_written, 0
+    FROM (SELECT DISTINCT * FROM file_io) a ASOF JOIN file_io b ON a.server_id = b.server_id
+        AND a.database_id = b.database_id AND a.file_id = b.file_id AND a.snapshot_time > b.snapshot_time
+    WHERE a.snapshot_time <= b.snapshot_time + INTERVAL 10 MINUTE
+        AND {" AND ".join(f"a.{total} >= b.{total}" for total in files.IO_TOTALS)}),
+totals AS (
+    SELECT server_id, snapshot_time::DATE AS usage_date, database_id,
+        sum(cpu_ms)::BIGINT AS cpu_ms, sum(io_bytes)::BIGINT AS io_bytes
+    FROM charges GROUP BY ALL),
+names AS (
+    SELECT server_id, snapshot_time::DATE AS usage_date, database_id,
+        first(database_name ORDER BY snapshot_time DESC, database_name) AS database_name
+    FROM master_files WHERE database_name IS NOT NULL GROUP BY 1, 2, 3)
+SELECT server_id, usage_date, database_id, database_name, cpu_ms, io_bytes,
+    cpu_ms / nullif(sum(cpu_ms) OVER server_day, 0) AS cpu_share,
+    io_bytes / nullif(sum(io_bytes) OVER server_day, 0) AS io_share
+FROM totals NATURAL LEFT JOIN names WINDOW server_day AS (PARTITION BY server_id, usage_date)
+"""

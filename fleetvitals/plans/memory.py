@@ -187,3 +187,19 @@ FROM (SELECT *, sum(total_kb) OVER (PARTITION BY server_id, snapshot_time) AS ov
 JOIN ({MEMORY_LIMITS_SQL}) USING (server_id, snapshot_time)
 GROUP BY 1, 2, 3
 """
+
+
+def memory_clerk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each server's memory goes, hour by hour, for a stacked chart."""
+    return clerks.clerk_breakdown(collect_memory_clerks(spark, data_dir))
+
+
+MEMORY_CLERK_BREAKDOWN_SQL = f"""
+WITH used AS (
+    SELECT *, date_trunc('hour', snapshot_time) AS report_time
+    FROM ({COLLECT_MEMORY_CLERKS_SQL}) WHERE snapshot_total_kb > 0),
+hours AS (SELECT server_id, report_time, count(DISTINCT snapshot_time) AS n, sum(total_kb) AS kb FROM used GROUP BY ALL)
+SELECT server_id, report_time, clerk_name, count(*) AS snapshots, sum(coalesce(total_kb, 0)) / n AS mean_kb,
+    max(coalesce(total_kb, 0)) AS peak_kb, sum(coalesce(total_kb, 0)) / kb AS memory_share
+FROM used NATURAL JOIN hours GROUP BY 1, 2, 3, n, kb
+"""

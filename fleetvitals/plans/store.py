@@ -1,5 +1,6 @@
 """Queries that run a store's jobs on a new store, and return what it holds afterwards."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -8,17 +9,22 @@ from pyspark.sql import functions as F
 
 from fleetvitals.concurrency import run_together
 from fleetvitals.jobs import collect, ingest, retention, sample, setup
+from fleetvitals.jobs.archive import ROLLUPS, Archive
+from fleetvitals.jobs.export import CONTROL_TOTALS
 from fleetvitals.operators.constraints import violation_counts
+from fleetvitals.operators.intervals import rollup_time
 from fleetvitals.operators.joins import union_all
-from fleetvitals.plans.counters import COLLECT_COUNTERS_SQL
-from fleetvitals.plans.defaults import AS_OF
+from fleetvitals.plans.counters import COLLECT_COUNTERS_SQL, COUNTER_ROLLUP_SQL
+from fleetvitals.plans.defaults import AS_OF, LATER_AS_OF
 from fleetvitals.plans.files import COLLECT_FILE_STATS_SQL
 from fleetvitals.plans.inputs import new_store
 from fleetvitals.plans.inventory import DATABASE_INVENTORY_SQL, SERVER_INVENTORY_SQL
-from fleetvitals.plans.memory import COLLECT_MEMORY_CLERKS_SQL
+from fleetvitals.plans.memory import COLLECT_MEMORY_CLERKS_SQL, MEMORY_ROLLUP_SQL
 from fleetvitals.plans.requests import SAMPLE_REQUESTS_SQL
+from fleetvitals.plans.waits import WAIT_ROLLUP_SQL
 from fleetvitals.sources.feeds import Feeds
-from fleetvitals.store.layout import HISTORY_TABLES, SETUP_TABLES
+from fleetvitals.store.layout import HEADER, HISTORY_TABLES, SETUP_TABLES
+from fleetvitals.workspace import scratch_path
 
 
 def setup_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +90,47 @@ UNION ALL SELECT 'request_history', server_id, runtime::DATE, count(*) FROM ({SA
 """
 
 
+def archive_expired_history(
+    spark: SparkSession, data_dir: str, runs_at: Sequence[datetime] = (AS_OF, LATER_AS_OF), days: int = 7
+) -> DataFrame:
+    """The three hourly reports over archive and store, and how many snapshots of each hour are still stored."""
+    feeds, store = Feeds(spark, data_dir), new_store(spark)
+    setup.setup_store(feeds, store)
+    collect.collect_snapshots(feeds, store)
+    archive = Archive(store, scratch_path(spark, "archive"))
+    for as_of in runs_at:
+        archive.take_expired(as_of, days)
+
+    def entries(report: str) -> DataFrame:
+        total = F.col(CONTROL_TOTALS[report]).cast("double").alias("value")
+        return archive.report(report).select(F.lit(report).alias("report"), "server_id", "report_time", total)
+
+    hour = ["server_id", "report_time"]
+    stored = store[HEADER].read().groupBy("server_id", rollup_time("snapshot_time")).count()
+    return (
+        union_all(map(entries, ROLLUPS))
+        .groupBy("report", *hour)
+        .agg(F.count("*").alias("row_count"), F.sum("value").alias("value_sum"))
+        .join(stored, hour, "left")
+        .select("report", *hour, "row_count", "value_sum", F.zeroifnull("count").alias("stored_snapshots"))
+    )
+
+
+ARCHIVED_HISTORY_SQL = f"""
+SELECT *, (
+    SELECT count(DISTINCT snapshot_time) FROM server_snapshots s
+    WHERE s.server_id = hours.server_id AND date_trunc('hour', snapshot_time) = hours.report_time
+        AND date_diff('day', snapshot_time, TIMESTAMP '{LATER_AS_OF}') <= 7) AS stored_snapshots
+FROM (
+    SELECT report, server_id, report_time, count(*) AS row_count, sum(value) AS value_sum FROM (
+        SELECT 'memory' AS report, server_id, report_time, physical_memory_mb::DOUBLE AS value
+        FROM ({MEMORY_ROLLUP_SQL})
+        UNION ALL SELECT 'performance_counters', server_id, report_time, cntr_value FROM ({COUNTER_ROLLUP_SQL})
+        UNION ALL SELECT 'waits', server_id, report_time, wait_time_ms FROM ({WAIT_ROLLUP_SQL}))
+    GROUP BY ALL) hours
+"""
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate keys, missing required values and facts without a header, counted per feed and server."""
     store = new_store(spark)

@@ -1,8 +1,8 @@
 """The monitor's reports over one history."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -54,9 +54,16 @@ class Reports:
     def covered_buckets(self, minutes: int = ROLLUP_MINUTES) -> DataFrame:
         return intervals.covered_buckets(self.intervals, minutes)
 
+    def views(self, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
+        """The four reports by the names that SQL knows them under."""
+        return {
+            "time_intervals": partial(self.time_intervals, as_of),
+            "memory_report": self.memory_report,
+            "counter_report": self.counter_report,
+            "categorised_waits": self.categorised_waits,
+        }
+
     def register_views(self, as_of: datetime) -> None:
-        """Publish the four reports as temporary SQL views, replacing earlier ones."""
-        self.time_intervals(as_of).createOrReplaceTempView("time_intervals")
-        self.memory_report().createOrReplaceTempView("memory_report")
-        self.counter_report().createOrReplaceTempView("counter_report")
-        self.categorised_waits().createOrReplaceTempView("categorised_waits")
+        """Publish the four reports over this history as temporary SQL views, replacing earlier ones."""
+        for name, report in self.views(as_of).items():
+            report().createOrReplaceTempView(name)

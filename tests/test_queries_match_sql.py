@@ -62,6 +62,8 @@ EQUIVALENT_SQL = {
     memory.memory_smoothed_forecast: memory.MEMORY_SMOOTHED_FORECAST_SQL,
     memory.clerk_node_totals: memory.CLERK_NODE_TOTALS_SQL,
     memory.collect_memory_clerks: memory.COLLECT_MEMORY_CLERKS_SQL,
+    memory.memory_clerk_breakdown: memory.MEMORY_CLERK_BREAKDOWN_SQL,
+    files.database_resource_usage: files.DATABASE_RESOURCE_USAGE_SQL,
     files.collect_file_stats: files.COLLECT_FILE_STATS_SQL,
     files.volume_io_latency: files.VOLUME_IO_LATENCY_SQL,
     files.database_growth: files.DATABASE_GROWTH_SQL,
@@ -88,6 +90,7 @@ EQUIVALENT_SQL = {
     store.setup_store: store.SETUP_STORE_SQL,
     store.collect_snapshots: store.COLLECT_SNAPSHOTS_SQL,
     store.apply_retention: store.APPLY_RETENTION_SQL,
+    store.archive_expired_history: store.ARCHIVED_HISTORY_SQL,
     store.constraint_violations: store.CONSTRAINT_VIOLATIONS_SQL,
     exports.export_reports_csv: exports.EXPORT_SUMMARY_SQL,
     exports.export_reports_xml: exports.EXPORT_SUMMARY_SQL,
