@@ -52,6 +52,7 @@ class Element:
     classes: str = ""
     labels: str = ""
     is_hidden: bool = False
+    role: str = ""
 
 
 @dataclass(slots=True, eq=False)
@@ -104,8 +105,8 @@ class _Reader:
         self._texts, self._linked_chars = [], 0
 
     def start(self, tag: str, source: str) -> None:
-        if tag in ("br", "hr"):
-            self.add_text(" ")
+        if tag in ("br", "hr") and not self._current.is_hidden:
+            self.end_block()
         if tag in _VOID_TAGS or tag in _PAGE_TAGS:
             return
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
@@ -117,7 +118,7 @@ class _Reader:
                 self.end_block()
             classes = attributes.get("class", "")
             labels = f"{classes} {attributes.get('id', '')} {attributes.get('role', '')}".strip()
-            self._current = Element(tag, self._current, classes, labels, is_hidden)
+            self._current = Element(tag, self._current, classes, labels, is_hidden, attributes.get("role", ""))
             self._open[tag] += 1
             self.elements.append(self._current)
         elif tag == "a" and "href" in attributes:

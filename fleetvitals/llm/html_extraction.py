@@ -24,6 +24,8 @@ THRESHOLD = 1 / 3
 _PUNCTUATION = re.compile("[.,;:!?…،؛؟।。，、；：！？]")
 # Tags that lay a page out. All others, such as lists, quotes and tables, only structure the text in them.
 _LAYOUT_TAGS = frozenset("article aside div footer form header main nav".split())
+# A box around nothing but these is part of the text too.
+_INSET_TAGS = frozenset("blockquote figure pre table".split())
 _NEIGHBOUR_WEIGHT = 0.4
 # What text counts for with each step away from the title, outside the article or main element, and outside one
 # that holds both the title and text.
@@ -75,7 +77,7 @@ class _Path:
 
     region: "_Path | None" = None
     outer: "_Path | None" = None
-    is_article: bool = False
+    in_article: bool = False
     children: dict = field(default_factory=dict)
     containers: set = field(default_factory=set)
     blocks: int = 0
@@ -90,11 +92,11 @@ class _Path:
         return self.children[step]
 
     def ratios(self) -> tuple[float, float]:
-        """Text and punctuation, each as the geometric mean of its amount per block and per containing element.
+        """Text and punctuation, each as the geometric mean of its sum and its amount per block, per container.
 
-        The second keeps a long thread of replies, each in its own box, from outweighing the article.
+        Counting containers keeps a long thread of replies, each in its own box, from outweighing the article.
         """
-        units = math.sqrt(self.blocks * len(self.containers))
+        units = math.sqrt(self.blocks) * len(self.containers)
         return self.chars / units, self.marks / units
 
 
@@ -107,6 +109,9 @@ class _Outline:
             self._sizes[element.parent] += self._sizes[element]
         page, inner = elements[0], [element for element in elements[1:] if self._sizes[element]]
         self._paths, self._containers, self._landmarks = {page: _Path().child("", None)}, {page: page}, {page: None}
+        self._contents = defaultdict(set, {block.element: {"text"} for block in blocks})
+        for element in inner:
+            self._contents[element.parent].add(element.tag)
         for element in inner:
             self._containers[element] = element if self._sizes[element] > 1 else self._containers[element.parent]
             self._landmarks[element] = element if is_landmark(element) else self._landmarks[element.parent]
@@ -134,21 +139,21 @@ class _Outline:
         return path
 
     def _path_to(self, element: Element) -> _Path:
-        above, landmark = self._paths[element.parent], self._landmarks[element]
+        above, landmark, contents = self._paths[element.parent], self._landmarks[element], self._contents[element]
         is_box = self._sizes[element] > 1
         in_article = landmark is not None and landmark.tag == "article"
         is_layout = (
-            element.tag in _LAYOUT_TAGS
+            (element.tag in _LAYOUT_TAGS and not (element.tag == "div" and contents <= _INSET_TAGS))
             or (element.tag == "td" and is_box)
+            or (element.tag == "li" and is_box and not contents.isdisjoint(["p", "div"]))
             or (element.tag == "section" and bool(element.classes) and not in_article)
         )
-        # Nothing but their position tells articles, or boxes without a class, from each other.
-        is_unique = element.tag == "article" or (is_layout and is_box and not element.classes and not in_article)
-        step = element if is_unique else (element.tag, element.classes)
+        # Every article is a step of its own, and boxes without a class are told apart by the tags in them.
+        kind = element.classes or (frozenset(contents) if is_layout and is_box and not in_article else "")
+        step = element if element.tag == "article" else (element.tag, kind)
         path = above.child(step, None if is_layout else above.region)
-        path.is_article = element.tag == "article"
         if is_layout and not is_landmark(element):
-            path.outer = self._paths[landmark] if in_article else above.region
+            path.outer, path.in_article = above.region, in_article
         return path
 
     def _weights_above(self, focus: Element) -> dict[Element, float]:
@@ -177,17 +182,20 @@ def _fused_scores(paths: set[_Path]) -> dict[_Path, float]:
 def _smoothed(ratios: dict[_Path, float]) -> dict[_Path, float]:
     """Per region, the best ratio among its paths plus a share of the best in the regions next to it.
 
-    Those are the region around it and the regions in it. The parts of one article are all next to each other,
-    and nothing is passed on across the edge of an article or of the main element.
+    Those are the region around it and the regions in it. In an article, regions without text are looked through,
+    and the parts that lie side by side are neighbours too. Nothing is passed across the edge of an article or of
+    the main element.
     """
     own, inside = defaultdict(float), defaultdict(list)
     for path, ratio in ratios.items():
         own[path.region] = max(own[path.region], ratio)
     for region in sorted(own, key=own.get, reverse=True):
+        while region.outer and region.outer.in_article and region.outer not in own:
+            region.outer = region.outer.outer
         inside[region.outer].append(region)
 
     def neighbours(region: _Path) -> list[_Path]:
-        beside = inside[region.outer][:2] if region.outer and region.outer.is_article else []
+        beside = inside[region.outer][:2] if region.in_article else []
         return [other for other in (region.outer, *inside[region][:1], *beside) if other is not region]
 
     return {

@@ -8,14 +8,16 @@ from fleetvitals.llm.html_blocks import HEADINGS, Block, Element
 
 # Tags, and words in a class, id or role, that name page headers, reader comments and other furniture.
 _HEADER_WORDS = frozenset("banner header masthead topbar".split())
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond responses".split())
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus feedback replies reply respond responses".split())
 _OTHER_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising alertdialog aside breadcrumb breadcrumbs complementary "
     "consent contentinfo cookie cookies copyright dialog foot footer form gdpr login menu menubar modal nav navbar "
     "navigation newsletter notice pager pagination popup promo recommended related search share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "side signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _FURNITURE_WORDS = _HEADER_WORDS | _COMMENT_WORDS | _OTHER_WORDS
+# Those of the words that are also recognised inside a compound, such as "cookiebar" or "topnav".
+_COMPOUND = re.compile(r"advert|cookie|footer|sidebar|menu\b|nav\b")
 # Classes such as "has-sidebar" or "tag-cookies" describe the content rather than name the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -26,7 +28,7 @@ _MIN_WRAPPED_CHARS = 300
 
 def is_landmark(element: Element) -> bool:
     """Whether the markup declares the element to be an article or the main part of the page."""
-    return element.tag in ("article", "main")
+    return element.tag in ("article", "main") or element.role in ("article", "main")
 
 
 def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
@@ -68,4 +70,5 @@ def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Bloc
 @lru_cache(maxsize=4096)
 def _furniture_names(tag: str, labels: str) -> frozenset[str]:
     words = _WORD.findall(_GENERATED.sub("", _MODIFIER.sub("", labels)))
-    return _FURNITURE_WORDS.intersection([tag, *map(str.lower, words)])
+    stems = _COMPOUND.findall(" ".join(words).lower())
+    return _FURNITURE_WORDS.intersection([tag, *map(str.lower, words), *stems])

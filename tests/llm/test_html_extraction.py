@@ -18,6 +18,8 @@ BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 PARTS = {
     "title": TITLE,
     "body": BODY,
+    "opening": "".join(f"<p>{text}</p>" for text in PARAGRAPHS[:2]),
+    "rest": "".join(f"<p>{text}</p>" for text in PARAGRAPHS[2:]),
     "wrapped": "".join(f"<div class=w><p>{text}</p></div>" for text in PARAGRAPHS),
     "bare": "".join(f"<div>{text}</div>" for text in PARAGRAPHS),
     "broken": "<br><br>".join(PARAGRAPHS),
@@ -26,6 +28,7 @@ PARTS = {
     "advert": "Buy two, pay for one!",
     "notice": "We use cookies, as everyone does. By staying here, you agree.",
     "teaser": f"<h3>About us</h3><p>{prose(CHANCE, 25)}</p>",
+    "listed_replies": "".join(f"<li><b>Reader {n}</b><p>{prose(CHANCE, 40)}" for n in range(25)),
     "replies": "".join(f"<div class=r><div>Reader {n}</div><p>{prose(CHANCE, 40)}</p></div>" for n in range(25)),
 }
 LAYOUTS = {
@@ -43,6 +46,9 @@ LAYOUTS = {
         <div><p>{notice}</p></div>""",
     "title_in_its_own_box": """<div>{menu}</div><div class=p><div class=t><h1>{title}</h1></div>
         <div class=b>{wrapped}</div></div><div class=s>{teaser}</div>""",
+    "split_in_boxes": "<div><h1>{title}</h1><div>{opening}</div><div>{rest}</div></div><div>{teaser}</div>",
+    "replies_in_a_list": "<div role=main><h1>{title}</h1>{body}<ol>{listed_replies}</ol></div><p>{notice}",
+    "replies_in_the_article": "<article><h1>{title}</h1>{body}<div><h3>Yours</h3>{replies}</div></article>",
     "text_in_divs": "<div class=m>{menu}</div><div class=c><h1>{title}</h1>{bare}</div><div class=n>{notice}</div>",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{broken}<td>{teaser}<tr><td colspan=3>{notice}</table>""",
     "inside_a_form": "<form><div class=nav>{menu}</div><div><h1>{title}</h1>{body}</div></form>",
@@ -58,7 +64,7 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_headings_lists_quotes_and_tables_follow_their_paragraphs():
     inner = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>So</blockquote>"
-    inner += "<table><tr><td>1<td>2</table><pre>x  y</pre>"
+    inner += "<table><tr><td>1<td>2</table><div class=code><pre>x  y</pre></div>"
     html = f"<div>{PARTS['menu']}</div><div>{BODY}{inner}<p><a href=/more>Read more</a></p></div>"
     assert main_text(html) == " ".join([*PARAGRAPHS, "Part one two So 1 2 x y"])
 
