@@ -6,21 +6,42 @@ it against the token before, and falls back to shorter ones and then to earlier
 nowhere is never entered again, which makes the time linear (van Antwerpen and Neubeck, 2024).
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from fleetvitals.llm.arrays import as_lists, bytes_of
+from fleetvitals.llm.arrays import as_lists, bytes_of, offsets_of
 
 # A symbol is a byte, plus this where the vocabulary tells the last byte of a word from the others.
 WORD_END = 256
 _SYMBOLS = 2 * WORD_END
 _NO_TOKEN = -1
-_LANE_LENGTH = 256
-_MAX_REMEMBERED_PAIRS = 400_000
+_LANE_LENGTH = 200
+# Below this many unfinished pieces, a step for all of them at once costs more than a step for each.
+_MIN_PIECES_IN_STEP = 100
+
+
+class _LazyTable:
+    """A table too large to fill in advance, of which the entries in use are kept in a fixed number of slots."""
+
+    _SLOTS = 1_048_573
+
+    def __init__(self, compute: Callable[[np.ndarray], Sequence[int]]):
+        self._compute = compute
+        self._keys, self._values = np.full(self._SLOTS, -1), np.zeros(self._SLOTS, np.int32)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys % self._SLOTS
+        values = self._values.take(slots)
+        if len(missing := np.flatnonzero(self._keys.take(slots) != keys)):
+            places, new = pd.factorize(keys[missing])
+            computed = np.asarray(self._compute(new))
+            self._keys[new % self._SLOTS], self._values[new % self._SLOTS] = new, computed
+            values[missing] = computed[places]
+        return values
 
 
 class TokenAutomaton:
@@ -54,15 +75,21 @@ class TokenAutomaton:
             at = slice(step, None, _LANE_LENGTH)
             lanes = states[: len(symbols[at])]
             lanes[ends_piece[at]] = 0
-            lanes[:] = self._advance(lanes, symbols[at])
-            found[at] = self._longest[lanes]
+            lanes[:] = self._transitions[lanes * _SYMBOLS + symbols[at]]
+            found[at] = self._longest.take(lanes)
         return found
 
-    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        moved = self._edges.get_indexer(states * _SYMBOLS + symbols)
-        if len(stuck := np.flatnonzero(moved < 0)):
-            moved[stuck] = self._advance(self._fallback[states[stuck]], symbols[stuck])
-        return moved
+    @cached_property
+    def _transitions(self) -> _LazyTable:
+        return _LazyTable(self._follow)
+
+    def _follow(self, edges: np.ndarray) -> np.ndarray:
+        """Where each pair of a state and a symbol leads, by way of failure links if it has no edge."""
+        targets = self._edges.get_indexer(edges)
+        if len(stuck := np.flatnonzero(targets < 0)):
+            states, symbols = np.divmod(edges[stuck], _SYMBOLS)
+            targets[stuck] = self._follow(self._fallback[states] * _SYMBOLS + symbols)
+        return targets
 
 
 class BacktrackingEncoder:
@@ -75,17 +102,16 @@ class BacktrackingEncoder:
         self._ranks = [-1] * vocabulary_size
         self._parts: dict[int, tuple[int, int]] = {}
         self._merge_ranks: dict[int, int] = {}
-        self._compatibility: dict[int, bool] = {}
         spellings = {token: (symbol,) for symbol, token in alphabet.items()}
         for rank, (left, right, merged) in enumerate(merges):
             # A merge whose two parts can never stand side by side does not fire, so its token is no match.
-            if left in spellings and right in spellings and self._are_compatible(left, right):
+            if left in spellings and right in spellings and self.are_compatible(left, right):
                 spellings[merged] = spellings[left] + spellings[right]
                 self._ranks[merged], self._parts[merged] = rank, (left, right)
                 self._merge_ranks[left * vocabulary_size + right] = rank
         self._automaton = TokenAutomaton(spellings)
-        self._lengths = [len(spellings.get(token, ())) for token in range(vocabulary_size)]
-        self._next_shorter = _longest_prefixes(spellings, vocabulary_size)
+        self.lengths = np.array([len(spellings.get(token, ())) for token in range(vocabulary_size)])
+        self.next_shorter = np.array(_longest_prefixes(spellings, vocabulary_size))
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The tokens of every piece."""
@@ -93,37 +119,19 @@ class BacktrackingEncoder:
         ends_piece = np.zeros(len(data), bool)
         ends_piece[offsets[offsets > 0] - 1] = True
         symbols = data + ends_piece * np.int16(WORD_END * self._marks_word_ends)
-        tokens, bounds = self._backtrack(memoryview(self._automaton.longest_tokens(symbols, ends_piece)), offsets)
-        return as_lists(bounds, pa.array(tokens, pa.int32()))
-
-    def _backtrack(self, longest: Sequence[int], offsets: np.ndarray) -> tuple[list[int], list[int]]:
-        lengths, next_shorter, size, known = self._lengths, self._next_shorter, self._size, self._compatibility.get
-        tokens, bounds, dead_ends = [], [0], bytearray(len(longest) + 1)
-        for start, end in pairwise(offsets.tolist()):
-            position, token = start, longest[start] if start < end else _NO_TOKEN
-            while position < end:
-                after = position + lengths[token]
-                fits = not dead_ends[after] and (position == start or known(tokens[-1] * size + token))
-                if fits or (fits is None and self._remember(tokens[-1], token)):
-                    tokens.append(token)
-                    if after == end:
-                        break
-                    position, token = after, longest[after]
-                elif (token := next_shorter[token]) == _NO_TOKEN:
-                    dead_ends[position] = True
-                    token = tokens.pop()
-                    position -= lengths[token]
-            bounds.append(len(tokens))
-        return tokens, bounds
-
-    def _remember(self, left: int, right: int) -> bool:
-        """Fill one entry of the compatibility table, which in full would be the square of the vocabulary."""
-        if len(self._compatibility) >= _MAX_REMEMBERED_PAIRS:
-            self._compatibility.clear()
-        answer = self._compatibility[left * self._size + right] = self._are_compatible(left, right)
-        return answer
-
-    def _are_compatible(self, left: int, right: int) -> bool:
+        search = _Search(self, self._automaton.longest_tokens(symbols, ends_piece), ends_piece)
+        chosen = search.run(offsets[:-1][np.diff(offsets) > 0].astype(np.int64))
+        return as_lists(offsets_of(chosen != _NO_TOKEN)[offsets], chosen[chosen != _NO_TOKEN])
+
+    @cached_property
+    def compatibility(self) -> _LazyTable:
+        """Whether two tokens may be neighbours, by their ``pair`` number."""
+        return _LazyTable(lambda pairs: [self.are_compatible(*divmod(pair, self._size)) for pair in pairs.tolist()])
+
+    def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left.astype(np.int64) * self._size + right
+
+    def are_compatible(self, left: int, right: int) -> bool:
         """Undo the merges at the seam of two tokens, latest first; no merge across it may have come sooner."""
         ranks, deadline = self._ranks, self._never
         while self._merge_ranks.get(left * self._size + right, self._never) >= deadline:
@@ -137,6 +145,57 @@ class BacktrackingEncoder:
         return False
 
 
+class _Search:
+    """The backtracking over a batch of pieces. Each stands at a position and tries a token there.
+
+    If the token fits, the piece moves on; if not, it tries the next shorter one; and if there is none, the position
+    is a dead end and the piece takes back the token before. Pieces step together until only a few are left.
+    """
+
+    def __init__(self, encoder: BacktrackingEncoder, longest: np.ndarray, ends_piece: np.ndarray):
+        self._encoder, self._longest, self._ends_piece = encoder, longest, ends_piece
+        self._starting, self._ending = np.full((2, len(longest)), _NO_TOKEN, np.int32)
+        self._dead_ends = np.zeros(len(longest) + 1, bool)
+
+    def run(self, positions: np.ndarray) -> np.ndarray:
+        """Encode the pieces that start at ``positions``; returns for every position the token that starts there."""
+        tokens = self._longest[positions]
+        while len(positions) >= _MIN_PIECES_IN_STEP:
+            positions, tokens = self._step(positions, tokens)
+        for position, token in zip(positions.tolist(), tokens.tolist()):
+            self._finish(position, token)
+        return self._starting
+
+    def _step(self, positions: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        encoder, before = self._encoder, self._ending.take(positions)
+        after, shorter = positions + encoder.lengths.take(tokens), encoder.next_shorter.take(tokens)
+        fits = ~self._dead_ends.take(after)
+        seams = np.flatnonzero(fits & (before != _NO_TOKEN))
+        fits[seams] = encoder.compatibility[encoder.pair(before.take(seams), tokens.take(seams))]
+        self._starting[positions] = np.where(fits, tokens, _NO_TOKEN)
+
+        is_done = fits & self._ends_piece.take(after - 1)
+        onward, back = np.flatnonzero(fits & ~is_done), np.flatnonzero(~fits & (shorter == _NO_TOKEN))
+        reached = after.take(onward)
+        self._ending[reached], self._dead_ends[positions[back]] = tokens.take(onward), True
+        positions[onward], shorter[onward] = reached, self._longest.take(reached)
+        positions[back], shorter[back] = positions[back] - encoder.lengths[before[back]], before[back]
+        return positions[~is_done], shorter[~is_done]
+
+    def _finish(self, position: int, token: int) -> None:
+        encoder = self._encoder
+        while True:
+            before, after = self._ending.item(position), position + encoder.lengths.item(token)
+            if not self._dead_ends[after] and (before == _NO_TOKEN or encoder.are_compatible(before, token)):
+                self._starting[position] = token
+                if self._ends_piece[after - 1]:
+                    return
+                self._ending[after], position, token = token, after, self._longest.item(after)
+            elif (token := encoder.next_shorter.item(token)) == _NO_TOKEN:
+                self._starting[position], self._dead_ends[position] = _NO_TOKEN, True
+                position, token = position - encoder.lengths.item(before), before
+
+
 def _longest_prefixes(spellings: Mapping[int, tuple[int, ...]], vocabulary_size: int) -> list[int]:
     """For every token, the longest other token that it starts with."""
     tokens = {spelling: token for token, spelling in spellings.items()} | {(): _NO_TOKEN}
