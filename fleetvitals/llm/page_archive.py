@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.warc_source import read_warc, write_warc
+from fleetvitals.operators.joins import is_small
 from fleetvitals.workspace import written
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -34,7 +35,8 @@ def archive_pages(pages: DataFrame, path: str, captured_at: datetime, min_revisi
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     is_revisit = F.col("page_id") > F.col("first_id")
     http_head = F.concat(F.lit(_HTTP_HEAD), F.length("payload").cast("string"), F.lit("\r\n\r\n")).cast("binary")
-    records = rows.join(originals.hint("shuffle_hash"), "digest", "left").select(
+    lookup = F.broadcast(originals) if is_small(originals) else originals.hint("shuffle_hash")
+    records = rows.join(lookup, "digest", "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("warc_type"),
         _record_id("page_id", date).alias("warc_record_id"),
         date.alias("warc_date"),

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from fleetvitals.llm.page_archive import archive_pages, archived_payloads
 from fleetvitals.llm.warc_records import encode_record, gzip_member
 from fleetvitals.llm.warc_source import RECORD_SCHEMA, WarcReader, read_warc, write_warc
+from fleetvitals.operators import joins
 from tests.support import values
 
 CAPTURED_AT = datetime(2020, 5, 1, tzinfo=UTC)
@@ -93,7 +94,9 @@ def test_small_files_share_partitions(spark, tmp_path):
     assert [len(partition.paths) for partition in reader.partitions()] == [1, 4]
 
 
-def test_pages_round_trip_and_leftovers_of_a_lost_task_are_ignored(spark, pages, tmp_path):
+@pytest.mark.parametrize("broadcast_bound", [100, 0])
+def test_pages_round_trip_and_what_a_lost_task_left_is_ignored(spark, pages, tmp_path, monkeypatch, broadcast_bound):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_bound)
     large, small, long = "é" * 50, "x" * 99, QUOTED.decode() * 50_000
     rows = [(3, "u", large), (2, "a\r\nPage-ID: 9", large), (2, None, large), (None, "u", large), (4, "u", small)]
     rows += [(5, "u", small), (6, "u", None), (7, "u", ""), (8, "u", long), (9, "u", long), (9, "u", long)]
