@@ -99,7 +99,7 @@ def _principal_axes(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         products = (vectors.T @ vectors).astype(np.int64).ravel()
         return ([products],)
 
-    # The sums are integers and thus the same in any order. The driver gets one row per pair of dimensions.
+    # The sums are integers and thus the same in any order. One row per pair of dimensions is collected.
     partial_sums = map_batches(encoded.select("vector"), moments, "products array<bigint>")
     sums = partial_sums.select(F.posexplode("products")).groupBy("pos").sum("col").collect()
     means = np.zeros((_HASHED_DIMENSIONS + 1,) * 2)

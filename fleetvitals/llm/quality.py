@@ -73,7 +73,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``documents(doc_id, text)`` that ``labels(doc_id, quality)`` marks with 0 or 1.
 
-    At most ``max_examples`` of them are used, chosen by a hash of their id. That bounds what the driver holds,
+    At most ``max_examples`` of them are used, chosen by a hash of their id. That bounds what is collected,
     4 KB an example, and the broadcast model, ``8 * dimensions`` bytes an example. Null ids, other labels and
     texts without words teach nothing. An id with several labels gets their mean, and one with several texts
     the least. Other columns are ignored.

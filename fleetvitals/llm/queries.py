@@ -87,12 +87,12 @@ WITH split AS (
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
     FROM lines
-), judged AS (
+), marked AS (
     SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256
-FROM judged GROUP BY doc_id
+FROM marked GROUP BY doc_id
 """
 
 
@@ -107,7 +107,7 @@ def trained_quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out of the training."""
+    """Every document's quality score and prediction, and whether its label was held out of the training."""
     documents = read_table(spark, data_dir, "documents")
     scores = score_quality(documents, trained_quality_model(documents, data_dir))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")

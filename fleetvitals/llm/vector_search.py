@@ -54,7 +54,7 @@ def search_top_k(pages: DataFrame, queries: DataFrame, k: int, tile_bytes: int =
 
     ``queries(vec_id, embedding)`` follows the rules of the file, and an id that is repeated is answered once,
     for its least vector. A row with the query's own id is no candidate. Ties go to the smaller id. A shorter
-    vector counts as padded with zeros. Scores are exact 64-bit integers if both sides are integers.
+    vector counts as padded with zeros. If both sides are integers, scores are exact and must fit 64 bits.
 
     Queries are dealt into blocks and pages into stripes of about ``tile_bytes`` each. A task searches one stripe
     for one block and returns ``k`` rows a query, so neither side is broadcast and no group of copies grows.

@@ -1,17 +1,22 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
+import hashlib
 import html
 import random
 import re
+import struct
+import zlib
 
 import duckdb
 import pyarrow as pa
 import pytest
+import tokenizers
+import xxhash
 
 import corpus_pipeline
 from fleetvitals.llm import queries
 from fleetvitals.workspace import written
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import prose, table, tokenizer_file
 from tests.support import assert_same_rows, sample_data, values
 
 
@@ -52,6 +57,29 @@ def test_held_out_labels_are_predicted(spark):
     assert run_sql(sql, scores=scores)["accuracy"][0].as_py() >= 0.97
 
 
+def test_digests_and_checksums_are_those_of_the_ids_that_the_tokenizers_library_gives(spark):
+    data_dir, library = sample_data("sf0.001"), tokenizers.Tokenizer.from_file(tokenizer_file())
+    texts = values(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")
+    ids = {doc_id: library.encode(text, add_special_tokens=False).ids for doc_id, text in texts}
+
+    def digests(own: list[int]) -> list[str]:
+        forms = " ".join(map(str, own)), library.decode(own, skip_special_tokens=False)
+        return [hashlib.sha256(form.encode()).hexdigest() for form in forms]
+
+    assert values(queries.bpe_round_trip(spark, data_dir)) == [(n, len(own), *digests(own)) for n, own in ids.items()]
+    pieces = values(queries.curve_packing(spark, data_dir), "doc_id", "start", "length", "ids_crc32")
+    assert sum(length for _, _, length, _ in pieces) == sum(len(own) + 1 for own in ids.values())
+    for doc_id, start, length, checksum in pieces:
+        assert checksum == zlib.crc32(struct.pack(f"<{length}I", *[*ids[doc_id], 1][start : start + length]))
+
+
+def test_fingerprints_are_shown_as_sixteen_hex_digits(spark, documents, tmp_path):
+    texts = ["", "one", "two words"]
+    documents(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, xxhash.xxh64_hexdigest(text, seed=42) if text else "0" * 16, n) for n, text in enumerate(texts)]
+    assert values(queries.simhash_duplicates(spark, str(tmp_path))) == expected
+
+
 @pytest.mark.parametrize("query", [queries.page_main_text, queries.bpe_round_trip, queries.license_findings])
 def test_row_wise_queries_shuffle_nothing_and_read_no_other_column(spark, query):
     plan = query(spark, sample_data("sf0.01"))._jdf.queryExecution().executedPlan().toString()
