@@ -26,7 +26,7 @@ from fleetvitals.operators.intervals import (
     interval_report_time,
     rollup_time,
 )
-from fleetvitals.operators.joins import at_snapshots
+from fleetvitals.operators.joins import at_snapshots, is_small
 from fleetvitals.sources.schemas import SNAPSHOT
 
 REPORT_NAME = "Performance Counters"
@@ -163,14 +163,19 @@ def counter_rollup(report: DataFrame, minutes: int = ROLLUP_MINUTES) -> DataFram
 
 
 def _at_interval_ends(rows: DataFrame, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Joining on the interval, not the snapshot, lets one shuffle serve everything up to the finished report."""
-    return (
+    """The rows at either end of an interval. One shuffle on the interval serves everything up to the finished report.
+
+    Where the intervals are few enough to broadcast, the rows in between go before that shuffle.
+    """
+    are_few = is_small(intervals)
+    ends = (
         assign_intervals(rows, widths)
-        .join(intervals, INTERVAL)
+        .join(F.broadcast(intervals) if are_few else intervals, INTERVAL)
         .withColumn("is_first", F.expr("snapshot_time = first_snapshot_time"))
         .withColumn("is_last", F.expr("snapshot_time = last_snapshot_time"))
         .where("is_first OR is_last")
     )
+    return ends.repartition(*INTERVAL) if are_few else ends
 
 
 def _endpoints(routed: DataFrame, first_base: str, last_base: str) -> DataFrame:

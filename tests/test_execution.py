@@ -58,11 +58,15 @@ def test_no_all_pairs_join_unchecked_broadcast_python_or_global_window(spark, qu
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_counter_samples_are_shuffled_once_on_their_way_to_the_report(spark):
-    with settings(spark, NOTHING_IS_SMALL):
-        keys = shuffle_keys(counters.counter_report(spark, sample_data("sf0.001")))
+@pytest.mark.parametrize("few_intervals", [True, False])
+def test_counter_samples_are_shuffled_once_on_their_way_to_the_report(spark, few_intervals):
+    counted = mock.patch("fleetvitals.operators.counters.is_small", return_value=few_intervals)
+    with settings(spark, NOTHING_IS_SMALL), counted:
+        report = counters.counter_report(spark, sample_data("sf0.001"))
+        keys = shuffle_keys(report)
     samples_and_intervals = ["server_id, report_time_interval_minutes, interval_number"] * 2
     assert [key for key in keys if "interval_number" in key] == samples_and_intervals
+    assert bool(re.search(r"BroadcastHashJoin [^\n]*first_snapshot_time", physical_plan(report))) == few_intervals
 
 
 def test_one_partitioning_serves_all_joins_and_groupings_of_the_clerk_history(spark):
