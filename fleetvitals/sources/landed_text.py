@@ -104,7 +104,7 @@ def _parsed(records: DataFrame, schema: str) -> DataFrame:
     values = F.from_csv(text, F.lit(schema), _PARSING | QUOTING)
     return (
         records.select(SOURCE_FILE, F.rtrim(text, F.lit("\r")).alias("text"))
-        .where(~text.rlike(rf'(?i)\A(\s*\z|﻿?"?{first_column}"?,)'))
+        .where(~text.rlike(rf'(?i)\A(\s*\z|\x{{FEFF}}?"?{first_column}"?,)'))
         # Filters are not pushed below a generator, so each record is parsed only once.
         .select(F.inline(F.array(values)), SOURCE_FILE, text)
         .withColumn(RAW_TEXT, F.when(_has_odd_quotes(), text).otherwise(F.col(RAW_TEXT)))
