@@ -15,7 +15,7 @@ from fleetvitals.llm.batches import MEGABYTE, document_texts, map_batches
 from fleetvitals.llm.bpe_merges import WORD_END, BacktrackingEncoder
 
 # A word is encoded once per batch, so a larger batch means less work for more memory.
-ENCODING_BATCH_BYTES = 8 * MEGABYTE
+ENCODING_BATCH_BYTES = 4 * MEGABYTE
 
 # Byte-level vocabularies spell these bytes as the same code point, and the others in order from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
