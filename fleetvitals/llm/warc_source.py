@@ -3,31 +3,30 @@
 A column is a WARC header in snake case, such as ``warc_type`` or ``content_length``, as a string or an integer.
 Three columns are not headers: ``path``, ``http_status`` and ``payload``. Predicates on header columns are pushed into
 the scan, which tests them on the headers alone and decodes only the payloads of the records that pass. With a
-schema that has neither ``payload`` nor ``http_status``, it decodes none.
+schema that has neither ``payload`` nor ``http_status``, it decodes none. Predicates on ``warc_type`` also rule out
+whole runs of records while the partitions are planned.
 
 Files are opened with PyArrow, so they may lie in any store that it reaches and every executor sees.
 """
 
 import io
-import json
 import operator
-import os
 import re
-import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from gzip import BadGzipFile
-from itertools import chain
+from itertools import chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructType
 
+from fleetvitals.llm.warc_files import Span, attempt_file_name, commit_spans, list_spans, locate, pack_spans
 from fleetvitals.llm.warc_records import Headers, encode_record, gzip_member, scan_records, split_http
 from fleetvitals.workspace import ship_library
 
@@ -40,9 +39,8 @@ _DERIVED = {"path": StringType(), "http_status": IntegerType(), "payload": Binar
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 4096
 _INTEGER = re.compile(r"-?[0-9]{1,19}")
-# Every task attempt writes files under its own name. They count once a manifest of the finished job lists them.
-_ATTEMPT_FILE = re.compile(r"attempt-[0-9a-f]{32}\.warc(\.gz)?")
-_MANIFEST_PREFIX = "_committed-"
+# The record types of the standard, and None for a record without one.
+_RECORD_TYPES = {None, *"warcinfo response resource request metadata revisit conversion continuation".split()}
 _CAPITALS = {"warc": "WARC", "id": "ID", "ip": "IP", "uri": "URI"}
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
@@ -65,9 +63,10 @@ def read_warc(
     ``where`` is pushed into the scan, and later filters on the result are not. Spark 4.1 keeps one set of pushed
     filters per loaded Python source, so a frame that was filtered in two ways would lose rows.
 
-    Files are packed into partitions of about ``partition_bytes``. A header that is missing, or is no number
-    where the schema asks for one, is null. A damaged file fails the query with its name, unless
-    ``skip_damaged`` is true; then the records before the damage are kept. No files give no rows.
+    Partitions hold about ``partition_bytes``: small files share one, and those of ``write_warc`` are split. A
+    header that is missing, or is no number where the schema asks for one, is null. A damaged or lost file fails
+    the query with its name, unless ``skip_damaged`` is true; then the records before the damage are kept, and
+    so are the file's other spans. No files give no rows.
     """
     _register(spark)
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
@@ -79,8 +78,9 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
     """Add one record per row to a folder: ``block`` is its content, null as empty, and other columns its headers.
 
-    Files end after ``file_bytes``, and are gzip-compressed at ``compression_level`` unless that is 0. They
-    appear to readers all at once when the job ends; what a failed or repeated task left is never read.
+    Files end after ``file_bytes``, can be split every ``span_bytes``, and are gzip-compressed at
+    ``compression_level`` unless that is 0. They appear to readers all at once when the job ends; what a failed
+    or repeated task left is never read.
     """
     _register(records.sparkSession)
     records.write.format("warc").options(**options).mode("append").save(path)
@@ -110,8 +110,8 @@ class WarcSource(ds.DataSource):
 
 
 @dataclass
-class _Files(ds.InputPartition, ds.WriterCommitMessage):
-    paths: list[str]
+class _Spans(ds.InputPartition, ds.WriterCommitMessage):
+    spans: list[Span]
 
 
 class WarcReader(ds.DataSourceReader):
@@ -130,23 +130,14 @@ class WarcReader(ds.DataSourceReader):
             else:
                 yield condition
 
-    def partitions(self) -> list[_Files]:
-        """Whole files, largest first. Only a scan from its start can tell a record from one quoted in a payload."""
-        files = sorted(_archives(self._options["path"]), key=lambda file: (-file.size, file.path))
-        share = sum(file.size for file in files) / int(self._options.get("min_partitions", 1))
-        capacity = min(int(self._options.get("partition_bytes", 128 << 20)), share)
-        partitions, filled = [_Files([])], 0
-        for file in files:
-            if filled and filled + file.size > capacity:
-                partitions.append(_Files([]))
-                filled = 0
-            partitions[-1].paths.append(file.path)
-            filled += file.size
-        return partitions
-
-    def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
+    def partitions(self) -> list[_Spans]:
+        wanted = filter(self._may_match, list_spans(self._options["path"]))
+        max_bytes = int(self._options.get("partition_bytes", 128 << 20))
+        return list(map(_Spans, pack_spans(wanted, max_bytes, int(self._options.get("min_partitions", 1)))))
+
+    def read(self, partition: _Spans) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self._schema), [], 0
-        for row in chain.from_iterable(map(self._rows_of, partition.paths)):
+        for row in chain.from_iterable(map(self._rows_of, partition.spans)):
             rows.append(row)
             size += len(row.get("payload", b""))
             if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
@@ -155,76 +146,80 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows_of(self, path: str) -> Iterator[dict]:
+    def _may_match(self, span: Span) -> bool:
+        if span.types is None or self._header_columns.get("warc_type") != StringType():
+            return True
+        on_type = [condition for condition in self._filters if _column_of(condition) == "warc_type"]
+        return any(all(_holds(condition, {"warc_type": kind}) for condition in on_type) for kind in span.types)
+
+    def _rows_of(self, span: Span) -> Iterator[dict]:
+        try:
+            with io.BufferedReader(locate(self._options["path"])[0].open_input_file(span.path), 1 << 20) as file:
+                file.seek(span.start)
+                yield from self._matching_rows(file, span)
+        except (ValueError, EOFError, zlib.error, BadGzipFile, FileNotFoundError) as damage:
+            if self._options.get("skip_damaged", "false").lower() != "true":
+                raise ValueError(f"{span.path} is damaged: {damage}") from damage
+
+    def _matching_rows(self, file: BinaryIO, span: Span) -> Iterator[dict]:
         readers = {name: _header_reader(name, kind) for name, kind in self._header_columns.items()}
         needs_block = not {"payload", "http_status"}.isdisjoint(self._schema.names)
-        with io.BufferedReader(_locate(self._options["path"])[0].open_input_file(path), 1 << 20) as file:
-            try:
-                for headers, read_block in scan_records(file):
-                    row = {name: read(headers) for name, read in readers.items()}
-                    if all(_holds(condition, row) for condition in self._filters):
-                        if needs_block:
-                            row["http_status"], row["payload"] = split_http(headers, read_block())
-                        yield row | {"path": path}
-            except (ValueError, EOFError, zlib.error, BadGzipFile) as damage:
-                if self._options.get("skip_damaged", "false").lower() != "true":
-                    raise ValueError(f"{path} is damaged: {damage}") from damage
+        found = 0
+        for headers, read_block in islice(scan_records(file), span.records):
+            found += 1
+            row = {name: read(headers) for name, read in readers.items()}
+            if all(_holds(condition, row) for condition in self._filters):
+                if needs_block:
+                    row["http_status"], row["payload"] = split_http(headers, read_block())
+                yield row | {"path": span.path}
+        if found < (span.records or 0):
+            raise EOFError("the file holds fewer records than were written")
 
 
 class WarcWriter(ds.DataSourceArrowWriter):
     def __init__(self, options: dict):
         self._path = options["path"]
         self._file_bytes = int(options.get("file_bytes", 256 << 20))
+        self._span_bytes = int(options.get("span_bytes", 32 << 20))
         self._level = int(options.get("compression_level", 1))
 
-    def write(self, batches: Iterator[pa.RecordBatch]) -> _Files:
-        file_system, folder = _locate(self._path)
+    def write(self, batches: Iterator[pa.RecordBatch]) -> _Spans:
+        file_system, folder = locate(self._path)
         file_system.create_dir(folder)
-        records, names = chain.from_iterable(map(self._encoded, batches)), []
+        records, spans = chain.from_iterable(map(self._encoded, batches)), []
         for first in records:
-            names.append(f"attempt-{uuid.uuid4().hex}.warc{'.gz' if self._level else ''}")
-            with file_system.open_output_stream(f"{folder}/{names[-1]}", compression=None, buffer_size=1 << 20) as file:
-                size = file.write(first)
-                while size < self._file_bytes and (record := next(records, None)):
-                    size += file.write(record)
-        return _Files(names)
-
-    def commit(self, messages: list[_Files]) -> None:
-        file_system, folder = _locate(self._path)
-        file_system.create_dir(folder)
-        manifest = f"{_MANIFEST_PREFIX}{uuid.uuid4().hex}.json"
-        with file_system.open_output_stream(f"{folder}/.{manifest}") as file:
-            file.write(json.dumps([name for message in messages for name in message.paths]).encode())
-        file_system.move(f"{folder}/.{manifest}", f"{folder}/{manifest}")
-
-    def _encoded(self, batch: pa.RecordBatch) -> Iterator[bytes]:
-        columns = batch.to_pydict()
+            name = attempt_file_name(bool(self._level))
+            with file_system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as file:
+                spans += self._fill(file, name, chain([first], records))
+        return _Spans(spans)
+
+    def commit(self, messages: list[_Spans]) -> None:
+        commit_spans(self._path, [span for message in messages for span in message.spans])
+
+    def _fill(self, file: BinaryIO, name: str, records: Iterator[tuple[object, bytes]]) -> Iterator[Span]:
+        """Write records until they run out or the file is full."""
+        start = 0
+        for kind, record in records:
+            size, count, types = file.write(record), 1, {kind}
+            while size < min(self._span_bytes, self._file_bytes - start) and (following := next(records, None)):
+                kind, record = following
+                size, count = size + file.write(record), count + 1
+                types.add(kind)
+            yield Span(name, start, size, count, list(types) if types <= _RECORD_TYPES else None)
+            start += size
+            if start >= self._file_bytes:
+                return
+
+    def _encoded(self, batch: pa.RecordBatch) -> Iterator[tuple[object, bytes]]:
+        """Every row's record type, and its record as it is stored."""
+        columns = {name.lower().replace("-", "_"): values for name, values in batch.to_pydict().items()}
         blocks = columns.pop("block")
         columns.pop("content_length", None)
         names = ["-".join(_CAPITALS.get(word, word.title()) for word in column.split("_")) for column in columns]
         for block, *values in zip(blocks, *columns.values()):
-            record = encode_record(zip(names, values), block or b"")
-            yield gzip_member(record, self._level) if self._level else record
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
-
-
-def _archives(path: str) -> list[fs.FileInfo]:
-    file_system, root = _locate(path)
-    if (single := file_system.get_file_info(root)).is_file:
-        return [single]
-    files = [file for file in file_system.get_file_info(fs.FileSelector(root, recursive=True)) if file.is_file]
-    committed = set()
-    for file in files:
-        if file.base_name.startswith(_MANIFEST_PREFIX):
-            with file_system.open_input_stream(file.path) as manifest:
-                committed.update(json.loads(manifest.read()))
-    archives = (file for file in files if file.base_name.endswith((".warc", ".warc.gz")))
-    return [file for file in archives if file.base_name in committed or not _ATTEMPT_FILE.fullmatch(file.base_name)]
+            headers = dict(zip(names, values))
+            record = encode_record(headers.items(), block or b"")
+            yield headers.get("WARC-Type"), gzip_member(record, self._level) if self._level else record
 
 
 def _header_reader(column: str, kind: object) -> Callable[[Headers], str | int | None]:

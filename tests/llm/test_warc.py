@@ -91,7 +91,43 @@ def test_small_files_share_partitions(spark, tmp_path):
     for number, size in enumerate([900, 400, 400, 100, 100]):
         (tmp_path / f"{number}.warc").write_bytes(bytes(size))
     reader = WarcReader(StructType.fromDDL(RECORD_SCHEMA), {"path": f"file:{tmp_path}", "partition_bytes": "1000"})
-    assert [len(partition.paths) for partition in reader.partitions()] == [1, 4]
+    assert [len(partition.spans) for partition in reader.partitions()] == [1, 4]
+
+
+def write_one_file(spark, folder, types: list[str | None], **options) -> list[bytes]:
+    """Write a record of each type, with about four to a span. Every block quotes another record."""
+    blocks = [random.Random(number).randbytes(1000) + QUOTED for number in range(len(types))]
+    rows = spark.createDataFrame(list(zip(types, blocks)), "warc_type string, block binary")
+    write_warc(rows.coalesce(1), str(folder), span_bytes=4000, **options)
+    return blocks
+
+
+@pytest.mark.parametrize("level", [0, 1])
+def test_a_large_file_is_split_and_spans_of_other_types_are_not_planned(spark, tmp_path, level):
+    types = ["response"] * 28 + [None] * 4 + ["revisit"] * 4 + [" revisit"] * 4
+    blocks = write_one_file(spark, tmp_path, types, compression_level=level)
+    assert len(list(tmp_path.glob("attempt-*"))) == 1
+    records = read_warc(spark, str(tmp_path), partition_bytes=5000).withColumn("task", F.spark_partition_id())
+    payloads, tasks = zip(*values(records, "payload", "task"))
+    assert sorted(payloads) == sorted(blocks) and len(set(tasks)) == 10
+
+    revisits = [EqualTo(("warc_type",), "revisit")]
+    reader = WarcReader(StructType.fromDDL(RECORD_SCHEMA), {"path": str(tmp_path)})
+    assert not list(reader.pushFilters(revisits))
+    assert [len(partition.spans) for partition in reader.partitions()] == [2]
+    assert sorted(row["payload"] for row in scan(spark, tmp_path, revisits)) == sorted(blocks[32:])
+
+
+def test_a_file_that_is_cut_between_records_or_lost_is_noticed(spark, tmp_path):
+    blocks = write_one_file(spark, tmp_path, ["resource"] * 10, compression_level=0)
+    [file] = tmp_path.glob("attempt-*")
+    file.write_bytes(file.read_bytes()[: file.stat().st_size // 2])
+    with pytest.raises(ValueError, match="fewer records"):
+        scan(spark, tmp_path)
+    assert [row["payload"] for row in scan(spark, tmp_path, skip_damaged="true")] == blocks[:5]
+    file.unlink()
+    with pytest.raises(ValueError, match=f"{file.name} is damaged"):
+        scan(spark, tmp_path)
 
 
 @pytest.mark.parametrize("broadcast_bound", [100, 0])
