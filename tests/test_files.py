@@ -38,6 +38,17 @@ def test_names_and_numbers_survive_an_export(spark, frame, tmp_path, file_format
     assert values(read_report(spark, "performance_counters", str(tmp_path), file_format)) == values(report)
 
 
+def test_a_csv_file_without_line_breaks_in_its_values_is_read_by_several_tasks(spark, frame, tmp_path):
+    names = [name for name in AWKWARD_NAMES if "\n" not in (name or "")] * 20
+    content = [{"server_id": i, "report_time": at("12:00:00"), "instance_name": name} for i, name in enumerate(names)]
+    report = frame(LAYOUTS["performance_counters"].columns, content)
+    write_report(report, "performance_counters", str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        read_back = read_report(spark, "performance_counters", str(tmp_path))
+        assert values(read_back) == values(report)
+        assert read_back.selectExpr("spark_partition_id()").distinct().count() > 2 * len(read_back.inputFiles())
+
+
 def test_csv_quotes_values_but_not_nulls_and_is_in_time_order(frame, tmp_path):
     skipped_in_new_york = at("02:00:00", "2024-03-10")
     content = [
