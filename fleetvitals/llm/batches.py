@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +44,23 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def batch_column(
+    rows: DataFrame,
+    names: Sequence[str],
+    compute: Callable[[pa.RecordBatch], pa.Array],
+    data_type: str,
+    max_bytes: int = 4 * MEGABYTE,
+) -> Column:
+    """A column that ``compute`` derives from the named ones, in batches as above. No other column leaves the JVM."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(part) for part in _slices(pa.record_batch(list(columns), names), max_bytes)])
+
+    run.__name__ = compute.__name__
+    ship_library(rows.sparkSession)
+    return F.arrow_udf(run, data_type)(*names)
+
+
 def _slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, 8 * batch.num_columns)
     for column in batch.columns:

@@ -2,16 +2,18 @@
 
 import hashlib
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.llm.arrays import bytes_of, list_lengths, spread
-from fleetvitals.llm.batches import MEGABYTE, document_texts, map_batches
+from fleetvitals.llm.batches import MEGABYTE, batch_column, document_texts, map_batches
 from fleetvitals.llm.bloom import BloomFilter, twice_seen_filter
 from fleetvitals.llm.words import WHITE_SPACE
 from fleetvitals.workspace import written
@@ -23,6 +25,7 @@ def remove_repeated_lines(
     keep_first: bool = True,
     min_key_length: int = 1,
     max_filter_bytes: int = 64 * MEGABYTE,
+    max_broadcast_keys: int = 250_000,
 ) -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped, document)`` for every row of ``documents(doc_id, text)``.
 
@@ -36,6 +39,10 @@ def remove_repeated_lines(
     of their key, to be counted exactly. The broadcast filter has at most ``max_filter_bytes``; about a byte per
     repeated key is enough, and a fuller filter only lets more lines into the shuffle.
 
+    The most frequent confirmed keys, ``max_broadcast_keys`` at most, are broadcast and removed where the
+    documents lie, so no hot line reaches a join. Only if further keys remain are the documents shuffled, once,
+    to meet the numbers of their other lines to drop. The result is the same for any bound.
+
     A null or empty text is one empty line, and long texts are read whole. Every row counts as a document, even
     a repeated one or one with a null id, which comes after all others. Equal rows get equal results, and no
     rows give no rows.
@@ -43,18 +50,23 @@ def remove_repeated_lines(
     if min_documents < (1 if keep_first else 2):
         raise ValueError("min_documents must be at least 2, or at least 1 with keep_first")
     texts = document_texts(documents)
-    suspects = written(_suspected_repeats(texts, min_key_length, max_filter_bytes), "suspected-lines")
+    sieve = texts.sparkSession.sparkContext.broadcast(_Sieve.fit(texts, min_key_length, max_filter_bytes))
+    suspects = written(_suspected_repeats(texts, sieve), "suspected-lines")
     tallies = suspects.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc_id"))
     repeated = written(tallies.where(F.col("documents") >= min_documents), "repeated-lines")
+    frequent, rare = _by_frequency(repeated, max_broadcast_keys)
 
-    is_spared = F.lit(keep_first) & F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
-    lost = F.when(is_spared, F.slice("line_numbers", 2, F.size("line_numbers"))).otherwise(F.col("line_numbers"))
-    losses = (
-        suspects.join(repeated, "key")
-        .groupBy(F.col("doc_id").alias("loser_id"), "text_hash")
-        .agg(F.flatten(F.collect_set(lost)).alias("dropped"))
+    rows = documents.select(
+        F.col("doc_id").cast("bigint"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.struct("*").dropFields("text").alias("document"),
     )
-    return _without_lines(documents, losses)
+    dropped = _local_losses(rows, sieve, frequent, keep_first)
+    if rare is not None:
+        others = suspects.join(F.broadcast(frequent.select("key")), "key", "left_anti")
+        rows = _with_joined_losses(rows, others.join(rare, "key"), keep_first)
+        dropped = F.concat(dropped, F.coalesce("joined_losses", F.array()))
+    return _without_lines(rows.withColumn("dropped", dropped))
 
 
 @dataclass(frozen=True)
@@ -77,56 +89,93 @@ class _Lines:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, self.keys.to_numpy(zero_copy_only=False)), np.uint64)
 
 
-def _suspected_repeats(texts: DataFrame, min_key_length: int, max_filter_bytes: int) -> DataFrame:
-    """One row per document and key that may occur twice in the corpus, with the lines that have it."""
-    text_only = texts.select("text")
-    line_count = map_batches(text_only, _count_lines, "lines bigint").agg(F.sum("lines")).first()[0] or 0
-
-    def hashes_of(batch: pa.RecordBatch) -> np.ndarray:
-        return _Lines.of(batch, min_key_length).hashes()
-
-    context = texts.sparkSession.sparkContext
-    twice_seen = context.broadcast(twice_seen_filter(text_only, hashes_of, line_count, max_filter_bytes))
-    return map_batches(
-        texts.withColumn("text_hash", F.xxhash64("text")),
-        lambda batch: _suspects_in(batch, _Lines.of(batch, min_key_length), twice_seen.value),
-        "doc_id bigint, text_hash bigint, key binary, line_numbers array<int>",
-    )
+@dataclass(frozen=True)
+class _Sieve:
+    """Picks the lines whose key may occur twice in the corpus."""
+
+    min_key_length: int
+    twice_seen: BloomFilter
+
+    @classmethod
+    def fit(cls, texts: DataFrame, min_key_length: int, max_bytes: int) -> "_Sieve":
+        text_only = texts.select("text")
+        line_count = map_batches(text_only, _count_lines, "lines bigint").agg(F.sum("lines")).first()[0] or 0
+
+        def hashes_of(batch: pa.RecordBatch) -> np.ndarray:
+            return _Lines.of(batch, min_key_length).hashes()
+
+        return cls(min_key_length, twice_seen_filter(text_only, hashes_of, line_count, max_bytes))
+
+    def suspects(self, batch: pa.RecordBatch) -> tuple[np.ndarray, list[bytes], list[list[int]]]:
+        """For every row and suspected key in it: the row, the key's digest and the numbers of its lines."""
+        lines = _Lines.of(batch, self.min_key_length)
+        suspected = self.twice_seen.may_contain(lines.hashes())
+        found: dict[tuple[int, bytes], list[int]] = {}
+        keys = lines.keys.filter(suspected).to_numpy(zero_copy_only=False)
+        for row, number, key in zip(lines.rows[suspected].tolist(), lines.numbers[suspected].tolist(), keys):
+            found.setdefault((row, key), []).append(number)
+        rows = np.array([row for row, _ in found], np.int64)
+        return rows, [hashlib.sha256(key).digest() for _, key in found], list(found.values())
 
 
 def _count_lines(batch: pa.RecordBatch) -> tuple:
     return ([batch.num_rows + np.count_nonzero(bytes_of(batch["text"])[1] == ord("\n"))],)
 
 
-def _suspects_in(batch: pa.RecordBatch, lines: _Lines, twice_seen: BloomFilter) -> tuple:
-    suspected = twice_seen.may_contain(lines.hashes())
-    found: dict[tuple[int, bytes], list[int]] = {}
-    keys = lines.keys.filter(suspected).to_numpy(zero_copy_only=False)
-    for row, number, key in zip(lines.rows[suspected].tolist(), lines.numbers[suspected].tolist(), keys):
-        found.setdefault((row, key), []).append(number)
-    rows = np.array([row for row, _ in found], np.int64)
-    digests = [hashlib.sha256(key).digest() for _, key in found]
-    return batch["doc_id"].take(rows), batch["text_hash"].take(rows), digests, list(found.values())
+def _suspected_repeats(texts: DataFrame, sieve: Broadcast) -> DataFrame:
+    """One row per document and key that may occur twice in the corpus, with the lines that have it."""
+
+    def suspects_in(batch: pa.RecordBatch) -> tuple:
+        rows, keys, line_numbers = sieve.value.suspects(batch)
+        return batch["doc_id"].take(rows), batch["text_hash"].take(rows), keys, line_numbers
 
+    schema = "doc_id bigint, text_hash bigint, key binary, line_numbers array<int>"
+    return map_batches(texts.withColumn("text_hash", F.xxhash64("text")), suspects_in, schema)
 
-def _without_lines(documents: DataFrame, losses: DataFrame) -> DataFrame:
-    """Apply each document's losses. The text's hash keeps apart different texts that share an id."""
-    rows = documents.select(
-        F.col("doc_id").cast("bigint"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.struct("*").dropFields("text").alias("document"),
-    )
+
+def _by_frequency(repeated: DataFrame, max_keys: int) -> tuple[DataFrame, DataFrame | None]:
+    """At most ``max_keys`` of the most frequent keys, and the others if there are any. The cut is a power of two."""
+    level = F.length(F.bin("documents"))
+    counts = sorted(repeated.groupBy(level).count().collect(), reverse=True)
+    for (cut, _), keys in zip(counts, accumulate(count for _, count in counts)):
+        if keys > max_keys:
+            return repeated.where(level > cut), repeated.where(level <= cut)
+    return repeated, None
+
+
+def _local_losses(rows: DataFrame, sieve: Broadcast, frequent: DataFrame, keep_first: bool) -> Column:
+    """The numbers of the lines that each row loses to the ``frequent`` keys, found without a shuffle."""
+    keys, first_ids = frequent.select("key", "first_doc_id").toArrow().to_pydict().values()
+    first_holders = rows.sparkSession.sparkContext.broadcast(dict(zip(keys, first_ids)))
+
+    def losses_in(batch: pa.RecordBatch) -> pa.Array:
+        doc_ids, holders = batch["doc_id"].to_pylist(), first_holders.value
+        losses = [[] for _ in doc_ids]
+        for row, key, line_numbers in zip(*sieve.value.suspects(batch)):
+            if key in holders:
+                losses[row] += line_numbers[1:] if keep_first and doc_ids[row] == holders[key] else line_numbers
+        return pa.array(losses, pa.list_(pa.int32()))
+
+    return batch_column(rows, ["doc_id", "text"], losses_in, "array<int>")
+
+
+def _with_joined_losses(rows: DataFrame, confirmed: DataFrame, keep_first: bool) -> DataFrame:
+    """Add ``joined_losses``, null where there are none. The text's hash keeps apart texts that share an id."""
+    is_spared = F.lit(keep_first) & F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
+    lost = F.when(is_spared, F.slice("line_numbers", 2, F.size("line_numbers"))).otherwise(F.col("line_numbers"))
+    by_row = confirmed.groupBy(F.col("doc_id").alias("loser_id"), "text_hash")
+    losses = by_row.agg(F.flatten(F.collect_set(lost)).alias("joined_losses"))
     is_loser = F.col("doc_id").eqNullSafe(F.col("loser_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    return rows.join(losses.hint("shuffle_hash"), is_loser, "left")
+
+
+def _without_lines(rows: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    return (
-        rows.join(losses.hint("shuffle_hash"), is_loser, "left")
-        .withColumn("lines", F.split("text", "\n"))
-        .select(
-            "doc_id",
-            F.when(F.isnull("dropped"), F.col("text")).otherwise(shortened).alias("text"),
-            F.size("lines").cast("bigint").alias("n_lines"),
-            F.zeroifnull(F.array_size("dropped")).cast("bigint").alias("n_dropped"),
-            "document",
-        )
+    return rows.withColumn("lines", F.split("text", "\n")).select(
+        "doc_id",
+        F.when(F.size("dropped") == 0, F.col("text")).otherwise(shortened).alias("text"),
+        F.size("lines").cast("bigint").alias("n_lines"),
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        "document",
     )

@@ -7,6 +7,7 @@ import pytest
 from fleetvitals.llm.arrays import scramble
 from fleetvitals.llm.bloom import twice_seen_filter
 from fleetvitals.llm.line_dedup import remove_repeated_lines
+from fleetvitals.workspace import written
 from tests.llm.corpus import prose
 from tests.support import values
 
@@ -29,9 +30,17 @@ def brute_force(texts: list[str], min_documents: int, keep_first: bool) -> list[
 
 
 @pytest.mark.parametrize(
-    ("min_documents", "keep_first", "filter_bytes"), [(10, False, 1 << 20), (2, True, 1 << 20), (1, True, 8)]
+    ("min_documents", "keep_first", "filter_bytes", "keys"),
+    [
+        (10, False, 1 << 20, 0),
+        (10, False, 1 << 20, 1000),
+        (2, True, 1 << 20, 0),
+        (2, True, 1 << 20, 30),
+        (1, True, 8, 0),
+        (1, True, 8, 1000),
+    ],
 )
-def test_equals_brute_force_even_with_a_saturated_filter(documents, min_documents, keep_first, filter_bytes):
+def test_equals_brute_force_for_any_filter_and_broadcast(documents, min_documents, keep_first, filter_bytes, keys):
     chance = random.Random(5)
     shared = [prose(chance, 4) for _ in range(40)] + ["", " \t", "Été", "éTÉ", "\N{NO-BREAK SPACE}"]
 
@@ -40,7 +49,7 @@ def test_equals_brute_force_even_with_a_saturated_filter(documents, min_document
         return chance.choice([text, text.upper(), f" {text}\r", f"\v{text}\f"])
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 12))) for _ in range(130)]
-    cleaned = remove_repeated_lines(documents(enumerate(texts)), min_documents, keep_first, 1, filter_bytes)
+    cleaned = remove_repeated_lines(documents(enumerate(texts)), min_documents, keep_first, 1, filter_bytes, keys)
     expected = brute_force(texts, min_documents, keep_first)
     assert values(cleaned, *RESULT) == expected and any(row[3] for row in expected)
 
@@ -52,10 +61,11 @@ def test_the_filter_has_every_repeat_and_few_single_hashes(spark):
     assert suspected[::20].all() and suspected.mean() < 0.05 + 0.01
 
 
-def test_odd_rows(documents):
+@pytest.mark.parametrize("keys", [0, 1000])
+def test_odd_rows(documents, keys):
     long = "\n".join(f"line {number}\nmenu" for number in range(30_000))
     rows = [(1, None), (2, ""), (3, "twice\na"), (3, "twice\na"), (3, "own\nMenu"), (None, "menu\nx\nx"), (4, long)]
-    cleaned = remove_repeated_lines(documents(rows), keep_first=False)
+    cleaned = remove_repeated_lines(documents(rows), keep_first=False, max_broadcast_keys=keys)
     assert values(cleaned, *RESULT) == [
         *[(None, "x\nx", 3, 1), (1, "", 1, 0), (2, "", 1, 0), (3, "", 2, 2), (3, "", 2, 2), (3, "own", 2, 1)],
         (4, long.replace("\nmenu", ""), 60_000, 30_000),
@@ -63,6 +73,16 @@ def test_odd_rows(documents):
     assert set(values(cleaned, "document.n_lines", "document.document")) == {("clash", "clash")}
 
 
+@pytest.mark.parametrize("keys", [0, 1, 2])
+def test_documents_are_shuffled_only_for_keys_beyond_the_broadcast(documents, keys):
+    rows = [(1, "hot\nhot"), (2, "hot"), (3, "hot"), *[(None, "hot\nrare\nrare")] * 2]
+    cleaned = remove_repeated_lines(written(documents(rows), "documents"), max_broadcast_keys=keys).select(RESULT)
+    assert values(cleaned) == [*[(None, "rare", 3, 2)] * 2, (1, "hot", 2, 1), (2, "", 1, 1), (3, "", 1, 1)]
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert ("Join" in plan) == (keys < 2)
+    assert plan.count("losses_in(") == plan.count("split(") == 1
+
+
 def test_tables_without_lines(documents):
     assert values(remove_repeated_lines(documents([]))) == []
     assert values(remove_repeated_lines(documents([(1, " \n")])), *RESULT) == [(1, " \n", 2, 0)]
