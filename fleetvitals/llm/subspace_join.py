@@ -8,6 +8,9 @@ Each block's range join runs on a grid of its own. A vector is a resident of its
 its range reaches. A pair belongs to the first block that finds it, and is verified and counted only there. For all
 tasks to agree on that block, rotated vectors are rounded to small integers, whose distances are free of rounding
 errors; the range is widened by what that rounding can add.
+
+A large group of near copies is not compared pair by pair. Its members within half the range of their centre are a
+knot: by the triangle inequality all their pairs are linked and belong to the first block, so they are counted at once.
 """
 
 from collections.abc import Iterator
@@ -33,6 +36,8 @@ _MIN_CUTS = 2
 _LEAF_ROWS = 128
 _PARTNERS_PER_STEP = 4096
 _PAIRS_PER_STEP = 8192
+_KNOT_PROBES = 64
+_MIN_KNOT_ROWS = 16
 
 
 def cosine_links(vectors: DataFrame, min_cosine: float, tile_bytes: int = TILE_BYTES) -> DataFrame:
@@ -88,7 +93,7 @@ class _Subspaces:
         blocks = -(-width // _BLOCK_WIDTH)
         padded = blocks * _BLOCK_WIDTH
         rotation = np.linalg.qr(np.random.default_rng(0).standard_normal((padded, padded)))[0][:width]
-        reach = _LATTICE_SCALE * np.sqrt(2 - 2 * min_cosine) + 1.05 * np.sqrt(padded)
+        _, reach = _lattice_range(min_cosine, padded)
         space = cls(_exactly_multipliable(rotation), min_cosine, int(reach**2 / blocks) + 1, [])
         points = space.lattice(space.scaled(sample)) if len(sample) else np.zeros((1, blocks, _BLOCK_WIDTH))
         slabs = [2 ** len(range(axis, cuts, _BLOCK_WIDTH)) for axis in range(_BLOCK_WIDTH)]
@@ -129,6 +134,12 @@ class _Subspaces:
         return rows, np.full(len(rows), block, np.int32), cells, cells == homes[rows]
 
 
+def _lattice_range(min_cosine: float, width: int) -> tuple[float, float]:
+    """The distances between rounded vectors up to which they are surely linked, and beyond which surely not."""
+    distance, rounding = _LATTICE_SCALE * np.sqrt(2 - 2 * min_cosine), 1.05 * np.sqrt(width)
+    return distance - rounding, distance + rounding
+
+
 def _exactly_multipliable(matrix: np.ndarray) -> np.ndarray:
     """Entries rounded to 24 bits, so that inner products of unit vectors are exact in any order of summation."""
     return np.rint(matrix * 2**24) / 2**24
@@ -144,29 +155,64 @@ class _Tile:
         self._norms = np.sqrt(np.einsum("ij,ij->i", self._vectors, self._vectors))
         parts = np.array_split(self._vectors, 1 + len(members) // _PARTNERS_PER_STEP)
         self._lattice = np.concatenate([space.lattice(part) for part in parts])
+        self._weights = members["weight"].to_numpy()
+        self._links, self._root = np.zeros(len(members), np.int64), np.arange(len(members))
 
     def links(self) -> pa.Table:
-        nodes, weights = self._members["node"].to_numpy(), self._members["weight"].to_numpy()
-        links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for pairs in self._candidates():
-            for start in range(0, pairs.shape[1], _PAIRS_PER_STEP):
-                left, right = self._verified(*pairs[:, start : start + _PAIRS_PER_STEP])
-                np.add.at(links, left, weights[right])
-                np.add.at(links, right, weights[left])
-                unite(root, left, right)
-        return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
-
-    def _candidates(self) -> Iterator[np.ndarray]:
-        """Pairs within the budget that have a resident and, in a tile of two shards, one member of each."""
-        search = _RangeSearch(self._lattice[:, self._block], self._space.budget)
+        search, knots = _RangeSearch(self._lattice[:, self._block], self._space.budget), list(self._knots())
+        for rows, partners, within in self._sides():
+            for in_knot in knots:
+                knotted, rows, others = rows[in_knot[rows]], rows[~in_knot[rows]], partners[~in_knot[partners]]
+                if self._block == 0:
+                    self._link_all(knotted, partners[in_knot[partners]], within)
+                self._link_close(search.pairs(knotted, np.concatenate([others, rows]) if within else others))
+            self._link_close(search.pairs(rows, partners, within))
+        nodes = self._members["node"].to_numpy()
+        return pa.table({"node": nodes, "links": self._links, "root": nodes[self._root]}).filter(self._links > 0)
+
+    def _sides(self) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """Rows, partners, and whether rows also pair up. A pair has a resident and a member of each of two shards."""
         resides = self._members["is_resident"].to_numpy()
         low, high = (self._members[name][0].as_py() for name in ("low", "high"))
         in_low = self._members["shard"].to_numpy() == low
         if low == high:
-            yield from search.pairs(np.flatnonzero(resides), np.flatnonzero(~resides), within=True)
+            yield np.flatnonzero(resides), np.flatnonzero(~resides), True
         else:
-            yield from search.pairs(np.flatnonzero(resides & in_low), np.flatnonzero(~in_low))
-            yield from search.pairs(np.flatnonzero(resides & ~in_low), np.flatnonzero(~resides & in_low))
+            yield np.flatnonzero(resides & in_low), np.flatnonzero(~in_low), False
+            yield np.flatnonzero(resides & ~in_low), np.flatnonzero(~resides & in_low), False
+
+    def _knots(self) -> Iterator[np.ndarray]:
+        """Masks of disjoint knots around evenly spaced members. A group that is missed is only slower to join."""
+        points = self._lattice.reshape(len(self._lattice), -1)
+        sure, _ = _lattice_range(self._space.min_cosine, points.shape[1])
+        is_free = np.ones(len(points), bool)
+        for probe in np.unique(np.linspace(0, len(points) - 1, _KNOT_PROBES).astype(int)):
+            near = np.flatnonzero(is_free & (points @ points[probe] >= self._space.min_cosine * _LATTICE_SCALE**2))
+            if len(near) < _MIN_KNOT_ROWS:
+                continue
+            offsets = self._lattice[near] - np.rint(self._lattice[near].mean(axis=0))
+            squares = np.einsum("ijk,ijk->ij", offsets, offsets).astype(np.float64)
+            in_knot = np.zeros_like(is_free)
+            in_knot[near] = (4 * squares[:, 0] <= self._space.budget) & (2 * np.sqrt(squares.sum(axis=1)) <= sure)
+            if in_knot.sum() >= _MIN_KNOT_ROWS:
+                is_free &= ~in_knot
+                yield in_knot
+
+    def _link_all(self, rows: np.ndarray, partners: np.ndarray, within: bool) -> None:
+        if not len(rows) or not (within or len(partners)):
+            return
+        weights, everyone = self._weights[rows], np.concatenate([rows, partners])
+        self._links[rows] += self._weights[partners].sum() + within * (weights.sum() - weights)
+        self._links[partners] += weights.sum()
+        unite(self._root, everyone, np.full_like(everyone, rows[0]))
+
+    def _link_close(self, candidates: Iterator[np.ndarray]) -> None:
+        for pairs in candidates:
+            for start in range(0, pairs.shape[1], _PAIRS_PER_STEP):
+                left, right = self._verified(*pairs[:, start : start + _PAIRS_PER_STEP])
+                np.add.at(self._links, left, self._weights[right])
+                np.add.at(self._links, right, self._weights[left])
+                unite(self._root, left, right)
 
     def _verified(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         differences = self._lattice[left] - self._lattice[right]

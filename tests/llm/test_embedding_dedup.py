@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from fleetvitals.llm import subspace_join
 from fleetvitals.llm.embedding_dedup import embedding_groups
 from tests.llm.corpus import least_reachable
 from tests.support import values
@@ -28,6 +30,33 @@ def test_equals_brute_force_around_the_threshold_and_in_crowded_cells(embeddings
     assert values(groups) == brute_force(vectors, min_cosine)
 
 
+@pytest.mark.parametrize("tile_bytes", [1 << 24, 80_000])
+def test_equals_brute_force_on_overlapping_groups_of_near_copies(embeddings, tile_bytes):
+    chance = np.random.default_rng(7)
+    centres = chance.standard_normal(64) + np.array([[0], [0.45], [0.5], [9]]) * chance.standard_normal((4, 64))
+    vectors = centres[chance.integers(4, size=800)] + chance.uniform(0, 0.3, (800, 1)) * chance.normal(size=(800, 64))
+    vectors[700:] = vectors[:100]
+    groups = embedding_groups(embeddings(enumerate(vectors.tolist())), 0.9, tile_bytes)
+    assert values(groups) == brute_force(vectors, 0.9)
+
+
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(monkeypatch):
+    chance, compared, verified = np.random.default_rng(1), [], subspace_join._Tile._verified
+    vectors = chance.standard_normal((6000, 64))
+    vectors[:2000] = vectors[0] + 0.05 * chance.standard_normal((2000, 64))
+    place = {"weight": 1, "block": 0, "is_resident": True, "low": 0, "high": 0, "shard": 0}
+    members = pa.Table.from_pylist([{"node": node, "embedding": row, **place} for node, row in enumerate(vectors)])
+
+    def counting(tile, left, right):
+        compared.append(len(left))
+        return verified(tile, left, right)
+
+    monkeypatch.setattr(subspace_join._Tile, "_verified", counting)
+    found = subspace_join._Tile(members, subspace_join._Subspaces.fit(members["embedding"], 64, 0.9, 0)).links()
+    assert found.to_pylist() == [{"node": node, "links": 1999, "root": 0} for node in range(2000)]
+    assert sum(compared) < 0.02 * 2000**2 / 2
+
+
 def test_odd_rows_and_a_cosine_exactly_at_the_threshold(embeddings):
     unusable = [None, None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [np.inf, 1.0]]
     rows = [(1, [1.0]), (1, [1.0]), (1, None), (2, [9.0, 3.0, 3.0, 1.0]), (3, [0.0, -1e300]), (4, [0.0, -1e-300])]
