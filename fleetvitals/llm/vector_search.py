@@ -115,6 +115,20 @@ class _Page:
         cells = np.frombuffer(pages["cells"][row].as_buffer(), np.uint8)
         return cls(ids, marks, cells.reshape(shape), vectors.reshape(shape))
 
+    def contenders(self, k: int) -> "_Page":
+        """The page without the copies of a vector that lose every tie: those after its ``k + 1`` smallest ids.
+
+        One of those ids may be a query's own, which still leaves ``k`` rows that come before all the others.
+        """
+        order = np.lexsort((self.ids, *self.vectors.T))
+        ids, vectors = self.ids[order], self.vectors[order]
+        is_new_vector = np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1))
+        ids_so_far = np.cumsum(np.append(True, ids[1:] != ids[:-1]))
+        kept = order[ids_so_far - np.maximum.accumulate(ids_so_far * is_new_vector) <= k]
+        if len(kept) == len(order):
+            return self
+        return _Page(self.ids[kept], self.marks, self.cells[kept], self.vectors[kept])
+
     def distance_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and greatest distance from each query to any point of each vector's cell."""
         width = self.cells.shape[1]
@@ -173,7 +187,7 @@ class _Nearest:
 
 
 def _search_tile(asked: pa.Table, stripe: pa.Table, k: int, score_type: type) -> pa.Table:
-    pages = [_Page.read(stripe, row) for row in range(stripe.num_rows)]
+    pages = [_Page.read(stripe, row).contenders(k) for row in range(stripe.num_rows)]
     found = []
     for start in range(0, max(asked.num_rows, 1), _QUERIES_PER_SCAN):
         some = asked.slice(start, _QUERIES_PER_SCAN)

@@ -34,6 +34,15 @@ def test_the_bounds_hold_and_spare_nearly_all_exact_reads(embeddings):
     assert 20 * 5 <= vector_search._Nearest(np.arange(20), vectors[:20], 5).visit(page) < 0.02 * distances.size
 
 
+def test_only_the_copies_that_can_win_a_tie_are_scanned(embeddings):
+    copies = [(vec_id, [1.0, 2.0]) for vec_id in [*range(500, 0, -1), 1, 1]]
+    rows = embeddings([*copies, (501, [1.0, 3.0])], 1)
+    pages = build_approximation_file(rows)
+    assert sorted(vector_search._Page.read(pages.toArrow(), 0).contenders(3).ids) == [1, 1, 1, 2, 3, 4, 501]
+    found = search_top_k(pages, rows.where("vec_id IN (1, 400)"), 3)
+    assert [row[2] for row in values(found)] == [501, 2, 3, 501, 1, 1]
+
+
 def test_odd_rows(embeddings):
     unusable = [(5, None), (6, [1.0, None]), (7, [np.nan, 1.0]), (8, [np.inf, 1.0]), (None, [9.0, 9.0])]
     rows = embeddings([(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [0.5]), (3, []), (4, [0.0, -1.0, 7.0]), *unusable])
