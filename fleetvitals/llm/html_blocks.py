@@ -40,12 +40,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"(?<!\S)(?:ads?|adsbygoogle|advert[a-z]*|sponsored)(?![a-z0-9])", re.IGNORECASE)
+# A longer accessible label is a caption rather than a name.
+_MAX_LABEL_WORDS = 2
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """``labels`` holds the class, id and role. The page itself is the only element without a parent."""
+    """``labels`` holds all that names the element, such as its class, id and role. Only the page has no parent."""
 
     tag: str
     parent: "Element | None" = None
@@ -112,13 +115,14 @@ class _Reader:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         while tag in _ENDED_BY.get(self._current.tag, ()):
             self._close()
-        is_hidden = self._current.is_hidden or tag in _SILENT_TAGS or bool(attributes) and _hides(attributes)
-        if tag in _BLOCK_TAGS or (is_hidden and not source.endswith("/")):
+        is_hidden = self._current.is_hidden or tag in _SILENT_TAGS or bool(attributes) and _hides(tag, attributes)
+        # A custom element is a box, unless it stands in running text.
+        is_custom_box = "-" in tag and not self._texts and self._current.tag not in _ENDED_BY
+        if tag in _BLOCK_TAGS or ((is_hidden or is_custom_box) and not source.endswith("/")):
             if not is_hidden:
                 self.end_block()
-            classes = attributes.get("class", "")
-            labels = f"{classes} {attributes.get('id', '')} {attributes.get('role', '')}".strip()
-            self._current = Element(tag, self._current, classes, labels, is_hidden, attributes.get("role", ""))
+            classes, role = attributes.get("class", ""), attributes.get("role", "")
+            self._current = Element(tag, self._current, classes, _labels(tag, attributes), is_hidden, role)
             self._open[tag] += 1
             self.elements.append(self._current)
         elif tag == "a" and "href" in attributes:
@@ -144,6 +148,18 @@ class _Reader:
         return closed.tag
 
 
-def _hides(attributes: dict[str, str]) -> bool:
-    is_unstyled = not _HIDING_STYLE.search(attributes.get("style", ""))
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or not is_unstyled
+def _hides(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether the element is not shown, or is an advert that has no block of its own."""
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return True
+    is_advert = tag in ("a", "ins", "span") and _ADVERT_CLASS.search(attributes.get("class", ""))
+    return bool(is_advert or _HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _labels(tag: str, attributes: dict[str, str]) -> str:
+    labels = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
+    if "-" in tag:
+        labels.append(tag)
+    if 0 < len(attributes.get("aria-label", "").split()) <= _MAX_LABEL_WORDS and tag != "article":
+        labels.append(attributes["aria-label"])
+    return " ".join(labels)

@@ -32,6 +32,7 @@ _NEIGHBOUR_WEIGHT = 0.4
 _STEP_WEIGHT, _OUTSIDE_WEIGHT, _LEAST_WEIGHT = 0.5, 0.1, 0.005
 _MAX_LINKED_SHARE = 2 / 3
 _MAX_BLOCKS_AFTER_TITLE = 3
+_MAX_TAGLINE_CHARS = 160
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -105,8 +106,12 @@ class _Outline:
 
     def __init__(self, elements: list[Element], blocks: list[Block]):
         self._sizes = Counter(block.element for block in blocks)
+        self._chars: Counter[Element] = Counter()
+        for block in blocks:
+            self._chars[block.element] += len(block.text) - block.linked_chars
         for element in reversed(elements[1:]):
             self._sizes[element.parent] += self._sizes[element]
+            self._chars[element.parent] += self._chars[element]
         page, inner = elements[0], [element for element in elements[1:] if self._sizes[element]]
         self._paths, self._containers, self._landmarks = {page: _Path().child("", None)}, {page: page}, {page: None}
         self._contents = defaultdict(set, {block.element: {"text"} for block in blocks})
@@ -119,13 +124,17 @@ class _Outline:
 
         titles = [block for block in blocks if block.element.tag == "h1"]
         self.title = min(titles, key=lambda title: (not self._landmarks[title.element], _is_link(title)), default=None)
+        landmarks = list(filter(is_landmark, inner))
         if self.title and self._landmarks[self.title.element]:
-            focus = self.title.element
+            focus, asides = self.title.element, set()
+        elif self.title and self._title_outweighs(landmarks):
+            focus, asides = self.title.element, set(landmarks)
         else:
-            focus = max(filter(is_landmark, inner), key=self._sizes.get, default=self.title and self.title.element)
-        self._weights = self._weights_above(focus or page)
+            focus, asides = max(landmarks, key=self._sizes.get, default=page), set()
+        self._weights = self._weights_above(focus)
         for element in inner:
-            self._weights.setdefault(element, self._weights[element.parent])
+            share = _OUTSIDE_WEIGHT if element in asides else 1
+            self._weights.setdefault(element, share * self._weights[element.parent])
 
     def add(self, block: Block) -> _Path:
         """Count a block for its path. A block made of links has a path of its own, and no text."""
@@ -138,6 +147,25 @@ class _Outline:
         path.marks += weight * (len(_PUNCTUATION.findall(block.text)) + 1)
         return path
 
+    def _title_outweighs(self, landmarks: list[Element]) -> bool:
+        """Whether the story is the text around a title that is in no landmark, and articles are teasers or replies.
+
+        Those come in rows, so an article counts for less the more there are on its parent's path.
+        """
+        if any("main" in (landmark.tag, landmark.role) for landmark in landmarks):
+            return False
+        holders = set()
+        for element in landmarks:
+            while element and element not in holders:
+                holders.add(element)
+                element = element.parent
+        box = self.title.element
+        while box.parent and box.parent not in holders:
+            box = box.parent
+        own = self._chars[box] - self._chars[self.title.element]
+        rows = Counter(self._paths[article.parent] for article in landmarks)
+        return all(own > max(self._chars[a] / rows[self._paths[a.parent]], _MAX_TAGLINE_CHARS) for a in landmarks)
+
     def _path_to(self, element: Element) -> _Path:
         above, landmark, contents = self._paths[element.parent], self._landmarks[element], self._contents[element]
         is_box = self._sizes[element] > 1
@@ -147,6 +175,7 @@ class _Outline:
             or (element.tag == "td" and is_box)
             or (element.tag == "li" and is_box and not contents.isdisjoint(["p", "div"]))
             or (element.tag == "section" and bool(element.classes) and not in_article)
+            or "-" in element.tag
         )
         # Every article is a step of its own, and boxes without a class are told apart by the tags in them.
         kind = element.classes or (frozenset(contents) if is_layout and is_box and not in_article else "")

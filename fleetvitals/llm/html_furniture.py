@@ -23,6 +23,14 @@ _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*", re
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Generated names such as "x3ad9f" can spell a short word by chance.
 _GENERATED = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+")
+# Headings, in English, German, French and Spanish, that open a box of reader comments.
+_FURNITURE_HEADING = re.compile(
+    r"""(?P<before> \d+\ | readers?'?\ | user\ )?
+        (?: comments? | replies | responses | kommentare? | commentaires? | comentarios?
+          | leave\ a\ (?:comment|reply) )
+        (?P<after> \ \(?\d+\)? )? :?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _MIN_WRAPPED_CHARS = 300
 
 
@@ -35,7 +43,7 @@ def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Bloc
     """The blocks outside menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     An element that is named so but wraps the page's content does not count, and an article's own header keeps
-    its headings.
+    its headings. A box can also be named by the heading that opens it.
     """
     chars: Counter[Element] = Counter()
     for block in blocks:
@@ -53,7 +61,8 @@ def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Bloc
         is_large = chars[element] >= max(_MIN_WRAPPED_CHARS, needed * max(chars[elements[0]], 1))
         return element in around_main or (is_large and not is_rivalled)
 
-    in_landmark, headings_only, furniture = set(), set(), set()
+    in_landmark, headings_only = set(), set()
+    furniture = _announced_boxes(elements, blocks) - around_title - around_main
     for element in elements[1:]:
         names = _furniture_names(element.tag, "" if element.tag in HEADINGS else element.labels)
         if is_landmark(element) or element.parent in in_landmark:
@@ -67,6 +76,34 @@ def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Bloc
     return [block for block in blocks if block.element not in furniture and block.element not in headings_only]
 
 
+def _announced_boxes(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The boxes that open with a heading such as "12 comments": each the smallest that holds the next block too.
+
+    In an article, a bare "Comments" is a topic like any other.
+    """
+    headings = (block for block in blocks[1:] if block.element.tag in HEADINGS)
+    announcements = {block: found for block in headings if (found := _FURNITURE_HEADING.fullmatch(block.text))}
+    if not announcements:
+        return set()
+    in_article: set[Element] = set()
+    for element in elements:
+        if element.tag == "article" or element.parent in in_article:
+            in_article.add(element)
+
+    opened, announced, waiting = set(), set(), []
+    for block in blocks:
+        element, boxes = block.element, []
+        while element and element not in opened:
+            boxes.append(element)
+            element = element.parent
+        opened.update(boxes)
+        if element in waiting:
+            announced.add(element)
+        found = announcements.get(block)
+        waiting = boxes if found and (found["before"] or found["after"] or block.element not in in_article) else []
+    return announced
+
+
 @lru_cache(maxsize=4096)
 def _furniture_names(tag: str, labels: str) -> frozenset[str]:
     words = _WORD.findall(_GENERATED.sub("", _MODIFIER.sub("", labels)))

@@ -29,6 +29,8 @@ PARTS = {
     "notice": "We use cookies, as everyone does. By staying here, you agree.",
     "teaser": f"<h3>About us</h3><p>{prose(CHANCE, 25)}</p>",
     "listed_replies": "".join(f"<li><b>Reader {n}</b><p>{prose(CHANCE, 40)}" for n in range(25)),
+    "flat_replies": "".join(f"<p>{prose(CHANCE, 60)}</p>" for _ in range(12)),
+    "article_replies": "".join(f"<article><b>Reader {n}</b><p>{prose(CHANCE, 90)}</p></article>" for n in range(6)),
     "replies": "".join(f"<div class=r><div>Reader {n}</div><p>{prose(CHANCE, 40)}</p></div>" for n in range(25)),
 }
 LAYOUTS = {
@@ -52,6 +54,17 @@ LAYOUTS = {
     "text_in_divs": "<div class=m>{menu}</div><div class=c><h1>{title}</h1>{bare}</div><div class=n>{notice}</div>",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{broken}<td>{teaser}<tr><td colspan=3>{notice}</table>""",
     "inside_a_form": "<form><div class=nav>{menu}</div><div><h1>{title}</h1>{body}</div></form>",
+    "replies_as_articles": "<div><div><h1>{title}</h1>{body}</div><section>{article_replies}</section></div>",
+    "title_above_the_article": "<div><h1>{title}</h1></div><article>{body}</article><div>{teaser}</div>",
+    "replies_under_a_heading": """<main><h1>{title}</h1><section>{body}</section>
+        <section><div><h2>12 Comments</h2></div>{flat_replies}</section></main>""",
+    "replies_before_the_text": """<h1>{title}</h1><div><div><h3>3 replies</h3>{flat_replies}</div>
+        <div>{body}</div></div>""",
+    "custom_elements": """<site-header>{notice}</site-header><app-story><h1>{title}</h1>{body}</app-story>
+        <app-comments>{flat_replies}</app-comments>""",
+    "microdata": "<div><h1>{title}</h1>{body}<div itemprop=comment>{flat_replies}</div></div>",
+    "accessible_labels": "<h1>{title}</h1><div>{body}</div><div aria-label=Comments>{flat_replies}</div>",
+    "inline_adverts": "<article><h1>{title}</h1>{opening}<ins class=adsbygoogle>{advert}</ins>{rest}</article>",
     "unclosed_tags": "<nav>{menu}</nav><ARTICLE><h1>{title}{unclosed}</article><div>{notice}",
 }
 
@@ -69,6 +82,12 @@ def test_headings_lists_quotes_and_tables_follow_their_paragraphs():
     assert main_text(html) == " ".join([*PARAGRAPHS, "Part one two So 1 2 x y"])
 
 
+def test_content_that_only_resembles_furniture_stays():
+    inner = "<section><h2>Comments</h2><pre><span class=comment># x</span></pre></section>"
+    inner += "<p><local-time>Noon</local-time>, <span class=address>here</span>.</p>"
+    assert main_text(f"<article>{BODY}{inner}</article>") == " ".join([*PARAGRAPHS, "Comments # x Noon, here."])
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
