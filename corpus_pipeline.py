@@ -11,7 +11,7 @@ from fleetvitals.llm import queries
 from fleetvitals.llm.line_dedup import remove_repeated_lines
 from fleetvitals.llm.quality import keep_good_documents
 from fleetvitals.llm.simhash import drop_near_duplicates
-from fleetvitals.workspace import written
+from fleetvitals.workspace import LoopTable
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the folder's ``documents``; none if there are none.
 
     Each stage's result is written to the shared folder and read back, so a lost executor costs only its own tasks.
+    It is freed once the next stage's result is complete.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
+    result = LoopTable("stage")
+    for _, stage in STAGES:
+        docs = result.write(stage(spark, docs, sf_dir))
     return docs
