@@ -19,7 +19,7 @@ from fleetvitals.sources.period import DATE_PARTITION, Period
 from fleetvitals.sources.schemas import COLLECTED_FEEDS, HEADER_FEED, SNAPSHOT, SNAPSHOT_FEEDS
 from fleetvitals.store.layout import Store
 from fleetvitals.store.table import Table
-from fleetvitals.workspace import persisted
+from fleetvitals.workspace import spooled, writing_session
 
 BROKEN_LINES = "broken_lines"
 
@@ -29,10 +29,12 @@ def ingest_text_feeds(landing: str, typed: Feeds, multi_line: bool = True) -> No
 
     The header feed goes last, because its rows announce that a snapshot's other feeds are there. Loading a
     delivery again repeats its good rows, which every job counts once, and adds nothing to the quarantine.
+    Files may be compressed, such as ``.csv.gz``.
     """
+    session = writing_session(typed.spark)
 
     def ingest(name: str) -> None:
-        _sort_lines(read_landed_text(typed.spark, name, f"{landing}/{name}", multi_line), name, typed)
+        _sort_lines(read_landed_text(session, name, f"{landing}/{name}", multi_line), name, typed)
 
     delivered = [name for name in Folder(typed.spark, landing).names() if name in COLLECTED_FEEDS]
     if not delivered:
@@ -98,11 +100,11 @@ def check_constraints(feeds: Feeds, store: Store) -> None:
     violations.replace(findings, dates=checked)
 
 
-def _sort_lines(lines: DataFrame, feed: str, typed: Feeds) -> None:
+def _sort_lines(parsed: DataFrame, feed: str, typed: Feeds) -> None:
     """Write good lines by date, and quarantine the broken ones that an earlier load of their file has not."""
     is_broken = F.isnotnull(RAW_TEXT)
     quarantine = Folder(typed.spark, typed.location) / BROKEN_LINES / feed
-    with persisted(lines):
+    with spooled(parsed, "parsed") as lines:
         good = lines.where(~is_broken).drop(RAW_TEXT, SOURCE_FILE)
         if feed in SNAPSHOT_FEEDS:
             writer = good.withColumn(DATE_PARTITION, date_of("snapshot_time")).write.partitionBy(DATE_PARTITION)

@@ -1,13 +1,16 @@
 """Feeds that collectors land as text: JSON lines for the header feed, CSV with a header for the others.
 
 CSV is read line by line, so that large files are split over tasks and a torn line cannot take others with it. The
-lines of a value with line breaks are then put together again.
+lines of a value with line breaks are then put together again; only they and their neighbours are shuffled for that.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetvitals.operators.joins import may_broadcast
 from fleetvitals.sources.report_files import QUOTING
 from fleetvitals.sources.schemas import FEED_SCHEMAS, HEADER_FEED, NULLABLE, SNAPSHOT_FEEDS
 
@@ -23,6 +26,7 @@ _OPENS = rf'\A(?:{_FIELD},)++"{_IN_QUOTES}\z'
 _CLOSES = rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z'
 _SNAPSHOT_START = r'\A"?-?\d+"?,"?\d{4}-'
 _BLOCK = [SOURCE_FILE, "block"]
+_BLOCK_LINES = 1024
 
 
 def read_landed_text(spark: SparkSession, feed: str, path: str, multi_line: bool = True) -> DataFrame:
@@ -30,7 +34,7 @@ def read_landed_text(spark: SparkSession, feed: str, path: str, multi_line: bool
 
     A line is broken if it does not parse, if it leaves a quote open that no later line closes, or if it lacks
     a required value; in the last case its values as JSON stand for its text. Where no value holds a line
-    break, turning ``multi_line`` off saves a shuffle.
+    break, turning ``multi_line`` off saves a pass over the files.
     """
     schema = f"{FEED_SCHEMAS[feed]}, {RAW_TEXT} string"
     if feed == HEADER_FEED:
@@ -49,13 +53,14 @@ def _has_odd_quotes() -> Column:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its file, the block of the file that its task read, and a number that rises in that block."""
-    return spark.read.text(path, lineSep="\n").select(
+    """Every line with its file, its block of neighbouring lines, and a number that rises in that block."""
+    numbered = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("text"),
     )
+    return numbered.withColumn("block", F.expr(f"struct(split, number DIV {_BLOCK_LINES} AS part)")).drop("split")
 
 
 def _rejoined(lines: DataFrame, feed: str) -> DataFrame:
@@ -64,6 +69,11 @@ def _rejoined(lines: DataFrame, feed: str) -> DataFrame:
     opens = text.rlike(_OPENS) & (text.rlike(_SNAPSHOT_START) if feed in SNAPSHOT_FEEDS else F.lit(True))
     role = F.when(opens, "opens").when(text.rlike(_CLOSES), "closes").otherwise("stray")
     marked = lines.withColumn("role", F.when(_has_odd_quotes(), role))
+    handovers = _handovers(marked)
+    blocks = handovers.count()
+    if not blocks:
+        return lines
+    handovers = handovers.hint("broadcast" if may_broadcast(blocks) else "shuffle_hash")
 
     forwards, backwards = (Window.partitionBy(_BLOCK).orderBy(order) for order in (F.asc("number"), F.desc("number")))
     mark = F.when(F.isnotnull("role"), F.struct("role", "block", F.count("role").over(forwards).alias("place")))
@@ -71,25 +81,39 @@ def _rejoined(lines: DataFrame, feed: str) -> DataFrame:
     after = F.coalesce(_latest("role", backwards, until=0), "role_after")
     continues = (before["role"] == "opens") & (after == "closes")
     opener = F.when(F.col("role") == "opens", F.col("mark")).when(continues, before)
-    placed = marked.join(_handovers(marked), _BLOCK).withColumn("mark", mark).withColumn("opener", opener)
+    placed = marked.join(handovers, _BLOCK).withColumn("mark", mark).withColumn("opener", opener)
 
     in_order = F.sort_array(F.collect_list(F.struct("block", "number", "text")))["text"]
     spanning = placed.where(F.isnotnull("opener")).groupBy(SOURCE_FILE, "opener")
     joined = spanning.agg(F.array_join(in_order, "\n").alias("text")).drop("opener")
-    return placed.where(F.isnull("opener")).select(SOURCE_FILE, "text").union(joined)
+    elsewhere = lines.join(handovers, _BLOCK, "left_anti").select(SOURCE_FILE, "text")
+    return placed.where(F.isnull("opener")).select(SOURCE_FILE, "text").union(joined).union(elsewhere)
 
 
 def _handovers(marked: DataFrame) -> DataFrame:
-    """For every block, the last line with odd quotes in the blocks before it and the first in those after it."""
+    """The blocks that may hold a part of a value with line breaks.
+
+    Each comes with the last line with odd quotes in the blocks before it, and the first in those after it.
+    """
     number, in_file = F.when(F.isnotnull("role"), F.col("number")), Window.partitionBy(SOURCE_FILE)
-    last_mark = F.struct(F.max_by("role", number).alias("role"), "block", F.count("role").alias("place"))
+    opening, closing = (F.when(F.col("role") == role, F.col("number")) for role in ("opens", "closes"))
+
+    def role_at(end: Callable[[Column], Column]) -> Column:
+        # Aggregating numbers alone spares the lines a sort.
+        other = F.when(F.count("role") > 0, "stray")
+        return F.when(end(number) == end(opening), "opens").when(end(number) == end(closing), "closes").otherwise(other)
+
+    last_mark = F.struct(role_at(F.max).alias("role"), "block", F.count("role").alias("place"))
     edges = marked.groupBy(_BLOCK).agg(
-        F.when(F.count("role") > 0, last_mark).alias("last_mark"), F.min_by("role", number).alias("first_role")
+        F.when(F.count("role") > 0, last_mark).alias("last_mark"),
+        role_at(F.min).alias("first_role"),
+        F.count(opening).alias("openings"),
     )
-    return edges.select(
-        *_BLOCK,
-        _latest("last_mark", in_file.orderBy("block"), until=-1).alias("mark_before"),
-        _latest("first_role", in_file.orderBy(F.desc("block")), until=-1).alias("role_after"),
+    return (
+        edges.withColumn("mark_before", _latest("last_mark", in_file.orderBy("block"), until=-1))
+        .withColumn("role_after", _latest("first_role", in_file.orderBy(F.desc("block")), until=-1))
+        .where("openings > 0 OR (mark_before.role = 'opens' AND coalesce(first_role, role_after) = 'closes')")
+        .select(*_BLOCK, "mark_before", "role_after")
     )
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetvitals.sources.folders import Folder, OwnFolder
 
 _LIBRARY_ARCHIVE = "fleetvitals-library.zip"
+# A task that meets more partitions than this falls back to sorting the rest of its rows.
+_MAX_OPEN_FILES = 64
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +50,21 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile((folder / _LIBRARY_ARCHIVE).qualified)
 
 
+def writing_session(spark: SparkSession) -> SparkSession:
+    """A private session with the settings of ``spark``, set up by ``write_partitions_unsorted``."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    write_partitions_unsorted(session)
+    return session
+
+
+def write_partitions_unsorted(session: SparkSession) -> None:
+    """Let a private session's tasks keep a file open per partition, instead of sorting and spilling all their rows."""
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """``rows`` written to the shared folder, which cuts their lineage and survives a lost executor."""
     shared_folder(rows.sparkSession)
@@ -63,6 +80,17 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     return _through_table(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def spooled(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``written`` for the length of the block. Bulk rows take far less room this way than in a cache."""
+    spark = rows.sparkSession
+    folder = OwnFolder(Folder(spark, shared_folder(spark)), label)
+    try:
+        yield _through_table(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 class LoopTable:
     """The state of a loop. Every pass writes it anew, which frees the table of the pass before."""
 

@@ -1,7 +1,9 @@
 """Text files and databases: what goes out comes back unchanged, and what is broken is set aside."""
 
+import gzip
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ import pytest
 from fleetvitals.jobs import export, ingest
 from fleetvitals.operators import charts
 from fleetvitals.operators.memory import REQUIRED_READINGS
+from fleetvitals.sources import landed_text
 from fleetvitals.sources.database import DatabaseQuery
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.folders import Folder
@@ -170,3 +173,20 @@ def test_a_database_query_is_read_in_slices_and_exported(spark, frame, tmp_path)
         assert values(export.export_database_query(spark, query, str(tmp_path / "out"), file_format)) == values(source)
     assert values(replace(query, bounds=(10, 20)).read(spark)) == values(source)
     assert replace(query, sql='SELECT * FROM waits WHERE "n" < 0').read(spark).isEmpty()
+
+
+def test_only_lines_near_a_value_with_line_breaks_are_shuffled(spark, tmp_path):
+    # A made-up delivery; its long value runs through whole blocks of lines.
+    texts = [f"plain {number}" for number in range(9000)]
+
+    def landed(name):
+        lines = (f'1,2024-03-01T12:00:12,R,{number},"{text}"' for number, text in enumerate(texts))
+        (tmp_path / name).write_bytes(gzip.compress("\n".join(lines).encode()))
+        return landed_text.read_landed_text(spark, "ring_buffers", str(tmp_path / name))
+
+    assert "Exchange" not in landed("plain.csv.gz")._jdf.queryExecution().executedPlan().toString()
+    texts[1023] = "long\n" * 2500
+    with mock.patch.object(landed_text, "may_broadcast", side_effect=[True, False]) as bound:
+        for name in ("broadcast.csv.gz", "joined.csv.gz"):
+            assert values(landed(name), "ms_ticks", "record_xml") == list(enumerate(texts))
+            bound.assert_called_with(4)
