@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 
 from fleetvitals.operators import clerks, counters, cpu, files, memory, waits
 from fleetvitals.operators.intervals import DEFAULT_WIDTHS, MAX_WIDTHS, WIDTH, report_widths
-from fleetvitals.operators.joins import at_snapshots
+from fleetvitals.operators.joins import among, at_snapshots, sieved
 from fleetvitals.operators.snapshots import headers_of
 from fleetvitals.operators.wait_rules import all_categories
+from fleetvitals.partitioning import is_bulk, tasks_for
 from fleetvitals.sources.period import Period
-from fleetvitals.sources.schemas import HEADER_FEED
+from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
 from fleetvitals.store.layout import HEADER, Store
 
 
@@ -46,27 +47,29 @@ class FeedHistory:
     def __init__(
         self, feeds: Mapping[str, DataFrame], counter_rules: DataFrame | None = None, snapshots: DataFrame | None = None
     ):
-        self._feeds, self._counter_rules = feeds, counter_rules
+        self._feeds, self._counter_rules, self._is_limited = feeds, counter_rules, snapshots is not None
         self.headers = feeds[HEADER_FEED] if snapshots is None else at_snapshots(feeds[HEADER_FEED], snapshots)
         self._snapshots = headers_of(self.headers) if snapshots is None else snapshots
 
     def facts(self, table: str) -> DataFrame:
         match table:
             case "perf_counters":
-                return counters.collect_counters(self._counter_samples(), self._snapshots, self._rules())
+                samples, tasks = self._counter_samples()
+                return counters.collect_counters(samples, self._snapshots, self._rules(), tasks)
             case "process_memory":
                 return memory.process_memory(self.headers)
             case "memory_clerks":
-                node_totals = clerks.clerk_node_totals(self._feeds["memory_clerks"], self.headers)
+                node_totals = clerks.clerk_node_totals(self._candidates("memory_clerks"), self.headers)
                 return clerks.clerk_buckets(node_totals, self.headers)
             case "file_stats":
-                return files.file_stats(self._announced("file_io"), self._announced("master_files"))
+                return files.file_stats(self._candidates("file_io"), self._candidates("master_files"), self._snapshots)
             case "wait_stats":
-                return waits.wait_snapshots(self._announced("wait_stats"))
+                return waits.wait_snapshots(among(self._feeds["wait_stats"], self._snapshots.select(SNAPSHOT)))
         raise KeyError(table)
 
     def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
-        return counters.sampled_endpoints(self._counter_samples(), intervals, self._rules(), widths)
+        samples, tasks = self._counter_samples()
+        return counters.sampled_endpoints(samples, intervals, self._rules(), widths, tasks)
 
     def wait_categories(self) -> DataFrame:
         return all_categories(self._feeds["wait_stats"], self._feeds["wait_rules"])
@@ -74,11 +77,15 @@ class FeedHistory:
     def widths(self) -> list[int]:
         return list(DEFAULT_WIDTHS)
 
-    def _announced(self, feed: str) -> DataFrame:
-        return at_snapshots(self._feeds[feed], self._snapshots)
+    def _candidates(self, feed: str) -> DataFrame:
+        """A feed without most rows of other snapshots, which would only be shuffled to be dropped."""
+        rows = self._feeds[feed]
+        return sieved(rows, self._snapshots.select(SNAPSHOT)) if self._is_limited and is_bulk(rows) else rows
 
-    def _counter_samples(self) -> DataFrame:
-        return counters.with_cpu_counters(self._feeds["counter_samples"], cpu.latest_cpu(self._feeds["ring_buffers"]))
+    def _counter_samples(self) -> tuple[DataFrame, int]:
+        """The samples with the CPU gauges, and the tasks that they need. No health record is parsed to tell that."""
+        samples, readings = self._candidates("counter_samples"), cpu.latest_cpu(self._candidates("ring_buffers"))
+        return counters.with_cpu_counters(samples, readings), tasks_for(samples)
 
     def _rules(self) -> DataFrame:
         return self._feeds["counter_rules"] if self._counter_rules is None else self._counter_rules

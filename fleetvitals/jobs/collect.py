@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.concurrency import run_together
+from fleetvitals.functions.clock import date_of
 from fleetvitals.history import FeedHistory
 from fleetvitals.operators.constraints import NO_HEADER, rejected
-from fleetvitals.operators.joins import at_snapshots, outside_snapshots, union_all
+from fleetvitals.operators.joins import at_snapshots, outside_snapshots, sieved, union_all
 from fleetvitals.operators.snapshots import headers_of
+from fleetvitals.partitioning import is_bulk
 from fleetvitals.sources.arrivals import Arrivals
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.period import Period
@@ -21,6 +23,12 @@ from fleetvitals.workspace import checkpointed
 FACT_FEEDS = ("counter_samples", "ring_buffers", "memory_clerks", "file_io", "master_files", "wait_stats")
 NO_DATABASE_NAME = "no_database_name"
 
+# These tables get ten or more rows per snapshot, which come out of their operators evenly spread. A bulk load writes
+# them from there, unless it spans so many dates that a file per task and date would be tiny.
+_LARGE_TABLES = ("perf_counters", "file_stats", "wait_stats")
+_ROWS_PER_SNAPSHOT = 10
+_MAX_DIRECT_DATES = 31
+
 _ROW_COUNTS = {
     "perf_counters": "counter_rows",
     "process_memory": "memory_rows",
@@ -60,10 +68,17 @@ def collect_snapshots(feeds: Feeds, store: Store) -> None:
 
 
 def store_snapshots(announced: DataFrame, feeds: Feeds, store: Store) -> None:
-    """Store the ``announced`` snapshots that the store lacks, from the facts that have landed for them so far."""
-    new = outside_snapshots(headers_of(announced), store.ensure(HEADER).read(feeds.period))
+    """Store the ``announced`` snapshots that the store lacks, from the facts that have landed for them so far.
+
+    Their landed rows are tallied first, so that ``collect_snapshots`` derives them again only if more have come.
+    """
+    new = checkpointed(outside_snapshots(headers_of(announced), store.ensure(HEADER).read(feeds.period)))
+    recent = feeds.during(Period.of(new))
+    keys = union_all(recent[name].select(SNAPSHOT) for name in [HEADER_FEED, *FACT_FEEDS])
+    tallied = checkpointed(new.join(keys.groupBy(SNAPSHOT).agg(F.count("*").alias("landed_rows")), SNAPSHOT, "left"))
     state = {"has_header": F.lit(True), "is_stored": F.lit(False), "rules_version": F.lit(None).cast("bigint")}
-    _derive(checkpointed(new).withColumns(state), feeds, store)
+    _derive(tallied.withColumns(state), feeds, store)
+    store.ensure(DELIVERIES).append(tallied)
 
 
 def _derive(changed: DataFrame, feeds: Feeds, store: Store) -> None:
@@ -73,7 +88,8 @@ def _derive(changed: DataFrame, feeds: Feeds, store: Store) -> None:
     recognised and not written again.
     """
     versions = RuleVersions(store)
-    period, current = run_together(store.spark, [partial(Period.of, changed), partial(versions.in_force, feeds)])
+    probes = [partial(Period.of, changed), partial(versions.in_force, feeds), partial(_is_bulk_load, changed)]
+    period, current, is_bulk_load = run_together(store.spark, probes)
     feeds = feeds.during(period)
     announced = changed.where("has_header").withColumn("rules_version", F.coalesce("rules_version", F.lit(current)))
 
@@ -92,11 +108,14 @@ def _derive(changed: DataFrame, feeds: Feeds, store: Store) -> None:
     def store_facts(name: str) -> None:
         table, rows = store.ensure(name), facts(name)
         table.widen(rows.schema)
-        table.reconcile(rows, snapshots(), period, may_empty=False)
+        rebalance = not (is_bulk_load and name in _LARGE_TABLES)
+        table.reconcile(rows, snapshots(), period, may_empty=False, rebalance=rebalance)
 
     def quarantine() -> None:
-        orphaned = changed.where("NOT has_header AND NOT is_stored")
-        orphans = (rejected(at_snapshots(feeds[name], orphaned), name, NO_HEADER) for name in FACT_FEEDS)
+        orphaned = changed.where("NOT has_header AND NOT is_stored").select(SNAPSHOT)
+        orphans = (
+            rejected(at_snapshots(sieved(feeds[name], orphaned), orphaned), name, NO_HEADER) for name in FACT_FEEDS
+        )
         unnamed = at_snapshots(feeds["master_files"].where("database_name IS NULL"), announced)
         rows = union_all([rejected(unnamed, "master_files", NO_DATABASE_NAME), *orphans]).distinct()
         store.ensure("snapshot_quarantine").reconcile(rows, changed.select(SNAPSHOT), period)
@@ -105,6 +124,11 @@ def _derive(changed: DataFrame, feeds: Feeds, store: Store) -> None:
     store[HEADER].append(announced.where("NOT is_stored"))
 
 
+def _is_bulk_load(snapshots: DataFrame) -> bool:
+    dates = snapshots.select(date_of("snapshot_time")).distinct()
+    return is_bulk(snapshots, _ROWS_PER_SNAPSHOT) and dates.count() <= _MAX_DIRECT_DATES
+
+
 def snapshot_contents(store: Store) -> DataFrame:
     """One row per stored snapshot: its rows in each fact table, and its total wait time."""
     headers = store[HEADER].read()

@@ -26,7 +26,8 @@ from fleetvitals.operators.intervals import (
     interval_report_time,
     rollup_time,
 )
-from fleetvitals.operators.joins import at_snapshots, is_small
+from fleetvitals.operators.joins import by_snapshot, is_small, join_spread, sieved
+from fleetvitals.partitioning import spread, tasks_for
 from fleetvitals.sources.schemas import SNAPSHOT
 
 REPORT_NAME = "Performance Counters"
@@ -53,16 +54,17 @@ def with_cpu_counters(samples: DataFrame, cpu: DataFrame) -> DataFrame:
     return samples.select(cpu_samples.columns).unionByName(cpu_samples)
 
 
-def collect_counters(samples: DataFrame, snapshots: DataFrame, rules: DataFrame) -> DataFrame:
+def collect_counters(samples: DataFrame, snapshots: DataFrame, rules: DataFrame, tasks: int | None = None) -> DataFrame:
     """The samples of ``snapshots`` that an enabled rule selects, once each and with their base's value.
 
     The base is read from the samples, so it need not be collected itself. If a snapshot spells one counter
     in several ways, the greatest value is kept. ``rule_id`` tells which of the counter's rules selected it.
+    Without a number of ``tasks``, the samples are counted to find it.
     """
     catalog = CounterCatalog.of_enabled(rules)
     own, base = _kept_sample("NOT is_base", about_rule="route_id"), _greatest_base("is_base")
     return (
-        catalog.route(at_snapshots(catalog.needed(samples), snapshots))
+        catalog.route(by_snapshot(catalog.needed(samples), snapshots, tasks))
         .groupBy("snapshot_time", "server_id", *NAME_KEYS)
         .agg(F.expr(own).alias("own"), F.expr(base).alias("base"))
         .where("own IS NOT NULL")
@@ -87,7 +89,7 @@ def counter_endpoints(
     so it is null when the base is not collected. A sample is read by the rule that selected it, even when
     that has been switched off since.
     """
-    routed = CounterCatalog(rules).route(_at_interval_ends(counters, intervals, widths))
+    routed = CounterCatalog(rules).route(_at_interval_ends(counters, intervals, widths, tasks_for(counters)))
     deciding = "min(IF(is_last AND NOT is_base, precedence, NULL))"
     attached = "~max(IF(is_first AND NOT is_base, base_cntr_value, NULL))"
     # There is at most one candidate base for each of the counter's rules.
@@ -100,11 +102,15 @@ def counter_endpoints(
 
 
 def sampled_endpoints(
-    samples: DataFrame, intervals: DataFrame, rules: DataFrame, widths: Sequence[int] = DEFAULT_WIDTHS
+    samples: DataFrame,
+    intervals: DataFrame,
+    rules: DataFrame,
+    widths: Sequence[int] = DEFAULT_WIDTHS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``counter_endpoints`` of what ``collect_counters`` would store, in one aggregation over raw samples."""
     catalog = CounterCatalog.of_enabled(rules)
-    routed = catalog.route(_at_interval_ends(catalog.needed(samples), intervals, widths))
+    routed = catalog.route(_at_interval_ends(catalog.needed(samples), intervals, widths, tasks or tasks_for(samples)))
     return _endpoints(
         routed, first_base=_greatest_base("is_first AND is_base"), last_base=_kept_sample("is_last AND has_own_rule")
     )
@@ -162,20 +168,25 @@ def counter_rollup(report: DataFrame, minutes: int = ROLLUP_MINUTES) -> DataFram
     )
 
 
-def _at_interval_ends(rows: DataFrame, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _at_interval_ends(rows: DataFrame, intervals: DataFrame, widths: Sequence[int], tasks: int) -> DataFrame:
     """The rows at either end of an interval. One shuffle on the interval serves everything up to the finished report.
 
-    Where the intervals are few enough to broadcast, the rows in between go before that shuffle.
+    The rows in between go before that shuffle: all of them where the intervals are few enough to broadcast, and
+    otherwise those that a sieve catches.
     """
-    are_few = is_small(intervals)
-    ends = (
-        assign_intervals(rows, widths)
-        .join(F.broadcast(intervals) if are_few else intervals, INTERVAL)
-        .withColumn("is_first", F.expr("snapshot_time = first_snapshot_time"))
-        .withColumn("is_last", F.expr("snapshot_time = last_snapshot_time"))
-        .where("is_first OR is_last")
-    )
-    return ends.repartition(*INTERVAL) if are_few else ends
+
+    def at_ends(joined: DataFrame) -> DataFrame:
+        flags = {f"is_{end}": F.expr(f"snapshot_time = {end}_snapshot_time") for end in ("first", "last")}
+        return joined.withColumns(flags).where("is_first OR is_last")
+
+    placed = assign_intervals(rows, widths)
+    if is_small(intervals):
+        ends = at_ends(placed.join(F.broadcast(intervals), INTERVAL))
+        return spread(ends, INTERVAL, tasks) if tasks > 1 else ends.repartition(*INTERVAL)
+    if tasks > 1:
+        times = F.explode(F.array("first_snapshot_time", "last_snapshot_time")).alias("snapshot_time")
+        placed = sieved(placed, intervals.select("server_id", WIDTH, times))
+    return at_ends(join_spread(placed, intervals, INTERVAL, tasks))
 
 
 def _endpoints(routed: DataFrame, first_base: str, last_base: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import MINUTE, date_of, end_of_bucket
 from fleetvitals.functions.text import name_key, volume_of
+from fleetvitals.operators.joins import by_snapshot, union_all
 from fleetvitals.operators.sequences import steps
 from fleetvitals.operators.totals import with_fleet_total
+from fleetvitals.partitioning import spread
 from fleetvitals.sources.schemas import SNAPSHOT
 
 FILE = ["server_id", "database_id", "file_id"]
@@ -23,20 +25,28 @@ IO_TOTALS = [
 ]
 
 
-def file_stats(file_io: DataFrame, master_files: DataFrame) -> DataFrame:
-    """Each file's I/O totals with its names and volume. Files without a database name are left out."""
-    described = master_files.where(F.col("database_name").isNotNull()).select(
-        *FILE_READING,
+def file_stats(file_io: DataFrame, master_files: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """Each file's I/O totals with its names and volume; with ``snapshots``, only theirs.
+
+    Files without a database name are left out.
+    """
+    names = F.struct(
         "database_name",
         F.col("file_name").alias("logical_file_name"),
         "type_desc",
         volume_of("physical_name").alias("logical_disk"),
     )
-    readings = file_io.select(*FILE_READING, *IO_TOTALS, "size_on_disk_bytes")
-    # Both sides are as large as the history, however small their compressed files look, and both are already
-    # partitioned on the key once their repeats are gone.
-    described, readings = described.dropDuplicates(FILE_READING), readings.dropDuplicates(FILE_READING)
-    return described.join(readings.hint("merge"), FILE_READING)
+    described = master_files.where(F.col("database_name").isNotNull()).select(*FILE_READING, names.alias("names"))
+    readings = file_io.select(*FILE_READING, F.struct(*IO_TOTALS, "size_on_disk_bytes").alias("totals"))
+    # Both feeds are as large as the history. As a union, one shuffle by snapshot pairs them and drops their repeats.
+    halves = union_all([described, readings]).dropna(subset=FILE_READING)
+    return (
+        (spread(halves, SNAPSHOT) if snapshots is None else by_snapshot(halves, snapshots))
+        .groupBy("snapshot_time", *FILE)
+        .agg(*(F.first(half, ignorenulls=True).alias(half) for half in ("names", "totals")))
+        .where("names IS NOT NULL AND totals IS NOT NULL")
+        .select(*FILE_READING, "names.*", "totals.*")
+    )
 
 
 def io_steps(readings: DataFrame, max_gap: timedelta = 10 * MINUTE) -> DataFrame:

@@ -1,16 +1,19 @@
 """Joins and unions that several operators share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.partitioning import is_bulk, spread, tasks_for
 from fleetvitals.sources.schemas import SNAPSHOT
 from fleetvitals.workspace import checkpointed
 
 # Catalogue rows are a few names of at most 128 characters, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 100_000
+# A sieve is at most this many pairs of numbers, however many keys it stands for.
+SIEVE_WORDS = 1 << 19
 
 
 def may_broadcast(rows: int) -> bool:
@@ -33,6 +36,51 @@ def at_snapshots(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     return facts.join(snapshots.select(SNAPSHOT), SNAPSHOT, "left_semi")
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """The rows that ``lookup`` has a row for, with that row, ``spread`` by the key. Repeated lookup rows count once."""
+    tasks = tasks or tasks_for(rows)
+    lookup = spread(lookup, key, tasks).dropDuplicates(key)
+    return spread(rows, key, tasks).join(lookup.hint("shuffle_hash") if tasks > 1 else lookup, key)
+
+
+def by_snapshot(facts: DataFrame, snapshots: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``at_snapshots``, with bulk facts ``spread`` by snapshot for the groupings that follow."""
+    tasks = tasks or tasks_for(facts)
+    if tasks == 1:
+        return at_snapshots(facts, snapshots)
+    return join_spread(facts, snapshots.select(SNAPSHOT), SNAPSHOT, tasks)
+
+
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match one of ``keys`` in its columns, and some others: a Bloom filter, to go before an exact join.
+
+    Nothing of ``rows`` is shuffled. The share of the others is a few percent for millions of keys, and rises beyond.
+    """
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
+    word = F.pmod(digest, F.lit(SIEVE_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
+    typed_alike = keys.to(rows.select(keys.columns).schema.toNullable())
+    sieve = typed_alike.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that match one of ``keys`` in its columns.
+
+    Bulk rows are sieved, and then rid of the stray keys that got through. They are shuffled only if those are many.
+    """
+    key = keys.columns
+    if not is_bulk(rows):
+        return rows.join(keys, key, "left_semi")
+    candidates = sieved(rows.dropna(subset=key), keys)
+    strays = checkpointed(candidates.select(key).distinct().join(keys.hint("merge"), key, "left_anti"))
+    if is_small(strays):
+        return candidates.join(F.broadcast(strays), key, "left_anti")
+    return join_spread(candidates, keys, key)
+
+
 def outside_snapshots(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The facts whose snapshot is not among ``snapshots``."""
     return facts.join(snapshots.select(SNAPSHOT), SNAPSHOT, "left_anti")

@@ -3,6 +3,7 @@
 import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.functions.clock import date_of
+from fleetvitals.operators.joins import among, union_all
+from fleetvitals.partitioning import spread
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.period import DATE_PARTITION, Period, date_folders
 from fleetvitals.sources.schemas import no_rows
-from fleetvitals.workspace import persisted
+from fleetvitals.workspace import persisted, spooled, writing_session
 
 # A load for a single date starts out as this many shuffle keys; adaptive execution splits or merges them further.
 _SERVER_BUCKETS = 16
+# A date that is replaced gets one file for every so many bytes.
+_FILE_BYTES = 64 << 20
 
 
 class Table:
@@ -125,27 +130,30 @@ class Table:
             kept = self.read_dates(touched).join(rows.select(*unit).distinct(), list(unit), "left_anti")
             self.replace(kept.unionByName(rows))
 
-    def reconcile(self, rows: DataFrame, units: DataFrame, period: Period, may_empty: bool = True) -> None:
+    def reconcile(
+        self, rows: DataFrame, units: DataFrame, period: Period, may_empty: bool = True, rebalance: bool = True
+    ) -> None:
         """Make ``rows`` all that is stored for ``units``, a frame of some of the table's columns.
 
         The rows must be distinct, belong to the units and lie in ``period``. Where they only add to what is
         stored, the missing ones are appended; dates are rewritten only if a stored row has to go. Without
-        ``may_empty``, a unit that has no rows keeps what is stored for it.
+        ``may_empty``, a unit that has no rows keeps what is stored for it. ``rebalance`` is as for ``append``.
         """
         if not period:
             return
         self._finish_replacing()
         touched = list(filter(period.touches, self.dates()))
-        stored = self._within(units, period)
-        if not touched or stored.isEmpty():
-            self.append(rows)
+        if not touched or (stored := self._within(units, period)).isEmpty():
+            self.append(rows, rebalance)
             return
-        with persisted(rows.to(self.schema)) as wanted:
+        with ExitStack() as scratch:
+            wanted = scratch.enter_context(spooled(rows.to(self.schema), "wanted"))
             if not may_empty:
                 units = wanted.select(units.columns).distinct()
                 stored = self._within(units, period)
-            outdated = Period.of(stored.subtract(wanted), self.dated_by)
-            missing = wanted.subtract(stored)
+            differences = scratch.enter_context(spooled(_differences(wanted, stored, units.columns), "differences"))
+            outdated = Period.of(differences.where("NOT is_wanted"), self.dated_by)
+            missing = differences.where("is_wanted")
             rewritten = list(filter(outdated.touches, touched))
             is_rewritten = date_of(self.dated_by).isin(rewritten)
             self.append(missing.where(~is_rewritten))
@@ -154,20 +162,25 @@ class Table:
                 self.replace(others.unionByName(wanted.where(is_rewritten)), dates=rewritten)
 
     def replace(
-        self, rows: DataFrame, confirm: Callable[[DataFrame], None] | None = None, dates: Iterable[date] = ()
+        self,
+        rows: DataFrame,
+        confirm: Callable[[DataFrame], None] | None = None,
+        dates: Iterable[date] = (),
+        rebalance: bool = True,
     ) -> None:
         """Make ``rows`` the content of ``dates`` and of every date they have rows for, or of the undated table.
 
         ``rows`` may be computed from the table itself. They are staged in full, and passed to ``confirm``,
         before anything is overwritten. If the job stops after that, readers see the staged rows and the next
-        write finishes the work.
+        write finishes the work. ``rebalance`` is as for ``append``.
         """
         self._finish_replacing()
         if not confirm and not self._data.names():
-            self.append(rows)
+            self.append(rows, rebalance)
             return
+        rows = rows.to(self.schema)
         with self.folder.temporary("staged") as staged:
-            self._write(self._laid_out(rows.to(self.schema)), staged, "append")
+            self._write(self._laid_out(rows) if rebalance else self._dated(rows), staged, "append")
             if confirm:
                 confirm(self._scan([staged]))
             emptied = sorted(map(str, set(dates) - set(date_folders(staged))))
@@ -180,7 +193,7 @@ class Table:
         self._empty([day for day in self.dates() if day < oldest])
 
     def _within(self, units: DataFrame, period: Period) -> DataFrame:
-        return self.read(period).join(units, units.columns, "left_semi").to(self.schema)
+        return among(self.read(period), units).to(self.schema)
 
     def _empty(self, dates: Sequence[date]) -> None:
         """Parquet has no ``DELETE``, so register the data as a table for a moment and overwrite dates with no rows.
@@ -218,10 +231,21 @@ class Table:
 
     def _finish_replacing(self) -> None:
         if staged := self._staged():
-            self._write(self._dated(self._scan([staged])), self._data, "overwrite")
+            self._write(self._dated(self._in_large_files(staged)), self._data, "overwrite")
             self._empty(self._emptied())
             self.folder.write_note("replacing", {})
 
+    def _in_large_files(self, staged: Folder) -> DataFrame:
+        """The staged rows, each task holding a file's worth of one date, without a shuffle or a sort."""
+        days = date_folders(staged).values()
+        if not days:
+            return self._scan([staged])
+        session = writing_session(self.spark)
+        # Spark would otherwise merge dates that have one partition each into a single task.
+        session.conf.set("spark.sql.unionOutputPartitioning", "false")
+        reader = session.read.schema(self.schema).option("recursiveFileLookup", True)
+        return union_all(reader.parquet(day.path).coalesce(day.usage()[1] // _FILE_BYTES + 1) for day in days)
+
     def _partitions(self) -> dict[date, Folder]:
         partitions = date_folders(self._data)
         if staged := self._staged():
@@ -256,3 +280,15 @@ class Table:
         }
         writer = rows.write.mode(mode).options(**options)
         (writer.partitionBy(DATE_PARTITION) if self.dated_by else writer).parquet(folder.path)
+
+
+def _differences(wanted: DataFrame, stored: DataFrame, unit: Sequence[str]) -> DataFrame:
+    """The rows that only one side has, with ``is_wanted`` telling which. One shuffle by unit finds both kinds."""
+    sides = wanted.withColumn("side", F.lit(True)).unionByName(stored.withColumn("side", F.lit(False)))
+    return (
+        spread(sides, unit)
+        .groupBy(wanted.columns)
+        .agg(F.max("side").alias("is_wanted"), (~F.min("side")).alias("is_stored"))
+        .where("is_wanted <> is_stored")
+        .drop("is_stored")
+    )
