@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import is_legacy
 from fleetvitals.operators.intervals import rollup_time
+from fleetvitals.operators.joins import join_spread
 from fleetvitals.operators.memory import configured_limit_mb
 from fleetvitals.sources.schemas import SNAPSHOT
 
@@ -24,11 +25,11 @@ HOLDINGS = [
 
 def clerk_node_totals(clerks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Memory held per snapshot, clerk type and node, with the page column that the version fills."""
-    versions = snapshots.select(*SNAPSHOT, is_legacy("product_version").alias("is_legacy")).dropDuplicates(SNAPSHOT)
+    versions = snapshots.select(*SNAPSHOT, is_legacy("product_version").alias("is_legacy"))
     pages = F.when(F.col("is_legacy"), F.col("single_pages_kb")).otherwise(F.col("pages_kb"))
     clerk_type = F.upper(F.rtrim("clerk_type")).alias("clerk_type")
     totals = (
-        clerks.join(versions, SNAPSHOT)
+        join_spread(clerks, versions, SNAPSHOT)
         .select(*SNAPSHOT, "clerk_address", clerk_type, "memory_node_id", pages.alias("pages_kb"), *HOLDINGS)
         .distinct()
         .groupBy(*SNAPSHOT, "clerk_type", "memory_node_id")

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows
     "query",
     [
         files.collect_file_stats,
+        memory.clerk_node_totals,
     ],
     ids=lambda query: query.__name__,
 )
