@@ -102,7 +102,7 @@ class StoredHistory:
         self.headers = self._read(HEADER)
 
     def facts(self, table: str) -> DataFrame:
-        return at_snapshots(self._read(table), self.headers)
+        return among(self._read(table), self.headers.select(SNAPSHOT))
 
     def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
         rules = self._store["counter_catalog"].read()
