@@ -1,15 +1,17 @@
 """Keeping stored tables complete, current and compact as data keeps arriving."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import HOUR, MICROSECOND, moment
 from fleetvitals.operators.intervals import rollup_time
-from fleetvitals.operators.joins import at_snapshots, outside_snapshots
+from fleetvitals.operators.joins import among, outside_snapshots
 from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.operators.waits import WAIT_SAMPLE, WAIT_SERIES, under_categories, wait_means, wait_snapshots
+from fleetvitals.partitioning import tasks_for
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
@@ -25,7 +27,7 @@ def merge_waits(history: Table, waits: DataFrame, headers: DataFrame) -> None:
     Samples never change, so the merge only adds missing keys. No stored file is rewritten, and only the
     dates of the delivery are read.
     """
-    history.append_new(wait_snapshots(at_snapshots(waits, headers)), Period.of(waits))
+    history.append_new(wait_snapshots(among(waits, headers.select(SNAPSHOT))), Period.of(waits))
 
 
 def refresh_wait_rollup(feeds: Feeds, rollup: Table, shipped_before: datetime | None = None) -> None:
@@ -61,14 +63,21 @@ def compact_table(table: Table) -> list[date]:
         return []
     files_before = list(map(table.usage, due))
     old = table.read_dates(due)
+    tasks, digest, on_the_way = tasks_for(old), _digest(old.columns), Observation()
 
     def confirm(new: DataFrame) -> None:
-        if not _holds_each_row_once(new, old):
+        expected = on_the_way.get if tasks > 1 else old.distinct().agg(*digest).first().asDict()
+        if new.agg(*digest).first().asDict() != expected:
             raise RuntimeError(f"compacted rows differ from those in {table.folder.path}; nothing was replaced")
         if list(map(table.usage, due)) != files_before:
             raise RuntimeError(f"{table.folder.path} changed during compaction; nothing was replaced")
 
-    table.replace(old.distinct(), confirm)
+    if tasks == 1:
+        table.replace(old.distinct(), confirm)
+    else:
+        # Ranges of time bring repeats together and keep dates apart, so one shuffle serves layout and check as well.
+        distinct = old.repartitionByRange(tasks, table.dated_by, "server_id").distinct()
+        table.replace(distinct.observe(on_the_way, *digest), confirm, rebalance=False)
     table.mark("compacted", due)
     return due
 
@@ -85,16 +94,12 @@ def _hourly_waits(feeds: Feeds, shipments: DataFrame) -> DataFrame:
     return under_categories(means, all_categories(samples, feeds["wait_rules"]))
 
 
-def _holds_each_row_once(new: DataFrame, old: DataFrame) -> bool:
-    """Compare the number and the combined hashes of the new rows with those of the distinct old rows."""
-
-    def hashes(rows: DataFrame) -> DataFrame:
-        # Spark's hashes skip nulls, so where the nulls are is hashed as well.
-        cells = [*old.columns, *map(F.isnull, old.columns)]
-        return rows.select(F.xxhash64(*cells).alias("forward"), F.xxhash64(*reversed(cells)).alias("backward"))
-
-    def digest(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.count("*"), F.bit_xor("forward"), F.bit_xor("backward"))
-
-    expected, written = digest(hashes(old).distinct()).union(digest(hashes(new))).collect()
-    return expected == written
+def _digest(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that tell sets of rows apart: their number and their combined hashes."""
+    # Spark's hashes skip nulls, so where the nulls are is hashed as well.
+    cells = [*columns, *map(F.isnull, columns)]
+    return [
+        F.count("*").alias("rows"),
+        F.bit_xor(F.xxhash64(*cells)).alias("forward"),
+        F.bit_xor(F.xxhash64(*reversed(cells))).alias("backward"),
+    ]

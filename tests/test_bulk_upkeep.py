@@ -24,3 +24,22 @@ def test_stored_facts_are_read_through_their_headers_without_a_shuffle(spark, la
         facts = StoredHistory(store).facts("wait_stats")
         assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(facts))
         assert facts.count() == 78
+
+
+def test_bulk_compaction_leaves_one_file_a_date_and_refuses_to_lose_a_row(spark, landing, feeds, tmp_path):
+    land_fleet(landing)
+    samples = feeds["counter_samples"]
+    table = Table(Folder(spark, str(tmp_path / "archive")), dated_by="snapshot_time").create(samples.schema)
+    table.append(samples.repartition(5), rebalance=False)
+    replace = table.replace
+
+    def lossy(rows, confirm, rebalance):
+        replace(rows.where("cntr_value > 0"), confirm, rebalance=rebalance)
+
+    with small_tasks(), mock.patch.object(table, "_laid_out", side_effect=AssertionError("shuffled again")):
+        with mock.patch.object(table, "replace", lossy), pytest.raises(RuntimeError, match="nothing was replaced"):
+            maintenance.compact_table(table)
+        assert values(table.read()) == values(samples)
+        maintenance.compact_table(table)
+    assert values(table.read()) == values(samples.distinct())
+    assert len(table.read().inputFiles()) == 1
