@@ -5,13 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.clock import MINUTE, date_of, moment
+from fleetvitals.functions.clock import HOUR, MINUTE, date_of, moment, ticks
 from fleetvitals.functions.numbers import truncated_mean
 from fleetvitals.operators.intervals import ROLLUP_MINUTES, rollup_time
 from fleetvitals.operators.joins import broadcast_if_small
 from fleetvitals.operators.sequences import steps
 from fleetvitals.operators.totals import top_shares
 from fleetvitals.operators.wait_rules import best_category
+from fleetvitals.partitioning import spread
 from fleetvitals.sources.schemas import SNAPSHOT
 
 WAIT_SERIES = ["server_id", "wait_type"]
@@ -21,8 +22,9 @@ ROLLUP_KEY = ["server_id", "report_time", "wait_type", "category_name", "is_igno
 
 
 def wait_snapshots(wait_stats: DataFrame) -> DataFrame:
-    """Every wait sample once, unfiltered."""
-    return wait_stats.select(*WAIT_SAMPLE, *MEASURES).dropDuplicates(WAIT_SAMPLE)
+    """Every wait sample once, unfiltered. A server's hour stays in one task, where rollups can reduce it."""
+    samples = wait_stats.select(*WAIT_SAMPLE, *MEASURES, ticks(HOUR, "snapshot_time").alias("hour"))
+    return spread(samples, ["server_id", "hour"]).dropDuplicates([*WAIT_SAMPLE, "hour"]).drop("hour")
 
 
 def categorise_waits(waits: DataFrame, categories: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tests.support import assert_same_rows
     [
         files.collect_file_stats,
         memory.clerk_node_totals,
+        waits.wait_rollup,
     ],
     ids=lambda query: query.__name__,
 )
