@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import HOUR, MICROSECOND, moment
 from fleetvitals.operators.intervals import rollup_time
-from fleetvitals.operators.joins import among, outside_snapshots
+from fleetvitals.operators.joins import among, join_spread, outside_snapshots
 from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.operators.waits import WAIT_SAMPLE, WAIT_SERIES, under_categories, wait_means, wait_snapshots
 from fleetvitals.partitioning import tasks_for
@@ -86,7 +86,7 @@ def _hourly_waits(feeds: Feeds, shipments: DataFrame) -> DataFrame:
     samples = feeds["wait_stats"]
     extremes = F.min("shipped_at").alias("first_shipped_at"), F.max("shipped_at").alias("last_shipped_at")
     means = (
-        samples.join(shipments, SNAPSHOT)
+        join_spread(samples, shipments, SNAPSHOT)
         .dropDuplicates(WAIT_SAMPLE)
         .groupBy(*WAIT_SERIES, "report_time")
         .agg(*wait_means(), *extremes)

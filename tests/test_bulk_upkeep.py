@@ -43,3 +43,12 @@ def test_bulk_compaction_leaves_one_file_a_date_and_refuses_to_lose_a_row(spark,
         maintenance.compact_table(table)
     assert values(table.read()) == values(samples.distinct())
     assert len(table.read().inputFiles()) == 1
+
+
+def test_a_rollup_refresh_sizes_its_tasks_by_the_samples(landing, feeds):
+    land_fleet(landing)
+    shipments = feeds["server_snapshots"].select("*", maintenance.rollup_time("snapshot_time"))
+    with small_tasks(12):
+        hourly = maintenance._hourly_waits(feeds, shipments)
+    assert max(sized_shuffles(hourly)) >= 160 / 12
+    assert_same_rows(hourly, maintenance._hourly_waits(feeds, shipments))
