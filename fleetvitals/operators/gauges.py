@@ -8,6 +8,7 @@ from fleetvitals.functions.numbers import descending, widened
 from fleetvitals.functions.text import name_key
 from fleetvitals.operators.counter_rules import GAUGE, HISTOGRAM_OBJECT, NAMES
 from fleetvitals.operators.sequences import with_margins, with_running_totals
+from fleetvitals.partitioning import spread, tasks_for
 from fleetvitals.sources.schemas import SNAPSHOT
 
 SERIES = ["server_id", *NAMES]
@@ -91,12 +92,14 @@ def gauge_change_points(samples: DataFrame, min_side: int = 5) -> DataFrame:
     series has no gain at all.
     """
     value = widened("cntr_value")
+    hourly = _named(samples.where(is_gauge())).select(*READING, ticks(HOUR, "snapshot_time").alias("hour"))
+    # One shuffle by series and hour serves both the removal of repeats and the running totals.
     summed = with_running_totals(
-        _named(gauge_readings(samples)),
+        spread(hourly, ["hour", *SERIES], tasks_for(samples)).distinct(),
         SERIES,
         {"count": F.lit(1), "sum": value},
         order=["snapshot_time"],
-        chunk=ticks(HOUR, "snapshot_time"),
+        chunk=F.col("hour"),
     )
     readings, before = F.col("count_overall"), F.col("count_so_far") - 1
     after, sum_before = readings - before, F.col("sum_so_far") - value
