@@ -14,14 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals.functions.clock import MICROSECOND, floor_time
 from fleetvitals.jobs.maintenance import compact_table
-from fleetvitals.operators.joins import union_all
+from fleetvitals.operators.joins import among, union_all
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.period import Period
 from fleetvitals.store.table import Table
 from fleetvitals.streaming.revisions import RevisedTable
 from fleetvitals.streaming.runner import UNTIL_CAUGHT_UP, Pace
-from fleetvitals.workspace import persisted
+from fleetvitals.workspace import persisted, write_partitions_unsorted
 
 Narrow = Callable[[DataFrame], DataFrame]
 Compute = Callable[[Mapping[str, DataFrame]], DataFrame]
@@ -81,6 +81,8 @@ class LiveReport:
         if batch_id and batch_id % self.tidy_every == 0:
             compact_table(self.ledger)
             self.result.fold(batch_id)
+        # A stream runs in its own copy of the session.
+        write_partitions_unsorted(batch.sparkSession)
         with persisted(batch):
             self.ledger.append(batch, rebalance=False)
             self._revise(batch, batch_id)
@@ -90,7 +92,7 @@ class LiveReport:
         window_of_row = floor_time("snapshot_time", self.window).alias("window_start")
         with persisted(batch.select("server_id", window_of_row).distinct()) as touched:
             period = Period.of(touched, start, start + F.lit(self.window - MICROSECOND))
-            known = self.ledger.read(period).select("*", window_of_row).join(touched, touched.columns, "left_semi")
+            known = among(self.ledger.read(period).select("*", window_of_row), touched)
             rows = self._report_on(known)
             name = start if self.named_by_start else start + F.lit(self.window)
             self.result.create(rows.schema).revise(touched.withColumn(self.time_column, name), rows, batch_id)

@@ -52,3 +52,14 @@ def test_a_rollup_refresh_sizes_its_tasks_by_the_samples(landing, feeds):
         hourly = maintenance._hourly_waits(feeds, shipments)
     assert max(sized_shuffles(hourly)) >= 160 / 12
     assert_same_rows(hourly, maintenance._hourly_waits(feeds, shipments))
+
+
+def test_a_large_batch_finds_its_windows_without_shuffling_the_ledger(spark, landing, feeds, tmp_path):
+    land_fleet(landing)
+    report = live.counter_report(feeds, str(tmp_path / "report"))
+    watching = mock.patch.object(report, "_report_on", side_effect=report._report_on)
+    with small_tasks(), settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching as report_on:
+        result = report.catch_up()
+        assert not re.search("SortMergeJoin|ShuffledHashJoin", plan_of(report_on.call_args.args[0]))
+    assert_same_rows(result, counters.counter_report(spark, str(landing)))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
