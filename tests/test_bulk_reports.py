@@ -16,6 +16,7 @@ from tests.support import assert_same_rows
         files.collect_file_stats,
         memory.clerk_node_totals,
         memory.collect_memory_clerks,
+        memory.memory_clerk_breakdown,
         waits.wait_rollup,
         gauges.gauge_change_points,
     ],
