@@ -20,6 +20,7 @@ from tests.support import assert_same_rows
         waits.wait_rollup,
         waits.categorised_waits,
         gauges.gauge_change_points,
+        counters.counter_endpoints,
     ],
     ids=lambda query: query.__name__,
 )
