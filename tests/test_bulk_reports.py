@@ -21,6 +21,7 @@ from tests.support import assert_same_rows
         waits.categorised_waits,
         gauges.gauge_change_points,
         counters.counter_endpoints,
+        overview.report_views_sql,
     ],
     ids=lambda query: query.__name__,
 )
