@@ -75,7 +75,10 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if not is_bulk(rows):
         return rows.join(keys, key, "left_semi")
     candidates = sieved(rows.dropna(subset=key), keys)
-    strays = checkpointed(candidates.select(key).distinct().join(keys.hint("merge"), key, "left_anti"))
+    # Spark would move an anti join below the grouping, and then shuffle and sort the key of every single row.
+    sides = union_all([candidates.select(key), keys.withColumn("is_wanted", F.lit(True))])
+    sightings = sides.groupBy(key).agg(F.max("is_wanted").alias("is_wanted"))
+    strays = checkpointed(sightings.where("is_wanted IS NULL").select(key))
     if is_small(strays):
         return candidates.join(F.broadcast(strays), key, "left_anti")
     return join_spread(candidates, keys, key)

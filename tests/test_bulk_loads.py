@@ -1,5 +1,6 @@
 """Loads that are too large for one task store the same rows as small ones, and move them only once."""
 
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -11,7 +12,7 @@ from fleetvitals.operators import joins
 from fleetvitals.store.layout import FACT_TABLES, HEADER, Store
 from fleetvitals.store.table import Table
 from tests import rows
-from tests.bulk import land_fleet, small_tasks
+from tests.bulk import land_fleet, plan_of, small_tasks
 from tests.support import land, values
 
 
@@ -30,6 +31,16 @@ def test_keys_that_slip_through_a_full_sieve_are_still_dropped(spark, broadcast_
         assert values(joins.among(numbers, keys)) == [(number,) for number in range(0, 600, 3)]
 
 
+def test_stray_keys_are_found_without_sorting_the_key_of_every_row(spark):
+    repeated, keys = spark.range(600).selectExpr("id % 6 AS id"), spark.range(3)
+    with small_tasks(), mock.patch.object(joins, "checkpointed", side_effect=joins.checkpointed) as kept:
+        assert joins.among(repeated, keys).count() == 300
+    steps = plan_of(kept.call_args.args[0]).splitlines()
+    shuffled = [below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step]
+    assert shuffled
+    assert all("HashAggregate" in step for step in shuffled)
+
+
 def test_announced_snapshots_are_derived_again_only_when_they_gain_rows(spark, landing, feeds, store, tmp_path):
     land_fleet(landing)
     laying_out = mock.patch.object(Table, "_laid_out", autospec=True, side_effect=Table._laid_out)
