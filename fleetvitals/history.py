@@ -55,7 +55,8 @@ class FeedHistory:
         match table:
             case "perf_counters":
                 samples, tasks = self._counter_samples()
-                return counters.collect_counters(samples, self._snapshots, self._rules(), tasks)
+                codes = counters.series_codes(self._feeds["counter_samples"], tasks)
+                return counters.collect_counters(samples, self._snapshots, self._rules(), tasks, codes)
             case "process_memory":
                 return memory.process_memory(self.headers)
             case "memory_clerks":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.clock import SECOND, boundaries_crossed
 from fleetvitals.functions.numbers import int_div, widened
+from fleetvitals.operators.codebook import Codebook
 from fleetvitals.operators.counter_rules import (
     BASE,
     GAUGE,
@@ -54,17 +55,26 @@ def with_cpu_counters(samples: DataFrame, cpu: DataFrame) -> DataFrame:
     return samples.select(cpu_samples.columns).unionByName(cpu_samples)
 
 
-def collect_counters(samples: DataFrame, snapshots: DataFrame, rules: DataFrame, tasks: int | None = None) -> DataFrame:
+def series_codes(samples: DataFrame, tasks: int) -> Codebook | None:
+    """Codes for the names and types of bulk samples, which are most of their bytes."""
+    return Codebook(samples, [*NAMES, "cntr_type"]) if tasks > 1 else None
+
+
+def collect_counters(
+    samples: DataFrame, snapshots: DataFrame, rules: DataFrame, tasks: int | None = None, codes: Codebook | None = None
+) -> DataFrame:
     """The samples of ``snapshots`` that an enabled rule selects, once each and with their base's value.
 
     The base is read from the samples, so it need not be collected itself. If a snapshot spells one counter
     in several ways, the greatest value is kept. ``rule_id`` tells which of the counter's rules selected it.
-    Without a number of ``tasks``, the samples are counted to find it.
+    Without a number of ``tasks``, the samples are counted to find it. ``codes`` for their names shrink the shuffle.
     """
     catalog = CounterCatalog.of_enabled(rules)
     own, base = _kept_sample("NOT is_base", about_rule="route_id"), _greatest_base("is_base")
+    needed = catalog.needed(samples)
+    dealt = by_snapshot(codes.encode(needed) if codes else needed, snapshots, tasks)
     return (
-        catalog.route(by_snapshot(catalog.needed(samples), snapshots, tasks))
+        catalog.route(codes.decode(dealt) if codes else dealt)
         .groupBy("snapshot_time", "server_id", *NAME_KEYS)
         .agg(F.expr(own).alias("own"), F.expr(base).alias("base"))
         .where("own IS NOT NULL")
