@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.clock import MILLISECOND, MINUTE, SECOND, date_of, elapsed, end_of_bucket
 from fleetvitals.functions.statements import END_OF_BATCH, cut_statement, fingerprint, preview, utf16
 from fleetvitals.operators.intervals import rollup_time
-from fleetvitals.operators.joins import is_small
+from fleetvitals.operators.joins import among, is_small, union_all
 from fleetvitals.operators.totals import top_shares
 from fleetvitals.operators.wait_rules import best_category
+from fleetvitals.partitioning import spread
 from fleetvitals.sources.schemas import SNAPSHOT
 from fleetvitals.workspace import checkpointed
 
@@ -86,18 +87,13 @@ def active_requests(
     A session can run several requests at once. ``is_sampled`` marks the first, which the history keeps.
     """
     details = ["connection_id", "database_id", "request_status", "start_time", "wait_type", *_STATEMENT]
-    logins = sessions.where(is_user_session()).select(*CONNECTION, "login_name", "host_name", "program_name")
-    databases = master_files.groupBy(*SNAPSHOT, "database_id").agg(F.min("database_name").alias("db_name"))
-    is_monitored = is_user_session() & ~F.col("session_id").eqNullSafe(F.col("collector_session_id"))
-    described = (
-        distinct_requests(requests.join(_collectors(snapshots), SNAPSHOT, "left").where(is_monitored), *details)
-        .join(logins.distinct(), CONNECTION)
-        .join(databases, [*SNAPSHOT, "database_id"], "left")
-    )
+    of_users = requests.where(is_user_session())
+    with_known_batch = among(of_users, sql_texts.select("sql_handle")).select(*REQUEST, *details)
     is_first = F.row_number().over(Window.partitionBy(SESSION).orderBy("request_id")) == 1
+    described = _described(with_known_batch, sessions, snapshots, master_files).withColumn("is_sampled", is_first)
     return (
-        with_statements(described, batches_in_use(requests.where(is_user_session()), sql_texts))
-        .withColumns({"is_sampled": is_first, "runtime": F.col("snapshot_time")})
+        with_statements(described, batches_in_use(of_users, sql_texts))
+        .withColumn("runtime", F.col("snapshot_time"))
         .select(*HISTORY_COLUMNS, "request_id", "is_sampled")
     )
 
@@ -244,5 +240,29 @@ def batches_during_cpu_peaks(requests: DataFrame, cpu: DataFrame, peak_pct: int
     )
 
 
+def _described(requests: DataFrame, sessions: DataFrame, snapshots: DataFrame, master_files: DataFrame) -> DataFrame:
+    """Each request that has a login and is not the collector's, once, with that login and its database's name.
+
+    Joins would shuffle the requests anew for each of three keys. As a union, one shuffle by snapshot serves them all.
+    """
+    login = F.struct("login_name", "host_name", "program_name").alias("login")
+    parts = [
+        requests.dropna(subset=CONNECTION).withColumn("is_request", F.lit(True)),
+        sessions.where(is_user_session()).select(*CONNECTION, login),
+        master_files.select(*SNAPSHOT, "database_id", "database_name").dropna(),
+        snapshots.select(*SNAPSHOT, "collector_session_id"),
+    ]
+    return (
+        spread(union_all(parts), SNAPSHOT)
+        .withColumn("collector", F.max("collector_session_id").over(Window.partitionBy(SNAPSHOT)))
+        .withColumn("db_name", F.min("database_name").over(Window.partitionBy(*SNAPSHOT, "database_id")))
+        .where("session_id IS NOT NULL AND session_id IS DISTINCT FROM collector")
+        .withColumn("login", F.max("login").over(Window.partitionBy(CONNECTION)))
+        .where("is_request AND login IS NOT NULL")
+        .select(*requests.columns, "login.*", "db_name")
+        .distinct()
+    )
+
+
 def _collectors(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*SNAPSHOT, "collector_session_id").dropDuplicates(SNAPSHOT)
