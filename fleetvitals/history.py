@@ -70,7 +70,8 @@ class FeedHistory:
 
     def counter_endpoints(self, intervals: DataFrame, widths: Sequence[int]) -> DataFrame:
         samples, tasks = self._counter_samples()
-        return counters.sampled_endpoints(samples, intervals, self._rules(), widths, tasks)
+        codes = counters.series_codes(self._feeds["counter_samples"], tasks)
+        return counters.sampled_endpoints(samples, intervals, self._rules(), widths, tasks, codes)
 
     def wait_categories(self) -> DataFrame:
         return all_categories(self._feeds["wait_stats"], self._feeds["wait_rules"])

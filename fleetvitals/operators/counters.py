@@ -99,7 +99,9 @@ def counter_endpoints(
     so it is null when the base is not collected. A sample is read by the rule that selected it, even when
     that has been switched off since.
     """
-    routed = CounterCatalog(rules).route(_at_interval_ends(counters, intervals, widths, tasks_for(counters)))
+    tasks = tasks_for(counters)
+    ends = _at_interval_ends(counters, intervals, widths, tasks, series_codes(counters, tasks))
+    routed = CounterCatalog(rules).route(ends)
     deciding = "min(IF(is_last AND NOT is_base, precedence, NULL))"
     attached = "~max(IF(is_first AND NOT is_base, base_cntr_value, NULL))"
     # There is at most one candidate base for each of the counter's rules.
@@ -117,10 +119,12 @@ def sampled_endpoints(
     rules: DataFrame,
     widths: Sequence[int] = DEFAULT_WIDTHS,
     tasks: int | None = None,
+    codes: Codebook | None = None,
 ) -> DataFrame:
     """``counter_endpoints`` of what ``collect_counters`` would store, in one aggregation over raw samples."""
     catalog = CounterCatalog.of_enabled(rules)
-    routed = catalog.route(_at_interval_ends(catalog.needed(samples), intervals, widths, tasks or tasks_for(samples)))
+    ends = _at_interval_ends(catalog.needed(samples), intervals, widths, tasks or tasks_for(samples), codes)
+    routed = catalog.route(ends)
     return _endpoints(
         routed, first_base=_greatest_base("is_first AND is_base"), last_base=_kept_sample("is_last AND has_own_rule")
     )
@@ -178,12 +182,16 @@ def counter_rollup(report: DataFrame, minutes: int = ROLLUP_MINUTES) -> DataFram
     )
 
 
-def _at_interval_ends(rows: DataFrame, intervals: DataFrame, widths: Sequence[int], tasks: int) -> DataFrame:
+def _at_interval_ends(
+    rows: DataFrame, intervals: DataFrame, widths: Sequence[int], tasks: int, codes: Codebook | None = None
+) -> DataFrame:
     """The rows at either end of an interval. One shuffle on the interval serves everything up to the finished report.
 
     The rows in between go before that shuffle: all of them where the intervals are few enough to broadcast, and
-    otherwise those that a sieve catches.
+    otherwise those that a sieve catches. With ``codes``, the tasks that write it have no names to buffer.
     """
+    if codes:
+        return codes.decode(_at_interval_ends(codes.encode(rows), intervals, widths, tasks))
 
     def at_ends(joined: DataFrame) -> DataFrame:
         flags = {f"is_{end}": F.expr(f"snapshot_time = {end}_snapshot_time") for end in ("first", "last")}

@@ -6,6 +6,7 @@ import pytest
 
 from fleetvitals.history import FeedHistory
 from fleetvitals.operators import codebook, counters
+from fleetvitals.reports import Reports
 from tests.bulk import land_fleet, small_tasks
 from tests.support import values
 
@@ -28,3 +29,11 @@ def test_the_logger_shuffles_bulk_counters_without_their_names(landing, feeds):
         stored = FeedHistory(feeds).facts("perf_counters")
     assert shuffle.call_args.args[0].where("counter_name = 'hits'").isEmpty()
     assert values(stored) == values(FeedHistory(feeds).facts("perf_counters")) != []
+
+
+def test_the_rollup_shuffles_bulk_counters_without_their_names(landing, feeds):
+    land_fleet(landing)
+    with small_tasks(), mock.patch.object(counters, "spread", side_effect=counters.spread) as shuffle:
+        rollup = Reports(FeedHistory(feeds)).counter_rollup()
+    assert shuffle.call_args.args[0].where("counter_name = 'hits'").isEmpty()
+    assert values(rollup) == values(Reports(FeedHistory(feeds)).counter_rollup()) != []
