@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.health_record import cpu_reading, idle_percent, process_percent
 from fleetvitals.functions.text import name_key
 from fleetvitals.operators.intervals import rollup_time
+from fleetvitals.partitioning import spread, tasks_for
 from fleetvitals.sources.schemas import SNAPSHOT
 from fleetvitals.workspace import checkpointed
 
@@ -24,7 +25,7 @@ def latest_cpu(ring_buffers: DataFrame) -> DataFrame:
     Only that record is read. If it is damaged the snapshot has no reading, as an older one would be stale.
     """
     newest = (
-        health_records(ring_buffers)
+        spread(health_records(ring_buffers), SNAPSHOT, tasks_for(ring_buffers))
         .groupBy(SNAPSHOT)
         .agg(F.max(F.struct("ms_ticks", "record_xml"))["record_xml"].alias("record_xml"))
     )

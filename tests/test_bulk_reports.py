@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from fleetvitals.operators import joins
-from fleetvitals.plans import counters, files, gauges, memory, overview, waits
+from fleetvitals.plans import counters, cpu, files, gauges, memory, overview, waits
 from tests.bulk import land_fleet, sized_shuffles, small_tasks
 from tests.support import assert_same_rows
 
@@ -23,6 +23,7 @@ from tests.support import assert_same_rows
         counters.counter_endpoints,
         overview.report_views_sql,
         counters.counter_rollup,
+        cpu.latest_cpu,
     ],
     ids=lambda query: query.__name__,
 )
