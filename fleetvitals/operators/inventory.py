@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import FIRST_CURRENT_MAJOR, name_key, version_major, version_minor
-from fleetvitals.operators.joins import at_snapshots
+from fleetvitals.operators.joins import at_snapshots, sieved
 from fleetvitals.operators.sequences import runs, with_following
+from fleetvitals.partitioning import spread, tasks_for
 from fleetvitals.sources.schemas import SNAPSHOT
 
 # Every server has this database, but none lists it.
@@ -15,7 +16,7 @@ RESOURCE_DATABASE = "mssqlsystemresource"
 def database_inventory(master_files: DataFrame) -> DataFrame:
     """The databases that each server had at its first snapshot, plus the hidden resource database."""
     first = _first_snapshots(master_files)
-    listed = at_snapshots(master_files, first).select("server_id", "database_name").dropna()
+    listed = at_snapshots(sieved(master_files, first), first).select("server_id", "database_name").dropna()
     hidden = first.select("server_id", F.lit(RESOURCE_DATABASE).alias("database_name"))
     return (
         listed.unionByName(hidden)
@@ -29,9 +30,11 @@ def server_inventory(snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each server's names, with the address and port on which its collector was first seen connected."""
     names = ["physical_name", "servername", "service_name"]
     collectors = snapshots.select(*SNAPSHOT, F.col("collector_session_id").alias("session_id"), *names)
+    session, tasks = [*SNAPSHOT, "session_id"], tasks_for(sessions)
+    connected = sieved(sessions.where(F.col("connection_id").isNotNull()), collectors.select(session))
     connections = (
-        sessions.where(F.col("connection_id").isNotNull())
-        .join(collectors.distinct(), [*SNAPSHOT, "session_id"])
+        spread(connected, session, tasks)
+        .join(spread(collectors, session, tasks).distinct(), session)
         .select(*SNAPSHOT, "connection_id", *names, "local_net_address", "local_tcp_port")
     )
     return (
