@@ -60,8 +60,8 @@ class FeedHistory:
             case "process_memory":
                 return memory.process_memory(self.headers)
             case "memory_clerks":
-                node_totals = clerks.clerk_node_totals(self._candidates("memory_clerks"), self.headers)
-                return clerks.clerk_buckets(node_totals, self.headers)
+                node_totals = clerks.clerk_node_totals(self._candidates("memory_clerks"), self.headers, with_limit=True)
+                return clerks.clerk_buckets(node_totals)
             case "file_stats":
                 return files.file_stats(self._candidates("file_io"), self._candidates("master_files"), self._snapshots)
             case "wait_stats":

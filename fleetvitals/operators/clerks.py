@@ -14,6 +14,7 @@ from fleetvitals.sources.schemas import SNAPSHOT
 # The buffer pool's committed virtual memory is the pages that the clerks already count.
 BUFFER_POOL = "MEMORYCLERK_SQLBUFFERPOOL"
 MERGED_NAME = "other"
+LIMIT = "memory_available"
 HOLDINGS = [
     "virtual_memory_reserved_kb",
     "virtual_memory_committed_kb",
@@ -23,16 +24,20 @@ HOLDINGS = [
 ]
 
 
-def clerk_node_totals(clerks: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Memory held per snapshot, clerk type and node, with the page column that the version fills."""
-    versions = snapshots.select(*SNAPSHOT, is_legacy("product_version").alias("is_legacy"))
+def clerk_node_totals(clerks: DataFrame, snapshots: DataFrame, with_limit: bool = False) -> DataFrame:
+    """Memory held per snapshot, clerk type and node, with the page column that the version fills.
+
+    ``with_limit`` adds the snapshot's ``memory_available``, which comes along in the join that finds its version.
+    """
+    limit = {LIMIT: configured_limit_mb()} if with_limit else {}
+    versions = snapshots.withColumns(limit).select(*SNAPSHOT, is_legacy("product_version").alias("is_legacy"), *limit)
     pages = F.when(F.col("is_legacy"), F.col("single_pages_kb")).otherwise(F.col("pages_kb"))
     clerk_type = F.upper(F.rtrim("clerk_type")).alias("clerk_type")
     totals = (
         join_spread(clerks, versions, SNAPSHOT)
-        .select(*SNAPSHOT, "clerk_address", clerk_type, "memory_node_id", pages.alias("pages_kb"), *HOLDINGS)
+        .select(*SNAPSHOT, "clerk_address", clerk_type, "memory_node_id", pages.alias("pages_kb"), *HOLDINGS, *limit)
         .distinct()
-        .groupBy(*SNAPSHOT, "clerk_type", "memory_node_id")
+        .groupBy(*SNAPSHOT, "clerk_type", "memory_node_id", *limit)
         .agg(*(F.sum(measure).alias(measure) for measure in ["pages_kb", *HOLDINGS]))
     )
     return with_footprint(totals)
@@ -44,15 +49,18 @@ def with_footprint(node_totals: DataFrame) -> DataFrame:
     return node_totals.withColumn("total_kb", F.col("pages_kb") + virtual + F.col("shared_memory_committed_kb"))
 
 
-def clerk_buckets(node_totals: DataFrame, snapshots: DataFrame, threshold: float = 0.05) -> DataFrame:
+def clerk_buckets(node_totals: DataFrame, snapshots: DataFrame | None = None, threshold: float = 0.05) -> DataFrame:
     """Name the clerks that hold strictly more than ``threshold`` of a snapshot's memory; merge the rest.
 
     The test is per type and node, so a type can be partly named and partly merged. ``total_kb_all_clerks``
-    counts the snapshot's total once per merged row; ``snapshot_total_kb`` is the total itself.
+    counts the snapshot's total once per merged row; ``snapshot_total_kb`` is the total itself. Node totals that
+    were made ``with_limit`` need no ``snapshots``.
     """
+    if snapshots is not None:
+        limits = snapshots.select(*SNAPSHOT, configured_limit_mb().alias(LIMIT)).dropDuplicates(SNAPSHOT)
+        node_totals = node_totals.drop(LIMIT).join(limits, SNAPSHOT, "left")
     overall = F.col("snapshot_total_kb")
     stands_out = (overall > 0) & (F.col("total_kb") > overall * F.lit(Decimal(str(threshold))))
-    limits = snapshots.select(*SNAPSHOT, configured_limit_mb().alias("memory_available")).dropDuplicates(SNAPSHOT)
     return (
         node_totals.withColumn("snapshot_total_kb", F.sum("total_kb").over(Window.partitionBy(SNAPSHOT)))
         .groupBy(*SNAPSHOT, F.when(stands_out, F.col("clerk_type")).otherwise(MERGED_NAME).alias("clerk_name"))
@@ -61,8 +69,8 @@ def clerk_buckets(node_totals: DataFrame, snapshots: DataFrame, threshold: float
             F.sum("pages_kb").alias("allocated_kb"),
             F.sum(overall).alias("total_kb_all_clerks"),
             F.max(overall).alias("snapshot_total_kb"),
+            F.max(LIMIT).alias(LIMIT),
         )
-        .join(limits, SNAPSHOT, "left")
     )
 
 
