@@ -9,6 +9,7 @@ from fleetvitals.functions.text import is_legacy
 from fleetvitals.operators.intervals import rollup_time
 from fleetvitals.operators.joins import join_spread
 from fleetvitals.operators.memory import configured_limit_mb
+from fleetvitals.partitioning import spread
 from fleetvitals.sources.schemas import SNAPSHOT
 
 # The buffer pool's committed virtual memory is the pages that the clerks already count.
@@ -74,17 +75,20 @@ def clerk_buckets(node_totals: DataFrame, snapshots: DataFrame | None = None, th
     )
 
 
-def clerk_breakdown(history: DataFrame) -> DataFrame:
+def clerk_breakdown(history: DataFrame, tasks: int = 1) -> DataFrame:
     """Each clerk's hourly mean, peak and share of its server's memory, from the rows of ``clerk_buckets``.
 
     A mean is taken over all the hour's snapshots that hold any memory, so the means stack up to the mean total.
+    With a number of ``tasks``, one shuffle deals the hours out over them and serves every step.
     """
-    held, hour = F.zeroifnull("total_kb"), Window.partitionBy("server_id", "report_time")
-    opens_snapshot = F.col("clerk_name") == F.min("clerk_name").over(Window.partitionBy(SNAPSHOT))
+    server_hour = ["server_id", "report_time"]
+    held, hour = F.zeroifnull("total_kb"), Window.partitionBy(server_hour)
+    opens_snapshot = F.col("clerk_name") == F.min("clerk_name").over(Window.partitionBy("snapshot_time", *server_hour))
+    used = history.where(F.col("snapshot_total_kb") > 0).withColumn("report_time", rollup_time("snapshot_time"))
     return (
-        history.where(F.col("snapshot_total_kb") > 0)
+        spread(used, server_hour, tasks)
         .withColumn("opens_snapshot", opens_snapshot)
-        .groupBy("server_id", rollup_time("snapshot_time"), "clerk_name")
+        .groupBy(*server_hour, "clerk_name")
         .agg(
             F.count("*").alias("snapshots"),
             F.count_if("opens_snapshot").alias("opened"),

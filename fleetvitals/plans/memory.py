@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetvitals.models import forecasts
 from fleetvitals.operators import clerks, memory
 from fleetvitals.operators.intervals import WIDTH
+from fleetvitals.partitioning import tasks_for
 from fleetvitals.plans.inputs import landed_reports
 from fleetvitals.plans.snapshots import TIME_INTERVALS_SQL, intervals_sql
 from fleetvitals.sources.feeds import Feeds
@@ -191,7 +192,8 @@ GROUP BY 1, 2, 3
 
 def memory_clerk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each server's memory goes, hour by hour, for a stacked chart."""
-    return clerks.clerk_breakdown(collect_memory_clerks(spark, data_dir))
+    tasks = tasks_for(Feeds(spark, data_dir)["memory_clerks"])
+    return clerks.clerk_breakdown(collect_memory_clerks(spark, data_dir), tasks)
 
 
 MEMORY_CLERK_BREAKDOWN_SQL = f"""

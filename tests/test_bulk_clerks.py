@@ -20,3 +20,12 @@ def test_the_memory_limit_comes_with_the_version_in_one_sized_join(spark, landin
     assert not re.search(UNSIZED, plan_of(history))
     assert history.where("memory_available = 4096").count() == 2
     assert_same_rows(history, run_sql(memory.COLLECT_MEMORY_CLERKS_SQL, landing))
+
+
+def test_the_hours_of_the_breakdown_are_reduced_in_sized_tasks(spark, landing):
+    land_fleet(landing)
+    land(landing, "memory_clerks", [rows.clerk("12:00:12", "LARGE", 10**6)])
+    with small_tasks():
+        breakdown = memory.memory_clerk_breakdown(spark, str(landing))
+    assert not re.search(UNSIZED, plan_of(breakdown))
+    assert_same_rows(breakdown, run_sql(memory.MEMORY_CLERK_BREAKDOWN_SQL, landing))
