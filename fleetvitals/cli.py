@@ -11,6 +11,7 @@ from fleetvitals.jobs import collect, cycle, export, ingest, maintenance, retent
 from fleetvitals.jobs.archive import ROLLUPS, Archive
 from fleetvitals.operators.intervals import ROLLUP_MINUTES
 from fleetvitals.operators.snapshots import RETENTION_DAYS
+from fleetvitals.partitioning import sized
 from fleetvitals.reports import Reports
 from fleetvitals.session import build_session
 from fleetvitals.sources.feeds import Feeds
@@ -127,8 +128,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             export.export_reports(reports, args.output, args.as_of, args.format, args.minutes)
         case "export-trends":
             with publishing(spark, args.output) as draft:
+                archive = Archive(store, args.archive)
                 for name in ROLLUPS:
-                    write_report(Archive(store, args.archive).report(name), name, draft, args.format)
+                    write_report(sized(archive.report(name), archive.tasks(name)), name, draft, args.format)
         case "query":
             write_rows(query_store(store, args.sql, args.as_of), Folder(spark, args.output), args.format)
         case "cycle":

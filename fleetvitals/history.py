@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from fleetvitals.operators import clerks, counters, cpu, files, memory, waits
 from fleetvitals.operators.intervals import DEFAULT_WIDTHS, MAX_WIDTHS, WIDTH, report_widths
-from fleetvitals.operators.joins import among, at_snapshots, sieved
+from fleetvitals.operators.joins import among, at_snapshots, sieved, tasks_for_all
 from fleetvitals.operators.snapshots import headers_of
 from fleetvitals.operators.wait_rules import all_categories
 from fleetvitals.partitioning import is_bulk, tasks_for
@@ -19,6 +19,15 @@ from fleetvitals.sources.period import Period
 from fleetvitals.sources.schemas import HEADER_FEED, SNAPSHOT
 from fleetvitals.store.layout import HEADER, Store
 
+# The feeds besides the header that each fact table is derived from.
+_SOURCES = {
+    "perf_counters": ["counter_samples", "ring_buffers"],
+    "process_memory": [],
+    "memory_clerks": ["memory_clerks"],
+    "file_stats": ["file_io", "master_files"],
+    "wait_stats": ["wait_stats"],
+}
+
 
 class History(Protocol):
     """What the reports need to know. ``headers`` may list a snapshot more than once."""
@@ -37,6 +46,9 @@ class History(Protocol):
     def widths(self) -> list[int]:
         """The configured interval widths."""
 
+    def tasks(self, *tables: str) -> int:
+        """How many tasks the headers and the rows behind the fact ``tables`` need."""
+
 
 class FeedHistory:
     """What the logger stores for the feeds, computed on demand.
@@ -79,6 +91,10 @@ class FeedHistory:
     def widths(self) -> list[int]:
         return list(DEFAULT_WIDTHS)
 
+    def tasks(self, *tables: str) -> int:
+        feeds = [HEADER_FEED, *(feed for table in tables for feed in _SOURCES[table])]
+        return tasks_for_all(self._feeds[feed] for feed in feeds)
+
     def _candidates(self, feed: str) -> DataFrame:
         """A feed without most rows of other snapshots, which would only be shuffled to be dropped."""
         rows = self._feeds[feed]
@@ -117,5 +133,8 @@ class StoredHistory:
         smallest = self._store["report_widths"].read().orderBy(WIDTH).take(MAX_WIDTHS)
         return report_widths(row[WIDTH] for row in smallest)
 
+    def tasks(self, *tables: str) -> int:
+        return tasks_for_all([self.headers, *map(self._read, tables)])
+
     def _read(self, table: str) -> DataFrame:
         return self._store[table].read(self._period)

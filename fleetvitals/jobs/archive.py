@@ -16,7 +16,9 @@ from fleetvitals.jobs.retention import apply_retention
 from fleetvitals.operators import memory, waits
 from fleetvitals.operators.counter_rules import NAMES
 from fleetvitals.operators.intervals import WIDTH
+from fleetvitals.operators.joins import tasks_for_all
 from fleetvitals.operators.snapshots import RETENTION_DAYS, oldest_kept_date
+from fleetvitals.partitioning import sized
 from fleetvitals.reports import Reports
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.period import Period
@@ -32,6 +34,7 @@ _UNIT = ["server_id", "source_hour"]
 class _Rollup:
     """An hourly report as sums and counts, which unlike means can be added up across the archive and the store."""
 
+    facts: str
     rows_of: Callable[[Reports], DataFrame]
     names: list[str]
     integers: list[str]
@@ -58,9 +61,11 @@ class _Rollup:
 
 
 ROLLUPS = {
-    "memory": _Rollup(Reports.memory_report, ["report_name"], [*memory.MEASURES, WIDTH]),
-    "performance_counters": _Rollup(Reports.counter_report, [*NAMES, "report_name"], [WIDTH], ("cntr_value",)),
-    "waits": _Rollup(Reports.wait_rollup, ["wait_type", "category_name", "is_ignored"], waits.MEASURES),
+    "memory": _Rollup("process_memory", Reports.memory_report, ["report_name"], [*memory.MEASURES, WIDTH]),
+    "performance_counters": _Rollup(
+        "perf_counters", Reports.counter_report, [*NAMES, "report_name"], [WIDTH], ("cntr_value",)
+    ),
+    "waits": _Rollup("wait_stats", Reports.wait_rollup, ["wait_type", "category_name", "is_ignored"], waits.MEASURES),
 }
 
 
@@ -93,6 +98,12 @@ class Archive:
             sums = sums.unionByName(self._table(name).read().join(covered, _UNIT, "left_semi"))
         return rollup.means(sums)
 
+    def tasks(self, *names: str) -> int:
+        """How many tasks the stored and the archived rows behind the named reports need."""
+        stored = [self._store[table] for table in [HEADER, *(ROLLUPS[name].facts for name in names)]]
+        archived = [table for table in map(self._table, names) if table.exists()]
+        return tasks_for_all(table.read() for table in [*stored, *archived])
+
     def _add_hours_before(self, oldest: date) -> None:
         # An interval that starts before the cutoff may end after it, or be vouched for by a snapshot on it.
         widths = StoredHistory(self._store).widths()
@@ -106,7 +117,8 @@ class Archive:
         due = due.join(self._covered.read(period), _UNIT, "left_anti")
 
         def add(name: str) -> None:
-            sums = ROLLUPS[name].sums(reports).join(due, _UNIT, "left_semi")
+            rollup = ROLLUPS[name]
+            sums = sized(rollup.sums(reports), reports.history.tasks(rollup.facts)).join(due, _UNIT, "left_semi")
             self._table(name).create(sums.schema).reconcile(sums, due, period)
 
         run_together(self._store.spark, (partial(add, name) for name in ROLLUPS))

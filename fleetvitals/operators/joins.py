@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.partitioning import is_bulk, spread, tasks_for
+from fleetvitals.partitioning import sized, spread, tasks_for
 from fleetvitals.sources.schemas import SNAPSHOT
 from fleetvitals.workspace import checkpointed
 
@@ -71,13 +71,13 @@ def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Bulk rows are sieved, and then rid of the stray keys that got through. They are shuffled only if those are many.
     """
-    key = keys.columns
-    if not is_bulk(rows):
+    key, tasks = keys.columns, tasks_for(rows)
+    if tasks == 1:
         return rows.join(keys, key, "left_semi")
     candidates = sieved(rows.dropna(subset=key), keys)
     # Spark would move an anti join below the grouping, and then shuffle and sort the key of every single row.
     sides = union_all([candidates.select(key), keys.withColumn("is_wanted", F.lit(True))])
-    sightings = sides.groupBy(key).agg(F.max("is_wanted").alias("is_wanted"))
+    sightings = sized(sides, tasks).groupBy(key).agg(F.max("is_wanted").alias("is_wanted"))
     strays = checkpointed(sightings.where("is_wanted IS NULL").select(key))
     if is_small(strays):
         return candidates.join(F.broadcast(strays), key, "left_anti")
@@ -92,3 +92,8 @@ def outside_snapshots(facts: DataFrame, snapshots: DataFrame) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null for its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def tasks_for_all(scans: Iterable[DataFrame]) -> int:
+    """``tasks_for`` the rows of several scans together, in one count."""
+    return tasks_for(union_all(scan.select() for scan in scans))

@@ -4,15 +4,20 @@ Telemetry compresses to a few bytes a row. Partitions that Spark sizes by their
 rows, which take gigabytes in sorts and hash tables.
 """
 
+import uuid
 from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 
+from fleetvitals.workspace import private_session
+
 ROWS_PER_TASK = 200_000
 # Beyond Spark's bypass threshold, the tasks that write a shuffle sort and spill their output. Partitions may
 # become this many times as large before their number crosses it.
 _MAX_STRETCH = 4
+# About what a row of telemetry takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 20
 
 
 def tasks_for(rows: DataFrame, weight: int = 1) -> int:
@@ -37,3 +42,27 @@ def spread(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> Dat
     """
     tasks = tasks or tasks_for(rows)
     return rows.repartition(tasks, *key) if tasks > 1 else rows
+
+
+def sized(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` in a private session, in which the shuffles that Spark adds have at least ``tasks`` partitions.
+
+    This covers the steps that lead to the rows and those that follow. Unlike ``spread``, it lets a grouping reduce
+    its rows before they move. Small partitions are still merged, but only up to a task's worth of rows. Rows that
+    need no more tasks than there are cores stay in their session. A temporary view of the result belongs to its
+    ``sparkSession``.
+    """
+    spark = rows.sparkSession
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows
+    session = private_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    session.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", ROWS_PER_TASK * _SHUFFLED_ROW_BYTES)
+    # Sessions share their global views, so one of those carries the plan across.
+    name = f"fleetvitals_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

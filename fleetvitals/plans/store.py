@@ -14,6 +14,7 @@ from fleetvitals.jobs.export import CONTROL_TOTALS
 from fleetvitals.operators.constraints import violation_counts
 from fleetvitals.operators.intervals import rollup_time
 from fleetvitals.operators.joins import union_all
+from fleetvitals.partitioning import sized
 from fleetvitals.plans.counters import COLLECT_COUNTERS_SQL, COUNTER_ROLLUP_SQL
 from fleetvitals.plans.defaults import AS_OF, LATER_AS_OF
 from fleetvitals.plans.files import COLLECT_FILE_STATS_SQL
@@ -108,7 +109,7 @@ def archive_expired_history(
     hour = ["server_id", "report_time"]
     stored = store[HEADER].read().groupBy("server_id", rollup_time("snapshot_time")).count()
     return (
-        union_all(map(entries, ROLLUPS))
+        sized(union_all(map(entries, ROLLUPS)), archive.tasks(*ROLLUPS))
         .groupBy("report", *hour)
         .agg(F.count("*").alias("row_count"), F.sum("value").alias("value_sum"))
         .join(stored, hour, "left")

@@ -50,12 +50,18 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile((folder / _LIBRARY_ARCHIVE).qualified)
 
 
-def writing_session(spark: SparkSession) -> SparkSession:
-    """A private session with the settings of ``spark``, set up by ``write_partitions_unsorted``."""
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session that starts with the settings of ``spark``, and can change them without affecting it."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
+    return session
+
+
+def writing_session(spark: SparkSession) -> SparkSession:
+    """A private session with the settings of ``spark``, set up by ``write_partitions_unsorted``."""
+    session = private_session(spark)
     write_partitions_unsorted(session)
     return session
 

@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 from unittest import mock
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
 from fleetvitals import partitioning
@@ -24,6 +25,15 @@ def sized_shuffles(query: DataFrame) -> set[int]:
     return set(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(query))))
 
 
+def added_shuffles(query: DataFrame) -> set[int]:
+    """The numbers of partitions of the shuffles that Spark adds to the query."""
+    return set(map(int, re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plan_of(query))))
+
+
+def two_cores():
+    return mock.patch.object(SparkContext, "defaultParallelism", 2)
+
+
 def land_fleet(landing: Path) -> None:
     """Two servers with 40 snapshots each, all rows twice. The facts of one minute have no header."""
     times = [f"{hour}:{minute:02}:12" for hour in (12, 13) for minute in range(20)]
