@@ -9,9 +9,9 @@ from fleetvitals.concurrency import run_together
 from fleetvitals.functions.clock import date_of
 from fleetvitals.history import FeedHistory
 from fleetvitals.operators.constraints import NO_HEADER, rejected
-from fleetvitals.operators.joins import at_snapshots, outside_snapshots, sieved, union_all
+from fleetvitals.operators.joins import at_snapshots, outside_snapshots, sieved, tasks_for_all, union_all
 from fleetvitals.operators.snapshots import headers_of
-from fleetvitals.partitioning import is_bulk
+from fleetvitals.partitioning import is_bulk, sized, tasks_for
 from fleetvitals.sources.arrivals import Arrivals
 from fleetvitals.sources.feeds import Feeds
 from fleetvitals.sources.period import Period
@@ -48,10 +48,10 @@ def collect_snapshots(feeds: Feeds, store: Store) -> None:
     header, deliveries = store.ensure(HEADER), store.ensure(DELIVERIES)
     arrivals = Arrivals(feeds, [HEADER_FEED, *FACT_FEEDS], deliveries.folder)
     recent = arrivals.changed_feeds()
-    keys = (recent[name].select(*SNAPSHOT, F.lit(name == HEADER_FEED).alias("has_header")) for name in arrivals.names)
+    keys = [recent[name].select(*SNAPSHOT, F.lit(name == HEADER_FEED).alias("has_header")) for name in arrivals.names]
     known = deliveries.read(recent.period), header.read(recent.period).withColumn("is_stored", F.lit(True))
     changed = checkpointed(
-        union_all([*keys, *known])
+        _sized_union([*keys, *known])
         .groupBy(SNAPSHOT)
         .agg(
             F.zeroifnull(F.max("landed_rows")).alias("taken_rows"),
@@ -74,8 +74,8 @@ def store_snapshots(announced: DataFrame, feeds: Feeds, store: Store) -> None:
     """
     new = checkpointed(outside_snapshots(headers_of(announced), store.ensure(HEADER).read(feeds.period)))
     recent = feeds.during(Period.of(new))
-    keys = union_all(recent[name].select(SNAPSHOT) for name in [HEADER_FEED, *FACT_FEEDS])
-    tallied = checkpointed(new.join(keys.groupBy(SNAPSHOT).agg(F.count("*").alias("landed_rows")), SNAPSHOT, "left"))
+    keys = _sized_union([recent[name].select(SNAPSHOT) for name in [HEADER_FEED, *FACT_FEEDS]])
+    tallied = checkpointed(keys.groupBy(SNAPSHOT).agg(F.count("*").alias("landed_rows")).join(new, SNAPSHOT, "right"))
     state = {"has_header": F.lit(True), "is_stored": F.lit(False), "rules_version": F.lit(None).cast("bigint")}
     _derive(tallied.withColumns(state), feeds, store)
     store.ensure(DELIVERIES).append(tallied)
@@ -89,7 +89,8 @@ def _derive(changed: DataFrame, feeds: Feeds, store: Store) -> None:
     """
     versions = RuleVersions(store)
     probes = [partial(Period.of, changed), partial(versions.in_force, feeds), partial(_is_bulk_load, changed)]
-    period, current, is_bulk_load = run_together(store.spark, probes)
+    probes.append(partial(tasks_for, changed, _ROWS_PER_SNAPSHOT))
+    period, current, is_bulk_load, tasks = run_together(store.spark, probes)
     feeds = feeds.during(period)
     announced = changed.where("has_header").withColumn("rules_version", F.coalesce("rules_version", F.lit(current)))
 
@@ -106,7 +107,7 @@ def _derive(changed: DataFrame, feeds: Feeds, store: Store) -> None:
         return FeedHistory(landed, snapshots=snapshots()).facts(name)
 
     def store_facts(name: str) -> None:
-        table, rows = store.ensure(name), facts(name)
+        table, rows = store.ensure(name), sized(facts(name), tasks)
         table.widen(rows.schema)
         rebalance = not (is_bulk_load and name in _LARGE_TABLES)
         table.reconcile(rows, snapshots(), period, may_empty=False, rebalance=rebalance)
@@ -118,7 +119,7 @@ def _derive(changed: DataFrame, feeds: Feeds, store: Store) -> None:
         )
         unnamed = at_snapshots(feeds["master_files"].where("database_name IS NULL"), announced)
         rows = union_all([rejected(unnamed, "master_files", NO_DATABASE_NAME), *orphans]).distinct()
-        store.ensure("snapshot_quarantine").reconcile(rows, changed.select(SNAPSHOT), period)
+        store.ensure("snapshot_quarantine").reconcile(sized(rows, tasks), changed.select(SNAPSHOT), period)
 
     run_together(store.spark, [*(partial(store_facts, name) for name in FACT_TABLES), quarantine, versions.keep])
     store[HEADER].append(announced.where("NOT is_stored"))
@@ -129,8 +130,12 @@ def _is_bulk_load(snapshots: DataFrame) -> bool:
     return is_bulk(snapshots, _ROWS_PER_SNAPSHOT) and dates.count() <= _MAX_DIRECT_DATES
 
 
+def _sized_union(scans: list[DataFrame]) -> DataFrame:
+    return sized(union_all(scans), tasks_for_all(scans))
+
+
 def snapshot_contents(store: Store) -> DataFrame:
-    """One row per stored snapshot: its rows in each fact table, and its total wait time."""
+    """One row per stored snapshot: its rows in each fact table, and its total wait time. The result is ``sized``."""
     headers = store[HEADER].read()
 
     def tagged(name: str) -> DataFrame:
@@ -139,7 +144,7 @@ def snapshot_contents(store: Store) -> DataFrame:
         return rows.select(*SNAPSHOT, F.lit(True).alias(_ROW_COUNTS[name]), *measures)
 
     return (
-        union_all([headers.withColumn("is_header", F.lit(True)), *map(tagged, FACT_TABLES)])
+        _sized_union([headers.withColumn("is_header", F.lit(True)), *map(tagged, FACT_TABLES)])
         .groupBy(SNAPSHOT)
         .agg(
             *(F.count(column).alias(column) for column in _ROW_COUNTS.values()),

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from fleetvitals import partitioning
 from fleetvitals.jobs import collect
 from fleetvitals.operators import joins
+from fleetvitals.plans.store import COLLECT_SNAPSHOTS_SQL
 from fleetvitals.store.layout import FACT_TABLES, HEADER, Store
 from fleetvitals.store.table import Table
 from tests import rows
-from tests.bulk import land_fleet, plan_of, small_tasks
-from tests.support import land, values
+from tests.bulk import added_shuffles, land_fleet, plan_of, small_tasks, two_cores
+from tests.support import assert_same_rows, land, run_sql, values
 
 
 @pytest.mark.parametrize("count", [10**6, 10**8, 10**11])
@@ -58,3 +59,16 @@ def test_announced_snapshots_are_derived_again_only_when_they_gain_rows(spark, l
     collect.collect_snapshots(feeds, at_once)
     for name in [HEADER, *FACT_TABLES, "snapshot_quarantine"]:
         assert values(store[name].read()) == values(at_once[name].read()) != [], name
+
+
+def test_steps_with_a_row_per_snapshot_run_in_sized_tasks(landing, feeds, store):
+    land_fleet(landing)
+    tallying = mock.patch.object(collect, "checkpointed", side_effect=collect.checkpointed)
+    writing = mock.patch.object(Table, "reconcile", autospec=True, side_effect=Table.reconcile)
+    with two_cores(), small_tasks(100), tallying as tally, writing as write:
+        collect.collect_snapshots(feeds, store)
+        contents = collect.snapshot_contents(store)
+    written = {call.args[0].folder.path.rpartition("/")[2]: call.args[1] for call in write.call_args_list}
+    for step in (tally.call_args.args[0], written["process_memory"], written["snapshot_quarantine"], contents):
+        assert min(added_shuffles(step)) > 4
+    assert_same_rows(contents, run_sql(COLLECT_SNAPSHOTS_SQL, landing))
