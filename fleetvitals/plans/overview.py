@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.operators import health
+from fleetvitals.partitioning import sized
 from fleetvitals.plans.blocking import BLOCKS_SQL
 from fleetvitals.plans.counters import COUNTER_REPORT_SQL
 from fleetvitals.plans.cpu import LATEST_CPU_SQL, latest_cpu
@@ -39,9 +40,13 @@ LEFT JOIN (
 def report_views_sql(
     spark: SparkSession, data_dir: str, question: str = INTERVAL_OVERVIEW, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Publish the four reports as SQL views and answer ``question``; by default, what each interval holds."""
-    landed_reports(spark, data_dir).register_views(as_of)
-    return spark.sql(question)
+    """Publish the four reports as SQL views and answer ``question``; by default, what each interval holds.
+
+    The views stay in ``spark``. The answer is ``sized`` by the rows behind them, whatever it groups and joins.
+    """
+    reports = landed_reports(spark, data_dir)
+    reports.register_views(as_of)
+    return sized(spark.sql(question), reports.history.tasks("perf_counters", "wait_stats"))
 
 
 REPORT_VIEWS_SQL = f"""

@@ -6,8 +6,8 @@ import pytest
 
 from fleetvitals.operators import joins
 from fleetvitals.plans import counters, cpu, files, gauges, memory, overview, waits
-from tests.bulk import land_fleet, sized_shuffles, small_tasks
-from tests.support import assert_same_rows
+from tests.bulk import added_shuffles, land_fleet, sized_shuffles, small_tasks, two_cores
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -36,3 +36,12 @@ def test_tasks_follow_the_number_of_rows(spark, landing, query):
     assert max(sized_shuffles(result)) >= rows_with_a_header / 12
     assert expected.num_rows
     assert_same_rows(result, expected)
+
+
+def test_a_question_to_the_views_is_grouped_and_joined_in_sized_tasks(spark, landing):
+    land_fleet(landing)
+    with two_cores(), small_tasks():
+        answer = overview.report_views_sql(spark, str(landing))
+    assert min(added_shuffles(answer)) >= 636 / 50
+    assert_same_rows(answer, run_sql(overview.REPORT_VIEWS_SQL, landing))
+    assert spark.table("time_intervals").count() == 16
