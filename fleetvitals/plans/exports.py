@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.jobs import cycle, export
 from fleetvitals.operators import charts
+from fleetvitals.partitioning import sized
 from fleetvitals.plans.counters import COUNTER_ROLLUP_SQL
 from fleetvitals.plans.defaults import AS_OF
 from fleetvitals.plans.inputs import landed_reports, new_store
@@ -59,7 +60,8 @@ def dashboard_counter_series(
     spark: SparkSession, data_dir: str, name: str | None = charts.DEFAULT_COUNTER
 ) -> DataFrame:
     """One counter's hourly values for a chart, loaded from the exported CSV."""
-    rollup = landed_reports(spark, data_dir).counter_rollup()
+    reports = landed_reports(spark, data_dir)
+    rollup = sized(reports.counter_rollup(), reports.history.tasks("perf_counters"))
     return charts.counter_series(_through_csv(rollup, "performance_counters"), name)
 
 
@@ -71,7 +73,8 @@ FROM ({COUNTER_ROLLUP_SQL}) WHERE counter_name = 'Active Temp Tables'
 
 def dashboard_memory_series(spark: SparkSession, data_dir: str, metric: str | None = None) -> DataFrame:
     """The memory measures as hourly series for a chart, loaded from the exported CSV."""
-    rollup = landed_reports(spark, data_dir).memory_rollup()
+    reports = landed_reports(spark, data_dir)
+    rollup = sized(reports.memory_rollup(), reports.history.tasks("process_memory"))
     return charts.memory_series(_through_csv(rollup, "memory"), metric)
 
 
