@@ -3,6 +3,7 @@
 from unittest import mock
 
 from fleetvitals.plans import exports
+from fleetvitals.sources import report_files
 from tests.bulk import added_shuffles, land_fleet, small_tasks, two_cores
 from tests.support import assert_same_rows, run_sql
 
@@ -18,3 +19,12 @@ def test_a_chart_is_rolled_up_exported_and_sorted_in_sized_tasks(spark, landing)
     assert times == sorted(times) != []
     expected = run_sql(exports.DASHBOARD_COUNTER_SERIES_SQL.replace("Active Temp Tables", "hits"), landing)
     assert_same_rows(points, expected)
+
+
+def test_all_five_reports_are_rolled_up_and_sorted_in_sized_tasks(spark, landing):
+    land_fleet(landing)
+    writing = mock.patch.object(report_files, "write_rows", side_effect=report_files.write_rows)
+    with two_cores(), small_tasks(30), writing as write:
+        summary = exports.export_reports_csv(spark, str(landing))
+    assert [min(added_shuffles(call.args[0])) >= 156 / 30 for call in write.call_args_list] == [True] * 5
+    assert_same_rows(summary, run_sql(exports.EXPORT_SUMMARY_SQL, landing))
